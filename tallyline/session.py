@@ -12,6 +12,15 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A local disk renames atomically and keeps checksums of its own, and one process needs no isolation.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,6 +43,7 @@ def build_session(name: str = "tallyline", settings: Mapping[str, str] | None =
     spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
     if is_local(spark):
+        defaults |= _LOCAL_DEFAULTS
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     else:
         defaults |= _CLUSTER_DEFAULTS
