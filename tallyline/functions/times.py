@@ -14,6 +14,7 @@ HOUR_S = 3600
 DAY_S = 86400
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+_ZONELESS_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def instant(moment: datetime) -> Column:
@@ -52,5 +53,10 @@ def utc_date(time: Column | str) -> Column:
 
 def utc_text(time: Column | str) -> Column:
     """The time as ``yyyy-MM-dd HH:mm:ss``."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_add("SECOND", F.unix_seconds(time), epoch).cast("string")
+    return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr(_ZONELESS_EPOCH)).cast("string")
+
+
+def from_utc_text(text: Column) -> Column:
+    """The whole second that a text states in UTC, or null if it states no real time."""
+    since_epoch = text.try_cast("timestamp_ntz") - F.expr(_ZONELESS_EPOCH)
+    return F.timestamp_seconds(since_epoch.cast("bigint"))

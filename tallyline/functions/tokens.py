@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import is_finite
+from tallyline.functions.times import from_utc_text
 
 TokenReader = Callable[[Column], Column]
 
@@ -43,7 +44,7 @@ def decimal(data_type: str, *, empty_is_zero: bool = False) -> TokenReader:
 
 def utc_time(token: Column) -> Column:
     """Accept a real UTC time written as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.when(token.rlike(_TIME), F.concat(token, F.lit("Z")).try_cast("timestamp"))
+    return F.when(token.rlike(_TIME), from_utc_text(token))
 
 
 def flag(true_text: str, false_text: str) -> TokenReader:

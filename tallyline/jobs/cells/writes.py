@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import utc_text
 from tallyline.jobs import job
-from tallyline.operators.cells import CELL_KEY, newest_versions, to_cells
+from tallyline.operators.cells import CELL_KEY, newest_versions, to_cells, to_newest_cells
 from tallyline.sinks.cell_table import CellTable
 from tallyline.sources.tables import ORDER_CELLS, RIDE_EVENTS, RIDE_FARES
 from tallyline.storage import Location
@@ -49,8 +49,12 @@ def upsert_ride_cells(
     """
     mapping = {"cf1:status": "status", "cf1:driver": "driver_id", "cf2:passengers": "passenger_cnt"}
     table = CellTable(run.spark, target, families, mapping)
-    cells = to_cells(events.selectExpr("*", "if(is_start, 'START', 'END') AS status"), "ride_id", "received_at", mapping)
-    run.each_batch("cells", cells, lambda rows, batch: table.upsert(newest_versions(rows), batch_name(rows, batch)))
+    with_status = events.selectExpr("*", "if(is_start, 'START', 'END') AS status")
+
+    def upsert(records: DataFrame, batch: int) -> None:
+        table.upsert(to_newest_cells(records, "ride_id", "received_at", mapping), batch_name(records, batch))
+
+    run.each_batch("cells", with_status, upsert)
     return table
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import CITY_GRID, Grid
 from tallyline.functions.times import seconds_between, utc_hour
 from tallyline.jobs import job
+from tallyline.jobs.learning.trip_models import KM_OFFSET
 from tallyline.operators.ordered import running
 from tallyline.operators.taxi import LONGEST_TRIP_S, TRIP_LINE, stays_inside
 from tallyline.plans.lineage import Scratch, cached
@@ -30,9 +31,8 @@ from tallyline.streaming.run import StreamRun
 # At this growth even 2**63 examples make fewer than 900 generations, which bounds the model's size.
 _GROWTH = 1.05
 
-# The model is y = slope * x + level + effect of the hour, for y = log(seconds) and x = log(km + 0.4).
+# The model is y = slope * x + level + effect of the hour, for y = log(seconds) and x = log(km + offset).
 # Before any example it assumes three minutes per kilometre, with the weight of one example.
-_KM_OFFSET = 0.4
 _PRIOR = np.array([1.0, math.log(180), *[0.0] * 24])
 
 _SUMS = "generation int, hour int, first_seq bigint, n bigint, x double, y double, xx double, xy double"
@@ -63,7 +63,7 @@ def predict_while_learning(events: DataFrame, run: StreamRun, *, grid: Grid = CI
         "seq",
         stays_inside(grid).alias("inside"),
         utc_hour("start_time").alias("hour"),
-        F.log(TRIP_LINE.km() + _KM_OFFSET).alias("x"),
+        F.log(TRIP_LINE.km() + KM_OFFSET).alias("x"),
         seconds_between("start_time", "end_time").alias("actual_seconds"),
     )
     kinds = {"pickup": F.when(F.col("is_start"), facts), "trip": F.when(~F.col("is_start"), facts)}

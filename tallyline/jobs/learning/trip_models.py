@@ -1,17 +1,10 @@
-"""What a trip should take and cost.
-
-Both models are linear in logarithms. Errors are then relative, so the odd trip that is ten times off
-has little pull, and training is one pass that sums a small matrix.
-"""
+"""What a trip should take and cost, and the fares that are far from it."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,55 +13,25 @@ from tallyline.functions.numbers import is_finite
 from tallyline.functions.times import instant, utc_hour
 from tallyline.jobs import job
 from tallyline.jobs.learning.evaluation import write_predictions
+from tallyline.jobs.learning.regression import LogLinear
 from tallyline.operators.taxi import LONGEST_TRIP_S, TRIP_LINE, city_trips, ride_fares
 from tallyline.plans.lineage import Scratch
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
 
-_RIDGE = 1e-4
-_LARGEST_LOG = 50
+# Even the shortest trip takes time and costs money, so logarithms start from these offsets.
+KM_OFFSET = 0.4
+_SECONDS_OFFSET = 120
+
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 _LEAST_SPREAD = 0.01
 
-_HOURS = [f"double(hour = {hour})" for hour in range(24)]
-_ORDINARY_DURATION = f"seconds BETWEEN 1 AND {LONGEST_TRIP_S}"
-_LOG_KM = "log(km + 0.4)"
-_LOG_MINUTES = f"if({_ORDINARY_DURATION}, log(seconds / 60 + 2), 0)"
-_DISTANCE = [_LOG_KM, f"pow({_LOG_KM}, 2)", "double(km = 0)"]
-_DURATION = [
-    _LOG_MINUTES,
-    f"pow({_LOG_MINUTES}, 2)",
-    f"{_LOG_MINUTES} * {_LOG_KM}",
-    f"if(km = 0, {_LOG_MINUTES}, 0)",
-    f"if({_ORDINARY_DURATION}, 0, 1)",
-    f"if({_ORDINARY_DURATION}, 0, {_LOG_KM})",
-]
-
-
-@dataclass(frozen=True)
-class LogLinear:
-    """A regression of a positive column's logarithm on SQL expressions."""
-
-    label: str
-    features: Sequence[str]
-
-    def fit(self, examples: DataFrame) -> LinearRegressionModel:
-        labelled = examples.where(f"{self.label} > 0")
-        if labelled.isEmpty():
-            raise ValueError(f"there are no examples to learn {self.label} from")
-        training = self._with_features(labelled).select("features", F.log(self.label).alias("label"))
-        return LinearRegression(solver="normal", regParam=_RIDGE).fit(training)
-
-    def predict(self, model: LinearRegressionModel, rows: DataFrame, name: str) -> DataFrame:
-        """Add a prediction that is always finite and positive."""
-        value = f"exp(least(greatest(prediction, -{_LARGEST_LOG}), {_LARGEST_LOG})) AS {name}"
-        return model.transform(self._with_features(rows)).selectExpr(*rows.columns, value)
-
-    def _with_features(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(self.features)})")))
-
+# A trip that ends where it began has no usable length, and one of an odd duration has no usable time.
+_LENGTH_TERMS = ["nvl(log_km, 0)", "nvl(log_km * log_km, 0)", "nvl2(log_km, 0, 1)"]
+_TIME_TERMS = ["nvl(log_time, 0)", "nvl(log_time * log_time, 0)", "nvl2(log_time, 0, 1)"]
+_JOINT_TERMS = ["nvl(log_km * log_time, 0)", "nvl2(log_km, 0, nvl(log_time, 0))", "nvl2(log_time, 0, nvl(log_km, 0))"]
 
-TRAVEL_TIME = LogLinear("actual_seconds", _DISTANCE + _HOURS)
-FARE = LogLinear("actual_fare", _DISTANCE + _DURATION + _HOURS)
+TRAVEL_TIME = LogLinear("actual_seconds", ["log_km"], _LENGTH_TERMS)
+FARE = LogLinear("actual_fare", ["log_km", "log_time"], _LENGTH_TERMS + _TIME_TERMS + _JOINT_TERMS)
 
 
 @job(events=RIDE_EVENTS)
@@ -77,7 +40,8 @@ def learn_travel_time(events: DataFrame, cutoff: datetime, output: str, *, grid:
 
     The model, the predictions and their error go to the new folder ``output``.
     """
-    trips = _measured_trips(events, grid).where(_ORDINARY_DURATION).withColumnRenamed("seconds", "actual_seconds")
+    trips = _measured_trips(events, grid).where("log_time IS NOT NULL")
+    trips = trips.withColumnRenamed("seconds", "actual_seconds")
     return _train_and_test(TRAVEL_TIME, trips, cutoff, "predicted_seconds", output)
 
 
@@ -104,7 +68,7 @@ def flag_fares(events: DataFrame, fares: DataFrame, *, threshold: float = 5.0, g
     """
     paid = _measured_trips(events, grid).join(_finite_fares(fares), "ride_id")
     paid = Scratch(events.sparkSession).materialize(paid)
-    scored = FARE.predict(FARE.fit(paid), paid, "expected_fare")
+    scored = paid.withColumn("expected_fare", FARE.prediction(FARE.fit(paid)))
     scored = scored.withColumn("miss", F.expr("log(actual_fare / expected_fare)"))
     low, middle, high = scored.agg(F.percentile_approx("miss", [0.25, 0.5, 0.75])).first()[0]
     spread = max((high - low) / _QUARTILE_RANGE_OF_NORMAL, _LEAST_SPREAD)
@@ -117,7 +81,9 @@ def flag_fares(events: DataFrame, fares: DataFrame, *, threshold: float = 5.0, g
 
 def _measured_trips(events: DataFrame, grid: Grid) -> DataFrame:
     measures = TRIP_LINE.km().alias("km"), utc_hour("start_time").alias("hour")
-    return city_trips(events, grid).select("ride_id", "start_time", "seconds", *measures)
+    log_time = f"if(seconds BETWEEN 1 AND {LONGEST_TRIP_S}, log1p(seconds / {_SECONDS_OFFSET}), NULL)"
+    trips = city_trips(events, grid).select("ride_id", "start_time", "seconds", *measures)
+    return trips.selectExpr("*", f"if(km > 0, log(km + {KM_OFFSET}), NULL) AS log_km", f"{log_time} AS log_time")
 
 
 def _finite_fares(fares: DataFrame) -> DataFrame:
@@ -133,6 +99,6 @@ def _train_and_test(form: LogLinear, trips: DataFrame, cutoff: datetime, predict
         form.fit(training).save(f"{output}/model")
         median = training.agg(F.percentile_approx(form.label, 0.5).cast("double")).scalar()
 
-        scored = form.predict(LinearRegressionModel.load(f"{output}/model"), trips.where(~is_earlier), predicted)
-        scored = scored.select("ride_id", form.label, predicted, median.alias("baseline"))
+        prediction = form.prediction(LinearRegressionModel.load(f"{output}/model")).alias(predicted)
+        scored = trips.where(~is_earlier).select("ride_id", form.label, prediction, median.alias("baseline"))
         return write_predictions(scored, form.label, predicted, output)

@@ -44,5 +44,6 @@ def unlisted_words(
     lines: DataFrame, side: DataFrame, *, above: int = 5, min_length: int = MIN_WORD_LENGTH
 ) -> DataFrame:
     """Find the frequent words of a text that no side line contains. Each word is looked up only once."""
-    frequent = count_words(long_words(lines.select("line"), min_length)).where(F.col("frequency") > above)
+    counts = count_words(long_words(lines.select("line"), min_length))
+    frequent = counts.where(F.col("frequency") > above)
     return with_found(frequent, "word", side).where("NOT found").drop("found")

@@ -12,6 +12,7 @@ from tallyline.operators.keyed import first_per_key
 from tallyline.operators.ordered import running
 from tallyline.operators.sql import describe, register
 from tallyline.operators.taxi import with_time_and_point
+from tallyline.plans.lineage import Scratch
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
 
 
@@ -33,19 +34,29 @@ def earliest_per_ride(events: DataFrame) -> DataFrame:
 
 @job(events=RIDE_EVENTS, fares=RIDE_FARES)
 def reconcile_rides(events: DataFrame, fares: DataFrame) -> DataFrame:
-    """List the rides that lack exactly one START, END, fare, taxi, driver and start time."""
-    shared = ("ride_id", "taxi_id", "driver_id", "start_time")
-    records = events.select(*shared, "is_start").unionByName(fares.select(*shared), allowMissingColumns=True)
-    counts = {
-        "start_rows": "count_if(is_start)",
-        "end_rows": "count_if(NOT is_start)",
-        "fare_rows": "count_if(is_start IS NULL)",
-        "taxis": "count(DISTINCT taxi_id)",
-        "drivers": "count(DISTINCT driver_id)",
-        "start_times": "count(DISTINCT start_time)",
-    }
-    rides = records.groupBy("ride_id").agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
-    return rides.where(" OR ".join(f"{name} != 1" for name in counts))
+    """List the rides that lack exactly one START, END, fare, taxi, driver and start time.
+
+    The least and greatest value show whether a ride's records agree. Exact distinct counts cost several
+    times as much, so they are taken only for the few rides that are listed.
+    """
+    kinds = {"start_rows": "is_start", "end_rows": "NOT is_start", "fare_rows": "is_start IS NULL"}
+    facts = {"taxis": "taxi_id", "drivers": "driver_id", "start_times": "start_time"}
+    records = events.unionByName(fares, allowMissingColumns=True)
+
+    counts = [F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items()]
+    agree = " AND ".join(f"min({column}) = max({column})" for column in facts.values())
+    rides = records.groupBy("ride_id").agg(*counts, F.expr(f"{agree} AS agree"))
+    is_listed = " OR ".join(["agree IS NOT TRUE", *(f"{name} != 1" for name in kinds)])
+    listed = Scratch(events.sparkSession).materialize(rides.where(is_listed).drop("agree"))
+
+    distinct_counts = (
+        records.select("ride_id", *facts.values())
+        .distinct()
+        .join(listed, "ride_id", "left_semi")
+        .groupBy("ride_id")
+        .agg(*(F.count_distinct(column).alias(name) for name, column in facts.items()))
+    )
+    return listed.join(distinct_counts, "ride_id")
 
 
 @job(events=RIDE_EVENTS)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.sketches import DISTINCT_SKETCH_BITS, items_to_track
 from tallyline.jobs import job
-from tallyline.jobs.titles.leaderboard import DELAY_S, SLIDE_S, WINDOW_S
+from tallyline.jobs.titles.leaderboard import DELAY_S, SLIDE_S, WINDOW_S, leading_titles
 from tallyline.operators.ranking import check_list_size
-from tallyline.operators.windows import SlidingWindows, aggregate_over_spans
+from tallyline.operators.windows import SlidingWindows, aggregate_over_spans, sum_over_spans
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.topics import TITLES
 from tallyline.streaming.run import StreamRun
@@ -38,33 +38,23 @@ def estimate_hot_titles(
     check_list_size(size)
     windows = SlidingWindows(window_s, slide_s)
     tracked = max(items_to_track(error / 2), _TITLES_PER_STAND_IN * size)
-    buckets = range(size)
     table = run.append_table(
         "leaderboard", "window_start timestamp, place int, title string, messages bigint, window_messages bigint"
     )
-    per_pane = [
-        "count(*) AS messages",
-        f"approx_top_k_accumulate(title, {tracked}) AS sketch",
-        *(f"min(title) FILTER (WHERE pmod(hash(title), {size}) = {no}) AS stand_in_{no}" for no in buckets),
-    ]
-    per_window = [
-        "sum(messages) AS window_messages",
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked}) AS frequent",
-        f"array_compact(array({', '.join(f'min(stand_in_{no})' for no in buckets)})) AS stand_ins",
+    stand_ins = (f"min(title) FILTER (WHERE pmod(hash(title), {size}) = {no})" for no in range(size))
+    aggregates = [
+        F.count("*").alias("window_messages"),
+        F.expr(f"approx_top_k(title, {tracked}, {tracked}) AS frequent"),
+        F.expr(f"array_compact(array({', '.join(stand_ins)})) AS stand_ins"),
     ]
-    candidates = """concat(
-        transform(frequent, entry -> struct(-entry.count AS negated, entry.item AS title)),
-        transform(array_except(stand_ins, frequent.item), item -> struct(-1L AS negated, item AS title)))"""
+    unlisted = "transform(array_except(stand_ins, frequent.item), item -> struct(item, 1L AS count))"
 
     def write(panes: DataFrame, batch: int) -> None:
-        lists = aggregate_over_spans(panes, per_window, "window_no").selectExpr(
-            "window_no", "window_messages", f"posexplode(slice(sort_array({candidates}), 1, {size})) AS (no, leader)"
-        )
-        places = lists.selectExpr("*", "no + 1 AS place", "leader.title", "-leader.negated AS messages")
-        table.append(windows.bounds(places), batch)
+        entries = panes.selectExpr("*", f"inline(concat(frequent, {unlisted})) AS (title, messages)")
+        totals = sum_over_spans(panes, [], ["window_messages"], "window_no")
+        table.append(windows.bounds(leading_titles(entries, size).join(totals, "window_no")), batch)
 
     titled = feed.where("title IS NOT NULL")
-    aggregates = [F.expr(aggregate) for aggregate in per_pane]
     on_sliding_windows(run, titled, write, time="received_at", windows=windows, delay_s=delay_s, aggregates=aggregates)
     return table
 

@@ -58,7 +58,7 @@ def hot_titles(
     )
 
     def write(panes: DataFrame, batch: int) -> None:
-        table.append(windows.bounds(_leaders(panes, size)), batch)
+        table.append(windows.bounds(leading_titles(panes, size)), batch)
 
     if wall_clock:
         feed, delay_s = feed.withColumn("received_at", F.current_timestamp()), 0
@@ -75,7 +75,7 @@ def leader_spells(feed: DataFrame, *, window_s: int = WINDOW_S, slide_s: int = S
         .groupBy(floor_time("received_at", windows.pane_s).alias("pane_start"), "title")
         .agg(F.count("*").alias("messages"))
     )
-    leads = windows.bounds(_leaders(windows.spans(panes), 1)).withColumn("lead_no", F.lit(1))
+    leads = windows.bounds(leading_titles(windows.spans(panes), 1)).withColumn("lead_no", F.lit(1))
     # Window numbers and a title's own count of leads rise in step for as long as a spell lasts.
     return (
         running(leads, ["title"], ["window_no"], {"lead_no": F.sum})
@@ -90,6 +90,12 @@ def leader_spells(feed: DataFrame, *, window_s: int = WINDOW_S, slide_s: int = S
     )
 
 
+def leading_titles(panes: DataFrame, size: int) -> DataFrame:
+    """The titles with the most ``messages`` in each window, from their counts in panes with spans."""
+    counts = sum_over_spans(panes, ["title"], ["messages"], "window_no")
+    return top_per_group(counts, ["window_no"], [F.desc("messages"), "title"], size)
+
+
 def _on_title_panes(
     feed: DataFrame,
     run: StreamRun,
@@ -109,8 +115,3 @@ def _on_title_panes(
         aggregates=[F.count("*").alias("messages")],
         wall_clock=wall_clock,
     )
-
-
-def _leaders(panes: DataFrame, size: int) -> DataFrame:
-    counts = sum_over_spans(panes, ["title"], ["messages"], "window_no")
-    return top_per_group(counts, ["window_no"], [F.desc("messages"), "title"], size)

@@ -72,16 +72,26 @@ def to_cells(records: DataFrame, row_key: str, written_at: str, fields: Mapping[
 
     ``fields`` maps ``family:qualifier`` to a column, whose values are cast to text.
     """
-    cells = [
-        F.struct(
-            *(F.lit(part).alias(name) for name, part in CellColumn.parse(target)._asdict().items()),
-            F.col(source).cast("string").alias("cell_value"),
-        )
-        for target, source in fields.items()
-    ]
-    return records.select(
-        "seq",
-        F.col(row_key).cast("string").alias("row_key"),
-        F.unix_millis(written_at).alias("ts_ms"),
-        F.inline(F.array(*cells)),
-    ).where("cell_value IS NOT NULL")
+    versions = F.array(*(_version(source, written_at) for source in fields.values()))
+    return _one_row_per_cell(records.select(row_key, versions.alias("versions")), row_key, fields)
+
+
+def to_newest_cells(records: DataFrame, row_key: str, written_at: str, fields: Mapping[str, str]) -> DataFrame:
+    """The newest versions of ``to_cells``, chosen while each record is still a single row."""
+    versions = F.array(*(F.max(_version(source, written_at)) for source in fields.values()))
+    return _one_row_per_cell(records.groupBy(row_key).agg(versions.alias("versions")), row_key, fields)
+
+
+def _version(source: str, written_at: str) -> Column:
+    version = f"struct(unix_millis({written_at}) AS ts_ms, seq, string({source}) AS cell_value)"
+    return F.expr(f"if({source} IS NULL, NULL, {version})")
+
+
+def _one_row_per_cell(rows: DataFrame, row_key: str, columns: Iterable[str]) -> DataFrame:
+    families, qualifiers = zip(*map(CellColumn.parse, columns), strict=True)
+    cells = F.arrays_zip(F.lit(list(families)), F.lit(list(qualifiers)), "versions")
+    return (
+        rows.select(row_key, F.inline(cells).alias("family", "qualifier", "version"))
+        .where("version IS NOT NULL")
+        .selectExpr(f"string({row_key}) AS row_key", "family", "qualifier", "version.*")
+    )

@@ -4,36 +4,58 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.ordered import running
 from tallyline.plans.lineage import Scratch
 from tallyline.plans.side_data import MAX_SIDE_BYTES, side_bytes
 
+_ANCHOR_BYTES = 4
+
 
 def with_found(rows: DataFrame, column: str, side: DataFrame, max_bytes: int = MAX_SIDE_BYTES) -> DataFrame:
     """Add ``found``: whether any ``line`` of the side table contains the value. Null is never found.
 
-    The side table is measured first. If it fits into ``max_bytes``, every task searches it as one
-    text and the rows are not shuffled. A larger one is searched piece by piece, in one pass each.
+    The rows are never shuffled. The side table is measured first: if it fits into ``max_bytes``, its
+    index is broadcast, and otherwise it is cut into pieces of that size that take one pass each.
     """
     lines = side.where("line IS NOT NULL").select("line")
+    rows = rows.withColumn("found", F.lit(False))
     if side_bytes(lines) <= max_bytes:
-        return rows.withColumn("found", _occurs_in(column, lines))
+        return _search(rows, column, lines)
 
     scratch = Scratch(rows.sparkSession)
     sized = lines.distinct().selectExpr("line", "bigint(octet_length(line)) + 1 AS end_byte")
     placed = scratch.materialize(running(sized, [], ["line"], {"end_byte": F.sum}, scratch=scratch))
-    rows = rows.withColumn("found", F.lit(False))
     for piece in range(math.ceil(placed.agg(F.max("end_byte")).first()[0] / max_bytes)):
         in_piece = placed.where(f"(end_byte - 1) div {max_bytes} = {piece}")
-        rows = scratch.materialize(rows.withColumn("found", F.col("found") | _occurs_in(column, in_piece)))
+        rows = scratch.materialize(_search(rows, column, in_piece))
     return rows
 
 
-def _occurs_in(column: str, lines: DataFrame) -> Column:
-    """A value without a line feed can match the joined lines only within one of them."""
-    line_feed = F.lit("\n")
-    text = lines.agg(F.listagg("line", line_feed)).scalar()
-    return F.coalesce(~F.contains(column, line_feed) & F.contains(text, column), F.lit(False))
+def _search(rows: DataFrame, column: str, few_lines: DataFrame) -> DataFrame:
+    """Set ``found`` where one of the lines contains the value.
+
+    The lines are joined into one text, and indexed by the few bytes at each place in it. A value is then
+    compared, whole, only at the places where it could begin, rather than with every line.
+    """
+    lines = [row.line for row in few_lines.collect()]
+    if not lines:
+        return rows
+    joined = "\n".join(lines).encode()
+    text, value = F.lit(joined), F.col(column).cast("binary")
+    index = (
+        rows.sparkSession.range(1, len(joined) + 1)
+        .groupBy(F.substring(text, F.col("id").cast("int"), _ANCHOR_BYTES).alias("_anchor"))
+        .agg(F.collect_list(F.col("id").cast("int")).alias("_places"))
+    )
+    size = F.length(value)
+    at_some_place = F.exists("_places", lambda place: F.substring(text, place, size) == value)
+    in_text = F.when(size < _ANCHOR_BYTES, F.contains(text, value)).otherwise(at_some_place)
+    in_one_line = F.ifnull(in_text & ~F.contains(column, F.lit("\n")), F.lit(False))
+    return (
+        rows.join(F.broadcast(index), F.substring(value, 1, _ANCHOR_BYTES) == F.col("_anchor"), "left")
+        .withColumn("found", F.col("found") | in_one_line)
+        .drop("_anchor", "_places")
+    )

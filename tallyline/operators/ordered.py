@@ -79,6 +79,7 @@ def running(
     return (
         ranged.withColumn("_carried", F.lit(False))
         .unionByName(carried, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(rows), "_range")
         .withColumns({name: fold(name).over(so_far) for name, fold in folds.items()})
         .where("NOT _carried")
         .drop("_range", "_carried")

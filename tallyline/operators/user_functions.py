@@ -96,4 +96,4 @@ def _window_bounds(batch: pa.RecordBatch) -> tuple[datetime, datetime]:
 def _to_batches(records: Iterable[Record], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     remaining = iter(records)
     while chunk := list(itertools.islice(remaining, _RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+        yield pa.RecordBatch.from_struct_array(pa.array(chunk, pa.struct(schema)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -17,3 +19,13 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     will not stay small.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
+
+
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Deal a stored table out over all cores if it is too small for its scan to occupy them.
+
+    This pays ahead of heavy work per row. A large table is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    stored_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table.repartition(cores) if stored_bytes < cores * _SMALL_BYTES_PER_CORE else table
