@@ -54,10 +54,10 @@ def _rough_sites(points: DataFrame, stands: int, lon_scale: float, seed: int) ->
     cells = points.groupBy("cell_id").agg(array_to_vector(center).alias("features"), F.count("*").alias("weight"))
     # The grid bounds the number of cells, and one sorted partition makes the seeded choice repeatable.
     with cached(cells.repartition(1).sortWithinPartitions("cell_id")) as cells:
-        if cells.isEmpty():
-            return []
-        model = KMeans(k=max(stands, 2), weightCol="weight", seed=seed).fit(cells)
-    return [(float(x) / lon_scale, float(y)) for x, y in model.clusterCenters()[:stands]]
+        centers = [cell.features for cell in cells.take(stands + 1)]
+        if len(centers) > stands > 1:
+            centers = KMeans(k=stands, weightCol="weight", seed=seed).fit(cells).clusterCenters()
+    return [(float(x) / lon_scale, float(y)) for x, y in centers[:stands]]
 
 
 def _assign(points: DataFrame, sites: list[Site], lon_scale: float) -> list[Row]:

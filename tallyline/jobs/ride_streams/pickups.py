@@ -26,8 +26,8 @@ def attach_fares(
 ) -> AppendTable:
     """Append each pickup once to the table ``pickups``, with its ride's first fare if that matches.
 
-    A fare matches if its start time is within ``tolerance_s`` of the pickup's. A pickup whose fare has
-    not come ``delay_s`` after that is written without one.
+    A fare matches if its start time is within ``tolerance_s`` of the pickup's. A pickup is written
+    without one when the fare feed is ``delay_s`` past that, so it keeps waiting while that feed stalls.
     """
     table = run.append_table("pickups", _ENRICHED_PICKUP)
 
@@ -42,7 +42,7 @@ def attach_fares(
         events.where("is_start").unionByName(fares, allowMissingColumns=True),
         write,
         key="ride_id",
-        time="start_time",
+        time=F.expr("if(is_start, NULL, start_time)"),
         opener=F.expr("if(is_start, struct(start_time, taxi_id, passenger_cnt), NULL)"),
         closer=F.expr("if(is_start, NULL, struct(start_time, payment_type, tip, total_fare))"),
         deadline=plus_seconds("opener.start_time", tolerance_s),

@@ -36,7 +36,7 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
-        self.schema = as_struct(schema)
+        self.schema = as_struct(schema).toNullable()
         self.folder = Location(spark, path)
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
@@ -93,7 +93,7 @@ class KeyedTable:
         keep: Column | None = None,
     ) -> None:
         self.spark = spark
-        self.schema = as_struct(schema)
+        self.schema = as_struct(schema).toNullable()
         self.folder = Location(spark, path)
         self.keys = list(keys)
         self._keep = F.lit(True) if keep is None else keep

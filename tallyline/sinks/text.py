@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from typing import TextIO
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.ordered import place_in_task
+from tallyline.storage import Location
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -47,9 +49,14 @@ def overwrite_tab_separated(rows: DataFrame, folder: str) -> None:
 
 def overwrite_tab_separated_table(rows: DataFrame, name: str, folder: str) -> None:
     """Replace the content of a catalog table, first declaring it over ``folder`` if it is missing."""
-    catalog = rows.sparkSession.catalog
-    if not catalog.tableExists(name):
-        catalog.createTable(name, folder, "csv", rows.schema, **TAB_SEPARATED)
+    spark = rows.sparkSession
+    if spark.catalog.tableExists(name):
+        details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", {"name": name}).first()[0]
+        declared = json.loads(details).get("location")
+        if not (declared and Location(spark, declared).is_same(Location(spark, folder))):
+            raise ValueError(f"the table {name} is already declared over another folder than {folder}")
+    else:
+        spark.catalog.createTable(name, folder, "csv", rows.schema, **TAB_SEPARATED)
     rows.write.insertInto(name, overwrite=True)
 
 

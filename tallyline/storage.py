@@ -21,6 +21,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def is_same(self, other: Location) -> bool:
+        return self._files.makeQualified(self._handle).equals(other._files.makeQualified(other._handle))
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 

@@ -16,7 +16,7 @@ def on_paired_or_due(
     handle: BatchHandler,
     *,
     key: str,
-    time: str,
+    time: Column | str,
     opener: Column,
     closer: Column,
     deadline: Column,
@@ -27,7 +27,7 @@ def on_paired_or_due(
 
     Both are structs that are null in rows of the other kind. ``handle`` gets rows of the key,
     ``opener``, ``closer`` and ``is_correction``. Each opener is handed on once: when it is paired, or
-    with a null closer when the stream's time is more than ``delay_s`` past its ``deadline``. If the
+    with a null closer when some row's ``time`` is more than ``delay_s`` past its ``deadline``. If the
     closer comes after all, the pair follows as a correction.
     """
     delay_s = run.allowed_delay_s(delay_s)
