@@ -72,9 +72,11 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         values[name] = source.stream(spark, address, options.batch_limit) if run else source.read(spark, address)
 
     result = job.function(**values)
-    if run:
+    if run and run.mode is Mode.LIVE:
+        if options.print and hasattr(result, "stream"):
+            run.each_batch("print", result.stream(), lambda rows, _: print_rows(rows, getattr(sys, options.print)))
         run.wait()
-    if result is not None:
+    elif result is not None:
         _deliver(result if isinstance(result, DataFrame) else result.read(), options)
 
 
@@ -100,7 +102,7 @@ def _add_options(parser: argparse.ArgumentParser, job: jobs.Job) -> None:
                 parser.add_argument(option, default=default, help="default: %(default)s", **_OPTION_TYPES[kind])
     result = parser.add_argument_group("result", "Without one of these, the first rows are shown.")
     result.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
-    result.add_argument("--print", choices=["stdout", "stderr"], help="print all rows as text")
+    result.add_argument("--print", choices=["stdout", "stderr"], help="print all rows; live, as they are appended")
 
 
 def _add_stream_options(parser: argparse.ArgumentParser) -> None:

@@ -10,7 +10,7 @@ from tallyline.jobs.cells.orders import (
     load_order_history,
     running_order_totals,
 )
-from tallyline.jobs.cells.reads import change_feed, rows_as_of, scan_time_range
+from tallyline.jobs.cells.reads import change_feed, profile_cell_disorder, rows_as_of, scan_time_range
 from tallyline.jobs.cells.writes import compact_cells, load_fare_cells, upsert_ride_cells
 from tallyline.operators.cells import CELL_KEY
 from tallyline.plans.lineage import new_folder
@@ -57,6 +57,11 @@ def cells_incremental_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed(ORDER_CELLS.stream_in(spark, data_dir), run, BACKFILL_CUTOFF_MS).read()
 
 
+def cell_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many cell versions a live change feed could miss, for delays from none to an hour."""
+    return profile_cell_disorder(ORDER_CELLS.read_in(spark, data_dir))
+
+
 def cells_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order cells as ordinary rows, as they stood at one moment."""
     names = ("name_cell", "amount_cell", "group_cell")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.jobs import job
 from tallyline.operators.cells import CELL_KEY, VERSION_ORDER, CellColumn, Slices, in_columns, newest_versions
+from tallyline.operators.disorder import CANDIDATE_DELAYS_S, disorder_profile
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import ORDER_CELLS
 from tallyline.streaming.run import ALL_TIME_S, StreamRun
@@ -38,6 +39,8 @@ def rows_as_of(
     """
     parsed = [CellColumn.parse(column) for column in columns]
     names = names or ["_".join(column) for column in parsed]
+    if len(names) != len(columns):
+        raise ValueError(f"{len(columns)} columns need as many names, not {len(names)}")
     version = F.struct(*VERSION_ORDER, "cell_value")
     newest = F.array(*(F.max(F.when(column.matches(), version)) for column in parsed))
     rows = (
@@ -45,7 +48,7 @@ def rows_as_of(
         .groupBy("row_key")
         .agg(newest.alias("newest"), F.max("ts_ms").alias("last_ts_ms"))
     )
-    values = (F.expr(f"newest[{no}].cell_value").alias(name) for no, name in zip(range(len(parsed)), names, strict=True))
+    values = (F.expr(f"newest[{no}].cell_value").alias(name) for no, name in enumerate(names))
     return rows.select("row_key", *values, F.size(F.array_compact("newest")).alias("cells"), "last_ts_ms")
 
 
@@ -81,3 +84,12 @@ def change_feed(
     )
     run.each_batch("slices", closed, lambda rows, batch: changes.append(rows.where("NOT tick"), batch))
     return changes
+
+
+@job(cells=ORDER_CELLS)
+def profile_cell_disorder(cells: DataFrame, *, delays_s: Sequence[int] = CANDIDATE_DELAYS_S) -> DataFrame:
+    """Count the versions that arrive more than each candidate delay late, to set a change feed's delay.
+
+    Times are compared in whole seconds. Versions with a negative time lie in no slice and are left out.
+    """
+    return disorder_profile(cells.where("ts_ms >= 0"), F.expr("ts_ms div 1000"), delays_s)

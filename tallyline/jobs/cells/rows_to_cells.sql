@@ -5,6 +5,12 @@ WITH cells AS (
     UNION ALL SELECT *, 'cf2', 'payment', payment_type FROM ride_fares
     UNION ALL SELECT *, 'cf3', 'start', make_timestamp(epoch_us(start_time))::VARCHAR FROM ride_fares
 )
-SELECT seq, ride_id::VARCHAR AS row_key, family, qualifier, floor(epoch_us(received_at) / 1000)::BIGINT AS ts_ms, cell_value
+SELECT
+    seq,
+    ride_id::VARCHAR AS row_key,
+    family,
+    qualifier,
+    floor(epoch_us(received_at) / 1000)::BIGINT AS ts_ms,
+    cell_value
 FROM cells
 WHERE cell_value IS NOT NULL

@@ -11,7 +11,9 @@ firsts AS (
     FROM points QUALIFY row_number() OVER (PARTITION BY ride_id, is_start ORDER BY seq) = 1
 ),
 binned AS (
-    SELECT is_start, (floor((74.05 - abs(lon::DOUBLE)) / 0.0014) + 250 * floor((41 - lat::DOUBLE) / 0.00125))::INT AS cell_id
+    SELECT
+        is_start,
+        (floor((74.05 - abs(lon::DOUBLE)) / 0.0014) + 250 * floor((41 - lat::DOUBLE) / 0.00125))::INT AS cell_id
     FROM firsts
     WHERE lon::DOUBLE BETWEEN -74.05 AND -73.7 AND lat::DOUBLE BETWEEN 40.5 AND 41
 )

@@ -12,5 +12,7 @@ offsets AS (
 )
 SELECT
     seq, ride_id, is_start,
-    CASE WHEN isfinite(lon) AND isfinite(lat) THEN 110.25 * sqrt(dlat ^ 2 + (dlon * cos(lat::DOUBLE)) ^ 2) END AS distance_km
+    CASE WHEN isfinite(lon) AND isfinite(lat)
+        THEN 110.25 * sqrt(dlat ^ 2 + (dlon * cos(lat::DOUBLE)) ^ 2)
+    END AS distance_km
 FROM offsets

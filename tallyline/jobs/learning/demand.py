@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CITY_GRID, Grid
@@ -39,8 +39,9 @@ def forecast_pickups(
         past = counts.where("hour_no < 0")
 
         # Days count by their share of the pickups, so a stray date far in the past does not dilute the rate.
-        per_day = past.groupBy(floor_div(F.col("hour_no"), 24)).agg(F.sum("pickups").cast("double").alias("pickups"))
-        city = per_day.selectExpr("struct(sum(pickups) AS total, pow(sum(pickups), 2) / sum(pickups * pickups) AS days)")
+        per_day = past.groupBy(floor_div(F.col("hour_no"), 24)).agg(F.sum("pickups").alias("pickups"))
+        days = "pow(sum(pickups), 2) / sum(pow(pickups, 2))"
+        city = per_day.selectExpr(f"struct(sum(pickups) AS total, {days} AS days)")
         per_cell = past.groupBy("cell_id").agg(F.sum("pickups").alias("cell_total"))
         city_rhythm = past.groupBy(time_of_day).agg(F.sum("pickups").alias("city_then"))
         cell_rhythm = past.groupBy("cell_id", time_of_day).agg(F.sum("pickups").alias("cell_then"))

@@ -36,6 +36,7 @@ _GROWTH = 1.05
 _PRIOR = np.array([1.0, math.log(180), *[0.0] * 24])
 
 _SUMS = "generation int, hour int, first_seq bigint, n bigint, x double, y double, xx double, xy double"
+_LINES = "known int, hour int, slope double, level double"
 _FOLDS = {"first_seq": F.min} | dict.fromkeys(("n", "x", "y", "xx", "xy"), F.sum)
 
 
@@ -105,11 +106,11 @@ def _predict(started: DataFrame, sums: pd.DataFrame) -> DataFrame:
     """Predict each ride with the line of the generations that were complete when it was first seen."""
     generations = [rows for _, rows in sums.groupby("generation")]
     beginnings = ", ".join(f"{rows.first_seq.min()}L" for rows in generations[1:])
-    lines = literal_table(started.sparkSession, _fit_lines(generations), "known int, hour int, slope double, level double")
+    lines = literal_table(started.sparkSession, _fit_lines(generations), _LINES)
     return (
         started.withColumn("known", F.expr(f"size(filter(array({beginnings}), seq -> seq <= first_seen))"))
         .join(F.broadcast(lines), ["known", "hour"])
-        .selectExpr("ride_id", f"exp(least(greatest(slope * x + level, 0), log({LONGEST_TRIP_S}))) AS predicted_seconds")
+        .selectExpr("ride_id", f"least(greatest(exp(slope * x + level), 1), {LONGEST_TRIP_S}) AS predicted_seconds")
     )
 
 

@@ -16,6 +16,7 @@ from tallyline.sources.tables import RIDE_EVENTS
 
 Site = tuple[float, float]
 
+_CELL_PARTITIONS = 4
 _SETTLED_GAIN = 0.01
 _STANDS = "cluster_id int, center_lon double, center_lat double, pickups bigint"
 
@@ -33,8 +34,8 @@ def site_taxi_stands(
     if stands < 1:
         raise ValueError(f"there must be at least one stand, not {stands}")
     with Scratch(events.sparkSession) as scratch:
-        points = city_pickups(events, grid).selectExpr("cell_id", "double(start_lon) AS lon", "double(start_lat) AS lat")
-        points = scratch.materialize(points)
+        columns = ("cell_id", "double(start_lon) AS lon", "double(start_lat) AS lat")
+        points = scratch.materialize(city_pickups(events, grid).selectExpr(*columns))
         sites = _rough_sites(points, stands, lon_scale, seed)
         clusters: list[Row] = []
         while sites:
@@ -52,8 +53,8 @@ def site_taxi_stands(
 def _rough_sites(points: DataFrame, stands: int, lon_scale: float, seed: int) -> list[Site]:
     center = F.array(F.avg("lon") * lon_scale, F.avg("lat"))
     cells = points.groupBy("cell_id").agg(array_to_vector(center).alias("features"), F.count("*").alias("weight"))
-    # The grid bounds the number of cells, and one sorted partition makes the seeded choice repeatable.
-    with cached(cells.repartition(1).sortWithinPartitions("cell_id")) as cells:
+    # The grid bounds the number of cells, and a fixed layout makes the seeded choice repeatable.
+    with cached(cells.repartition(_CELL_PARTITIONS, "cell_id").sortWithinPartitions("cell_id")) as cells:
         centers = [cell.features for cell in cells.take(stands + 1)]
         if len(centers) > stands > 1:
             centers = KMeans(k=stands, weightCol="weight", seed=seed).fit(cells).clusterCenters()

@@ -74,7 +74,9 @@ def flag_fares(events: DataFrame, fares: DataFrame, *, threshold: float = 5.0, g
     spread = max((high - low) / _QUARTILE_RANGE_OF_NORMAL, _LEAST_SPREAD)
 
     score = (F.col("miss") - middle) / spread
-    reason = F.when(score.isNull(), "not_positive").when(score > threshold, "too_high").when(score < -threshold, "too_low")
+    reason = (
+        F.when(score.isNull(), "not_positive").when(score > threshold, "too_high").when(score < -threshold, "too_low")
+    )
     columns = ("ride_id", "start_time", "km", "seconds", "actual_fare", "expected_fare")
     return scored.select(*columns, score.alias("score"), reason.alias("reason")).where("reason IS NOT NULL")
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs import job
 from tallyline.operators.containment import with_found
 from tallyline.operators.words import MIN_WORD_LENGTH, count_words, long_words
 from tallyline.plans.side_data import collect_side
+from tallyline.sources.literals import literal_table
 from tallyline.sources.tables import LOOKUP_PROBES, SIDE_LINES, SIDE_NUMBERS, TEXT_LINES
 from tallyline.sources.text import TEXT_FILES
 
@@ -18,7 +20,16 @@ from tallyline.sources.text import TEXT_FILES
 _NOT_FOUND = "  not in cache file"
 
 
-@job(probes=LOOKUP_PROBES, numbers=SIDE_NUMBERS)
+class _NumberSource:
+    """A side set given as a list such as ``[1, 2, 3]``, or as the path of a table."""
+
+    def read(self, spark: SparkSession, address: str) -> DataFrame:
+        if address.startswith("["):
+            return literal_table(spark, zip(json.loads(address)), SIDE_NUMBERS.schema)
+        return SIDE_NUMBERS.read(spark, address)
+
+
+@job(probes=LOOKUP_PROBES, numbers=_NumberSource())
 def attach_numbers(probes: DataFrame, numbers: DataFrame | Iterable[int | None]) -> DataFrame:
     """Append a side set, as one sorted list, to every probe: ``x: [-4, 9, 10]``.
 
@@ -36,7 +47,8 @@ def look_up_in_file(probes: DataFrame, side_file: str) -> DataFrame:
     """Answer each probe with itself if a line of a text file contains it, and else with a message."""
     checked = with_found(probes, "probe", TEXT_FILES.read(probes.sparkSession, side_file))
     message = F.concat(F.lit('"'), "probe", F.lit(f'"{_NOT_FOUND}'))
-    return checked.select("probe_id", "found", F.when(F.col("found"), F.col("probe")).otherwise(message).alias("answer"))
+    answer = F.when(F.col("found"), F.col("probe")).otherwise(message)
+    return checked.select("probe_id", "found", answer.alias("answer"))
 
 
 @job(lines=TEXT_LINES, side=SIDE_LINES)

@@ -8,8 +8,10 @@ WITH RECURSIVE trips AS (
 city_trips AS (
     SELECT
         *,
-        (floor((74.05 - abs(start_lon::DOUBLE)) / 0.0014) + 250 * floor((41 - start_lat::DOUBLE) / 0.00125))::INT AS from_cell,
-        (floor((74.05 - abs(end_lon::DOUBLE)) / 0.0014) + 250 * floor((41 - end_lat::DOUBLE) / 0.00125))::INT AS to_cell
+        (floor((74.05 - abs(start_lon::DOUBLE)) / 0.0014)
+            + 250 * floor((41 - start_lat::DOUBLE) / 0.00125))::INT AS from_cell,
+        (floor((74.05 - abs(end_lon::DOUBLE)) / 0.0014)
+            + 250 * floor((41 - end_lat::DOUBLE) / 0.00125))::INT AS to_cell
     FROM trips
     WHERE start_lon::DOUBLE BETWEEN -74.05 AND -73.7 AND start_lat::DOUBLE BETWEEN 40.5 AND 41
         AND end_lon::DOUBLE BETWEEN -74.05 AND -73.7 AND end_lat::DOUBLE BETWEEN 40.5 AND 41

@@ -3,7 +3,10 @@ WITH RECURSIVE pickups AS (
     FROM ride_events WHERE is_start QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq) = 1
 ),
 city_pickups AS (
-    SELECT *, (floor((74.05 - abs(start_lon::DOUBLE)) / 0.0014) + 250 * floor((41 - start_lat::DOUBLE) / 0.00125))::INT AS cell_id
+    SELECT
+        *,
+        (floor((74.05 - abs(start_lon::DOUBLE)) / 0.0014)
+            + 250 * floor((41 - start_lat::DOUBLE) / 0.00125))::INT AS cell_id
     FROM pickups
     WHERE start_lon::DOUBLE BETWEEN -74.05 AND -73.7 AND start_lat::DOUBLE BETWEEN 40.5 AND 41
 ),
@@ -19,7 +22,9 @@ touching AS (
     WHERE other IN (SELECT cell_id FROM busy) AND abs(cell_id % 250 - other % 250) <= 1
 ),
 reached AS (
-    SELECT cell_id, cell_id AS origin FROM busy WHERE cell_id NOT IN (SELECT cell_id FROM touching WHERE other < cell_id)
+    SELECT cell_id, cell_id AS origin
+    FROM busy
+    WHERE cell_id NOT IN (SELECT cell_id FROM touching WHERE other < cell_id)
     UNION
     SELECT other, origin FROM reached JOIN touching USING (cell_id)
 ),

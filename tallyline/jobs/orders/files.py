@@ -11,6 +11,7 @@ from tallyline.plans.lineage import cached
 from tallyline.sinks.tables import KeyedTable
 from tallyline.sources.records import ORDER_FORMAT, rejected, valid
 from tallyline.sources.tables import ORDER_LINES
+from tallyline.sources.text import TEXT_FILES
 from tallyline.streaming.loading import LoadedRecords, load_records
 from tallyline.streaming.run import StreamRun
 
@@ -26,7 +27,7 @@ def load_orders(lines: DataFrame, run: StreamRun, *, strict: bool = False) -> Lo
     return load_records(run, "orders", lines, ORDER_FORMAT, ["seq", *ORDER_FORMAT.names], strict)
 
 
-@job(lines=ORDER_LINES)
+@job(lines=TEXT_FILES)
 def keep_customer_spend(lines: DataFrame, run: StreamRun) -> KeyedTable:
     """Keep each customer's orders, spend and number of files current in the table ``spend``.
 

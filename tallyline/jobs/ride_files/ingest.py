@@ -6,26 +6,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.jobs import job
-from tallyline.sinks.tables import KeyedTable
+from tallyline.operators.ordered import running
+from tallyline.plans.lineage import Scratch
+from tallyline.plans.partitioning import place_in_task
+from tallyline.sinks.tables import AppendTable, KeyedTable
 from tallyline.sources.records import FARE_FORMAT, RIDE_FORMAT
 from tallyline.sources.tables import FARE_LINES, RIDE_LINES
+from tallyline.sources.text import TEXT_FILES
 from tallyline.streaming.firsts import first_of_each_kind
 from tallyline.streaming.loading import LoadedRecords, load_records
 from tallyline.streaming.run import StreamRun
 
 _EVENT_COLUMNS = (
-    *("seq", "ride_id", "is_start", "start_time", "end_time"),
-    *("start_lon", "start_lat", "end_lon", "end_lat"),
-    *("passenger_cnt", "taxi_id", "driver_id", "event_time"),
+    "seq",
+    "ride_id",
+    "is_start",
+    "start_time",
+    "end_time",
+    "start_lon",
+    "start_lat",
+    "end_lon",
+    "end_lat",
+    "passenger_cnt",
+    "taxi_id",
+    "driver_id",
+    "event_time",
 )
 
 
+@job(files=TEXT_FILES)
+def archive_lines(files: DataFrame, run: StreamRun) -> AppendTable:
+    """Append the lines of arriving text files to the table ``lines``, numbered as ``seq``.
+
+    This makes the line tables that the audits and loads read. Files that arrive together are taken by name.
+    """
+    archive = run.append_table("lines", RIDE_LINES.schema)
+    progress = run.keyed_table("state/progress", "last_seq bigint", [])
+    order = ["file_name", "file_path", "file_block_start", "place"]
+
+    def number(lines: DataFrame, batch: int) -> None:
+        last_seq = F.ifnull(progress.read(before=batch).scalar(), F.lit(0))
+        placed = lines.withColumns({"place": place_in_task(), "seq": F.lit(1)})
+        with Scratch(run.spark) as scratch:
+            numbered = running(placed, [], order, {"seq": F.sum}, scratch=scratch)
+            archive.append(numbered.withColumn("seq", F.col("seq") + last_seq), batch)
+            progress.replace(numbered.groupBy().count().withColumn("last_seq", F.col("count") + last_seq), batch)
+
+    run.each_batch("lines", files.select("*", "_metadata.file_path", "_metadata.file_block_start"), number)
+    return archive
+
+
 @job(lines=RIDE_LINES)
 def audit_ride_files(lines: DataFrame) -> DataFrame:
     """Count each ride file's valid lines, and its invalid ones by their first fault."""
-    verdict = F.coalesce("reason", F.lit("valid")).alias("verdict")
-    per_verdict = RIDE_FORMAT.parse(lines).groupBy("file_name", verdict)
-    return per_verdict.agg(F.count("*").alias("line_count"), F.min("seq").alias("first_seq"))
+    return _count_verdicts(RIDE_FORMAT.parse(lines))
+
+
+@job(lines=FARE_LINES)
+def audit_fare_files(lines: DataFrame) -> DataFrame:
+    """Count each fare file's valid lines, and its invalid ones by their first fault."""
+    return _count_verdicts(FARE_FORMAT.parse(lines))
 
 
 @job(lines=RIDE_LINES)
@@ -64,3 +104,8 @@ def keep_trips(ride_lines: DataFrame, fare_lines: DataFrame, run: StreamRun) ->
     table = run.keyed_table("trips", finished.schema, ["ride_id"])
     run.each_batch("trips", finished, table.upsert, output_mode="update")
     return table
+
+
+def _count_verdicts(parsed: DataFrame) -> DataFrame:
+    per_verdict = parsed.groupBy("file_name", F.coalesce("reason", F.lit("valid")).alias("verdict"))
+    return per_verdict.agg(F.count("*").alias("line_count"), F.min("seq").alias("first_seq"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.ride_files.export import write_fare_files, write_ride_files, write_sorted_events
-from tallyline.jobs.ride_files.ingest import audit_ride_files, keep_trips, load_fares, load_rides
+from tallyline.jobs.ride_files.ingest import audit_fare_files, audit_ride_files, keep_trips, load_fares, load_rides
 from tallyline.jobs.ride_files.totals import count_ride_events, total_fare_revenue
 from tallyline.plans.lineage import new_folder
 from tallyline.sinks.text import write_lines
@@ -41,6 +41,11 @@ def ride_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_ride_files(RIDE_LINES.read_in(spark, data_dir))
 
 
+def fare_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of lines and the first line per fare file and verdict."""
+    return audit_fare_files(FARE_LINES.read_in(spark, data_dir))
+
+
 def trips_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished trips in the ride lines, with their fares."""
     rides, fares = RIDE_LINES.stream_in(spark, data_dir), FARE_LINES.stream_in(spark, data_dir)

@@ -1,7 +1,8 @@
 """Totals in event-time windows over folders that gzipped ride and fare files keep arriving in.
 
 The lines are first loaded into a narrow typed table, so each file is unpacked and parsed only once
-for both the totals and the quarantine.
+for both the totals and the quarantine. One task unpacks a whole file. Where some files are far larger
+than the rest, ``rebalance`` deals their lines out to all tasks for the much costlier parsing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyline.jobs import job
 from tallyline.operators.taxi import FEED_DELAY_S
+from tallyline.plans.partitioning import spread
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.records import FARE_FORMAT, RIDE_FORMAT
 from tallyline.sources.text import TEXT_FILES
@@ -21,14 +23,21 @@ from tallyline.streaming.windows import on_tumbling_windows
 
 @job(files=TEXT_FILES)
 def count_ride_events(
-    files: DataFrame, run: StreamRun, *, window_s: int = 10, delay_s: int = FEED_DELAY_S, strict: bool = False
+    files: DataFrame,
+    run: StreamRun,
+    *,
+    window_s: int = 10,
+    delay_s: int = FEED_DELAY_S,
+    strict: bool = False,
+    rebalance: bool = False,
 ) -> AppendTable:
     """Append each window's final number of START and END events to the table ``counts``.
 
     Invalid lines are quarantined with a reason, or fail the job if it is strict.
     """
     check_delay(delay_s)
-    events = load_records(run, "rides", files, RIDE_FORMAT, ["event_time"], strict).stream()
+    lines = spread(files) if rebalance else files
+    events = load_records(run, "rides", lines, RIDE_FORMAT, ["event_time"], strict).stream()
     counts = run.append_table("counts", "window_start timestamp, window_end timestamp, events bigint")
     on_tumbling_windows(
         run,
@@ -44,15 +53,22 @@ def count_ride_events(
 
 @job(files=TEXT_FILES)
 def total_fare_revenue(
-    files: DataFrame, run: StreamRun, *, window_s: int = 60, delay_s: int = FEED_DELAY_S, strict: bool = False
+    files: DataFrame,
+    run: StreamRun,
+    *,
+    window_s: int = 60,
+    delay_s: int = FEED_DELAY_S,
+    strict: bool = False,
+    rebalance: bool = False,
 ) -> AppendTable:
     """Append each window's final fares, tips and revenue per payment type to the table ``revenue``.
 
     Invalid lines are quarantined with a reason, or fail the job if it is strict.
     """
     check_delay(delay_s)
+    lines = spread(files) if rebalance else files
     columns = ["start_time", "payment_type", "tip", "total_fare"]
-    fares = load_records(run, "fares", files, FARE_FORMAT, columns, strict).stream()
+    fares = load_records(run, "fares", lines, FARE_FORMAT, columns, strict).stream()
     revenue = run.append_table(
         "revenue", "window_start timestamp, payment_type string, fares bigint, tips double, revenue double"
     )

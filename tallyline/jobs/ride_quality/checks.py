@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.jobs import job
+from tallyline.operators.disorder import CANDIDATE_DELAYS_S, disorder_profile
 from tallyline.operators.keyed import first_per_key
-from tallyline.operators.ordered import running
 from tallyline.operators.sql import describe, register
 from tallyline.operators.taxi import with_time_and_point
 from tallyline.plans.lineage import Scratch
@@ -60,17 +60,6 @@ def reconcile_rides(events: DataFrame, fares: DataFrame) -> DataFrame:
 
 
 @job(events=RIDE_EVENTS)
-def profile_disorder(
-    events: DataFrame, *, delays_s: Sequence[int] = (0, 10, 30, 60, 100, 300, 900, 3600)
-) -> DataFrame:
-    """Count, for each candidate delay, the events that lag further behind the latest time received before them."""
-    timed = with_time_and_point(events).selectExpr("seq", "unix_seconds(event_time) AS time", "time AS latest")
-    ordered = running(timed, [], ["seq"], {"latest": F.max}).selectExpr("latest - time AS lag")
-    behind = ", ".join(
-        f"struct({delay} AS allowed_delay_s, count_if(lag > {delay}) AS behind_events)" for delay in delays_s
-    )
-    return (
-        ordered.selectExpr("count(*) AS events", "nvl(max(lag), 0) AS max_lag_s", f"array({behind}) AS behind")
-        .selectExpr("*", "inline(behind)")
-        .select("allowed_delay_s", "events", "behind_events", "max_lag_s")
-    )
+def profile_ride_disorder(events: DataFrame, *, delays_s: Sequence[int] = CANDIDATE_DELAYS_S) -> DataFrame:
+    """Count the events that arrive more than each candidate delay behind the latest event time."""
+    return disorder_profile(with_time_and_point(events), F.unix_seconds("event_time"), delays_s)

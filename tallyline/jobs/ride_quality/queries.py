@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.jobs.ride_quality.checks import describe_events, earliest_per_ride, profile_disorder, reconcile_rides
+from tallyline.jobs.ride_quality.checks import (
+    describe_events,
+    earliest_per_ride,
+    profile_ride_disorder,
+    reconcile_rides,
+)
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
 
 
@@ -25,4 +30,4 @@ def ride_fare_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ride_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ride events a watermark would leave behind, for delays from none to an hour."""
-    return profile_disorder(RIDE_EVENTS.read_in(spark, data_dir))
+    return profile_ride_disorder(RIDE_EVENTS.read_in(spark, data_dir))

@@ -33,9 +33,9 @@ def attach_fares(
 
     def write(pairs: DataFrame, batch: int) -> None:
         agrees = F.abs(seconds_between("opener.start_time", "closer.start_time")) <= tolerance_s
-        enriched = pairs.where("NOT is_correction").select("ride_id", "opener.*", F.when(agrees, F.col("closer")).alias("fare"))
+        enriched = pairs.where("NOT is_correction").withColumn("fare", F.when(agrees, F.col("closer")))
         fare = ("fare IS NOT NULL AS matched", "fare.payment_type", "fare.tip", "fare.total_fare")
-        table.append(enriched.selectExpr("*", *fare), batch)
+        table.append(enriched.selectExpr("ride_id", "opener.*", *fare), batch)
 
     on_paired_or_due(
         run,
@@ -65,7 +65,7 @@ def keep_overdue_alerts(
     reason = F.when(F.isnull("closer"), "no_end").when(F.col("closer.end_time") > deadline, "too_long")
 
     def write(pairs: DataFrame, batch: int) -> None:
-        judged = pairs.select("ride_id", "is_correction", "opener.*", deadline.alias("deadline"), reason.alias("reason"))
+        judged = pairs.select("*", "opener.*", deadline.alias("deadline"), reason.alias("reason"))
         alerts.upsert(judged.where("reason IS NOT NULL OR is_correction"), batch)
 
     on_paired_or_due(

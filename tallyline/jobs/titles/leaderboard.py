@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.times import floor_time
+from tallyline.functions.times import floor_time, period_number
 from tallyline.jobs import job
 from tallyline.operators.ordered import running
 from tallyline.operators.ranking import check_list_size, top_per_group
 from tallyline.operators.windows import SlidingWindows, sum_over_spans
 from tallyline.sinks.tables import AppendTable
+from tallyline.sources.tables import Table
 from tallyline.sources.topics import TITLES
 from tallyline.streaming.run import BatchHandler, StreamRun
 from tallyline.streaming.windows import on_sliding_windows
@@ -19,6 +20,10 @@ WINDOW_S = 300
 SLIDE_S = 5
 DELAY_S = 5
 
+LEADERBOARD = Table(
+    "leaderboard", "window_start timestamp, window_end timestamp, place int, title string, messages bigint"
+)
+
 
 @job(feed=TITLES)
 def count_titles(
@@ -53,9 +58,7 @@ def hot_titles(
     """
     check_list_size(size)
     windows = SlidingWindows(window_s, slide_s)
-    table = run.append_table(
-        "leaderboard", "window_start timestamp, window_end timestamp, place int, title string, messages bigint"
-    )
+    table = run.append_table(LEADERBOARD.name, LEADERBOARD.schema)
 
     def write(panes: DataFrame, batch: int) -> None:
         table.append(windows.bounds(leading_titles(panes, size)), batch)
@@ -90,6 +93,35 @@ def leader_spells(feed: DataFrame, *, window_s: int = WINDOW_S, slide_s: int = S
     )
 
 
+@job(feed=TITLES)
+def find_surges(feed: DataFrame, *, period_s: int = WINDOW_S, threshold: float = 4.0) -> DataFrame:
+    """List the periods in which a title sold far more often than in the period before.
+
+    ``score`` is the rise in standard deviations of what chance alone would give, so a bestseller and a
+    rare title are held to the same standard. A period after one without any message is not judged.
+    """
+    per_period = feed.where("title IS NOT NULL").groupBy(period_number("received_at", period_s).alias("no"), "title")
+    counts = per_period.agg(F.count("*").alias("messages"))
+    before = counts.selectExpr("no + 1 AS no", "title", "messages AS messages_before")
+    return (
+        counts.join(before, ["no", "title"], "left")
+        .fillna({"messages_before": 0})
+        .withColumn("score", F.expr("(messages - messages_before) / sqrt(messages + messages_before)"))
+        .where(F.col("score") > threshold)
+        .join(before.select("no").distinct(), "no", "left_semi")
+        .withColumn("period_start", F.timestamp_seconds(F.col("no") * period_s))
+        .select("period_start", "title", "messages", "messages_before", "score")
+    )
+
+
+@job(leaderboard=LEADERBOARD)
+def leaderboard_banners(leaderboard: DataFrame) -> DataFrame:
+    """Turn each window's places into one text for display: ``1. Atlas (12) | 2. Bestiary (9)``."""
+    entry = "format_string('%d. %s (%d)', place, title, messages)"
+    banner = F.expr(f"listagg({entry}, ' | ') WITHIN GROUP (ORDER BY place) AS banner")
+    return leaderboard.groupBy("window_end").agg(banner)
+
+
 def leading_titles(panes: DataFrame, size: int) -> DataFrame:
     """The titles with the most ``messages`` in each window, from their counts in panes with spans."""
     counts = sum_over_spans(panes, ["title"], ["messages"], "window_no")

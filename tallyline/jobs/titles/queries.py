@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.jobs.titles.estimates import estimate_distinct_titles, estimate_hot_titles
-from tallyline.jobs.titles.leaderboard import count_titles, hot_titles, leader_spells
-from tallyline.jobs.titles.topic import land_messages, partition_summary, publish_titles, stamp_messages
+from tallyline.jobs.titles.leaderboard import count_titles, find_surges, hot_titles, leader_spells, leaderboard_banners
+from tallyline.jobs.titles.topic import find_outages, land_messages, partition_summary, publish_titles, stamp_messages
 from tallyline.operators.user_functions import Record
 from tallyline.sources.tables import TITLE_FEED
 from tallyline.sources.topics import TITLES
@@ -31,6 +31,11 @@ def job_hot_titles_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_titles(feed, StreamRun.once(spark, "hot-titles"), wall_clock=True).read()
 
 
+def hot_title_banners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window of the leaderboard as one text for display."""
+    return leaderboard_banners(job_hot_titles(spark, data_dir))
+
+
 def job_publish_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and bytes per title in a topic that the feed has been published to."""
     run = StreamRun.once(spark, "publish")
@@ -62,6 +67,16 @@ def title_leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return leader_spells(TITLE_FEED.read_in(spark, data_dir))
 
 
+def title_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute periods in which a title's sales jumped."""
+    return find_surges(TITLE_FEED.read_in(spark, data_dir))
+
+
+def title_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silences of more than a minute in the topic."""
+    return find_outages(TITLE_FEED.read_in(spark, data_dir))
+
+
 def approx_hot_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding top three from sketches, with counts within 1% of the window's messages."""
     return estimate_hot_titles(TITLE_FEED.stream_in(spark, data_dir), StreamRun.once(spark, "hot-titles")).read()

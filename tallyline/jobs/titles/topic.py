@@ -1,4 +1,4 @@
-"""Moving titles into and out of a message topic."""
+"""Moving titles into and out of a message topic, and checking what it delivered."""
 
 from __future__ import annotations
 
@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import floor_time
 from tallyline.jobs import job
+from tallyline.operators.ordered import running
+from tallyline.sinks.tables import SinkTable
 from tallyline.sources.topics import TITLES, encode_titles, open_topic
-from tallyline.streaming.run import SinkTable, StreamRun, batch_name
+from tallyline.streaming.run import StreamRun, batch_name
 
 
 @job(feed=TITLES)
@@ -39,6 +41,23 @@ def partition_summary(messages: DataFrame) -> DataFrame:
     )
 
 
+@job(messages=TITLES)
+def find_outages(messages: DataFrame, *, silence_s: int = 60) -> DataFrame:
+    """List the silences of more than ``silence_s`` between two messages of the topic.
+
+    No such silence fits inside a period of that length, so only each period's first and last time are ordered.
+    """
+    periods = messages.groupBy(floor_time("received_at", silence_s).alias("period")).agg(
+        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("silent_since")
+    )
+    return (
+        running(periods, [], ["period"], {"silent_since": F.max}, include_current=False)
+        .withColumn("silent_seconds", (F.unix_micros("resumed_at") - F.unix_micros("silent_since")) / 1e6)
+        .where(F.col("silent_seconds") > silence_s)
+        .select("silent_since", "resumed_at", "silent_seconds")
+    )
+
+
 @job(feed=TITLES)
 def stamp_messages(feed: DataFrame, run: StreamRun, *, window_s: int = 5) -> SinkTable:
     """Append messages to the table ``stamped`` with the time of their micro-batch and its window.

@@ -14,7 +14,7 @@ from tallyline.sources.tables import RIDE_EVENTS, Table
 
 TAXI_SUMMARIES = Table("taxi_summaries", "hour_start timestamp, events bigint, taxi_sketch binary")
 
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2000
 
 
 @job(events=RIDE_EVENTS)
@@ -50,7 +50,7 @@ def estimate_active_taxis(summaries: DataFrame) -> DataFrame:
 def estimate_trip_times(events: DataFrame) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of positive trip durations per UTC hour of the day.
 
-    Each estimate is a real duration whose rank is off by at most a ten-thousandth of the trips.
+    Each estimate is a real duration whose rank is off by at most one in 2000 of the trips.
     """
     percentiles = (50, 90, 99)
     quantiles = F.percentile_approx("seconds", [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)

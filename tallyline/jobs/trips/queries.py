@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.trips.estimates import estimate_active_taxis, estimate_trip_times, summarize_taxi_hours
 from tallyline.jobs.trips.traffic import best_pickup_cells, flows_between_cells, rides_under_way, traffic_speeds
-from tallyline.jobs.trips.work import daily_earnings, gaps_between_trips, working_shifts
+from tallyline.jobs.trips.work import daily_earnings, empty_driving, gaps_between_trips, working_shifts
 from tallyline.plans.lineage import new_folder
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
 
@@ -46,6 +46,11 @@ def taxi_idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps_between_trips(RIDE_EVENTS.read_in(spark, data_dir))
 
 
+def taxi_empty_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distance that each taxi covers with passengers and without."""
+    return empty_driving(RIDE_EVENTS.read_in(spark, data_dir))
+
+
 def approx_distinct_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of active taxis per hour, per day and overall, from stored hourly summaries."""
     events = RIDE_EVENTS.read_in(spark, data_dir)

@@ -6,7 +6,9 @@ WITH trips AS (
     QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq) = 1
 ),
 gaps AS (
-    SELECT taxi_id, epoch(start_time) - epoch(lag(end_time) OVER (PARTITION BY taxi_id ORDER BY start_time, ride_id)) AS gap
+    SELECT
+        taxi_id,
+        epoch(start_time) - epoch(lag(end_time) OVER (PARTITION BY taxi_id ORDER BY start_time, ride_id)) AS gap
     FROM trips
     WHERE seconds >= 0
 )

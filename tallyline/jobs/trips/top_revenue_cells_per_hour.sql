@@ -3,7 +3,10 @@ WITH pickups AS (
     FROM ride_events WHERE is_start QUALIFY row_number() OVER (PARTITION BY ride_id ORDER BY seq) = 1
 ),
 city_pickups AS (
-    SELECT *, (floor((74.05 - abs(start_lon::DOUBLE)) / 0.0014) + 250 * floor((41 - start_lat::DOUBLE) / 0.00125))::INT AS cell_id
+    SELECT
+        *,
+        (floor((74.05 - abs(start_lon::DOUBLE)) / 0.0014)
+            + 250 * floor((41 - start_lat::DOUBLE) / 0.00125))::INT AS cell_id
     FROM pickups
     WHERE start_lon::DOUBLE BETWEEN -74.05 AND -73.7 AND start_lat::DOUBLE BETWEEN 40.5 AND 41
 ),

@@ -10,7 +10,15 @@ from tallyline.functions.numbers import floor_div, is_finite, to_cents
 from tallyline.functions.times import DAY_S, HOUR_S, MINUTE_S, utc_hour
 from tallyline.jobs import job
 from tallyline.operators.ranking import top_per_group
-from tallyline.operators.taxi import LONGEST_TRIP_S, TRIP_LINE, city_pickups, city_trips, passenger_total, ride_fares, trips
+from tallyline.operators.taxi import (
+    LONGEST_TRIP_S,
+    TRIP_LINE,
+    city_pickups,
+    city_trips,
+    passenger_total,
+    ride_fares,
+    trips,
+)
 from tallyline.operators.windows import sum_over_spans
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.functions.geo import CITY_GRID, Grid, Segment
 from tallyline.functions.numbers import finite_or_zero
 from tallyline.functions.times import HOUR_S, period_number, seconds_between, utc_date
 from tallyline.jobs import job
 from tallyline.operators.keyed import fold_per_key
 from tallyline.operators.ordered import running
-from tallyline.operators.taxi import ride_fares, trips
+from tallyline.operators.taxi import TRIP_LINE, ride_fares, stays_inside, trips
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
 
 
@@ -59,11 +60,8 @@ def working_shifts(events: DataFrame, fares: DataFrame, *, break_s: int = HOUR_S
 @job(events=RIDE_EVENTS)
 def gaps_between_trips(events: DataFrame, *, break_s: int = HOUR_S) -> DataFrame:
     """Sort the gaps between each taxi's consecutive trips into overlaps, idle time and breaks."""
-    kept = trips(events).where("seconds >= 0")
-    kept = kept.selectExpr("taxi_id", "start_time", "ride_id", "struct(start_time, ride_id, end_time) AS previous")
-    in_order = running(kept, ["taxi_id"], ["start_time", "ride_id"], {"previous": F.max}, include_current=False)
     return (
-        in_order.withColumn("gap", seconds_between("previous.end_time", "start_time"))
+        _with_previous_trip(trips(events))
         .groupBy("taxi_id")
         .agg(
             F.count("*").alias("trips"),
@@ -73,3 +71,36 @@ def gaps_between_trips(events: DataFrame, *, break_s: int = HOUR_S) -> DataFrame
             F.expr(f"count_if(gap > {break_s}) AS breaks"),
         )
     )
+
+
+@job(events=RIDE_EVENTS)
+def empty_driving(events: DataFrame, *, break_s: int = HOUR_S, grid: Grid = CITY_GRID) -> DataFrame:
+    """Total each taxi's straight-line distance with passengers, and from a drop-off to its next pickup.
+
+    Only stretches with both ends in the box count, and no empty one across an overlap or a break.
+    """
+    points = ("start_lon", "start_lat", "end_lon", "end_lat")
+    approach = Segment("previous.end_lon", "previous.end_lat", "start_lon", "start_lat")
+    is_empty_leg = (
+        F.col("gap").between(0, break_s)
+        & grid.contains("previous.end_lon", "previous.end_lat")
+        & grid.contains("start_lon", "start_lat")
+    )
+    return (
+        _with_previous_trip(trips(events), *points)
+        .groupBy("taxi_id")
+        .agg(
+            F.sum(F.when(stays_inside(grid), TRIP_LINE.km()).otherwise(0)).alias("occupied_km"),
+            F.count_if(is_empty_leg).alias("empty_legs"),
+            F.sum(F.when(is_empty_leg, approach.km()).otherwise(0)).alias("empty_km"),
+        )
+    )
+
+
+def _with_previous_trip(all_trips: DataFrame, *columns: str) -> DataFrame:
+    """Give each trip of no negative duration its taxi's ``previous`` one and the ``gap`` since that ended."""
+    order = ["start_time", "ride_id"]
+    trip = F.struct(*order, "end_time", *columns).alias("previous")
+    kept = all_trips.where("seconds >= 0").select("taxi_id", *order, *columns, trip)
+    in_order = running(kept, ["taxi_id"], order, {"previous": F.max}, include_current=False)
+    return in_order.withColumn("gap", seconds_between("previous.end_time", "start_time"))

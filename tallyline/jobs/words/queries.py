@@ -20,7 +20,8 @@ def job_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_word_frequency_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency of each space-separated word, with its case and punctuation."""
-    return word_frequency(spark, TEXT_LINES.path_in(data_dir), file_format="parquet", at_spaces=True)
+    text = TEXT_LINES.path_in(data_dir)
+    return word_frequency(spark, text, file_format="parquet", at_spaces=True, view="spaced_word_occurrences")
 
 
 def job_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession)
     edges = scratch.materialize(edges)
-    ends = edges.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, 0 AS weight)))")
+    ends = edges.selectExpr("stack(2, source, double(weight), target, 0D) AS (node, weight)")
     nodes = scratch.materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
     size, dead_ends = nodes.selectExpr("count(*)", "count_if(outgoing = 0)").first()
     even = 1 / max(size, 1)
@@ -98,7 +98,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         lifted = links.join(_least_neighbours(links), F.expr("low = node"), "left")
         lifted = lifted.selectExpr("high", "coalesce(least, low) AS low")
         gathered = lifted.join(_least_neighbours(lifted), F.expr("high = node"))
-        links = scratch.materialize(gathered.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct())
+        gathered = gathered.selectExpr("if(low = least, high, low) AS high", "least AS low")
+        links = scratch.materialize(gathered.distinct())
     return links.toDF("node", "component")
 
 
@@ -108,5 +109,5 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other link."""
-    ends = links.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS tangled")).where("tangled").isEmpty()

@@ -16,8 +16,6 @@ from tallyline.operators.keyed import Fold, fold_per_key
 from tallyline.plans.lineage import Scratch
 from tallyline.plans.partitioning import shuffle_partitions, spread
 
-TASK_PLACE_BITS = 33
-
 # Spark pads file numbers to five digits; beyond that, name order is no longer number order.
 _MOST_ORDERED_FILES = 100_000
 
@@ -25,11 +23,6 @@ _MOST_ORDERED_FILES = 100_000
 _CHUNK = 100_000
 
 
-def place_in_task() -> Column:
-    """A row's position in its partition, from 0: the lower bits of Spark's increasing id."""
-    return F.monotonically_increasing_id().bitwiseAND((1 << TASK_PLACE_BITS) - 1)
-
-
 def write_sorted(rows: DataFrame, order: Sequence[Column | str], folder: str) -> DataFrame:
     """Write a new folder of Parquet files that hold the rows in order when taken by name.
 
@@ -99,4 +92,5 @@ def expand_ranges(rows: DataFrame, first: str, last: str, name: str, chunk: int
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = _CHUNK) -> DataFrame:
     """Replace each row and its positive number of ``copies`` with that many rows, without a shuffle."""
     chunks = rows.selectExpr("*", f"explode(sequence({copies}, 1, -{chunk})) AS _left")
-    return chunks.selectExpr("*", f"explode(sequence(1, least(_left, {chunk}))) AS _copy").drop(copies, "_left", "_copy")
+    repeated = chunks.selectExpr("*", f"explode(sequence(1, least(_left, {chunk}))) AS _copy")
+    return repeated.drop(copies, "_left", "_copy")

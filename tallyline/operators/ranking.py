@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.plans.partitioning import shuffle_partitions
+
 
 def check_list_size(size: int) -> None:
     if size < 1:
@@ -17,8 +19,15 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """Keep each group's first ``size`` rows by ``order`` and add their ``place``, counted from 1.
 
     Spark applies the limit in every task before the shuffle, so even a hot group sends only ``size``
-    rows per task. That holds up to ``spark.sql.optimizer.windowGroupLimitThreshold`` places.
+    rows per task. For lists too long for that rule, salted parts of each group are cut first.
     """
     check_list_size(size)
+    if size > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(rows)))
+        rows = _first_rows(rows, [*keys, salt], order, size)
+    return _first_rows(rows, keys, order, size)
+
+
+def _first_rows(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], size: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(f"place <= {size}")

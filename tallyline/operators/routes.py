@@ -46,11 +46,12 @@ def cells_crossed(routes: DataFrame, grid: Grid) -> DataFrame:
     slope = f"(abs(rows_south) / (columns_east + {_EXTRA_WIDTH}D))"
     entered = f"if(_column = 0, 0, ceil((_column - 0.5D) * {slope} - 0.5D + {_CORNER_REACH}D))"
     left = f"if(_column = columns_east, abs(rows_south), ceil((_column + 0.5D) * {slope} - 0.5D - {_CORNER_REACH}D))"
+    cell = f"first_cell + _column + {grid.columns} * if(rows_south > 0, _row, -_row)"
     return (
         routes.selectExpr("*", "explode(sequence(0, columns_east)) AS _column")
         .selectExpr("*", f"int({entered}) AS _entered")
         .selectExpr("*", f"explode(sequence(_entered, greatest(_entered, int({left})))) AS _row")
-        .selectExpr(*routes.columns, f"first_cell + _column + {grid.columns} * if(rows_south > 0, _row, -_row) AS cell_id")
+        .selectExpr(*routes.columns, f"{cell} AS cell_id")
     )
 
 

@@ -36,10 +36,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 class Scratch:
-    """Intermediate tables in a new folder of their own. A ``with`` block removes them when it ends."""
+    """Intermediate tables in a new folder, which goes when its ``with`` block or the application ends."""
 
     def __init__(self, spark: SparkSession) -> None:
         self._folder = NewLocation(spark, new_folder(spark, "scratch"))
+        self._folder.make_folder()
+        self._folder.discard_at_exit()
         self._numbers = itertools.count()
 
     def __enter__(self) -> Scratch:

@@ -1,8 +1,11 @@
-"""Partition counts for steps whose cost Spark cannot tell from the size of their input."""
+"""Laying rows out over tasks, for steps whose cost Spark cannot tell from the size of their input."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+TASK_PLACE_BITS = 33
 
 _SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
 
@@ -12,8 +15,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def place_in_task() -> Column:
+    """A row's position in its partition, from 0: the lower bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << TASK_PLACE_BITS) - 1)
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
+    """Deal rows out over all shuffle partitions, by key if any is given, ahead of a costly step.
 
     The explicit count stops adaptive execution from merging partitions that are small now but
     will not stay small.

@@ -1,7 +1,8 @@
 """Parquet tables that a micro-batch can write twice without harm.
 
-Each write is a folder that appears in one rename and never changes. Spark replays a batch that it
-was stopped in; the replay finds the folder and leaves it alone.
+Spark replays a batch that it was stopped in. Its file sink copes with that, but only appends what a
+streaming plan emits. For all else, each write is a folder that appears in one rename and never
+changes; a replay finds the folder and leaves it alone.
 """
 
 from __future__ import annotations
@@ -31,6 +32,19 @@ def _write_once(rows: DataFrame, target: Location) -> None:
         rows.write.parquet(draft.path)
 
 
+class SinkTable:
+    """The table behind one of Spark's own file sinks, which keep a log of their committed files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self.spark, self.path, self.schema = spark, path, schema
+
+    def read(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def stream(self) -> DataFrame:
+        return file_stream(self.spark).schema(self.schema).parquet(self.path)
+
+
 class AppendTable:
     """A table that grows by named batches."""
 

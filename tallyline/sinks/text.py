@@ -9,7 +9,7 @@ from typing import TextIO
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.ordered import place_in_task
+from tallyline.plans.partitioning import place_in_task
 from tallyline.storage import Location
 
 _BYTE_ORDER_MARK = "\ufeff"

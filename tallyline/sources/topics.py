@@ -9,7 +9,7 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators.ordered import TASK_PLACE_BITS, place_in_task
+from tallyline.plans.partitioning import TASK_PLACE_BITS, place_in_task
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import TITLE_FEED
 

@@ -78,5 +78,9 @@ class NewLocation(Location):
         if self.exists():
             raise FileExistsError(self.path)
 
+    def discard_at_exit(self) -> None:
+        self._files.deleteOnExit(self._handle)
+
     def discard(self) -> None:
+        self._files.cancelDeleteOnExit(self._handle)
         self._files.delete(self._handle, True)

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tallyline.sinks.tables import SinkTable
 from tallyline.sources.records import RecordFormat
-from tallyline.streaming.run import SinkTable, StreamRun
+from tallyline.streaming.run import StreamRun
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from tallyline.plans.lineage import new_folder
-from tallyline.sinks.tables import AppendTable, KeyedTable
-from tallyline.sources.tables import file_stream
+from tallyline.sinks.tables import AppendTable, KeyedTable, SinkTable
 from tallyline.storage import Location
 
 log = logging.getLogger(__name__)
@@ -46,19 +45,6 @@ class InputEndedError(RuntimeError):
         super().__init__(f"the job in {folder} has finished its backlog; give further input a new folder")
 
 
-class SinkTable:
-    """The Parquet table behind one of Spark's own file sinks."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
-
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
-
-    def stream(self) -> DataFrame:
-        return file_stream(self.spark).schema(self.schema).parquet(self.path)
-
-
 class StreamRun:
     """One run of a streaming job. A later run with the same folder resumes where this one stopped.
 

@@ -23,24 +23,25 @@ _FAR_SECONDS = [_EPOCH, _EPOCH - 1, _EPOCH - 4000, 9e9]
 _DURATIONS = [-50, 0, 1, 59, 60, 600, 3600, 7200, 7201, 86_400, 86_401]
 _GOOD_POINTS = [RANK, RANK, UPTOWN, (-73.9843, 40.7497), (-73.9829, 40.7509), (-74.0, 40.5), (-74.0, 41.0)]
 _EDGE_POINTS = [(-74.0499, 40.75), (-73.7001, 40.7513), (-73.9857, 40.78), (-73.96, 40.7484)]
-_BAD_POINTS = [(-74.05, 40.75), (-73.7, 40.75), (0.0, 0.0), (None, 40.7), (math.nan, 40.7), (73.9, 40.7), (1e30, -math.inf)]
+_BAD_POINTS = [(-74.05, 40.75), (-73.7, 40.75), (0, 0), (None, 40.7), (math.nan, 41), (73.9, 40.7), (1e30, -math.inf)]
 _AMOUNTS = [0.0, 0.125, -0.125, 2.5, 14.35, -3.0, 1e-7, 1e9, None, math.nan, math.inf]
 _PAYMENTS = ["CRD", "CRD", "CSH", "crd", " CRD", '"CRD"', "", None, "a,b", "a\nb"]
-_TEXTS = ["Ada", "ada", "Adé", "Adé", "", '"Ada"', "A\tda", "Ａ", "\U0001f4da", "back\\slash"]
-_INTEGERS = ["+5", "-5", "007", "", " 5", "5 ", "5.0", "٥", "32768", "2147483648", "9223372036854775808", "x"]
+_TEXTS = ["Ada", "ada", "Adé", "Ade\u0301", "", '"Ada"', "A\tda", "\uff21", "\U0001f4da", "back\\slash"]
+_INTEGERS = ["+5", "-5", "007", "", " 5", "5 ", "5.0", "\u0665", "32768", "2147483648", "9223372036854775808", "x"]
 _DECIMALS = ["", "+1.5", "-2", "1e3", "1E-3", ".5", "5.", "NaN", "Infinity", "1e999", "1f", "0x1p3", "1.5\t", "."]
 _TIMES = [
     *("2024-03-10 02:30:00", "1969-12-31 23:59:55", "9999-12-31 23:00:00", "2024-02-29 00:00:00"),
     *("2023-02-29 00:00:00", "2024-03-11 24:00:00", "2024-03-11 06:00:60", "2024-3-11 06:00:00"),
     *("2024-03-11T06:00:00", "2024-03-11", " 2024-03-11 06:00:00", ""),
 ]
-_PROSE = ["fox", "Fox", "fox,", "an", "", "", "it's", "naïve_1", "a\tb", "a b", "\U0001f98a\U0001f98a", "!?!"]
+_PROSE = ["fox", "Fox", "fox,", "an", "", "", "it's", "naïve_1", "a\tb", "a\u00a0b", "\U0001f98a\U0001f98a", "!?!"]
 _SIDE_LINES = ["\ufeffmarked", "key=value", "key=value", "", None, "100% fox.den", "a_c [x]"]
-_PROBES = ["key", "KEY", "", None, "%", "k_y", "k.y", "[x]", "value\nkey", "valuekey", "﻿", '"', " "]
+_PROBES = ["key", "KEY", "", None, "%", "k_y", "k.y", "[x]", "value\nkey", "valuekey", "\ufeff", '"', " "]
 
 
 def write_awkward_tables(folder: Path) -> str:
     maker = _Maker()
+    burst = [(seq, 3, seq, at(300), "Sudden") for seq in range(10**6, 10**6 + 100)]
     contents = {
         tables.RIDE_EVENTS: maker.numbered(400, maker.ride_event),
         tables.RIDE_FARES: maker.numbered(200, maker.fare),
@@ -48,7 +49,7 @@ def write_awkward_tables(folder: Path) -> str:
         tables.FARE_LINES: maker.numbered(300, maker.fare_line),
         tables.ORDER_LINES: maker.numbered(300, maker.order_line),
         tables.BOOK_ORDERS: maker.numbered(200, maker.book_order),
-        tables.TITLE_FEED: maker.numbered(200, maker.message),
+        tables.TITLE_FEED: maker.numbered(200, maker.message) + burst,
         tables.ORDER_CELLS: maker.numbered(400, maker.cell),
         tables.TEXT_LINES: maker.numbered(100, lambda seq: (seq, maker.prose(" "))),
         tables.DOCUMENTS: maker.numbered(50, lambda seq: (seq, maker.prose(" \n\r"), maker.choice(["en", "EN", None]))),
@@ -121,8 +122,8 @@ class _Maker(random.Random):
 
     def line(self, separator: str, *tokens: str) -> str | None:
         text = separator.join(tokens)
-        spoiled = [None, "", text + separator * 2, f"{text}{separator}more", separator + text, "﻿" + text, text[:9]]
-        return self.mostly(text, spoiled, 0.2)
+        extended = [text + separator * 2, f"{text}{separator}more", separator + text, "\ufeff" + text]
+        return self.mostly(text, [None, "", *extended, text[:9]], 0.2)
 
     def ride_line(self, seq: int) -> tuple:
         kind = self.mostly(self.choice(["START", "END"]), ["start", "PAUSE", ""])

@@ -20,7 +20,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _in_canonical_form(actual), _in_canonical_form(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):

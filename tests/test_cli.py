@@ -21,8 +21,9 @@ def test_every_job_explains_itself(capsys):
 def test_rows_can_be_printed_to_either_stream(spark, tmp_path, capsys):
     probes = Feed(spark, LOOKUP_PROBES, tmp_path).deliver([(1, "a"), (2, None)]).folder
     numbers = Feed(spark, SIDE_NUMBERS, tmp_path).deliver([(2,), (1,)]).folder
-    run(spark, "attach-numbers", "--probes", probes, "--numbers", numbers, "--print", "stderr")
-    assert capsys.readouterr() == ("", "1\ta: [1, 2]\n2\tnull\n")
+    for side_set in (numbers, "[2, 1]"):
+        run(spark, "attach-numbers", "--probes", probes, "--numbers", side_set, "--print", "stderr")
+        assert capsys.readouterr() == ("", "1\ta: [1, 2]\n2\tnull\n")
 
     (tmp_path / "text.txt").write_text("fox, fox!")
     run(spark, "word-frequency", "--text", tmp_path / "text.txt", "--print", "stdout")

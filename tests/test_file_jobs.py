@@ -13,8 +13,9 @@ from tallyline.jobs.lookups.side_inputs import attach_numbers
 from tallyline.jobs.orders.files import keep_customer_spend
 from tallyline.jobs.orders.report import order_report
 from tallyline.jobs.ride_files.export import write_fare_files, write_ride_files
-from tallyline.jobs.ride_files.ingest import load_fares
+from tallyline.jobs.ride_files.ingest import archive_lines, load_fares
 from tallyline.sources.tables import FARE_LINES, LOOKUP_PROBES, ORDER_CELLS, ORDER_LINES, RIDE_EVENTS, RIDE_FARES
+from tallyline.sources.text import TEXT_FILES
 from tallyline.streaming.run import StreamRun
 from tests.support import Feed, fare, frame, lose_last_commits, ride_event, rows
 
@@ -56,6 +57,18 @@ def test_the_order_report_leaves_a_table_in_another_place_alone(spark, tmp_path)
     assert rows(spark.table("taken")) == [("kept", 1.0)]
 
 
+def test_archived_lines_are_numbered_in_order_of_arrival(spark, tmp_path, many_partitions):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for files in [{"c.gz": "z\n\ny\n", "b.gz": "x\nx\n"}, {"a.gz": "w"}]:
+        for name, text in files.items():
+            (inbox / name).write_bytes(gzip.compress(text.encode()))
+        archive = archive_lines(TEXT_FILES.stream(spark, str(inbox)), StreamRun(spark, tmp_path / "job"))
+        lose_last_commits(tmp_path / "job")
+    lines = [("b.gz", "x"), ("b.gz", "x"), ("c.gz", "z"), ("c.gz", ""), ("c.gz", "y"), ("a.gz", "w")]
+    assert rows(archive.read()) == [(seq, *line) for seq, line in enumerate(lines, start=1)]
+
+
 def test_loading_quarantines_invalid_lines_and_adds_none_twice(spark, tmp_path):
     feed = Feed(spark, FARE_LINES, tmp_path).deliver([(1, "a.gz", FARE_LINE), (2, "a.gz", None), (3, "b.gz", "x")])
     for _ in range(2):
@@ -106,12 +119,13 @@ def test_literal_numbers_are_attached(spark, numbers, listed):
 
 @pytest.mark.parametrize("column", ["cf1_name", "cf1:", "a:b:c"])
 def test_a_malformed_column_is_refused_before_anything_is_read_or_written(spark, tmp_path, column):
-    cells, run = frame(spark, ORDER_CELLS, []), StreamRun(spark, tmp_path / "job")
+    cells, fares = frame(spark, ORDER_CELLS, []), frame(spark, RIDE_FARES, [])
+    run = StreamRun(spark, tmp_path / "job")
     attempts = [
         lambda: scan_time_range(cells, 0, 1, columns=[column]),
         lambda: change_feed(cells, run, 0, columns=[column]),
         lambda: copy_group_totals(cells, run, run.path("target"), 0, columns=[column]),
-        lambda: load_fare_cells(frame(spark, RIDE_FARES, []), run.path("target"), "a", fields=["tip"], columns=[column]),
+        lambda: load_fare_cells(fares, run.path("target"), "a", fields=["tip"], columns=[column]),
     ]
     for attempt in attempts:
         with pytest.raises(ValueError, match="family:qualifier"):
@@ -129,7 +143,8 @@ def test_a_late_version_corrects_the_copied_totals(spark, tmp_path):
 
     wanted = ("row_key", "family", "qualifier", "cell_value")
     early = [cell(1, "r1", 500, "Ada,x,10,1"), cell(2, "r1", 1500, "Ada,x,12,1"), cell(3, "r2", 2000, "Bo,x,5,1")]
-    feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([*early, cell(4, "r3", 2500, "Cy,x,7,2"), cell(5, "r1", 4000, "A,x,1,1")])
+    feed = Feed(spark, ORDER_CELLS, tmp_path)
+    feed.deliver([*early, cell(4, "r3", 2500, "Cy,x,7,2"), cell(5, "r1", 4000, "A,x,1,1")])
     assert copy() == [("1", "cf2", "result", "18.0"), ("2", "cf2", "result", "7.0")]
 
     feed.deliver([cell(6, "r3", 2600, "Cy,x,7,1"), cell(7, "r2", 2000, "broken"), cell(8, "r1", 1000, "Ada,x,99,1")])
@@ -142,7 +157,8 @@ def test_a_late_version_corrects_the_copied_totals(spark, tmp_path):
 def test_invalid_cell_values_are_quarantined_with_their_cell(spark, tmp_path):
     invalid = (1, "r1", "cf2", "amount", 5, "Ada,web,tbd,1")
     feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([invalid, (2, "r1", "cf1", "note", 5, "not an order")])
-    assert rows(load_order_history(feed.stream(), StreamRun(spark, tmp_path / "job")).quarantined()) == [(*invalid, "amount")]
+    history = load_order_history(feed.stream(), StreamRun(spark, tmp_path / "job"))
+    assert rows(history.quarantined()) == [(*invalid, "amount")]
 
 
 def test_several_jobs_share_one_cell_table(spark, tmp_path):

@@ -53,7 +53,8 @@ def test_travel_times_beat_the_median(events, tmp_path):
 
     report = report_in(tmp_path)
     assert report["model_mae"] == pytest.approx(mean_absolute_error(trip[1:] for trip in predicted))
-    assert report["baseline_mae"] == pytest.approx(mean_absolute_error((trip[1], median) for trip in predicted), rel=1e-3)
+    baseline_error = mean_absolute_error((trip[1], median) for trip in predicted)
+    assert report["baseline_mae"] == pytest.approx(baseline_error, rel=1e-3)
     assert report["model_mae"] <= 0.7 * report["baseline_mae"]
 
 
@@ -129,7 +130,8 @@ def test_online_predictions_beat_the_median(spark, sample_data, events):
     predicted = queries.stream_learn_travel_time(spark, sample_data)
     starts = city_pickups(events, CITY_GRID).where(CITY_GRID.contains("end_lon", "end_lat"))
     examples = city_trips(events, CITY_GRID).where("seconds BETWEEN 1 AND 7200").select("ride_id", "seconds")
-    assert rows(predicted, "ride_id", "actual_seconds") == rows(starts.join(examples, "ride_id", "left"), *examples.columns)
+    outcomes = starts.join(examples, "ride_id", "left")
+    assert rows(predicted, "ride_id", "actual_seconds") == rows(outcomes, "ride_id", "seconds")
 
     recent = starts.where(F.col("received_at") >= instant(TRAINING_CUTOFF))
     pairs = rows(predicted.join(recent, "ride_id", "left_semi").dropna(), "actual_seconds", "predicted_seconds")

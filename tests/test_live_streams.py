@@ -64,7 +64,8 @@ def test_windows_close_with_the_watermark_and_at_the_end_of_input(spark, tmp_pat
 
 
 def test_no_row_of_a_rate_limited_backlog_is_late(spark, tmp_path):
-    feed = Feed(spark, TITLE_FEED, tmp_path).deliver([message(1, "new", 86_400)], [message(2, "x", 5)], [message(3, "old")])
+    feed = Feed(spark, TITLE_FEED, tmp_path)
+    feed.deliver([message(1, "new", 86_400)], [message(2, "x", 5)], [message(3, "old")])
     counts = count_titles(feed.stream(), StreamRun(spark, tmp_path / "job"), window_s=5)
     assert rows(counts.read(), "window_start", "title") == [(at(0), "old"), (at(5), "x"), (at(86_400), "new")]
 
@@ -138,7 +139,7 @@ def test_live_stages_run_side_by_side_from_an_empty_folder(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     run = StreamRun(spark, tmp_path / "job", Mode.LIVE, trigger_s=1)
     try:
-        counts = count_ride_events(TEXT_FILES.stream(spark, str(tmp_path / "inbox")), run)
+        counts = count_ride_events(TEXT_FILES.stream(spark, str(tmp_path / "inbox")), run, rebalance=True)
         write_ride_file(tmp_path / "inbox/a.gz", 0, 1, 500)
         wait_for_rows(run, counts, 1)
     finally:

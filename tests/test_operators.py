@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.operators.containment import with_found
 from tallyline.operators.keyed import first_per_key, last_per_key
 from tallyline.operators.ordered import expand_ranges, repeat_rows, running, write_sorted
+from tallyline.operators.ranking import top_per_group
 from tallyline.operators.sql import conform, register
 from tallyline.operators.user_functions import apply_per_window, apply_steps, with_setup
 from tallyline.operators.windows import SlidingWindows, aggregate_over_spans, sum_over_spans
@@ -26,11 +27,18 @@ def partition_sizes(table):
 
 
 def test_the_picked_row_stays_whole(spark):
-    table = literal_table(spark, [(1, 5, 2, "late"), (1, 5, 1, None), (1, 4, 3, "old")], "k int, t int, seq int, v string")
+    records = [(1, 5, 2, "late"), (1, 5, 1, None), (1, 4, 3, "old")]
+    table = literal_table(spark, records, "k int, t int, seq int, v string")
     assert rows(first_per_key(table, ["k"], ["seq"], F.count("*"))) == [(1, 5, 1, None, 3)]
     assert rows(last_per_key(table, ["k"], ["t", "seq"])) == [(1, 5, 2, "late")]
 
 
+@pytest.mark.parametrize("size", [2, 1001])
+def test_short_and_long_lists_hold_the_leading_rows(spark, size):
+    leaders = top_per_group(spark.range(9000).selectExpr("id", "id = 0 AS alone"), ["alone"], [F.desc("id")], size)
+    assert rows(leaders, "place", "id") == [(1, 0)] + [(place, 9000 - place) for place in range(1, size + 1)]
+
+
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_aggregates_continue_across_ranges(spark, many_partitions, include_current):
     chance = random.Random(3)
@@ -125,7 +133,9 @@ def test_results_conform_by_name_or_position(spark):
     assert conform(result, "size bigint, label string", by_position=True).first().asDict() == {"size": 2, "label": "a"}
 
 
-@pytest.mark.parametrize("record_type", ["x double", "x double, other string", "x int, word string", "x double, word int"])
+@pytest.mark.parametrize(
+    "record_type", ["x double", "x double, other string", "x int, word string", "x double, word int"]
+)
 def test_a_result_that_does_not_fit_is_refused(spark, record_type):
     with pytest.raises(ValueError, match="does not fit"):
         conform(spark.sql("SELECT 2.5D AS x, 'a' AS word"), record_type)
@@ -147,7 +157,8 @@ def test_window_logic_gets_a_large_window_whole_and_in_order(spark):
     def summarize(start, end, batches):
         parts = [batch["id"].to_pylist() for batch in batches]
         values = list(itertools.chain(*parts))
-        yield {"start": start, "end": end, "n": len(values), "in_order": values == sorted(values), "cut": len(parts) > 1}
+        in_order = values == sorted(values)
+        yield {"start": start, "end": end, "n": len(values), "in_order": in_order, "cut": len(parts) > 1}
 
     start = F.lit(at(0).timestamp()) + F.expr("if(id < 25000, 0, 5)")
     bounds = {"window_start": F.timestamp_seconds(start), "window_end": F.timestamp_seconds(start + 5)}

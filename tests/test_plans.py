@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import standard_queries
+from tallyline.jobs import standard_queries
 
 SHUFFLE_FREE = [
     "job_broadcast_enrich",

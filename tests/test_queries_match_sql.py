@@ -2,9 +2,8 @@
 
 import pytest
 
-from tallyline.jobs import equivalent_sql
+from tallyline.jobs import equivalent_sql, standard_queries
 from tests.comparison import assert_same_table, duckdb_over
-from tests.support import standard_queries
 
 QUERIES = standard_queries()
 SQL = equivalent_sql()

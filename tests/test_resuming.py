@@ -3,11 +3,11 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tallyline.jobs import equivalent_sql
+from tallyline.jobs import equivalent_sql, standard_queries
 from tallyline.sources import tables
 from tallyline.streaming.run import ALL_TIME_S, Mode, StreamRun
 from tests.comparison import assert_same_table, duckdb_over
-from tests.support import Feed, lose_last_commits, standard_queries
+from tests.support import Feed, lose_last_commits
 
 INPUTS = {
     "ingest_orders": [tables.ORDER_LINES],

@@ -92,6 +92,6 @@ def test_a_cell_table_keeps_its_families_and_cells(spark, tmp_path):
 
 @pytest.mark.parametrize("gzip", [False, True])
 def test_lines_read_back_unchanged(spark, tmp_path, gzip):
-    lines = [("﻿first",), ("﻿second",), ("",), (' "padded"\t',), ("",)]
+    lines = [("\ufefffirst",), ("\ufeffsecond",), ("",), (' "padded"\t',), ("",)]
     write_lines(literal_table(spark, lines, "line string").coalesce(2), str(tmp_path / "text"), gzip=gzip)
     assert rows(TEXT_FILES.read(spark, str(tmp_path / "text")), "line") == sorted(lines)
