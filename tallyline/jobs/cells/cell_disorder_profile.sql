@@ -4,8 +4,8 @@ WITH lags AS (
 )
 SELECT
     allowed_delay_s,
-    count(*) AS events,
+    count(lag_s) AS events,
     count(*) FILTER (WHERE lag_s > allowed_delay_s) AS behind_events,
-    max(lag_s) AS max_lag_s
-FROM (SELECT lag_s, unnest([0, 10, 30, 60, 100, 300, 900, 3600]) AS allowed_delay_s FROM lags)
+    coalesce(max(lag_s), 0) AS max_lag_s
+FROM (SELECT unnest([0, 10, 30, 60, 100, 300, 900, 3600]) AS allowed_delay_s) LEFT JOIN lags ON true
 GROUP BY allowed_delay_s

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CITY_GRID, Grid
@@ -28,19 +28,18 @@ def pickup_hotspots(events: DataFrame, *, grid: Grid = CITY_GRID) -> DataFrame:
     cells = scratch.materialize(city_pickups(events, grid).groupBy("cell_id").agg(F.count("*").alias("pickups")))
     busy = cells.where(F.col("pickups") >= cells.agg(F.avg("pickups")).scalar())
 
-    # Each unbroken run of cells in a grid row acts as one node, which leaves few links to follow.
-    in_row = Window.partitionBy(F.expr(f"cell_id div {grid.columns}")).orderBy("cell_id")
-    opens_run = ~F.lag("cell_id").over(in_row).eqNullSafe(F.col("cell_id") - 1)
-    marked = busy.withColumn("run", F.when(opens_run, F.col("cell_id")))
-    runs = scratch.materialize(marked.withColumn("run", F.max("run").over(in_row)))
-
-    column = f"(cell_id % {grid.columns})"
-    beside = f"sequence(cell_id - int({column} > 0), cell_id + int({column} < {grid.columns - 1}))"
-    below = runs.selectExpr("run AS source", f"explode({beside}) AS cell_id")
-    links = below.join(runs.selectExpr("run AS target", f"cell_id - {grid.columns} AS cell_id"), "cell_id")
+    # Each cell looks east and at the three cells below it, as far as the grid's sides allow.
+    width = grid.columns
+    steps = "stack(4, 1, 0, -1, 1, 0, 1, 1, 1) AS (east, south)"
+    links = (
+        busy.selectExpr("cell_id AS source", steps)
+        .where(f"source % {width} + east BETWEEN 0 AND {width - 1}")
+        .selectExpr("source", f"source + east + {width} * south AS target")
+        .join(busy, F.expr("target = cell_id"), "left_semi")
+    )
 
-    placed = runs.join(connected_components(links), F.expr("run = node"), "left")
-    placed = placed.selectExpr("cell_id", "pickups", "coalesce(component, run) AS region_id")
+    placed = busy.join(connected_components(links), F.expr("cell_id = node"), "left")
+    placed = placed.selectExpr("cell_id", "pickups", "coalesce(component, cell_id) AS region_id")
     regions = placed.groupBy("region_id").agg(
         F.count("*").alias("region_cells"), F.sum("pickups").alias("region_pickups")
     )

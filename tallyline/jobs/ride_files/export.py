@@ -12,6 +12,7 @@ from tallyline.functions.times import utc_text
 from tallyline.jobs import job
 from tallyline.operators.ordered import write_sorted
 from tallyline.operators.taxi import with_time_and_point
+from tallyline.plans.partitioning import use_all_cores
 from tallyline.sinks.text import write_lines
 from tallyline.sources.records import FARE_FORMAT, RIDE_FORMAT, RecordFormat, rejected, valid
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
@@ -74,7 +75,7 @@ def _write_and_read_back(
     """Write the records that have no ``reason``. ``texts`` holds the fields that a plain cast would not suit."""
     judged = records.withColumn("reason", reason)
     fields = (F.ifnull(texts.get(name, F.col(name)).cast("string"), F.lit("")) for name in record_format.names)
-    lines = valid(judged).select(F.concat_ws(record_format.separator, *fields).alias("line"))
+    lines = use_all_cores(valid(judged)).select(F.concat_ws(record_format.separator, *fields).alias("line"))
     write_lines(lines, f"{output}/lines", gzip=True, mode="overwrite")
     rejected(judged).write.parquet(f"{output}/quarantine", mode="overwrite")
 

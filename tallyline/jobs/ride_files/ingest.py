@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyline.jobs import job
 from tallyline.operators.ordered import running
 from tallyline.plans.lineage import Scratch
-from tallyline.plans.partitioning import place_in_task
+from tallyline.plans.partitioning import place_in_task, use_all_cores
 from tallyline.sinks.tables import AppendTable, KeyedTable
-from tallyline.sources.records import FARE_FORMAT, RIDE_FORMAT
+from tallyline.sources.records import FARE_FORMAT, RIDE_FORMAT, RecordFormat
 from tallyline.sources.tables import FARE_LINES, RIDE_LINES
 from tallyline.sources.text import TEXT_FILES
 from tallyline.streaming.firsts import first_of_each_kind
@@ -59,13 +59,13 @@ def archive_lines(files: DataFrame, run: StreamRun) -> AppendTable:
 @job(lines=RIDE_LINES)
 def audit_ride_files(lines: DataFrame) -> DataFrame:
     """Count each ride file's valid lines, and its invalid ones by their first fault."""
-    return _count_verdicts(RIDE_FORMAT.parse(lines))
+    return _count_verdicts(lines, RIDE_FORMAT)
 
 
 @job(lines=FARE_LINES)
 def audit_fare_files(lines: DataFrame) -> DataFrame:
     """Count each fare file's valid lines, and its invalid ones by their first fault."""
-    return _count_verdicts(FARE_FORMAT.parse(lines))
+    return _count_verdicts(lines, FARE_FORMAT)
 
 
 @job(lines=RIDE_LINES)
@@ -106,6 +106,7 @@ def keep_trips(ride_lines: DataFrame, fare_lines: DataFrame, run: StreamRun) ->
     return table
 
 
-def _count_verdicts(parsed: DataFrame) -> DataFrame:
+def _count_verdicts(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
+    parsed = record_format.parse(use_all_cores(lines))
     per_verdict = parsed.groupBy("file_name", F.coalesce("reason", F.lit("valid")).alias("verdict"))
     return per_verdict.agg(F.count("*").alias("line_count"), F.min("seq").alias("first_seq"))

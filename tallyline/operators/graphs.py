@@ -6,12 +6,17 @@ an executor costs a few iterations at most.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.plans.lineage import Scratch, cached
+from tallyline.plans.python_tasks import send_with_tasks
 from tallyline.sources.literals import literal_table
 
+send_with_tasks(__name__)
+
 _MOST_BROADCAST_NODES = 1_000_000
 _ITERATIONS_PER_TABLE = 5
 _POOL = -1
@@ -87,12 +92,13 @@ def shortest_paths(edges: DataFrame, origin: int, max_nodes: int) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``; that least node itself gets no row.
 
-    Edges are rewired until each component is a star, which takes few iterations even for long
-    chains (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+    Batches of edges between nearby nodes are first reduced to stars on their own. Those are then rewired
+    until each component is one star, which takes few iterations even for long chains (Kiveris et al.,
+    "Connected Components in MapReduce and Beyond", 2014).
     """
     scratch = Scratch(edges.sparkSession)
-    links = edges.selectExpr("greatest(source, target) AS high", "least(source, target) AS low")
-    links = scratch.materialize(links.where("high != low").distinct())
+    nearby = edges.selectExpr("source AS high", "target AS low").orderBy("high")
+    links = scratch.materialize(nearby.mapInArrow(lambda batches: map(_to_stars, batches), nearby.schema))
     while not _is_forest_of_stars(links):
         # Each node hands its greater neighbours to its least one, then its lesser neighbours.
         lifted = links.join(_least_neighbours(links), F.expr("low = node"), "left")
@@ -103,6 +109,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def _to_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace a batch of links with one from each node to the least node that the batch connects it with."""
+    nodes, places = np.unique(np.concatenate(links.columns), return_inverse=True)
+    one, other = np.split(places, 2)
+    least = np.arange(len(nodes))
+    while (least[one] != least[other]).any():
+        np.minimum.at(least, np.maximum(least[one], least[other]), np.minimum(least[one], least[other]))
+        while (least[least] != least).any():
+            least = least[least]
+    is_leaf = nodes[least] != nodes
+    return pa.record_batch([nodes[is_leaf], nodes[least][is_leaf]], schema=links.schema)
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low")).toDF("node", "least")
 

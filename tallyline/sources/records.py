@@ -45,10 +45,8 @@ class RecordFormat:
         With ``strict`` the first invalid text fails the job instead.
         """
         text = F.col(column)
-        if self.open_ended:
-            parts = F.split(text, self.separator, len(self.fields) + 1)
-        else:
-            parts = F.split(F.rtrim(text, F.lit(self.separator)), self.separator, len(self.fields) + 1)
+        trimmed = F.when(text.endswith(self.separator), F.rtrim(text, F.lit(self.separator))).otherwise(text)
+        parts = F.split(trimmed, self.separator, len(self.fields) + 1)
         count = f"size(_tokens) {'>=' if self.open_ended else '='} {len(self.fields)}"
         values = [field.read(F.get("_tokens", place)).alias(field.name) for place, field in enumerate(self.fields)]
         faults = " ".join(f"WHEN {field.name} IS NULL THEN '{field.reason or field.name}'" for field in self.fields)

@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CITY_GRID
+from tallyline.jobs.network.cells import pickup_hotspots
 from tallyline.operators import graphs
 from tallyline.operators.routes import cells_crossed, cells_in_order
 from tallyline.sources.literals import literal_table
-from tests.support import rows
+from tallyline.sources.tables import RIDE_EVENTS
+from tests.support import frame, ride_event, rows
 
 ROUTES = "first_cell int, columns_east int, rows_south int"
 EDGES = "source int, target int, weight bigint"
@@ -69,9 +71,23 @@ def test_an_origin_without_edges_reaches_itself(spark):
     assert rows(graphs.shortest_paths(literal_table(spark, [], EDGES), origin=7, max_nodes=10)) == [(7, 0, 0)]
 
 
-def test_components_of_long_shuffled_chains(spark):
+@pytest.fixture(params=[3, 10_000])
+def any_batch_size(spark, request):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_components_of_long_shuffled_chains(spark, any_batch_size):
     nodes = random.Random(5).sample(range(1000), 120)
     chains = [nodes[:100], nodes[100:118], nodes[118:]]
     edges = [(a, b, 1) for chain in chains for a, b in zip(chain, chain[1:], strict=False)]
     expected = sorted((node, min(chain)) for chain in chains for node in chain if node != min(chain))
     assert rows(graphs.connected_components(literal_table(spark, edges * 2, EDGES))) == expected
+
+
+def test_hotspots_touch_at_corners_and_do_not_wrap(spark):
+    regions = {249: 249, 250: 250, 501: 250, 750: 250, 499: 249, 503: 503}
+    points = [(-74.0493 + 0.0014 * (cell % 250), 40.9994 - 0.00125 * (cell // 250)) for cell in regions]
+    events = frame(spark, RIDE_EVENTS, [ride_event(no, no, "START", pickup=point) for no, point in enumerate(points)])
+    assert dict(rows(pickup_hotspots(events), "cell_id", "region_id")) == regions
