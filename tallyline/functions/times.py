@@ -56,6 +56,11 @@ def utc_text(time: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(time), F.expr(_ZONELESS_EPOCH)).cast("string")
 
 
+def has_four_digit_year(time: Column | str) -> Column:
+    """Whether ``utc_text`` can state the time."""
+    return F.unix_seconds(time).between(F.unix_seconds(instant(datetime.min)), F.unix_seconds(instant(datetime.max)))
+
+
 def from_utc_text(text: Column) -> Column:
     """The whole second that a text states in UTC, or null if it states no real time."""
     since_epoch = text.try_cast("timestamp_ntz") - F.expr(_ZONELESS_EPOCH)

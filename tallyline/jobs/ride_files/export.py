@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import finite_or_null
-from tallyline.functions.times import utc_text
+from tallyline.functions.times import has_four_digit_year, utc_text
 from tallyline.jobs import job
 from tallyline.operators.ordered import write_sorted
 from tallyline.operators.taxi import with_time_and_point
@@ -25,8 +25,8 @@ _KIND = "if(is_start, 'START', 'END')"
 def write_ride_files(events: DataFrame, output: str) -> DataFrame:
     """Replace ``lines`` under ``output`` with the events as gzipped ride lines, and read them back.
 
-    A missing or non-finite coordinate is written empty. Events without a passenger count or a driver
-    cannot be written and go to ``quarantine``.
+    A missing or non-finite coordinate is written empty. Events that a line cannot hold, such as those
+    without a passenger count or a driver, go to ``quarantine``.
     """
     texts = {
         "is_start": F.expr(_KIND),
@@ -34,7 +34,11 @@ def write_ride_files(events: DataFrame, output: str) -> DataFrame:
         "other_time": utc_text(F.expr("if(is_start, end_time, start_time)")),
         **{name: finite_or_null(name) for name in ("start_lon", "start_lat", "end_lon", "end_lat")},
     }
-    reason = F.when(F.isnull("passenger_cnt"), "passengers").when(F.isnull("driver_id"), "taxi_or_driver")
+    reason = (
+        F.when(F.isnull("passenger_cnt"), "passengers")
+        .when(F.isnull("driver_id"), "taxi_or_driver")
+        .when(~(has_four_digit_year("start_time") & has_four_digit_year("end_time")), "time")
+    )
     as_written = {"is_start": F.expr(_KIND), "event_time": utc_text("event_time"), "other_time": utc_text("other_time")}
     return (
         _write_and_read_back(events, RIDE_FORMAT, texts, reason, output)
@@ -47,14 +51,15 @@ def write_ride_files(events: DataFrame, output: str) -> DataFrame:
 def write_fare_files(fares: DataFrame, output: str) -> DataFrame:
     """Replace ``lines`` under ``output`` with the fares as gzipped fare lines, and read them back.
 
-    A missing payment type, and a missing or non-finite tip or tolls, is written empty. Fares without a
-    driver or a finite total, or whose payment type would break the line, go to ``quarantine``.
+    A missing payment type, and a missing or non-finite tip or tolls, is written empty. Fares that a
+    line cannot hold, such as those without a driver or a finite total, go to ``quarantine``.
     """
     texts = {"start_time": utc_text("start_time"), "tip": finite_or_null("tip"), "tolls": finite_or_null("tolls")}
     reason = (
         F.when(F.isnull("driver_id"), "taxi_or_driver")
         .when(F.isnull(finite_or_null("total_fare")), "amount")
         .when(F.col("payment_type").rlike(r"[,\r\n]"), "payment_type")
+        .when(~has_four_digit_year("start_time"), "time")
     )
     return _write_and_read_back(fares, FARE_FORMAT, texts, reason, output).withColumn("start_time", texts["start_time"])
 

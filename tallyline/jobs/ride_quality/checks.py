@@ -36,27 +36,30 @@ def earliest_per_ride(events: DataFrame) -> DataFrame:
 def reconcile_rides(events: DataFrame, fares: DataFrame) -> DataFrame:
     """List the rides that lack exactly one START, END, fare, taxi, driver and start time.
 
-    The least and greatest value show whether a ride's records agree. Exact distinct counts cost several
-    times as much, so they are taken only for the few rides that are listed.
+    The least and greatest value show whether a ride has no value, one or more. Exact distinct counts cost
+    several times as much, so they are taken only for the few rides that have more.
     """
     kinds = {"start_rows": "is_start", "end_rows": "NOT is_start", "fare_rows": "is_start IS NULL"}
     facts = {"taxis": "taxi_id", "drivers": "driver_id", "start_times": "start_time"}
     records = events.unionByName(fares, allowMissingColumns=True)
 
-    counts = [F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items()]
-    agree = " AND ".join(f"min({column}) = max({column})" for column in facts.values())
-    rides = records.groupBy("ride_id").agg(*counts, F.expr(f"{agree} AS agree"))
-    is_listed = " OR ".join(["agree IS NOT TRUE", *(f"{name} != 1" for name in kinds)])
-    listed = Scratch(events.sparkSession).materialize(rides.where(is_listed).drop("agree"))
+    rides = records.groupBy("ride_id").agg(
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in kinds.items()),
+        *(F.expr(f"nvl(1L + int(min({column}) < max({column})), 0) AS {name}") for name, column in facts.items()),
+    )
+    is_listed = " OR ".join(f"{name} != 1" for name in (*kinds, *facts))
+    listed = Scratch(events.sparkSession).materialize(rides.where(is_listed))
 
+    disagrees = F.greatest(*facts) > 1
+    disputed = listed.where(disagrees).drop(*facts)
     distinct_counts = (
         records.select("ride_id", *facts.values())
         .distinct()
-        .join(listed, "ride_id", "left_semi")
+        .join(disputed, "ride_id", "left_semi")
         .groupBy("ride_id")
         .agg(*(F.count_distinct(column).alias(name) for name, column in facts.items()))
     )
-    return listed.join(distinct_counts, "ride_id")
+    return listed.where(~disagrees).unionByName(disputed.join(distinct_counts, "ride_id"))
 
 
 @job(events=RIDE_EVENTS)

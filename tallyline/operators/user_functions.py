@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyline.operators.ordered import repeat_rows
 from tallyline.plans.partitioning import spread
 from tallyline.plans.python_tasks import send_with_tasks
 from tallyline.sources.literals import as_struct
@@ -66,11 +67,14 @@ def apply_steps(rows: DataFrame, schema: StructType | str, *steps: Step) -> Data
     return rows.mapInArrow(run_task, result)
 
 
-def apply_per_window(rows: DataFrame, time: str, logic: WindowLogic, schema: StructType | str) -> DataFrame:
+def apply_per_window(
+    rows: DataFrame, time: str, logic: WindowLogic, schema: StructType | str, copies: str | None = None
+) -> DataFrame:
     """Call ``logic(window_start, window_end, batches)`` once for each window of rows that carry their bounds.
 
     The logic gets all of a window's rows in order of ``time``, as a lazy series of Arrow batches.
-    Spark's sort spills to disk, so a window does not have to fit into memory.
+    Spark's sort spills to disk, so a window does not have to fit into memory. Equal rows may be given as
+    one, with their number in the column ``copies``; they are repeated only after the shuffle.
     """
     result = as_struct(schema)
     arrow_schema = to_arrow_schema(result)
@@ -79,7 +83,8 @@ def apply_per_window(rows: DataFrame, time: str, logic: WindowLogic, schema: Str
         windows = itertools.groupby(_cut_between_windows(batches), key=_window_bounds)
         return _to_batches((record for bounds, parts in windows for record in logic(*bounds, parts)), arrow_schema)
 
-    return spread(rows, "window_start").sortWithinPartitions("window_start", time).mapInArrow(run_task, result)
+    ordered = spread(rows, "window_start").sortWithinPartitions("window_start", time)
+    return (repeat_rows(ordered, copies) if copies else ordered).mapInArrow(run_task, result)
 
 
 def _cut_between_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

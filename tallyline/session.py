@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,15 +13,21 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A local disk renames atomically and keeps checksums of its own, and one process needs no isolation.
+_SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# A local disk renames atomically and keeps checksums of its own.
 _LOCAL_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# On a cluster, streaming state may outgrow the heap.
 _CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,19 +42,31 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def build_session(name: str = "tallyline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session, filling in what neither ``settings`` nor ``spark-submit`` has chosen.
-
-    A cluster keeps streaming state in RocksDB, so that it may outgrow the heap. A single machine
-    gets one shuffle partition per core.
-    """
+    """Start a session, filling in what neither ``settings`` nor ``spark-submit`` has chosen."""
     spark = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    if is_local(spark):
-        defaults |= _LOCAL_DEFAULTS
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    else:
-        defaults |= _CLUSTER_DEFAULTS
-    for key, value in defaults.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _SESSION_DEFAULTS | _deployment_defaults(spark))
     return spark
+
+
+@contextmanager
+def stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session has not chosen, just for as long as a starting stream copies its settings."""
+    filled = _fill_in(spark, _deployment_defaults(spark))
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _deployment_defaults(spark: SparkSession) -> dict[str, str]:
+    if is_local(spark):
+        return _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _CLUSTER_DEFAULTS
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    return missing

@@ -13,6 +13,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from tallyline.plans.lineage import new_folder
+from tallyline.session import stream_defaults
 from tallyline.sinks.tables import AppendTable, KeyedTable, SinkTable
 from tallyline.storage import Location
 
@@ -66,7 +67,8 @@ class StreamRun:
         self.spark = spark
         self.folder = str(folder)
         self.mode = mode
-        self.queries: list[StreamingQuery] = []
+        self.queries: dict[str, StreamingQuery] = {}
+        self._checked: dict[str, int] = {}
         self._one_batch = one_batch
         self._trigger_s = trigger_s
 
@@ -126,13 +128,14 @@ class StreamRun:
     def wait(self) -> None:
         """Block until a live stage stops or fails, then stop the others."""
         try:
-            while self.queries and not any(query.awaitTermination(1) for query in self.queries):
-                pass
+            while self.queries and not any(query.awaitTermination(self._trigger_s) for query in self.queries.values()):
+                for stage, query in self.queries.items():
+                    self._check_progress(stage, query)
         finally:
             self.stop()
 
     def stop(self) -> None:
-        for query in self.queries:
+        for query in self.queries.values():
             query.stop()
 
     def _end_marks(self, stage: str) -> Location:
@@ -145,7 +148,7 @@ class StreamRun:
         if self.mode is not Mode.BACKLOG and mark.exists():
             raise InputEndedError(self.folder)
         if self.mode is Mode.LIVE:
-            self.queries.append(writer.trigger(processingTime=f"{self._trigger_s} seconds").start())
+            self.queries[stage] = self._start(writer.trigger(processingTime=f"{self._trigger_s} seconds"))
             return
         if self.mode is Mode.BACKLOG and marks.exists() and not mark.exists():
             if not self._one_batch:
@@ -154,12 +157,23 @@ class StreamRun:
         self._drain(stage, writer)
 
     def _drain(self, stage: str, writer: DataStreamWriter) -> None:
-        query = writer.trigger(availableNow=True).start()
+        query = self._start(writer.trigger(availableNow=True))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        self._check_progress(stage, query)
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        with stream_defaults(self.spark):
+            return writer.start()
+
+    def _check_progress(self, stage: str, query: StreamingQuery) -> None:
+        """Make sure that no micro-batch has dropped rows unnoticed."""
         for progress in query.recentProgress:
+            if not progress.numInputRows or progress.batchId <= self._checked.get(stage, -1):
+                continue
+            self._checked[stage] = progress.batchId
             if _read_past_end(progress):
                 raise InputEndedError(self.folder)
             if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyline.functions.times import floor_time, plus_seconds
-from tallyline.operators.ordered import repeat_rows
 from tallyline.operators.user_functions import WindowLogic, apply_per_window
 from tallyline.operators.windows import SlidingWindows
 from tallyline.sinks.tables import AppendTable
@@ -101,8 +100,7 @@ def apply_to_windows(
     results = run.append_table("results", schema)
 
     def hand_over(closed: DataFrame, batch: int) -> None:
-        rows = closed.selectExpr("window_start", "window_end", *events.columns, "_copies")
-        results.append(apply_per_window(repeat_rows(rows, "_copies"), time, logic, results.schema), batch)
+        results.append(apply_per_window(closed, time, logic, results.schema, copies="_copies"), batch)
 
     copies = [F.count("*").alias("_copies")]
     on_tumbling_windows(

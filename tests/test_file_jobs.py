@@ -5,6 +5,7 @@ import math
 
 import pytest
 from pyspark.errors import SparkRuntimeException, StreamingQueryException
+from pyspark.sql import functions as F
 
 from tallyline.jobs.cells.orders import copy_group_totals, load_order_history
 from tallyline.jobs.cells.reads import change_feed, scan_time_range
@@ -105,10 +106,11 @@ def test_exported_rides_replace_the_earlier_export(spark, tmp_path):
 
 def test_fares_that_a_line_cannot_hold_are_quarantined(spark, tmp_path):
     fares = [fare(1, 1, tip=None, payment=' "CSH"'), fare(2, 2, payment="a,b"), fare(3, 3, total=math.inf)]
-    write_fare_files(frame(spark, RIDE_FARES, fares), str(tmp_path))
+    far_off = frame(spark, RIDE_FARES, [fare(4, 4)]).withColumn("start_time", F.timestamp_seconds(F.lit(10**12)))
+    write_fare_files(frame(spark, RIDE_FARES, fares).union(far_off), str(tmp_path))
     assert text_in(tmp_path / "lines", gzip.open) == '1,1,1,2024-03-04 00:00:00, "CSH",,0.0,10.0\n'
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
-    assert rows(quarantine, "seq", "reason") == [(2, "payment_type"), (3, "amount")]
+    assert rows(quarantine, "seq", "reason") == [(2, "payment_type"), (3, "amount"), (4, "time")]
 
 
 @pytest.mark.parametrize("numbers, listed", [([10, None, 9, -4], "[-4, 9, 10]"), ([], "[]")])

@@ -38,11 +38,11 @@ def write_ride_file(path, *seconds, extra=""):
 def wait_for_rows(run, table, count):
     deadline = time.monotonic() + 120
     while table.read().count() < count:
-        assert time.monotonic() < deadline and all(query.isActive for query in run.queries)
+        assert time.monotonic() < deadline and all(query.isActive for query in run.queries.values())
         time.sleep(0.5)
 
 
-def test_windows_close_with_the_watermark_and_at_the_end_of_input(spark, tmp_path):
+def test_windows_close_with_the_watermark_and_at_the_end_of_input(spark, tmp_path, caplog):
     def count(mode):
         counts = count_ride_events(TEXT_FILES.stream(spark, str(inbox)), StreamRun(spark, tmp_path / "job", mode))
         return rows(counts.read(), "window_start", "events")
@@ -54,6 +54,7 @@ def test_windows_close_with_the_watermark_and_at_the_end_of_input(spark, tmp_pat
 
     write_ride_file(inbox / "b.gz", 5, 15, 300)
     assert count(Mode.CATCH_UP) == [(at(0), 2), (at(10), 2), (at(110), 1)]
+    assert caplog.text.count("dropped late rows") == 1
     assert count(Mode.BACKLOG) == count(Mode.BACKLOG) == [(at(0), 2), (at(10), 2), (at(110), 1), (at(300), 1)]
     loaded = spark.read.parquet(str(tmp_path / "job/rides"))
     assert rows(loaded.where("status = 'quarantined'"), "file_name", "line") == [("a.gz", "broken")]
