@@ -25,7 +25,7 @@ def finite_or_zero(column: str) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero, without passing through a double."""
+    """Integer division towards minus infinity, without passing through a double."""
     by = F.lit(divisor)
     return F.call_function("div", value - F.pmod(value, by), by)
 

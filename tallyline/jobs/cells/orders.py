@@ -120,9 +120,11 @@ def _keep_totals_of_newest(
     folds = {"order_count": F.sum, "cents": F.sum, "rest": F.sum, "updated_at": F.max}
 
     def post(arrived: DataFrame, batch: int) -> None:
-        earlier = stored.lookup(arrived, before=batch)
-        with cached(last_per_key(arrived.unionByName(earlier), key, VERSION_ORDER)) as newest:
-            postings = _orders(newest).union(_orders(earlier, sign=-1)).withColumn("updated_at", F.current_timestamp())
+        earlier = stored.lookup(arrived, before=batch).selectExpr("*", "cell_value AS stored_value")
+        candidates = arrived.unionByName(earlier, allowMissingColumns=True)
+        with cached(last_per_key(candidates, key, VERSION_ORDER, F.max("stored_value").alias("replaced"))) as newest:
+            replaced = newest.where("replaced IS NOT NULL").selectExpr("seq", "replaced AS cell_value")
+            postings = _orders(newest).union(_orders(replaced, sign=-1)).withColumn("updated_at", F.current_timestamp())
             with cached(totals.folded(postings, folds, before=batch).withColumn("total", _total())) as changed:
                 if publish:
                     publish(newest, changed, batch)

@@ -12,7 +12,8 @@ from tallyline.operators.cells import CELL_KEY, VERSION_ORDER, CellColumn, Slice
 from tallyline.operators.disorder import CANDIDATE_DELAYS_S, disorder_profile
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import ORDER_CELLS
-from tallyline.streaming.run import ALL_TIME_S, StreamRun
+from tallyline.streaming.clock import ALL_TIME_S
+from tallyline.streaming.run import StreamRun
 
 # The columns whose values are orders.
 ORDER_COLUMNS = ("cf1:name", "cf2:amount", "cf3:groupId")

@@ -11,6 +11,7 @@ from tallyline.jobs import job
 from tallyline.operators.ranking import check_list_size, top_per_group
 from tallyline.operators.taxi import FEED_DELAY_S, latest_per_taxi, with_time_and_point
 from tallyline.operators.windows import SlidingWindows, sum_over_spans
+from tallyline.plans.lineage import cached
 from tallyline.sinks.tables import AppendTable, KeyedTable
 from tallyline.sources.tables import RIDE_EVENTS
 from tallyline.streaming.run import StreamRun, check_delay
@@ -41,8 +42,11 @@ def count_timely_events(
 
     def tally(rows: DataFrame, batch: int) -> None:
         late.append(rows.where("is_late"), batch)
-        added = rows.selectExpr("window_start", "int(NOT is_late) AS events", "int(is_late) AS late_events")
-        counts.upsert(counts.folded(added, {"events": F.sum, "late_events": F.sum}, before=batch), batch)
+        added = rows.groupBy("window_start").agg(
+            F.expr("count_if(NOT is_late) AS events"), F.expr("count_if(is_late) AS late_events")
+        )
+        with cached(added):
+            counts.upsert(counts.folded(added, {"events": F.sum, "late_events": F.sum}, before=batch), batch)
 
     run.each_batch("counts", judged, tally)
     return counts

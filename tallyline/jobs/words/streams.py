@@ -28,12 +28,12 @@ def running_word_counts(
     emitted = run.append_table("counts", "word string, running_count bigint")
 
     def count_on(words: DataFrame, batch: int) -> None:
-        added = count_words(words)
-        earlier = totals.lookup(added, before=batch).withColumnRenamed("frequency", "earlier")
-        progress = added.join(earlier, "word", "left").selectExpr(
-            "word", f"greatest(earlier, {max(above, 0)}) + 1 AS first_new", "frequency + nvl(earlier, 0) AS frequency"
-        )
-        with cached(progress):
+        with cached(count_words(words)) as added, cached(totals.lookup(added, before=batch)) as earlier:
+            progress = added.join(earlier.toDF("word", "earlier"), "word", "left").selectExpr(
+                "word",
+                f"greatest(earlier, {above}, 0) + 1 AS first_new",
+                "frequency + nvl(earlier, 0) AS frequency",
+            )
             emitted.append(expand_ranges(progress, "first_new", "frequency", "running_count"), batch)
             totals.upsert(progress, batch)
 

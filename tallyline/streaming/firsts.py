@@ -18,9 +18,8 @@ from tallyline.operators.keyed import first_per_key
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on each key's first record, in the micro-batch that brings it."""
-    stamped = rows.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.expr("min(_batch_time) = max(_batch_time) AS _is_new")
-    return first_per_key(stamped, keys, ["seq"], is_new).where("_is_new").select(*rows.columns)
+    firsts = first_per_key(_stamped(rows), keys, ["seq"], _sole_batch_time("true").alias("_only_at"))
+    return firsts.where("_only_at IS NOT NULL").select(*rows.columns)
 
 
 def first_of_each_kind(
@@ -31,10 +30,18 @@ def first_of_each_kind(
     ``kinds`` gives each kind's record as a struct that is null in rows of other kinds. The result has
     a column for each kind, and ``<kind>_is_new``, which is true in the batch that brings the record.
     """
-    stamped = rows.withColumns({**kinds, "_batch_time": F.current_timestamp()})
-    firsts = [f"min_by({kind}, seq) FILTER (WHERE {kind} IS NOT NULL) AS {kind}" for kind in kinds]
-    are_new = [
-        f"min(_batch_time) FILTER (WHERE {kind} IS NOT NULL) <=> max(_batch_time) AS {kind}_is_new"
-        for kind in kinds
-    ]
-    return stamped.groupBy(*keys).agg(*map(F.expr, firsts + are_new), *totals)
+    firsts = [F.expr(f"min_by({kind}, seq) FILTER (WHERE {kind} IS NOT NULL) AS {kind}") for kind in kinds]
+    times = [_sole_batch_time(f"{kind} IS NOT NULL").alias(f"{kind}_is_new") for kind in kinds]
+    are_new = {f"{kind}_is_new": F.expr(f"{kind}_is_new <=> current_timestamp()") for kind in kinds}
+    return _stamped(rows).withColumns(dict(kinds)).groupBy(*keys).agg(*firsts, *times, *totals).withColumns(are_new)
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    """In a stream the current time is that of the micro-batch, and a replay of the batch keeps it."""
+    return rows.withColumn("_batch_time", F.current_timestamp())
+
+
+def _sole_batch_time(condition: str) -> Column:
+    """Aggregate the time of the one micro-batch that brought all rows that meet a condition, or else null."""
+    earliest, latest = (f"{bound}(_batch_time) FILTER (WHERE {condition})" for bound in ("min", "max"))
+    return F.expr(f"if({earliest} = {latest}, {earliest}, NULL)")

@@ -7,24 +7,18 @@ from collections.abc import Callable, Sequence
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 from pyspark.sql.types import StructType
 
 from tallyline.plans.lineage import new_folder
 from tallyline.session import stream_defaults
 from tallyline.sinks.tables import AppendTable, KeyedTable, SinkTable
-from tallyline.storage import Location
+from tallyline.streaming.clock import ALL_TIME_S, Clock, follows_end, records_read
 
 log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Seconds from the epoch to the year 10000: later than any event, and longer than any delay.
-ALL_TIME_S = 253_402_300_800
-_END_MARK_FOLDER = "end_of_input"
-
 
 class Mode(Enum):
     """What a run knows about the input that is still to come."""
@@ -68,6 +62,7 @@ class StreamRun:
         self.folder = str(folder)
         self.mode = mode
         self.queries: dict[str, StreamingQuery] = {}
+        self._clocks: dict[str, Clock] = {}
         self._checked: dict[str, int] = {}
         self._one_batch = one_batch
         self._trigger_s = trigger_s
@@ -94,23 +89,9 @@ class StreamRun:
         return ALL_TIME_S if self.mode is Mode.BACKLOG else delay_s
 
     def with_clock(self, stage: str, rows: DataFrame, time: Column | str, *, wall_clock: bool = False) -> DataFrame:
-        """Add ``clock``, the time that moves a stage's watermark, and mix in rows that only move it.
-
-        Those rows have ``tick`` set and no other values. Spark's watermark stops when the data does,
-        so two ticks far in the future mark the end of a backlog: the second closes the first, which
-        shows the stage that all is over. With ``wall_clock`` each micro-batch also gets a tick of its
-        own time. The watermark starts at the epoch, so the clock of an older row is raised to it.
-        """
-        marks = self._end_marks(stage)
-        marks.make_folder()
-        ends = f"array(timestamp_seconds({3 * ALL_TIME_S}), timestamp_seconds({5 * ALL_TIME_S}))"
-        ticks = self.spark.readStream.text(marks.path).selectExpr(f"explode({ends}) AS clock")
-        if wall_clock:
-            beats = self.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-            ticks = ticks.union(beats.load().select(F.current_timestamp()))
-        clock = F.timestamp_micros(F.least(F.greatest(F.unix_micros(time), F.lit(0)), F.lit(ALL_TIME_S * 1_000_000)))
-        clocked = rows.withColumns({"clock": clock, "tick": F.lit(False)})
-        return clocked.unionByName(ticks.selectExpr("clock", "true AS tick"), allowMissingColumns=True)
+        """Give a stage a ``Clock``, which the run moves to the end of time when a backlog is used up."""
+        self._clocks[stage] = Clock(self.spark, self._checkpoint(stage))
+        return self._clocks[stage].attach(rows, time, wall_clock=wall_clock)
 
     def each_batch(self, stage: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
         """Run a stage that hands each micro-batch and its number to ``handle``.
@@ -138,31 +119,39 @@ class StreamRun:
         for query in self.queries.values():
             query.stop()
 
-    def _end_marks(self, stage: str) -> Location:
-        return Location(self.spark, self.path(f"checkpoints/{stage}/{_END_MARK_FOLDER}"))
+    def _checkpoint(self, stage: str) -> str:
+        return self.path(f"checkpoints/{stage}")
 
     def _run(self, stage: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{stage}"))
-        marks = self._end_marks(stage)
-        mark = marks / "reached"
-        if self.mode is not Mode.BACKLOG and mark.exists():
+        writer = writer.option("checkpointLocation", self._checkpoint(stage))
+        clock = self._clocks.get(stage)
+        if clock and self.mode is Mode.BACKLOG:
+            self._run_to_end(stage, writer, clock)
+        elif clock and clock.has_ended():
             raise InputEndedError(self.folder)
-        if self.mode is Mode.LIVE:
+        elif self.mode is Mode.LIVE:
             self.queries[stage] = self._start(writer.trigger(processingTime=f"{self._trigger_s} seconds"))
-            return
-        if self.mode is Mode.BACKLOG and marks.exists() and not mark.exists():
-            if not self._one_batch:
-                self._drain(stage, writer)
-            mark.create_text("end\n")
-        self._drain(stage, writer)
-
-    def _drain(self, stage: str, writer: DataStreamWriter) -> None:
+        else:
+            self._drain(stage, writer)
+
+    def _run_to_end(self, stage: str, writer: DataStreamWriter, clock: Clock) -> None:
+        """Windows close in the batch after the end mark, which Spark may skip unless another mark forces it."""
+        if not self._one_batch:
+            self._drain(stage, writer)
+        clock.mark_end()
+        last = self._drain(stage, writer).lastProgress
+        if "watermark" in last.eventTime and not follows_end(last):
+            clock.mark_end()
+            self._drain(stage, writer)
+
+    def _drain(self, stage: str, writer: DataStreamWriter) -> StreamingQuery:
         query = self._start(writer.trigger(availableNow=True))
         try:
             query.awaitTermination()
         finally:
             query.stop()
         self._check_progress(stage, query)
+        return query
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         with stream_defaults(self.spark):
@@ -171,25 +160,15 @@ class StreamRun:
     def _check_progress(self, stage: str, query: StreamingQuery) -> None:
         """Make sure that no micro-batch has dropped rows unnoticed."""
         for progress in query.recentProgress:
-            if not progress.numInputRows or progress.batchId <= self._checked.get(stage, -1):
+            if not records_read(progress) or progress.batchId <= self._checked.get(stage, -1):
                 continue
             self._checked[stage] = progress.batchId
-            if _read_past_end(progress):
+            if follows_end(progress):
                 raise InputEndedError(self.folder)
             if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
                 log.warning("stage %s dropped late rows in batch %d", stage, progress.batchId)
 
 
-def _read_past_end(progress: StreamingQueryProgress) -> bool:
-    """Whether a micro-batch read records, whose sources are listed first, after one had read the end mark."""
-    records = 0
-    for source in progress.sources:
-        if _END_MARK_FOLDER in source.description:
-            return records > 0 and "logOffset" in source.startOffset
-        records += source.numInputRows
-    return False
-
-
 def check_delay(delay_s: int) -> None:
     if delay_s < 0:
         raise ValueError(f"the allowed delay must not be negative: {delay_s}")

@@ -30,8 +30,7 @@ def on_running_totals(
     totals = run.keyed_table(f"state/{stage}", fold_per_key(records, keys, folds).schema, keys)
 
     def continue_totals(new: DataFrame, batch: int) -> None:
-        with cached(new), Scratch(run.spark) as scratch:
-            so_far = totals.lookup(new, before=batch)
+        with cached(new), cached(totals.lookup(new, before=batch)) as so_far, Scratch(run.spark) as scratch:
             together = new.unionByName(so_far, allowMissingColumns=True)
             handle(running(together, keys, ["seq"], folds, scratch=scratch).where("seq IS NOT NULL"), batch)
             totals.upsert(fold_per_key(together, keys, folds), batch)

@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -48,8 +48,17 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def many_partitions(spark: SparkSession) -> Iterator[None]:
+def set_conf(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str], None]:
+    """Choose, for one test, a setting that the session leaves open."""
+
+    def choose(key: str, value: str) -> None:
+        spark.conf.set(key, value)
+        request.addfinalizer(lambda: spark.conf.unset(key))
+
+    return choose
+
+
+@pytest.fixture
+def many_partitions(set_conf: Callable[[str, str], None]) -> None:
     """Keep small data in separate partitions, as large data would be."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")

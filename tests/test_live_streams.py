@@ -1,6 +1,7 @@
 """How streams behave while their input is still open. The ride lines are made up."""
 
 import gzip
+import shutil
 import time
 from datetime import UTC, datetime, timedelta
 
@@ -64,6 +65,26 @@ def test_windows_close_with_the_watermark_and_at_the_end_of_input(spark, tmp_pat
         count(Mode.BACKLOG)
 
 
+def test_a_backlog_stopped_just_before_closing_its_windows_still_closes_them(spark, tmp_path):
+    def changes():
+        return rows(change_feed(feed.stream(), StreamRun(spark, job_folder, one_batch=True), 0).read(), "ts_ms")
+
+    job_folder = tmp_path / "job"
+    feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([(1, "r", "cf1", "name", 5, None)])
+    assert changes() == [(5,)]
+    for log in ("offsets", "commits"):
+        (job_folder / f"checkpoints/slices/{log}/1").unlink()
+        (job_folder / f"checkpoints/slices/{log}/.1.crc").unlink()
+    shutil.rmtree(job_folder / "changes/batch=1")
+    assert changes() == [(5,)]
+
+
+def test_a_backlog_closes_its_windows_in_a_session_that_runs_no_empty_batches(spark, tmp_path, set_conf):
+    set_conf("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([(1, "r", "cf1", "name", 5, None)])
+    assert change_feed(feed.stream(), StreamRun(spark, tmp_path / "job"), 0).read().count() == 1
+
+
 def test_no_row_of_a_rate_limited_backlog_is_late(spark, tmp_path):
     feed = Feed(spark, TITLE_FEED, tmp_path)
     feed.deliver([message(1, "new", 86_400)], [message(2, "x", 5)], [message(3, "old")])

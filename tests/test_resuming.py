@@ -5,7 +5,8 @@ import pytest
 
 from tallyline.jobs import equivalent_sql, standard_queries
 from tallyline.sources import tables
-from tallyline.streaming.run import ALL_TIME_S, Mode, StreamRun
+from tallyline.streaming.clock import ALL_TIME_S
+from tallyline.streaming.run import Mode, StreamRun
 from tests.comparison import assert_same_table, duckdb_over
 from tests.support import Feed, lose_last_commits
 

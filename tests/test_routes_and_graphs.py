@@ -71,14 +71,9 @@ def test_an_origin_without_edges_reaches_itself(spark):
     assert rows(graphs.shortest_paths(literal_table(spark, [], EDGES), origin=7, max_nodes=10)) == [(7, 0, 0)]
 
 
-@pytest.fixture(params=[3, 10_000])
-def any_batch_size(spark, request):
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", request.param)
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-
-
-def test_components_of_long_shuffled_chains(spark, any_batch_size):
+@pytest.mark.parametrize("batch_size", ["3", "10000"])
+def test_components_of_long_shuffled_chains(spark, set_conf, batch_size):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", batch_size)
     nodes = random.Random(5).sample(range(1000), 120)
     chains = [nodes[:100], nodes[100:118], nodes[118:]]
     edges = [(a, b, 1) for chain in chains for a, b in zip(chain, chain[1:], strict=False)]
