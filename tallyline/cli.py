@@ -42,7 +42,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyline").setLevel(logging.INFO)
-    run_job(build_session(f"tallyline {options.job}"), options)
+    job = jobs.JOBS[options.job]
+    if _parameter_types(job):
+        run_job(build_session(f"tallyline {options.job}"), options)
+    else:
+        job.function()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,7 +55,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyline", description="Run a batch or streaming job.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.JOBS.items():
-        description = inspect.getdoc(job.function)
+        description = inspect.getdoc(job.function).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser

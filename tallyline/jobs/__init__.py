@@ -62,12 +62,19 @@ def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return found
 
 
+@job()
+def list_queries() -> None:
+    """Print the name and the purpose of each standard query."""
+    for name, function in standard_queries().items():
+        print(f"{name}: {inspect.getdoc(function)}")
+
+
 @job()
 def query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the standard queries over the tables of a data folder."""
     queries = standard_queries()
     if name not in queries:
-        raise ValueError(f"there is no query {name!r}; choose one of {', '.join(queries)}")
+        raise ValueError(f"there is no query {name!r}; see list-queries")
     return queries[name](spark, data_dir)
 
 

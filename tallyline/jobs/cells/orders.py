@@ -100,7 +100,7 @@ def copy_group_totals(
         }
         table.upsert(totals.withColumns(written), batch_name(totals, batch))
 
-    _keep_totals_of_newest(run, sliced, ("slice_no", *CELL_KEY), publish)
+    _keep_totals_of_newest(run, sliced, ("slice_no", *CELL_KEY), publish, rising="slice_no")
     return table
 
 
@@ -109,6 +109,7 @@ def _keep_totals_of_newest(
     versions: DataFrame,
     key: Sequence[str],
     publish: Callable[[DataFrame, DataFrame, int], None] | None = None,
+    rising: str | None = None,
 ) -> KeyedTable:
     """Keep totals per group over the newest version of each key.
 
@@ -120,7 +121,7 @@ def _keep_totals_of_newest(
     folds = {"order_count": F.sum, "cents": F.sum, "rest": F.sum, "updated_at": F.max}
 
     def post(arrived: DataFrame, batch: int) -> None:
-        earlier = stored.lookup(arrived, before=batch).selectExpr("*", "cell_value AS stored_value")
+        earlier = stored.lookup(arrived, batch, rising).selectExpr("*", "cell_value AS stored_value")
         candidates = arrived.unionByName(earlier, allowMissingColumns=True)
         with cached(last_per_key(candidates, key, VERSION_ORDER, F.max("stored_value").alias("replaced"))) as newest:
             replaced = newest.where("replaced IS NOT NULL").selectExpr("seq", "replaced AS cell_value")

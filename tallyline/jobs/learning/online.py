@@ -108,7 +108,7 @@ def _predict(started: DataFrame, sums: pd.DataFrame) -> DataFrame:
     beginnings = ", ".join(f"{rows.first_seq.min()}L" for rows in generations[1:])
     lines = literal_table(started.sparkSession, _fit_lines(generations), _LINES)
     return (
-        started.withColumn("known", F.expr(f"size(filter(array({beginnings}), seq -> seq <= first_seen))"))
+        started.withColumn("known", F.expr(f"size(filter(array({beginnings}), seq -> seq < first_seen))"))
         .join(F.broadcast(lines), ["known", "hour"])
         .selectExpr("ride_id", f"least(greatest(exp(slope * x + level), 1), {LONGEST_TRIP_S}) AS predicted_seconds")
     )

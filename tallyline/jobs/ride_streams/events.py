@@ -39,6 +39,7 @@ def count_timely_events(
     )
     late = run.append_table("late_events", judged.select(*events.columns, "window_start").schema)
     counts = run.keyed_table("counts", "window_start timestamp, events bigint, late_events bigint", ["window_start"])
+    folds = {"events": F.sum, "late_events": F.sum}
 
     def tally(rows: DataFrame, batch: int) -> None:
         late.append(rows.where("is_late"), batch)
@@ -46,7 +47,7 @@ def count_timely_events(
             F.expr("count_if(NOT is_late) AS events"), F.expr("count_if(is_late) AS late_events")
         )
         with cached(added):
-            counts.upsert(counts.folded(added, {"events": F.sum, "late_events": F.sum}, before=batch), batch)
+            counts.upsert(counts.folded(added, folds, before=batch, rising="window_start"), batch)
 
     run.each_batch("counts", judged, tally)
     return counts

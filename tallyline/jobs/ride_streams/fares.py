@@ -58,7 +58,8 @@ def top_tip_earners(
 def running_takings(fares: DataFrame, run: StreamRun) -> AppendTable:
     """Append the taxi's running number of fares and takings after each fare to the table ``takings``."""
     table = run.append_table("takings", "seq bigint, taxi_id bigint, running_fares bigint, running_total double")
-    amounts = first_arrivals(fares, ["ride_id"]).select(
+    firsts = first_arrivals(fares.select("seq", "ride_id", "taxi_id", "total_fare"), ["ride_id"])
+    amounts = firsts.select(
         "seq", "taxi_id", F.lit(1).alias("running_fares"), finite_or_zero("total_fare").alias("running_total")
     )
     folds = {"running_fares": F.sum, "running_total": F.sum}

@@ -60,12 +60,13 @@ def keep_heavy_words(
 ) -> KeyedTable:
     """Keep the words that make up more than ``share`` of the text in the table ``heavy_words``.
 
-    No such word is missed, and no count is too high by more than half that share. The state is a fixed
-    number of fixed-size sketches, whatever the vocabulary; words are hashed over them so that no single
-    task merges them all.
+    Counts are off by at most a quarter of that share, so no such word is missed and none below half the
+    share is listed. The state is a fixed number of fixed-size sketches, whatever the vocabulary; words are
+    hashed over them so that no single task merges them all.
     """
     heavy = run.keyed_table("heavy_words", "word string, frequency bigint, total_words bigint", ["word"])
-    tracked = items_to_track(share / 2)
+    error = share / 4
+    tracked = items_to_track(error)
     summaries = (
         long_words(lines.select("line"), min_length)
         .groupBy(F.pmod(F.xxhash64("word"), F.lit(sketches)))
@@ -76,7 +77,7 @@ def keep_heavy_words(
         with cached(current):
             total = current.agg(F.sum("words")).first()[0] or 0
             words = current.selectExpr("inline(frequent) AS (word, frequency)", f"{total}L AS total_words")
-            heavy.replace(words.where(F.col("frequency") > share * total), batch)
+            heavy.replace(words.where(F.col("frequency") > (share - error) * total), batch)
 
     run.each_batch("sketches", summaries, report, output_mode="complete")
     return heavy

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.ordered import running
 from tallyline.plans.lineage import Scratch
-from tallyline.plans.side_data import MAX_SIDE_BYTES, side_bytes
+from tallyline.plans.side_data import side_bytes
 
 _ANCHOR_BYTES = 4
 
+# The index has at most one small row per byte of text.
+_MAX_INDEXED_BYTES = 2 * 1024 * 1024
 
-def with_found(rows: DataFrame, column: str, side: DataFrame, max_bytes: int = MAX_SIDE_BYTES) -> DataFrame:
+
+def with_found(rows: DataFrame, column: str, side: DataFrame, max_bytes: int = _MAX_INDEXED_BYTES) -> DataFrame:
     """Add ``found``: whether any ``line`` of the side table contains the value. Null is never found.
 
     The rows are never shuffled. The side table is measured first: if it fits into ``max_bytes``, its

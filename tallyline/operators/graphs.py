@@ -54,6 +54,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     scores = nodes.select("node", F.lit(even).alias("score")).union(
         literal_table(edges.sparkSession, [(_POOL, dead_ends * even)], "node int, score double")
     )
+    # The pool, and with it the restart, is spread just as the scores are at the beginning.
     out_of_pool = scores.selectExpr(f"{_POOL} AS source", "node AS target", "score AS share")
     received = F.expr(f"sum(share * ({damping}D * score + if(source = {_POOL}, {1 - damping}D, 0))) AS score")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-MAX_SIDE_BYTES = 2 * 1024 * 1024
+MAX_SIDE_BYTES = 64 * 1024 * 1024
 _ROW_OVERHEAD_BYTES = 16
 
 

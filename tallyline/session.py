@@ -61,7 +61,8 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
 
 def _deployment_defaults(spark: SparkSession) -> dict[str, str]:
     if is_local(spark):
-        return _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        cores = spark.sparkContext.defaultParallelism
+        return _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": str(cores)}
     return _CLUSTER_DEFAULTS
 
 

@@ -118,23 +118,25 @@ class KeyedTable:
         folders = self._folders(before)
         return self._newest(self._scan(folders), folders).where(self._keep)
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+    def lookup(self, wanted: DataFrame, before: int, rising: str | None = None) -> DataFrame:
         """The rows that stood before a batch for the keys that occur in ``wanted``.
 
-        The range of the first key column is pushed into the scan, which skips most of a table whose
-        first key rises with time.
+        ``rising`` names a key column that rises with time. Its wanted range is pushed into the scan,
+        which then skips most of an old table.
         """
         folders = self._folders(before)
         rows = self._scan(folders)
-        if folders:
-            lowest, highest = (wanted.agg(bound(self.keys[0])).scalar() for bound in (F.min, F.max))
-            rows = rows.where(F.col(self.keys[0]).between(lowest, highest))
-            rows = rows.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        if not folders:
+            return rows
+        if rising:
+            lowest, highest = (wanted.agg(bound(rising)).scalar() for bound in (F.min, F.max))
+            rows = rows.where(F.col(rising).between(lowest, highest))
+        rows = rows.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
         return self._newest(rows, folders).where(self._keep)
 
-    def folded(self, rows: DataFrame, folds: Mapping[str, Fold], before: int) -> DataFrame:
+    def folded(self, rows: DataFrame, folds: Mapping[str, Fold], before: int, rising: str | None = None) -> DataFrame:
         """Fold new rows, any number per key, into those that stood before a batch, ready to be upserted."""
-        stored = self.lookup(rows, before).select(*self.keys, *folds)
+        stored = self.lookup(rows, before, rising).select(*self.keys, *folds)
         return fold_per_key(rows.select(*stored.columns).union(stored), self.keys, folds)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:

@@ -17,9 +17,9 @@ from tallyline.operators.keyed import first_per_key
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on each key's first record, in the micro-batch that brings it."""
-    firsts = first_per_key(_stamped(rows), keys, ["seq"], _sole_batch_time("true").alias("_only_at"))
-    return firsts.where("_only_at IS NOT NULL").select(*rows.columns)
+    """Pass on each key's first record, in the micro-batch that brings it. All its columns are kept as state."""
+    firsts = first_per_key(_stamped(rows), keys, ["_batch_time", "seq"], F.max("_batch_time").alias("_last_time"))
+    return firsts.where("_batch_time = _last_time").select(*rows.columns)
 
 
 def first_of_each_kind(

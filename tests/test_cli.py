@@ -1,7 +1,7 @@
 import pytest
 
-from tallyline.cli import build_parser, run_job
-from tallyline.jobs import JOBS
+from tallyline.cli import build_parser, main, run_job
+from tallyline.jobs import JOBS, standard_queries
 from tallyline.sources.tables import LOOKUP_PROBES, RIDE_EVENTS, SIDE_NUMBERS, TITLE_FEED
 from tests.support import Feed, at, ride_event, rows
 
@@ -18,6 +18,13 @@ def test_every_job_explains_itself(capsys):
         assert stop.value.code == 0 and f"tallyline {name}" in capsys.readouterr().out
 
 
+def test_standard_queries_can_be_listed_and_run(spark, small_data, capsys):
+    main(["list-queries"])
+    assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(standard_queries())
+    run(spark, "query", "--name", "nearest_free_taxis", "--data-dir", small_data)
+    assert "distance_km" in capsys.readouterr().out
+
+
 def test_rows_can_be_printed_to_either_stream(spark, tmp_path, capsys):
     probes = Feed(spark, LOOKUP_PROBES, tmp_path).deliver([(1, "a"), (2, None)]).folder
     numbers = Feed(spark, SIDE_NUMBERS, tmp_path).deliver([(2,), (1,)]).folder
