@@ -12,7 +12,7 @@ KM_PER_DEGREE = 110.25
 
 @dataclass(frozen=True)
 class Grid:
-    """A box west of Greenwich, cut into cells that are numbered row by row from its north-west corner.
+    """A box cut into cells that are numbered row by row from its north-west corner.
 
     The formulas are kept as SQL text, so that DataFrame users and SQL users share one definition.
     """
@@ -25,8 +25,8 @@ class Grid:
     lat_step: float
 
     def __post_init__(self) -> None:
-        if not (self.west < self.east <= 0 and self.south < self.north):
-            raise ValueError("a grid needs west < east <= 0 and south < north")
+        if not (self.west < self.east and self.south < self.north):
+            raise ValueError("a grid needs west < east and south < north")
         if min(self.lon_step, self.lat_step) <= 0:
             raise ValueError("a grid needs positive steps")
 
@@ -80,7 +80,9 @@ class Grid:
         )
 
     def _column_of(self, lon: str) -> str:
-        return f"int(floor(({-self.west}D - abs(double({lon}))) / {self.lon_step}D))"
+        # West of Greenwich, a longitude that has lost its sign still falls into its column.
+        signed = f"-abs(double({lon}))" if self.east <= 0 else f"double({lon})"
+        return f"int(floor(({signed} - ({self.west}D)) / {self.lon_step}D))"
 
     def _row_of(self, lat: str) -> str:
         return f"int(floor(({self.north}D - double({lat})) / {self.lat_step}D))"

@@ -1,8 +1,9 @@
-"""Arithmetic on amounts that may be missing or not finite."""
+"""Arithmetic on integers, and on amounts that may be missing or not finite."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,16 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, by), by)
 
 
+def count_below(ascending: Sequence[int], column: str) -> Column:
+    """How many of some ascending integers are less than the column's value, by binary search."""
+    if not ascending:
+        return F.lit(0)
+    values = ", ".join(f"{value}L" for value in ascending)
+    steps = ", ".join(str(2**power) for power in reversed(range(len(ascending).bit_length())))
+    advance = f"(found, step) -> if(get(array({values}), found + step - 1) < {column}, found + step, found)"
+    return F.expr(f"aggregate(array({steps}), 0, {advance})")
+
+
 def to_cents(amount: Column) -> Column:
     """The nearest whole number of cents, halves away from zero."""
     return F.round(amount.cast("double") * 100).cast("bigint")

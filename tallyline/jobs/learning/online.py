@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CITY_GRID, Grid
+from tallyline.functions.numbers import count_below
 from tallyline.functions.times import seconds_between, utc_hour
 from tallyline.jobs import job
 from tallyline.jobs.learning.trip_models import KM_OFFSET
@@ -105,10 +106,10 @@ def _learn(model: KeyedTable, examples: DataFrame, batch: int) -> pd.DataFrame:
 def _predict(started: DataFrame, sums: pd.DataFrame) -> DataFrame:
     """Predict each ride with the line of the generations that were complete when it was first seen."""
     generations = [rows for _, rows in sums.groupby("generation")]
-    beginnings = ", ".join(f"{rows.first_seq.min()}L" for rows in generations[1:])
+    beginnings = [rows.first_seq.min() for rows in generations[1:]]
     lines = literal_table(started.sparkSession, _fit_lines(generations), _LINES)
     return (
-        started.withColumn("known", F.expr(f"size(filter(array({beginnings}), seq -> seq < first_seen))"))
+        started.withColumn("known", count_below(beginnings, "first_seen"))
         .join(F.broadcast(lines), ["known", "hour"])
         .selectExpr("ride_id", f"least(greatest(exp(slope * x + level), 1), {LONGEST_TRIP_S}) AS predicted_seconds")
     )

@@ -1,3 +1,4 @@
+import bisect
 import math
 import random
 from datetime import UTC, date, datetime
@@ -6,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CITY_GRID, Grid, Segment
-from tallyline.functions.numbers import floor_div, money_sum, to_cents
+from tallyline.functions.numbers import count_below, floor_div, money_sum, to_cents
 from tallyline.functions.text import split_at_non_word_runs, split_at_spaces
 from tallyline.functions.times import floor_time, instant, utc_date, utc_hour, utc_text
 from tallyline.sources.literals import literal_table
@@ -37,6 +38,13 @@ def test_floor_division_is_exact_below_zero_and_beyond_doubles(spark):
     assert evaluate(spark, floor_div(F.col("n"), 10), "n bigint", zip(values)) == [value // 10 for value in values]
 
 
+@pytest.mark.parametrize("size", [0, 1, 7, 8])
+def test_counting_lesser_values_equals_bisection(spark, size):
+    values, probes = list(range(0, 2 * size, 2)), range(-1, 17)
+    found = evaluate(spark, count_below(values, "n"), "n bigint", zip(probes))
+    assert found == [bisect.bisect_left(values, probe) for probe in probes]
+
+
 def test_half_cents_round_away_from_zero(spark):
     assert evaluate(spark, to_cents(F.col("x")), "x float", zip([0.125, -0.125, 2.675])) == [13, -13, 267]
 
@@ -90,6 +98,12 @@ def test_headings_follow_the_legacy_compass(spark):
     assert headings == [89, 179, 269, 359, 359]
 
 
+def test_a_grid_may_lie_in_any_hemisphere(spark):
+    grid = Grid(west=-1.0, east=3.0, south=-3.0, north=-1.0, lon_step=1.0, lat_step=1.0)
+    assert evaluate(spark, grid.cell("lon", "lat"), "lon float, lat float", [(-0.5, -1.5), (2.5, -2.5)]) == [0, 7]
+    assert evaluate(spark, grid.center("cell"), "cell int", [(7,)]) == [{"lon": 2.5, "lat": -2.5}]
+
+
 def test_a_grid_must_have_an_extent():
     with pytest.raises(ValueError, match="west < east"):
         Grid(west=-73.0, east=-74.0, south=40.0, north=41.0, lon_step=0.1, lat_step=0.1)
