@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.geo import CITY_GRID, Grid
 from tallyline.functions.times import floor_time, seconds_between
 from tallyline.jobs import job
-from tallyline.operators.ranking import check_list_size, top_per_group
+from tallyline.operators.ranking import check_list_size
 from tallyline.operators.taxi import FEED_DELAY_S, latest_per_taxi, with_time_and_point
-from tallyline.operators.windows import SlidingWindows, sum_over_spans
+from tallyline.operators.windows import SlidingWindows, top_over_spans
 from tallyline.plans.lineage import cached
 from tallyline.sinks.tables import AppendTable, KeyedTable
 from tallyline.sources.tables import RIDE_EVENTS
@@ -67,14 +67,12 @@ def popular_cells(
     """Append each sliding window's busiest pickup cells and drop-off cells to the table ``leaderboard``."""
     check_list_size(size)
     windows = SlidingWindows(window_s, slide_s)
-    keys = ["is_start", "cell_id"]
     table = run.append_table(
         "leaderboard", "window_start timestamp, is_start boolean, place int, cell_id int, events bigint"
     )
 
     def write(panes: DataFrame, batch: int) -> None:
-        counts = sum_over_spans(panes, keys, ["events"], "window_no")
-        busiest = top_per_group(counts, ["window_no", "is_start"], [F.desc("events"), "cell_id"], size)
+        busiest = top_over_spans(panes, ["is_start"], "cell_id", "events", size, "window_no")
         table.append(windows.bounds(busiest), batch)
 
     inside = with_time_and_point(events).where(grid.contains("lon", "lat"))
@@ -85,7 +83,7 @@ def popular_cells(
         time="event_time",
         windows=windows,
         delay_s=delay_s,
-        keys=keys,
+        keys=["is_start", "cell_id"],
         aggregates=[F.count("*").alias("events")],
     )
     return table

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import floor_time, period_number
 from tallyline.jobs import job
 from tallyline.operators.ordered import running
-from tallyline.operators.ranking import check_list_size, top_per_group
-from tallyline.operators.windows import SlidingWindows, sum_over_spans
+from tallyline.operators.ranking import check_list_size
+from tallyline.operators.windows import SlidingWindows, sum_over_spans, top_over_spans
+from tallyline.plans.lineage import Scratch
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import Table
 from tallyline.sources.topics import TITLES
@@ -101,7 +102,7 @@ def find_surges(feed: DataFrame, *, period_s: int = WINDOW_S, threshold: float =
     rare title are held to the same standard. A period after one without any message is not judged.
     """
     per_period = feed.where("title IS NOT NULL").groupBy(period_number("received_at", period_s).alias("no"), "title")
-    counts = per_period.agg(F.count("*").alias("messages"))
+    counts = Scratch(feed.sparkSession).materialize(per_period.agg(F.count("*").alias("messages")))
     before = counts.selectExpr("no + 1 AS no", "title", "messages AS messages_before")
     return (
         counts.join(before, ["no", "title"], "left")
@@ -124,8 +125,7 @@ def leaderboard_banners(leaderboard: DataFrame) -> DataFrame:
 
 def leading_titles(panes: DataFrame, size: int) -> DataFrame:
     """The titles with the most ``messages`` in each window, from their counts in panes with spans."""
-    counts = sum_over_spans(panes, ["title"], ["messages"], "window_no")
-    return top_per_group(counts, ["window_no"], [F.desc("messages"), "title"], size)
+    return top_over_spans(panes, [], "title", "messages", size, "window_no")
 
 
 def _on_title_panes(

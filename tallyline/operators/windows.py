@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import floor_div
+from tallyline.operators.ranking import top_per_group
 from tallyline.plans.partitioning import spread
 
 _BLOCK_BITS = 8
@@ -54,17 +55,6 @@ class SlidingWindows:
         )
 
 
-def _cut_into_blocks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cut spans at fixed boundaries and gather them by key and block, which splits a hot key over time."""
-    blocks = f"sequence(shiftright(span_first, {_BLOCK_BITS}), shiftright(span_last, {_BLOCK_BITS}))"
-    clipped = {
-        "span_first": F.expr(f"greatest(span_first, shiftleft(_block, {_BLOCK_BITS}))"),
-        "span_last": F.expr(f"least(span_last, shiftleft(_block + 1, {_BLOCK_BITS}) - 1)"),
-    }
-    pieces = spans.where("span_first <= span_last").selectExpr("*", f"explode({blocks}) AS _block")
-    return spread(pieces.withColumns(clipped), *keys, "_block")
-
-
 def sum_over_spans(spans: DataFrame, keys: Sequence[str], sums: Sequence[str], name: str) -> DataFrame:
     """For each key and each integer ``name`` that a span covers, sum the covering spans' integer columns.
 
@@ -72,6 +62,33 @@ def sum_over_spans(spans: DataFrame, keys: Sequence[str], sums: Sequence[str], n
     ends, so its length costs nothing until the result is written out. Equal spans should be combined
     beforehand; the size of a group then has a fixed bound.
     """
+    return _each_step(_stretches(spans, keys, sums), name).select(*keys, name, *sums)
+
+
+def top_over_spans(spans: DataFrame, groups: Sequence[str], item: str, count: str, size: int, name: str) -> DataFrame:
+    """Of ``sum_over_spans``, each group's leading items at each step, with their ``place``. Ties go by item.
+
+    Among items whose sums hold over the same stretch, only the leading ones can lead at any of its
+    steps. The others are dropped before stretches are written out, so a long tail is never multiplied.
+    """
+    order = [F.desc(count), item]
+    stretches = _stretches(spans, [*groups, item], [count])
+    contenders = top_per_group(stretches, ["span_first", "span_last", *groups], order, size)
+    return top_per_group(_each_step(contenders, name).select(name, *groups, item, count), [name, *groups], order, size)
+
+
+def aggregate_over_spans(spans: DataFrame, aggregates: Sequence[str], name: str) -> DataFrame:
+    """For each integer ``name`` that a span covers, apply SQL aggregates to the covering spans.
+
+    This serves summaries that cannot be withdrawn, such as sketches. Spans are repeated only after
+    the shuffle, in the task that merges them.
+    """
+    steps = _each_step(_cut_into_blocks(spans, []), name)
+    return steps.groupBy("_block", name).agg(*map(F.expr, aggregates)).drop("_block")
+
+
+def _stretches(spans: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Turn each key's overlapping spans into separate ones, over each of which its sums stay the same."""
     begin = ", ".join(f"{column} AS {column}" for column in sums)
     end = ", ".join(f"-{column} AS {column}" for column in sums)
     changes = _cut_into_blocks(spans, keys).selectExpr(
@@ -84,19 +101,23 @@ def sum_over_spans(spans: DataFrame, keys: Sequence[str], sums: Sequence[str], n
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     levels = changes.select(
         *keys,
-        "_at",
-        F.lead("_at").over(in_order).alias("_until"),
+        F.col("_at").alias("span_first"),
+        (F.lead("_at").over(in_order) - 1).alias("span_last"),
         *(F.sum(column).over(so_far).alias(column) for column in ("_open", *sums)),
     )
-    steps = f"explode(sequence(_at, _until - 1)) AS {name}"
-    return levels.where("_open > 0 AND _until > _at").selectExpr(*keys, steps, *sums)
+    return levels.where("_open > 0 AND span_first <= span_last").drop("_open")
 
 
-def aggregate_over_spans(spans: DataFrame, aggregates: Sequence[str], name: str) -> DataFrame:
-    """For each integer ``name`` that a span covers, apply SQL aggregates to the covering spans.
+def _cut_into_blocks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cut spans at fixed boundaries and gather them by key and block, which splits a hot key over time."""
+    blocks = f"sequence(shiftright(span_first, {_BLOCK_BITS}), shiftright(span_last, {_BLOCK_BITS}))"
+    clipped = {
+        "span_first": F.expr(f"greatest(span_first, shiftleft(_block, {_BLOCK_BITS}))"),
+        "span_last": F.expr(f"least(span_last, shiftleft(_block + 1, {_BLOCK_BITS}) - 1)"),
+    }
+    pieces = spans.where("span_first <= span_last").selectExpr("*", f"explode({blocks}) AS _block")
+    return spread(pieces.withColumns(clipped), *keys, "_block")
 
-    This serves summaries that cannot be withdrawn, such as sketches. Spans are repeated only after
-    the shuffle, in the task that merges them.
-    """
-    steps = _cut_into_blocks(spans, []).selectExpr("*", f"explode(sequence(span_first, span_last)) AS {name}")
-    return steps.groupBy("_block", name).agg(*map(F.expr, aggregates)).drop("_block")
+
+def _each_step(spans: DataFrame, name: str) -> DataFrame:
+    return spans.selectExpr("*", f"explode(sequence(span_first, span_last)) AS {name}")

@@ -16,7 +16,7 @@ from tallyline.operators.ordered import expand_ranges, repeat_rows, running, wri
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.sql import conform, register
 from tallyline.operators.user_functions import apply_per_window, apply_steps, with_setup
-from tallyline.operators.windows import SlidingWindows, aggregate_over_spans, sum_over_spans
+from tallyline.operators.windows import SlidingWindows, aggregate_over_spans, sum_over_spans, top_over_spans
 from tallyline.plans.side_data import SideTooLargeError, collect_side
 from tallyline.sources.literals import literal_table
 from tests.support import at, rows
@@ -92,6 +92,24 @@ def test_sums_over_spans_equal_sums_over_their_steps(spark, records):
     assert rows(aggregate_over_spans(table, ["sum(w)"], "step")) == sorted(overall.items())
 
 
+def test_leaders_over_spans_equal_those_of_the_full_sums(spark):
+    chance = random.Random(4)
+    panes = collections.Counter((chance.randrange(245, 265), int(chance.paretovariate(0.3))) for _ in range(2000))
+    spans = [(item % 2, item, first, first + 5, n) for (first, item), n in panes.items()]
+    table = literal_table(spark, spans, "g bigint, item bigint, span_first bigint, span_last bigint, n bigint")
+
+    sums = collections.defaultdict(collections.Counter)
+    for group, item, first, last, n in spans:
+        for step in range(first, last + 1):
+            sums[step, group][item] += n
+    expected = [
+        (*key, *entry, place)
+        for key, counts in sums.items()
+        for place, entry in enumerate(sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))[:20], start=1)
+    ]
+    assert rows(top_over_spans(table, ["g"], "item", "n", 20, "step")) == sorted(expected)
+
+
 def test_panes_fit_windows_whose_length_is_no_multiple_of_the_slide(spark):
     windows = SlidingWindows(length_s=10, slide_s=4)
     starts = range(-20, 20, windows.pane_s)
