@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.plans.lineage import cached
+from tallyline.plans.lineage import Scratch
 
 _RIDGE = 1e-4
 _BINS_PER_UNIT = 20
@@ -45,7 +45,8 @@ class LogLinear:
             F.avg(F.log(self.label)).alias("label"),
             F.count("*").alias("weight"),
         )
-        with cached(averages):
+        with Scratch(examples.sparkSession) as scratch:
+            averages = scratch.materialize(averages)
             if averages.isEmpty():
                 raise ValueError(f"there are no examples to learn {self.label} from")
             return LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight").fit(averages)

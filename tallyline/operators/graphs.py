@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.plans.lineage import Scratch, cached
+from tallyline.plans.partitioning import partitions_for
 from tallyline.plans.python_tasks import send_with_tasks
 from tallyline.sources.literals import literal_table
 
@@ -27,9 +28,9 @@ def _along_edges(edges: DataFrame, nodes: DataFrame, max_nodes: int) -> DataFram
     return edges.join(F.broadcast(nodes) if max_nodes <= _MOST_BROADCAST_NODES else nodes, F.expr("source = node"))
 
 
-def _by_target(edges: DataFrame) -> DataFrame:
+def _by_target(edges: DataFrame, partitions: int) -> DataFrame:
     """Lay out edges so that aggregating them per target needs no further shuffle or sort."""
-    return edges.repartition("target").sortWithinPartitions("target")
+    return edges.repartition(partitions, "target").sortWithinPartitions("target")
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -56,9 +57,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     )
     # The pool, and with it the restart, is spread just as the scores are at the beginning.
     out_of_pool = scores.selectExpr(f"{_POOL} AS source", "node AS target", "score AS share")
+    all_shares = scratch.materialize(shares.union(into_pool).union(out_of_pool))
     received = F.expr(f"sum(share * ({damping}D * score + if(source = {_POOL}, {1 - damping}D, 0))) AS score")
 
-    with cached(_by_target(scratch.materialize(shares.union(into_pool).union(out_of_pool)))) as moves:
+    with cached(_by_target(all_shares, partitions_for(all_shares))) as moves:
         for remaining in reversed(range(iterations)):
             scores = _along_edges(moves, scores, size).groupBy("target").agg(received).toDF("node", "score")
             if remaining % _ITERATIONS_PER_TABLE == 0:
@@ -80,7 +82,7 @@ def shortest_paths(edges: DataFrame, origin: int, max_nodes: int) -> DataFrame:
     stays = edges.select("target").union(paths.select("node")).distinct().selectExpr("target", "target", "0")
     offer = "struct(cost + weight AS cost, hops + int(source != target) AS hops, source != target AS improved)"
 
-    with cached(_by_target(edges.select("source", "target", "weight").union(stays))) as moves:
+    with cached(_by_target(edges.select("source", "target", "weight").union(stays), partitions_for(edges))) as moves:
         while not paths.where("improved").isEmpty():
             for _ in range(_ITERATIONS_PER_TABLE):
                 offers = _along_edges(moves, paths, max_nodes).where("improved OR source = target")

@@ -28,8 +28,10 @@ def write_sorted(rows: DataFrame, order: Sequence[Column | str], folder: str) ->
 
     Returns the written rows with their ``place`` in that order, counted from 1.
     """
-    files = min(shuffle_partitions(rows), _MOST_ORDERED_FILES)
-    ordered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    if shuffle_partitions(rows) <= _MOST_ORDERED_FILES:
+        ordered = rows.orderBy(*order)
+    else:
+        ordered = rows.repartitionByRange(_MOST_ORDERED_FILES, *order).sortWithinPartitions(*order)
     ordered.write.option("maxRecordsPerFile", 0).parquet(folder)
 
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)

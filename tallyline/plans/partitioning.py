@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 TASK_PLACE_BITS = 33
 
-_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
+# The compressed bytes that are worth a task of their own, and those that fill one.
+_LEAST_TASK_BYTES = 256 * 1024
+_FULL_TASK_BYTES = 16 * 1024 * 1024
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -35,5 +37,14 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     This pays ahead of heavy work per row. A large table is left as it is.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return table.repartition(cores) if stored_bytes < cores * _SMALL_BYTES_PER_CORE else table
+    return table.repartition(cores) if _stored_bytes(table) < cores * _FULL_TASK_BYTES else table
+
+
+def partitions_for(table: DataFrame) -> int:
+    """A number of partitions that suits a stored table's size, for layouts that Spark will not adapt."""
+    cores, size = table.sparkSession.sparkContext.defaultParallelism, _stored_bytes(table)
+    return max(size // _FULL_TASK_BYTES, min(size // _LEAST_TASK_BYTES, cores), 1)
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

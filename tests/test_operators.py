@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallyline.operators import ordered
 from tallyline.operators.containment import with_found
 from tallyline.operators.keyed import first_per_key, last_per_key
 from tallyline.operators.ordered import expand_ranges, repeat_rows, running, write_sorted
@@ -58,10 +59,12 @@ def test_running_aggregates_spread_one_key_over_all_tasks(spark, many_partitions
     assert max(partition_sizes(running(table, ["k"], ["id"], {"n": F.sum}).where("n = id + 1"))) < 1400
 
 
-def test_sorted_files_hold_the_order_when_taken_by_name(spark, tmp_path):
+@pytest.mark.parametrize("most_files", [2, 100])
+def test_sorted_files_hold_the_order_when_taken_by_name(spark, tmp_path, many_partitions, monkeypatch, most_files):
+    monkeypatch.setattr(ordered, "_MOST_ORDERED_FILES", most_files)
     written = write_sorted(spark.range(1000).repartition(3), [F.desc("id")], str(tmp_path / "sorted"))
     files = sorted((tmp_path / "sorted").glob("*.parquet"))
-    assert len(files) > 1
+    assert 1 < len(files) <= most_files
     assert [value for file in files for value in pq.read_table(file)["id"].to_pylist()] == list(range(999, -1, -1))
     assert rows(written) == [(place, 1000 - place) for place in range(1, 1001)]
 
