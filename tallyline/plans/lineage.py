@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.session import is_local
+from tallyline.session import is_local, temporary_defaults
 from tallyline.storage import NewLocation
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -60,6 +60,19 @@ class Scratch:
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch tables for a job of many steps, each of which gives back its shuffle files as soon as it ends."""
+    eager_cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with temporary_defaults(spark, eager_cleanup), Scratch(spark) as scratch:
+        yield scratch
+
+
+def lasting(rows: DataFrame) -> DataFrame:
+    """Write down a result, so that it outlives the scratch tables that it came from."""
+    return Scratch(rows.sparkSession).materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions use. Their lineage stays, so lost blocks are computed again."""

@@ -40,10 +40,10 @@ def use_all_cores(table: DataFrame) -> DataFrame:
     return table.repartition(cores) if _stored_bytes(table) < cores * _FULL_TASK_BYTES else table
 
 
-def partitions_for(table: DataFrame) -> int:
+def partitions_for(table: DataFrame, task_bytes: int = _FULL_TASK_BYTES) -> int:
     """A number of partitions that suits a stored table's size, for layouts that Spark will not adapt."""
     cores, size = table.sparkSession.sparkContext.defaultParallelism, _stored_bytes(table)
-    return max(size // _FULL_TASK_BYTES, min(size // _LEAST_TASK_BYTES, cores), 1)
+    return max(size // task_bytes, min(size // _LEAST_TASK_BYTES, cores), 1)
 
 
 def _stored_bytes(table: DataFrame) -> int:

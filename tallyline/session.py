@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,9 +49,9 @@ def build_session(name: str = "tallyline", settings: Mapping[str, str] | None =
 
 
 @contextmanager
-def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session has not chosen, just for as long as a starting stream copies its settings."""
-    filled = _fill_in(spark, _deployment_defaults(spark))
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in what the session has not chosen, until the ``with`` block ends."""
+    filled = _fill_in(spark, defaults)
     try:
         yield
     finally:
@@ -59,6 +59,11 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def stream_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """The defaults for streams, just for as long as a starting stream copies its settings."""
+    return temporary_defaults(spark, _deployment_defaults(spark))
+
+
 def _deployment_defaults(spark: SparkSession) -> dict[str, str]:
     if is_local(spark):
         cores = spark.sparkContext.defaultParallelism

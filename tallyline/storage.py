@@ -21,6 +21,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the file system that the session assumes where the path names none."""
+        return self._files.makeQualified(self._handle).toUri().toASCIIString()
+
     def is_same(self, other: Location) -> bool:
         return self._files.makeQualified(self._handle).equals(other._files.makeQualified(other._handle))
 
