@@ -28,6 +28,7 @@ _EVIDENCE = "array<struct<example_id: bigint, label: int, similarity: double>>"
 
 _STEM_LETTERS = 5
 _CONFIDENCE_Z = 2.0
+_LEAST_ODDS_RATIO = 4
 _TERMS_PER_TOXIC_EXAMPLE = 3
 _CANDIDATES_PER_TERM = 4
 # A neighbour weighs 1 / (distance + this), so that an identical one does not silence all others.
@@ -142,12 +143,13 @@ def _occurrences(texts: pa.Array, terms: pd.Index) -> Ragged:
 
 
 def _toxic_terms(sample: DataFrame, most: int) -> pd.Index:
-    """The terms whose examples are toxic at twice the usual odds or more, by the lower Wilson bound, surest first."""
+    """The terms whose examples are toxic far more often than usual, by the lower Wilson bound, surest first."""
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
     partial = count_keys(sample, F.col("label"), lambda texts: _terms(texts).tally()[0])
     toxic, total, z = F.sum(F.col("count") * F.col("group")), F.sum("count"), _CONFIDENCE_Z
     least_share = (toxic + z**2 / 2 - z * F.sqrt(toxic * (total - toxic) / total + z**2 / 4)) / (total + z**2)
-    terms = partial.groupBy("key").agg(least_share.alias("share")).where(F.col("share") >= 2 * usual / (1 + usual))
+    needed = _LEAST_ODDS_RATIO * usual / (_LEAST_ODDS_RATIO * usual + 1 - usual)
+    terms = partial.groupBy("key").agg(least_share.alias("share")).where(F.col("share") >= needed)
     return pd.Index(terms.orderBy(F.desc("share"), "key").limit(most).toArrow()["key"].to_numpy())
 
 
