@@ -32,7 +32,7 @@ from tallyline.storage import Location
 _SHARD_SCHEMA = "shard bigint, name string, id_bytes bigint, n_documents bigint, n_tokens bigint"
 
 # Compressed input per shard, text that is encoded at once, and ids that are read at once.
-_SHARD_INPUT_BYTES = 64 * 1024 * 1024
+_SHARD_INPUT_BYTES = 32 * 1024 * 1024
 _ENCODED_BYTES = 4 * 1024 * 1024
 _READ_TOKENS = 1024 * 1024
 

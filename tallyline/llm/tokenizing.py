@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -11,17 +12,19 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyline.llm.ragged import Ragged
-from tallyline.llm.texts import slices
+from tallyline.llm.texts import SPACE, slices, utf8_bytes
 
-_MOST_REMEMBERED_BYTES = 16 * 1024 * 1024
+_MOST_REMEMBERED_BYTES = 6 * 1024 * 1024
+_PUNCTUATION = b".,;:!?#$%&*"
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer's JSON ``definition`` and the id that ends each document. No other special token is added.
 
-    ``by_word`` is for tokenizers that drop ASCII white space and never look across it. Each distinct word is
-    then encoded once per task, which gives the same ids several times faster.
+    ``by_word`` is for tokenizers that mark the ends of words. They must drop ASCII white space, and never look
+    across it or from an ASCII letter to one of ``.,;:!?#$%&*``. Each distinct word is then encoded once per
+    task, which gives the same ids several times faster.
     """
 
     definition: str = field(repr=False)
@@ -45,6 +48,8 @@ class Encoder:
     """One task's tokenizer."""
 
     def __init__(self, encoding: Encoding) -> None:
+        # Spark already runs a task on every core, so threads of the tokenizer's own would only cost memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(encoding.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -70,18 +75,43 @@ class Encoder:
 class _WordEncoder(Encoder):
     def __init__(self, encoding: Encoding) -> None:
         super().__init__(encoding)
+        if not (suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("only a tokenizer that marks the ends of words can encode by word")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
         self._words = pa.array([], pa.string())
         self._word_ids = self._id_lists(self._words)
 
     def _ids(self, texts: pa.Array) -> Ragged:
         if self._words.nbytes > _MOST_REMEMBERED_BYTES:
-            # Words are remembered as they first appear, so the common ones are in the first half.
-            half = len(self._words) // 2
-            self._words, self._word_ids = self._words[:half], self._word_ids[:half]
-        known, words = len(self._words), pc.ascii_split_whitespace(texts.cast(pa.string()))
+            # Words are remembered as they first appear, so the common ones come first.
+            kept = len(self._words) * 3 // 4
+            self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
+        known, words = len(self._words), pc.ascii_split_whitespace(_with_punctuation_apart(texts))
         numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
         self._words = numbered.dictionary
-        self._word_ids = pa.concat_arrays([self._word_ids, self._id_lists(self._words[known:])])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
 
         ids = Ragged.from_arrow(self._word_ids.take(numbered.indices[known:]))
         return Ragged(ids.values, ids.offsets[words.offsets.to_numpy()])
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        lists = [*map(self._encode_together, slices(words.filter(is_plain))), self._id_lists(words.filter(~is_plain))]
+        return pa.concat_arrays(lists).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """Encode words of letters as one text, and cut it at the word ends if there is just one for each."""
+        ids = self._id_lists(pa.array([" ".join(words.to_pylist())])).values.to_numpy()
+        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        return Ragged(ids, offsets).to_arrow() if len(offsets) == len(words) + 1 else self._id_lists(words)
+
+
+def _with_punctuation_apart(texts: pa.Array) -> pa.StringArray:
+    symbols = utf8_bytes(texts)
+    marks = np.flatnonzero(np.isin(np.arange(256), list(_PUNCTUATION))[symbols.values])
+    cuts = marks[np.char.isalpha(symbols.values[marks - 1].view("S1"))]
+    offsets = (symbols.offsets + np.searchsorted(cuts, symbols.offsets)).astype(np.int32)
+    spaced = np.insert(symbols.values, cuts, SPACE)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))

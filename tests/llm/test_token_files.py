@@ -16,7 +16,8 @@ from tallyline.llm.tokenizing import Encoding
 from tests.llm.support import ODD_TEXTS, corpus, prose
 from tests.support import rows
 
-PIECES = [*ODD_TEXTS[1:], *" \n\u00a0\u2003\x85\x1c'.,!|Σ\u0301\u030cJs5é", "ll", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
+CHARACTERS = " \n\u00a0\u2003\x85\x1c'.,;:!?#$%&*|Σİ\u0301\u030c\u0338Js5é"
+PIECES = [*ODD_TEXTS[1:], *CHARACTERS, "ll", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def encoding_of(name, end_id=2, by_word=False):
@@ -41,6 +42,11 @@ def test_encoding_by_word_changes_no_id(both_encoders, texts):
     assert [row.tolist() for row in by_word.encode(pa.array(texts))] == expected
 
 
+def test_a_tokenizer_without_word_ends_cannot_encode_by_word():
+    with pytest.raises(ValueError, match="ends of words"):
+        encoding_of("byte_bpe_50k.json", by_word=True).encoder()
+
+
 def test_forgetting_words_changes_no_id(both_encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_BYTES", 100)
     by_word, whole = both_encoders
