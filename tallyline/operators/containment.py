@@ -2,63 +2,82 @@
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.ordered import running
-from tallyline.plans.lineage import Scratch
-from tallyline.plans.side_data import side_bytes
+from tallyline.plans.python_tasks import send_with_tasks
+from tallyline.plans.side_data import MAX_SIDE_BYTES, collect_side
 
-_ANCHOR_BYTES = 4
+send_with_tasks(__name__)
 
-# The index has at most one small row per byte of text.
-_MAX_INDEXED_BYTES = 2 * 1024 * 1024
+_PIECE_BYTES = 8
 
+# Comparing a value at one place costs about as much as scanning this much text for it.
+_BYTES_PER_COMPARISON = 500
 
-def with_found(rows: DataFrame, column: str, side: DataFrame, max_bytes: int = _MAX_INDEXED_BYTES) -> DataFrame:
+
+def with_found(rows: DataFrame, column: str, side: DataFrame, max_bytes: int = MAX_SIDE_BYTES) -> DataFrame:
     """Add ``found``: whether any ``line`` of the side table contains the value. Null is never found.
 
-    The rows are never shuffled. The side table is measured first: if it fits into ``max_bytes``, its
-    index is broadcast, and otherwise it is cut into pieces of that size that take one pass each.
+    The rows are read once and never shuffled. Every task gets the side text and indexes it, which takes about
+    25 times its size in memory, so a side table of more than ``max_bytes`` is refused.
     """
-    lines = side.where("line IS NOT NULL").select("line")
-    rows = rows.withColumn("found", F.lit(False))
-    if side_bytes(lines) <= max_bytes:
-        return _search(rows, column, lines)
+    lines = collect_side(side.where("line IS NOT NULL").select(F.col("line").cast("binary")), max_bytes)
+    text = b"".join(line + b"\n" for (line,) in lines)
+
+    @F.arrow_udf("boolean")
+    def is_in_side_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        index = _TextIndex(text)
+        for values in batches:
+            distinct = values.dictionary_encode()
+            yield pa.array(index.find(distinct.dictionary.to_pylist())).take(distinct.indices).fill_null(False)
 
-    scratch = Scratch(rows.sparkSession)
-    sized = lines.distinct().selectExpr("line", "bigint(octet_length(line)) + 1 AS end_byte")
-    placed = scratch.materialize(running(sized, [], ["line"], {"end_byte": F.sum}, scratch=scratch))
-    for piece in range(math.ceil(placed.agg(F.max("end_byte")).first()[0] / max_bytes)):
-        in_piece = placed.where(f"(end_byte - 1) div {max_bytes} = {piece}")
-        rows = scratch.materialize(_search(rows, column, in_piece))
-    return rows
+    # This keeps Spark from repeating the lookup, or moving it ahead of a step that leaves fewer rows.
+    return rows.withColumn("found", is_in_side_text.asNondeterministic()(F.col(column).cast("binary")))
 
 
-def _search(rows: DataFrame, column: str, few_lines: DataFrame) -> DataFrame:
-    """Set ``found`` where one of the lines contains the value.
+class _TextIndex:
+    """The places of a text, sorted by the eight bytes that start there.
 
-    The lines are joined into one text, and indexed by the few bytes at each place in it. A value is then
-    compared, whole, only at the places where it could begin, rather than with every line.
+    A value is compared only where its rarest such piece occurs, so a prefix that many lines share costs nothing.
     """
-    lines = [row.line for row in few_lines.collect()]
-    if not lines:
-        return rows
-    joined = "\n".join(lines).encode()
-    text, value = F.lit(joined), F.col(column).cast("binary")
-    index = (
-        rows.sparkSession.range(1, len(joined) + 1)
-        .groupBy(F.substring(text, F.col("id").cast("int"), _ANCHOR_BYTES).alias("_anchor"))
-        .agg(F.collect_list(F.col("id").cast("int")).alias("_places"))
-    )
-    size = F.length(value)
-    at_some_place = F.exists("_places", lambda place: F.substring(text, place, size) == value)
-    in_text = F.when(size < _ANCHOR_BYTES, F.contains(text, value)).otherwise(at_some_place)
-    in_one_line = F.ifnull(in_text & ~F.contains(column, F.lit("\n")), F.lit(False))
-    return (
-        rows.join(F.broadcast(index), F.substring(value, 1, _ANCHOR_BYTES) == F.col("_anchor"), "left")
-        .withColumn("found", F.col("found") | in_one_line)
-        .drop("_anchor", "_places")
-    )
+
+    def __init__(self, text: bytes) -> None:
+        self._text, self._pieces = text, _pieces(text)
+        self._places = np.argsort(self._pieces)
+        self._pieces = self._pieces[self._places]
+
+    def find(self, values: list[bytes]) -> np.ndarray:
+        sizes = np.fromiter(map(len, values), np.int64)
+        counts = np.maximum(sizes - _PIECE_BYTES, 0) + 1
+        firsts, owners = np.cumsum(counts) - counts, np.repeat(np.arange(len(values)), counts)
+        pieces = _pieces(b"".join(value.ljust(_PIECE_BYTES, b"\0") for value in values))
+        pieces = pieces[np.arange(len(owners)) + owners * (_PIECE_BYTES - 1)]
+        # A short value stands for all pieces that begin with it.
+        open_bits = ~np.uint64(0) >> (8 * np.minimum(sizes, _PIECE_BYTES)).astype(np.uint64)
+        lows = np.searchsorted(self._pieces, pieces)
+        occurrences = np.searchsorted(self._pieces, pieces | open_bits[owners], "right") - lows
+
+        found = np.zeros(len(values), bool)
+        for number in np.flatnonzero(np.minimum.reduceat(occurrences, firsts)):
+            offset = occurrences[firsts[number] :][: counts[number]].argmin()
+            rarest = firsts[number] + offset
+            found[number] = self._stands_at(values[number], self._places[lows[rarest] :][: occurrences[rarest]], offset)
+        return found
+
+    def _stands_at(self, value: bytes, places: np.ndarray, offset: int) -> bool:
+        """Whether one line holds the value, given all places at which its byte number ``offset`` could stand."""
+        if b"\n" in value:
+            return False
+        if len(places) * _BYTES_PER_COMPARISON > len(self._text):
+            return value in self._text
+        return any(place >= offset and self._text.startswith(value, place - offset) for place in places)
+
+
+def _pieces(text: bytes) -> np.ndarray:
+    """The eight bytes from each place on as a number, with zeros beyond the end."""
+    return np.ndarray(len(text), ">u8", text + bytes(_PIECE_BYTES), strides=(1,)).astype(np.uint64)

@@ -2,6 +2,7 @@
 
 import collections
 import itertools
+import time
 import random
 
 import pyarrow.parquet as pq
@@ -122,13 +123,14 @@ def test_panes_fit_windows_whose_length_is_no_multiple_of_the_slide(spark):
         assert windows.last_complete(start) == max(no for no in range(-20, 20) if no * 4 + 10 <= start + 2)
 
 
-@pytest.mark.parametrize("max_bytes", [10_000, 16])
-def test_substring_lookup_is_the_same_within_and_beyond_the_size_limit(spark, max_bytes):
-    lines = ["alpha=1", "alphabet soup", "", "café=100%", None, "alpha=1"]
+@pytest.mark.parametrize("filler", [0, 10_000])
+def test_substring_lookup_is_the_same_in_short_and_long_texts(spark, filler):
+    lines = ["alpha=1", "alphabet soup", "", "-" * filler, "café=100%", None, "alpha=1"]
     probes = ["", "é", "%", "alph", "alpha=1", "alpha=12", "bet soup", "1\nalpha", "=1alpha", "Alpha", "a_p", None]
+    probes += ["\0", "=1\0", "alphabet soup", "xalphabet", "phabet soup!", "-" * 20]
     side, table = literal_table(spark, zip(lines), "line string"), literal_table(spark, zip(probes), "probe string")
     expected = {probe: probe is not None and any(probe in line for line in lines if line) for probe in probes}
-    found = rows(with_found(table, "probe", side, max_bytes))
+    found = rows(with_found(table, "probe", side))
     assert dict(found) == expected and len(found) == len(probes)
 
 
@@ -138,6 +140,19 @@ def test_the_empty_value_is_found_in_any_line(spark, lines, found):
     assert rows(with_found(table, "probe", side)) == [("", found)]
 
 
+def test_keys_that_share_a_prefix_do_not_slow_down_a_large_lookup(spark):
+    def seconds_for(key):
+        side = spark.range(0, 440_000, 2).selectExpr(f"{key} || '=true' AS line")
+        assert side.selectExpr("sum(length(line))").first()[0] > 10 * 2**20
+        began = time.monotonic()
+        checked = with_found(spark.range(50_000, numPartitions=1).selectExpr("id", f"{key} AS probe"), "probe", side)
+        assert checked.where("found = (id % 2 = 0)").count() == 50_000
+        return time.monotonic() - began
+
+    distinct = seconds_for("md5(string(id)) || left(sha1(string(id)), 14)")
+    assert seconds_for("'spark.sql.keys' || md5(string(id))") <= 2 * distinct
+
+
 def test_a_large_side_table_is_not_fetched(spark):
     with pytest.raises(SideTooLargeError):
         collect_side(spark.range(1000), max_bytes=1000)

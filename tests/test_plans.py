@@ -35,14 +35,19 @@ def test_rankings_are_cut_before_their_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["job_side_file_lookup", "words_missing_from_side_file", "route_traffic"])
-def test_lookups_and_routes_need_neither_all_pairs_nor_python(plan_of, name):
-    assert not re.search("NestedLoop|Cartesian|Python|Arrow", plan_of(name))
+def test_routes_need_neither_all_pairs_nor_python(plan_of):
+    assert not re.search("NestedLoop|Cartesian|Python|Arrow", plan_of("route_traffic"))
+
+
+def test_a_lookup_is_one_pass_over_the_probes(plan_of):
+    plan = plan_of("job_side_file_lookup")
+    assert not re.search("Join|Cartesian|Exchange|BatchEvalPython", plan)
+    assert plan.count(") ArrowEvalPython") == plan.count(") Scan parquet") == plan.count("lookup_probes") == 1
 
 
 def test_words_are_looked_up_after_they_are_counted(plan_of):
     plan = plan_of("words_missing_from_side_file")
-    assert plan.index("[count(1)]") < plan.index("exists(")
+    assert plan.index("[count(1)]") < plan.index("is_in_side_text(")
 
 
 @pytest.mark.parametrize(
