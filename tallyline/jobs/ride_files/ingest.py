@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.jobs import job
 from tallyline.operators.ordered import running
 from tallyline.plans.lineage import Scratch
-from tallyline.plans.partitioning import place_in_task, use_all_cores
+from tallyline.plans.partitioning import place_in_task
 from tallyline.sinks.tables import AppendTable, KeyedTable
 from tallyline.sources.records import FARE_FORMAT, RIDE_FORMAT, RecordFormat
 from tallyline.sources.tables import FARE_LINES, RIDE_LINES
@@ -107,6 +107,6 @@ def keep_trips(ride_lines: DataFrame, fare_lines: DataFrame, run: StreamRun) ->
 
 
 def _count_verdicts(lines: DataFrame, record_format: RecordFormat) -> DataFrame:
-    parsed = record_format.parse(use_all_cores(lines))
+    parsed = record_format.parse(lines)
     per_verdict = parsed.groupBy("file_name", F.coalesce("reason", F.lit("valid")).alias("verdict"))
     return per_verdict.agg(F.count("*").alias("line_count"), F.min("seq").alias("first_seq"))

@@ -10,7 +10,6 @@ from tallyline.jobs import job
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.sql import conform, register
 from tallyline.operators.words import MIN_WORD_LENGTH, count_words, long_words
-from tallyline.plans.partitioning import use_all_cores
 from tallyline.sources.tables import DOCUMENTS
 
 WORD_COUNT = "word string, frequency bigint"
@@ -41,7 +40,7 @@ def word_frequency(
 def top_words(documents: DataFrame, *, size: int = 20, min_length: int = MIN_WORD_LENGTH) -> DataFrame:
     """Rank the most frequent longer words of each language. Spaces and line breaks separate words."""
     one_line = "replace(replace(text, chr(10), ' '), chr(13), ' ') AS line"
-    lines = use_all_cores(documents).selectExpr("lang", one_line)
+    lines = documents.selectExpr("lang", one_line)
     counts = count_words(long_words(lines, min_length), "lang")
     leaders = top_per_group(counts, ["lang"], [F.desc("frequency"), "word"], size)
     return leaders.select("lang", "place", "word", "frequency")

@@ -31,15 +31,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Deal a stored table out over all cores if it is too small for its scan to occupy them.
-
-    This pays ahead of heavy work per row. A large table is left as it is.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if _stored_bytes(table) < cores * _FULL_TASK_BYTES else table
-
-
 def partitions_for(table: DataFrame, task_bytes: int = _FULL_TASK_BYTES) -> int:
     """A number of partitions that suits a stored table's size, for layouts that Spark will not adapt."""
     cores, size = table.sparkSession.sparkContext.defaultParallelism, _stored_bytes(table)
