@@ -42,8 +42,17 @@ def count_below(ascending: Sequence[int], column: str) -> Column:
 
 
 def to_cents(amount: Column) -> Column:
-    """The nearest whole number of cents, halves away from zero."""
-    return F.round(amount.cast("double") * 100).cast("bigint")
+    """The nearest whole number of cents that 64 bits can hold, halves away from zero."""
+    return _nearest_bigint(F.round(amount.cast("double") * 100))
+
+
+def cents_sum(amount: Column) -> Column:
+    """Aggregate finite amounts, each rounded to cents. An absurd total stops at the limit of 64 bits."""
+    return _nearest_bigint(F.sum(to_cents(amount).cast("decimal(28, 0)")))
+
+
+def _nearest_bigint(whole: Column) -> Column:
+    return F.coalesce(whole.try_cast("bigint"), F.when(whole > 0, 2**63 - 1).when(whole < 0, -(2**63)))
 
 
 def split_money(amount: Column) -> tuple[Column, Column]:

@@ -20,6 +20,8 @@ _INTEGER = r"\A[+-]?\d++\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
+_GREATEST_FLOAT = (2 - 2**-23) * 2**127
+
 
 def text(token: Column) -> Column:
     """Accept any token as it is."""
@@ -32,11 +34,12 @@ def integer(data_type: str) -> TokenReader:
 
 
 def decimal(data_type: str, *, empty_is_zero: bool = False) -> TokenReader:
-    """Accept a number with an optional point and exponent that is finite as ``data_type``."""
+    """Accept a number with an optional point and exponent that a double can hold, as the nearest ``data_type``."""
 
     def read(token: Column) -> Column:
-        value = token.try_cast(data_type)
-        accepted = F.when(token.rlike(_DECIMAL) & is_finite(value), value)
+        value, wide = token.try_cast(data_type), token.try_cast("double")
+        nearest = F.when(is_finite(value), value).when(is_finite(wide), F.signum(wide) * _GREATEST_FLOAT)
+        accepted = F.when(token.rlike(_DECIMAL), nearest.cast(data_type))
         return accepted.when(token == "", F.lit(0).cast(data_type)) if empty_is_zero else accepted
 
     return read

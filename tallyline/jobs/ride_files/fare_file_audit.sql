@@ -4,7 +4,9 @@ WITH fare_tokens AS (
         *,
         string_split(rtrim(line, ','), ',') AS t,
         [if(regexp_full_match(x, '[+-]?\d+'), x, NULL) FOR x IN t] AS integers,
-        [if(regexp_full_match(x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), x, NULL) FOR x IN t] AS decimals,
+        [if(regexp_full_match(x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), x, NULL) FOR x IN t] AS numbers,
+        [if(abs(try_cast(x AS DOUBLE)) BETWEEN 3.4028235e38 AND 1.7976931348623157e308,
+            if(ltrim(x) LIKE '-%', '-', '') || '3.4028234e38', x) FOR x IN numbers] AS decimals,
         [if(regexp_full_match(x, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d'), x, NULL) FOR x IN t] AS times
     FROM fare_lines
 ),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.numbers import finite_or_zero, to_cents
+from tallyline.functions.numbers import cents_sum, finite_or_zero
 from tallyline.functions.times import HOUR_S
 from tallyline.jobs import job
 from tallyline.operators.ranking import check_list_size, top_per_group
@@ -49,7 +49,7 @@ def top_tip_earners(
         length_s=window_s,
         delay_s=delay_s,
         keys=["driver_id"],
-        aggregates=[F.sum(to_cents(finite_or_zero("tip"))).alias("tip_cents"), F.count("*").alias("fares")],
+        aggregates=[cents_sum(finite_or_zero("tip")).alias("tip_cents"), F.count("*").alias("fares")],
     )
     return table
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.geo import CITY_GRID, Grid
-from tallyline.functions.numbers import floor_div, is_finite, to_cents
+from tallyline.functions.numbers import cents_sum, floor_div, is_finite
 from tallyline.functions.times import DAY_S, HOUR_S, MINUTE_S, utc_hour
 from tallyline.jobs import job
 from tallyline.operators.ranking import top_per_group
@@ -37,7 +37,7 @@ def best_pickup_cells(events: DataFrame, fares: DataFrame, *, size: int = 3, gri
         ride_fares(fares).where(is_finite("total_fare")).select("ride_id", "total_fare"), "ride_id"
     )
     revenue = paid.groupBy(utc_hour("start_time").alias("hour_of_day"), "cell_id").agg(
-        F.count("*").alias("rides"), F.sum(to_cents(F.col("total_fare"))).alias("revenue_cents")
+        F.count("*").alias("rides"), cents_sum(F.col("total_fare")).alias("revenue_cents")
     )
     best = top_per_group(revenue, ["hour_of_day"], [F.desc("revenue_cents"), "cell_id"], size)
     return best.select("hour_of_day", "place", "cell_id", "rides", "revenue_cents")

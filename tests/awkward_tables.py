@@ -42,8 +42,9 @@ _PROBES = ["key", "KEY", "", None, "%", "k_y", "k.y", "[x]", "value\nkey", "valu
 def write_awkward_tables(folder: Path) -> str:
     maker = _Maker()
     burst = [(seq, 3, seq, at(300), "Sudden") for seq in range(10**6, 10**6 + 100)]
+    stragglers = [ride_event(10**6 + no, 900 + no, "START", 10_800 + 10 * no, received=500_000) for no in range(3)]
     contents = {
-        tables.RIDE_EVENTS: maker.numbered(400, maker.ride_event),
+        tables.RIDE_EVENTS: maker.numbered(400, maker.ride_event) + stragglers,
         tables.RIDE_FARES: maker.numbered(200, maker.fare),
         tables.RIDE_LINES: maker.numbered(300, maker.ride_line),
         tables.FARE_LINES: maker.numbered(300, maker.fare_line),
@@ -115,7 +116,7 @@ class _Maker(random.Random):
         return self.mostly(str(self.key(count)), _INTEGERS)
 
     def decimal(self) -> str:
-        return self.mostly(self.choice(["12.25", "0.1", "-73.99", "40.75"]), [*_DECIMALS, " 1.5 "], 0.15)
+        return self.mostly(self.choice(["12.25", "0.1", "-73.99", "40.75"]), [*_DECIMALS, " 1.5 ", "-1e39"], 0.15)
 
     def time(self) -> str:
         return self.mostly(f"2024-03-11 06:0{self.randrange(2)}:{self.choice(['00', '09', '10'])}", _TIMES, 0.2)

@@ -33,6 +33,7 @@ def lines(spark, *texts):
                 START.replace("01-01 00:10", "02-30 00:10"): "time",
                 START.replace("40.75", "NaN"): "coordinate",
                 START.replace("40.75", " "): "coordinate",
+                START.replace("40.75", "-1e39"): None,
                 START.replace(",1,10", ",32768,x"): "passengers",
                 f"{START}.0": "taxi_or_driver",
             },
@@ -43,7 +44,8 @@ def lines(spark, *texts):
                 "2,11,21,2024-01-01 00:10:00,,,,9.0": None,
                 "3,12,22,2024-01-01 00:20:00,CSH,1.0,0,": "field_count",
                 '3,12,22,2024-01-01 00:20:00,"C,H",1.0,0,5': "field_count",
-                "3,12,22,2024-01-01 00:20:00,CSH,1.0,0,1e39": "amount",
+                "3,12,22,2024-01-01 00:20:00,CSH,1.0,0,1e39": None,
+                "3,12,22,2024-01-01 00:20:00,CSH,1.0,0,1e309": "amount",
             },
         ),
         (
