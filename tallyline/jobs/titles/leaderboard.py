@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.times import floor_time, period_number
 from tallyline.jobs import job
+from tallyline.operators.keyed import fold_per_key
 from tallyline.operators.ordered import running
 from tallyline.operators.ranking import check_list_size
 from tallyline.operators.windows import SlidingWindows, sum_over_spans, top_over_spans
-from tallyline.plans.lineage import Scratch
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import Table
 from tallyline.sources.topics import TITLES
@@ -96,20 +96,24 @@ def leader_spells(feed: DataFrame, *, window_s: int = WINDOW_S, slide_s: int = S
 
 @job(feed=TITLES)
 def find_surges(feed: DataFrame, *, period_s: int = WINDOW_S, threshold: float = 4.0) -> DataFrame:
-    """List the periods in which a title sold far more often than in the period before.
+    """List the periods in which a title had a far greater share of all sales than in the period before.
 
-    ``score`` is the rise in standard deviations of what chance alone would give, so a bestseller and a
-    rare title are held to the same standard. A period after one without any message is not judged.
+    At a steady share, the title's sales of both periods would be divided between them as all sales are.
+    ``score`` is the excess over that in standard deviations, so a bestseller and a rare title are held to the
+    same standard, and a busy period alone flags nothing. A period after one without any message is not judged.
     """
     per_period = feed.where("title IS NOT NULL").groupBy(period_number("received_at", period_s).alias("no"), "title")
-    counts = Scratch(feed.sparkSession).materialize(per_period.agg(F.count("*").alias("messages")))
+    counts = per_period.agg(F.count("*").alias("messages"))
     before = counts.selectExpr("no + 1 AS no", "title", "messages AS messages_before")
+    both = counts.unionByName(before, allowMissingColumns=True).fillna(0)
+    sums = {"messages": F.sum, "messages_before": F.sum}
+    shares = fold_per_key(both, ["no"], sums).where("messages > 0 AND messages_before > 0")
+    expected = "(messages + messages_before) * share"
     return (
-        counts.join(before, ["no", "title"], "left")
-        .fillna({"messages_before": 0})
-        .withColumn("score", F.expr("(messages - messages_before) / sqrt(messages + messages_before)"))
+        fold_per_key(both, ["no", "title"], sums)
+        .join(shares.selectExpr("no", "messages / (messages + messages_before) AS share"), "no")
+        .withColumn("score", F.expr(f"(messages - {expected}) / sqrt({expected} * (1 - share))"))
         .where(F.col("score") > threshold)
-        .join(before.select("no").distinct(), "no", "left_semi")
         .withColumn("period_start", F.timestamp_seconds(F.col("no") * period_s))
         .select("period_start", "title", "messages", "messages_before", "score")
     )

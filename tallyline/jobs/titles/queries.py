@@ -68,7 +68,7 @@ def title_leader_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute periods in which a title's sales jumped."""
+    """The five-minute periods in which a title's share of the sales jumped."""
     return find_surges(TITLE_FEED.read_in(spark, data_dir))
 
 
