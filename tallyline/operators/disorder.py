@@ -4,18 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.keyed import fold_per_key
 from tallyline.operators.ordered import running
 
 CANDIDATE_DELAYS_S = (0, 10, 30, 60, 100, 300, 900, 3600)
 
+_BLOCK_BITS = 16
+
 
 def disorder_profile(rows: DataFrame, time_s: Column, delays_s: Sequence[int]) -> DataFrame:
-    """For each delay, count the rows whose time lags further behind the latest time with a lower ``seq``."""
-    timed = rows.select("seq", time_s.alias("time_s"), time_s.alias("latest_s"))
-    lags = running(timed, [], ["seq"], {"latest_s": F.max}).selectExpr("latest_s - time_s AS lag")
+    """For each delay, count the rows whose time lags further behind the latest time with a lower ``seq``.
+
+    The rows are shuffled once, in blocks of neighbouring ``seq``. Each block is led by a row without a ``seq``
+    that carries the latest time of all blocks before it.
+    """
+    timed = rows.select(F.shiftright("seq", _BLOCK_BITS).alias("block"), "seq", time_s.alias("time_s"))
+    latest = {"time_s": F.max}
+    carried = running(fold_per_key(timed, ["block"], latest), [], ["block"], latest, include_current=False)
+    lag = F.max("time_s").over(Window.partitionBy("block").orderBy("seq")) - F.col("time_s")
+    lags = timed.unionByName(carried, allowMissingColumns=True).withColumn("lag", lag).where("seq IS NOT NULL")
     behind = (f"struct({delay} AS allowed_delay_s, count_if(lag > {delay}) AS behind_events)" for delay in delays_s)
     return (
         lags.selectExpr("count(*) AS events", "nvl(max(lag), 0) AS max_lag_s", f"array({', '.join(behind)}) AS behind")
