@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import money_sum
 from tallyline.jobs import job
-from tallyline.operators.ordered import write_sorted
+from tallyline.operators.ordered import repeat_rows, write_sorted
 from tallyline.operators.sql import register
-from tallyline.plans.lineage import Scratch
+from tallyline.plans.lineage import Scratch, cached
 from tallyline.sinks.text import overwrite_tab_separated, overwrite_tab_separated_table
-from tallyline.sources.records import ORDER_FORMAT, rejected, valid
+from tallyline.sources.records import ORDER_FORMAT, valid
 from tallyline.sources.text import TEXT_FILES
 
 log = logging.getLogger(__name__)
@@ -43,12 +43,19 @@ def order_report(
     typed = register(valid(parsed), orders_view, ORDER_FORMAT.names)
     log.info("%s has the schema %s", orders_view, typed.schema.simpleString())
 
-    totals = typed.groupBy("customer_name").agg(money_sum("price").alias("total"))
-    ranking = write_sorted(totals, [F.round("total", 2).desc(), "customer_name"], Scratch(spark).new_path())
-
-    columns = ("customer_name AS name", "total")
-    in_table_files = ranking.repartitionByRange(table_files, "place").sortWithinPartitions("place")
-    overwrite_tab_separated(ranking.orderBy("place").selectExpr(*columns), f"{output}/report")
-    overwrite_tab_separated_table(in_table_files.selectExpr(*columns), table, f"{output}/table")
-    rejected(parsed).select("file_name", "line", "reason").write.parquet(f"{output}/quarantine", mode="overwrite")
-    return ranking
+    # One pass sums the valid lines per customer, and counts the copies of each invalid one.
+    name = F.expr("if(reason IS NULL, customer_name, NULL) AS name")
+    fault = F.expr("if(reason IS NULL, NULL, struct(file_name, line, reason)) AS fault")
+    summary = parsed.groupBy(name, fault).agg(money_sum("price").alias("total"), F.count("*").alias("copies"))
+    order = [F.round("total", 2).desc(), "name"]
+    with Scratch(spark) as scratch:
+        summary = scratch.materialize(summary)
+        totals = summary.where("fault IS NULL").select("name", "total")
+        with cached(totals.orderBy(*order)) as ranked:
+            overwrite_tab_separated(ranked, f"{output}/report")
+            in_table_files = ranked.repartitionByRange(table_files, *order).sortWithinPartitions(*order)
+            overwrite_tab_separated_table(in_table_files, table, f"{output}/table")
+            ranking = write_sorted(ranked, order, Scratch(spark).new_path())
+        faults = repeat_rows(summary.where("fault IS NOT NULL").select("fault.*", "copies"), "copies")
+        faults.write.parquet(f"{output}/quarantine", mode="overwrite")
+    return ranking.withColumnRenamed("name", "customer_name")
