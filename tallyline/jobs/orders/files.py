@@ -32,7 +32,7 @@ def keep_customer_spend(lines: DataFrame, run: StreamRun) -> KeyedTable:
     """Keep each customer's orders, spend and number of files current in the table ``spend``.
 
     A run reads only what is new. Order files must arrive whole, and one that is offered again under
-    the same ``file_name`` is skipped.
+    the same ``file_name``, its path below the input folder, is skipped.
     """
     spend = run.keyed_table("spend", _SPEND, ["customer_name"])
     loaded = run.keyed_table("loaded_files", "file_name string", ["file_name"])

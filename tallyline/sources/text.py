@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.sources.tables import file_stream
+from tallyline.storage import Location
 
 _LINE_SCHEMA = "line string"
-_COLUMNS = ("_metadata.file_name", "line")
 
 
 class TextFiles:
-    """A gzipped file cannot be split, so it is read by one task; many moderate files scale best."""
+    """The files at a path or pattern, subfolders included. ``file_name`` is a file's path below that folder.
+
+    A gzipped file cannot be split, so it is read by one task; many moderate files scale best.
+    """
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.schema(_LINE_SCHEMA).text(path).select(*_COLUMNS)
+        lines = spark.read.schema(_LINE_SCHEMA).text(path, recursiveFileLookup=True)
+        return lines.select(_file_name(spark, path), "line")
 
     def stream(self, spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
-        return file_stream(spark, batch_limit).schema(_LINE_SCHEMA).text(folder).select(*_COLUMNS)
+        lines = file_stream(spark, batch_limit).schema(_LINE_SCHEMA).text(folder, recursiveFileLookup=True)
+        return lines.select(_file_name(spark, folder), "line")
+
+
+def _file_name(spark: SparkSession, path: str) -> Column:
+    root = Location(spark, re.sub(r"[^/]*[*?\[{].*", "", path) or ".")
+    folders = root.depth() - root.is_file()
+    below = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?/([^/]+/){{{folders}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 TEXT_FILES = TextFiles()

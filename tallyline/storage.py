@@ -25,6 +25,10 @@ class Location:
         """The full address, with the file system that the session assumes where the path names none."""
         return self._files.makeQualified(self._handle).toUri().toASCIIString()
 
+    def depth(self) -> int:
+        """The number of names in the full path."""
+        return self._files.makeQualified(self._handle).depth()
+
     def is_same(self, other: Location) -> bool:
         return self._files.makeQualified(self._handle).equals(other._files.makeQualified(other._handle))
 
