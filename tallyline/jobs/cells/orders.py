@@ -81,15 +81,16 @@ def copy_group_totals(
 
     The backfill up to ``cutoff_ms`` and each slice after it add every cell's newest version in it. A
     version that arrives late still corrects its slice, and a group that is left without orders gets a
-    null value. Invalid values go to the table ``quarantine`` with a reason, or fail a strict job.
+    null value. Every invalid version, even one that a newer one replaces, goes to the table ``quarantine``
+    once with a reason, or fails a strict job.
     """
     sliced = Slices(start_ms, cutoff_ms, slice_ms).assign(cells.where(in_columns(columns)))
     table = CellTable(run.spark, target, families, [target_column])
     quarantine = run.append_table("quarantine", f"slice_no bigint, {ORDER_CELLS.schema}, reason string")
     family, qualifier = CellColumn.parse(target_column)
 
-    def publish(newest: DataFrame, totals: DataFrame, batch: int) -> None:
-        quarantine.append(rejected(CELL_ORDER_FORMAT.parse(newest, "cell_value", strict=strict)), batch)
+    def publish(arrived: DataFrame, totals: DataFrame, batch: int) -> None:
+        quarantine.append(rejected(CELL_ORDER_FORMAT.parse(arrived, "cell_value", strict=strict)), batch)
         written = {
             "seq": F.lit(batch),
             "row_key": F.col("group_id").cast("string"),
@@ -100,7 +101,7 @@ def copy_group_totals(
         }
         table.upsert(totals.withColumns(written), batch_name(totals, batch))
 
-    _keep_totals_of_newest(run, sliced, ("slice_no", *CELL_KEY), publish, rising="slice_no")
+    _keep_totals_of_newest(run, sliced, ("slice_no", *CELL_KEY), publish)
     return table
 
 
@@ -109,26 +110,25 @@ def _keep_totals_of_newest(
     versions: DataFrame,
     key: Sequence[str],
     publish: Callable[[DataFrame, DataFrame, int], None] | None = None,
-    rising: str | None = None,
 ) -> KeyedTable:
     """Keep totals per group over the newest version of each key.
 
     For the keys that a micro-batch touches, the earlier orders are withdrawn and the newest ones added.
-    ``publish`` gets those newest versions and the changed totals.
+    ``publish`` gets the versions that arrived and the changed totals.
     """
     stored = run.keyed_table("state/newest", versions.schema, key)
     totals = run.keyed_table("totals", _GROUP_TOTALS, ["group_id"], keep=F.col("order_count") > 0)
     folds = {"order_count": F.sum, "cents": F.sum, "rest": F.sum, "updated_at": F.max}
 
     def post(arrived: DataFrame, batch: int) -> None:
-        earlier = stored.lookup(arrived, batch, rising).selectExpr("*", "cell_value AS stored_value")
+        earlier = stored.lookup(arrived, batch).selectExpr("*", "cell_value AS stored_value")
         candidates = arrived.unionByName(earlier, allowMissingColumns=True)
         with cached(last_per_key(candidates, key, VERSION_ORDER, F.max("stored_value").alias("replaced"))) as newest:
             replaced = newest.where("replaced IS NOT NULL").selectExpr("seq", "replaced AS cell_value")
             postings = _orders(newest).union(_orders(replaced, sign=-1)).withColumn("updated_at", F.current_timestamp())
             with cached(totals.folded(postings, folds, before=batch).withColumn("total", _total())) as changed:
                 if publish:
-                    publish(newest, changed, batch)
+                    publish(arrived, changed, batch)
                 totals.upsert(changed, batch)
                 stored.upsert(newest, batch)
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.functions.times import utc_date
+from tallyline.jobs.cells.mirror import mirror_cells
 from tallyline.jobs.cells.orders import (
     copy_group_totals,
     keep_current_totals,
@@ -11,7 +13,7 @@ from tallyline.jobs.cells.orders import (
     running_order_totals,
 )
 from tallyline.jobs.cells.reads import change_feed, profile_cell_disorder, rows_as_of, scan_time_range
-from tallyline.jobs.cells.writes import compact_cells, load_fare_cells, upsert_ride_cells
+from tallyline.jobs.cells.writes import FAMILIES, compact_cells, load_fare_cells, upsert_cells, upsert_ride_cells
 from tallyline.operators.cells import CELL_KEY
 from tallyline.plans.lineage import new_folder
 from tallyline.sources.tables import ORDER_CELLS, RIDE_EVENTS, RIDE_FARES
@@ -83,3 +85,22 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cells of a table that the ride events have been streamed into."""
     run = StreamRun.once(spark, "ride-cells")
     return upsert_ride_cells(RIDE_EVENTS.stream_in(spark, data_dir), run, run.path("target")).read().drop("seq")
+
+
+def job_cell_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cells of a table with a row per driver and day, which the event and the fare feed both write to."""
+    target, row_key = new_folder(spark, "driver-days"), "concat(driver_id, '#', day)"
+    for feed, fields, columns in (
+        (RIDE_EVENTS, ("taxi_id", "ride_id", "passenger_cnt"), ("cf1:taxi", "cf1:ride")),
+        (RIDE_FARES, ("payment_type", "start_time"), ("cf2:payment", "cf3:start")),
+    ):
+        records = feed.stream_in(spark, data_dir).withColumn("day", utc_date("start_time"))
+        run = StreamRun.once(spark, f"{feed.name}-cells")
+        table = upsert_cells(records, run, target, row_key, fields, columns, families=FAMILIES)
+    return table.read().drop("seq")
+
+
+def job_cell_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order cells as a mirror holds them that reads every slice once, and which of them are stale."""
+    run = StreamRun.once(spark, "cell-mirror")
+    return mirror_cells(ORDER_CELLS.stream_in(spark, data_dir), run, run.path("mirror"), BACKFILL_CUTOFF_MS).read()

@@ -13,7 +13,8 @@ from tallyline.operators.disorder import CANDIDATE_DELAYS_S, disorder_profile
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import ORDER_CELLS
 from tallyline.streaming.clock import ALL_TIME_S
-from tallyline.streaming.run import StreamRun
+from tallyline.streaming.closing import Closing, Windowing, WindowStage
+from tallyline.streaming.run import InputEndedError, StreamRun
 
 # The columns whose values are orders.
 ORDER_COLUMNS = ("cf1:name", "cf2:amount", "cf3:groupId")
@@ -63,30 +64,46 @@ def change_feed(
     slice_ms: int = SLICE_MS,
     columns: Sequence[str] = ORDER_COLUMNS,
     delay_s: int = 3600,
+    wall_clock: bool = True,
 ) -> AppendTable:
     """Append each cell's newest version in each time slice to the table ``changes``.
 
-    Slice 0 is the backfill up to ``cutoff_ms``. A slice is written once and whole; on a live table it
-    first waits ``delay_s`` for versions that arrive late.
+    Slice 0 is the backfill up to ``cutoff_ms``: one scan, at once, of all that the table holds. A later slice
+    is written once and whole, ``delay_s`` after its end by the newest write or, with ``wall_clock``, by the real
+    time. Versions that arrive after their slice was written go to the table ``late_rows``.
     """
-    sliced = Slices(start_ms, cutoff_ms, slice_ms).assign(cells.where(in_columns(columns)))
+    slices, wanted = Slices(start_ms, cutoff_ms, slice_ms), cells.where(in_columns(columns))
     changes = run.append_table(
         "changes", "slice_no bigint, row_key string, family string, qualifier string, ts_ms bigint, cell_value string"
     )
-    # All of the backfill is timed just before the cutoff, so that it closes as one window.
-    time = F.expr(f"timestamp_millis(least(greatest(ts_ms, {cutoff_ms - 1}, 0), {ALL_TIME_S * 1000}))")
-    window = F.window("clock", f"{slice_ms} milliseconds", startTime=f"{cutoff_ms % slice_ms} milliseconds")
-    closed = (
-        run.with_clock("slices", sliced, time)
-        .withWatermark("clock", f"{run.allowed_delay_s(delay_s)} seconds")
-        .groupBy(window, "tick", "slice_no", *CELL_KEY)
-        .agg(F.max(F.struct(*VERSION_ORDER, "cell_value")).alias("newest"))
-        .select("tick", "slice_no", *CELL_KEY, "newest.*")
-    )
-    run.each_batch("slices", closed, lambda rows, batch: changes.append(rows.where("NOT tick"), batch))
+    recent = wanted.where(f"ts_ms >= {cutoff_ms}")
+    stage = WindowStage(run, "slices", recent, version_time(), delay_s, wall_clock=wall_clock)
+
+    def backfill(versions: DataFrame, batch: int) -> None:
+        if batch == 0:
+            changes.append(slices.assign(newest_versions(versions)), "backfill")
+        elif not versions.isEmpty():
+            if stage.has_ended():
+                raise InputEndedError(run.folder)
+            stage.set_aside(versions, f"backfill-{batch}")
+
+    def follow(closing: Closing) -> None:
+        if closing.has_results:
+            changes.append(closing.results.select("slice_no", *CELL_KEY, "newest.*"), closing.batch)
+
+    old = wanted.where(f"ts_ms >= {start_ms} AND ts_ms < {cutoff_ms}")
+    run.each_batch("backfill", old, backfill, whole_first_batch=True)
+    keys = [slices.number().alias("slice_no"), *CELL_KEY]
+    newest = F.max(F.struct(*VERSION_ORDER, "cell_value")).alias("newest")
+    stage.start(Windowing.tumbling(slice_ms, cutoff_ms), keys, [newest], follow)
     return changes
 
 
+def version_time() -> Column:
+    """A version's ``ts_ms`` as a timestamp, within the range of a stream's clock."""
+    return F.expr(f"timestamp_millis(least(greatest(ts_ms, 0), {ALL_TIME_S * 1000}))")
+
+
 @job(cells=ORDER_CELLS)
 def profile_cell_disorder(cells: DataFrame, *, delays_s: Sequence[int] = CANDIDATE_DELAYS_S) -> DataFrame:
     """Count the versions that arrive more than each candidate delay late, to set a change feed's delay.

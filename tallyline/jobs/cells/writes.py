@@ -11,7 +11,8 @@ from tallyline.functions.times import utc_text
 from tallyline.jobs import job
 from tallyline.operators.cells import CELL_KEY, newest_versions, to_cells, to_newest_cells
 from tallyline.sinks.cell_table import CellTable
-from tallyline.sources.tables import ORDER_CELLS, RIDE_EVENTS, RIDE_FARES
+from tallyline.sources.records import rejected
+from tallyline.sources.tables import ANY_TABLE, ORDER_CELLS, RIDE_EVENTS, RIDE_FARES
 from tallyline.storage import Location
 from tallyline.streaming.run import StreamRun, batch_name
 
@@ -39,25 +40,55 @@ def load_fare_cells(
     return table
 
 
-@job(events=RIDE_EVENTS)
-def upsert_ride_cells(
-    events: DataFrame, run: StreamRun, target: str, *, families: Sequence[str] = FAMILIES
+@job(records=ANY_TABLE)
+def upsert_cells(
+    records: DataFrame,
+    run: StreamRun,
+    target: str,
+    row_key: str,
+    fields: Sequence[str],
+    columns: Sequence[str],
+    *,
+    families: Sequence[str] = (),
+    written_at: str = "received_at",
 ) -> CellTable:
-    """Keep each ride's last received status, driver and passenger count in a cell table.
+    """Keep the latest fields of any stream of records in a cell table, under a row key of the caller's choice.
 
-    A null field writes nothing, so the cell's earlier value stays.
+    ``row_key`` and ``fields`` are SQL expressions. The fields go to the ``family:qualifier`` columns by position,
+    as text, with times in UTC; surplus fields are dropped. The latest write is that with the greatest
+    ``written_at``, and then the greatest ``seq`` if the records have one. A null field writes nothing, so the
+    cell's earlier value stays. Records without a row key or a time go to the table ``quarantine``. Only a
+    target that does not exist yet needs ``families``.
     """
-    mapping = {"cf1:status": "status", "cf1:driver": "driver_id", "cf2:passengers": "passenger_cnt"}
-    table = CellTable(run.spark, target, families, mapping)
-    with_status = events.selectExpr("*", "if(is_start, 'START', 'END') AS status")
+    if not 0 < len(columns) <= len(fields) or len(set(columns)) < len(columns):
+        raise ValueError(f"need from 1 to {len(fields)} different columns, one for each field, not {list(columns)}")
+    mapping = {column: f"field_{number}" for number, column in enumerate(columns)}
+    texts = [_as_text(records, field).alias(name) for field, name in zip(fields, mapping.values())]
+    order = F.col("seq") if "seq" in records.columns else F.lit(0)
+    identity = (F.expr(row_key).alias("row_key"), F.col(written_at).alias("written_at"), order.alias("seq"))
+    reason = F.when(F.expr(row_key).isNull(), "row_key").when(F.isnull(written_at), written_at)
+    table = CellTable(run.spark, target, families, columns)
+    quarantine = run.append_table("quarantine", records.withColumn("reason", reason).schema)
 
-    def upsert(records: DataFrame, batch: int) -> None:
-        table.upsert(to_newest_cells(records, "ride_id", "received_at", mapping), batch_name(records, batch))
+    def upsert(arrived: DataFrame, batch: int) -> None:
+        quarantine.append(rejected(arrived.withColumn("reason", reason)), batch)
+        writes = arrived.where(reason.isNull()).select(*identity, *texts)
+        table.upsert(to_newest_cells(writes, "row_key", "written_at", mapping), batch_name(arrived, batch))
 
-    run.each_batch("cells", with_status, upsert)
+    run.each_batch("cells", records, upsert)
     return table
 
 
+@job(events=RIDE_EVENTS)
+def upsert_ride_cells(
+    events: DataFrame, run: StreamRun, target: str, *, families: Sequence[str] = FAMILIES
+) -> CellTable:
+    """Keep each ride's last received status, driver and passenger count in a cell table."""
+    fields = ("if(is_start, 'START', 'END')", "driver_id", "passenger_cnt")
+    columns = ("cf1:status", "cf1:driver", "cf2:passengers")
+    return upsert_cells(events, run, target, "ride_id", fields, columns, families=families)
+
+
 @job(cells=ORDER_CELLS)
 def compact_cells(cells: DataFrame, output: str) -> DataFrame:
     """Write each cell's newest version to a new table, which appears whole or not at all."""
@@ -66,3 +97,8 @@ def compact_cells(cells: DataFrame, output: str) -> DataFrame:
     with Location(cells.sparkSession, output).draft() as draft:
         compacted.write.parquet(draft.path)
     return cells.sparkSession.read.schema(compacted.schema).parquet(output)
+
+
+def _as_text(records: DataFrame, field: str) -> Column:
+    ((_, data_type),) = records.selectExpr(field).dtypes
+    return utc_text(F.expr(field)) if data_type == "timestamp" else F.expr(field).cast("string")

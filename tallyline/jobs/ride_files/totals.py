@@ -1,8 +1,8 @@
 """Totals in event-time windows over folders that gzipped ride and fare files keep arriving in.
 
 The lines are first loaded into a narrow typed table, so each file is unpacked and parsed only once
-for both the totals and the quarantine. One task unpacks a whole file. Where some files are far larger
-than the rest, ``rebalance`` deals their lines out to all tasks for the much costlier parsing.
+for both the totals and the quarantine. One task unpacks a whole file. Files differ widely in size,
+so ``rebalance`` deals their lines out to all tasks for the much costlier parsing.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def count_ride_events(
     window_s: int = 10,
     delay_s: int = FEED_DELAY_S,
     strict: bool = False,
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> AppendTable:
     """Append each window's final number of START and END events to the table ``counts``.
 
@@ -37,7 +37,7 @@ def count_ride_events(
     """
     check_delay(delay_s)
     lines = spread(files) if rebalance else files
-    events = load_records(run, "rides", lines, RIDE_FORMAT, ["event_time"], strict).stream()
+    events = load_records(run, "rides", lines, RIDE_FORMAT, ["file_name", "ride_id", "event_time"], strict).stream()
     counts = run.append_table("counts", "window_start timestamp, window_end timestamp, events bigint")
     on_tumbling_windows(
         run,
@@ -59,7 +59,7 @@ def total_fare_revenue(
     window_s: int = 60,
     delay_s: int = FEED_DELAY_S,
     strict: bool = False,
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> AppendTable:
     """Append each window's final fares, tips and revenue per payment type to the table ``revenue``.
 
@@ -67,7 +67,7 @@ def total_fare_revenue(
     """
     check_delay(delay_s)
     lines = spread(files) if rebalance else files
-    columns = ["start_time", "payment_type", "tip", "total_fare"]
+    columns = ["file_name", "ride_id", "start_time", "payment_type", "tip", "total_fare"]
     fares = load_records(run, "fares", lines, FARE_FORMAT, columns, strict).stream()
     revenue = run.append_table(
         "revenue", "window_start timestamp, payment_type string, fares bigint, tips double, revenue double"

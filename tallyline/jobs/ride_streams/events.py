@@ -9,7 +9,7 @@ from tallyline.functions.geo import CITY_GRID, Grid
 from tallyline.functions.times import floor_time, seconds_between
 from tallyline.jobs import job
 from tallyline.operators.ranking import check_list_size
-from tallyline.operators.taxi import FEED_DELAY_S, latest_per_taxi, with_time_and_point
+from tallyline.operators.taxi import FEED_DELAY_S, arrival_tick_s, latest_per_taxi, with_time_and_point
 from tallyline.operators.windows import SlidingWindows, top_over_spans
 from tallyline.plans.lineage import cached
 from tallyline.sinks.tables import AppendTable, KeyedTable
@@ -17,8 +17,6 @@ from tallyline.sources.tables import RIDE_EVENTS
 from tallyline.streaming.run import StreamRun, check_delay
 from tallyline.streaming.windows import on_sliding_windows
 
-_SHORTEST_CLOSING_PERIOD_S = 10
-
 
 @job(events=RIDE_EVENTS)
 def count_timely_events(
@@ -31,7 +29,7 @@ def count_timely_events(
     would depend on where micro-batches happen to be cut, and would drop rows without a trace.
     """
     check_delay(delay_s)
-    last_closing = floor_time("received_at", max(delay_s, _SHORTEST_CLOSING_PERIOD_S))
+    last_closing = floor_time("received_at", arrival_tick_s(delay_s))
     judged = (
         with_time_and_point(events)
         .withColumn("window_start", floor_time("event_time", window_s))
@@ -47,7 +45,7 @@ def count_timely_events(
             F.expr("count_if(NOT is_late) AS events"), F.expr("count_if(is_late) AS late_events")
         )
         with cached(added):
-            counts.upsert(counts.folded(added, folds, before=batch, rising="window_start"), batch)
+            counts.upsert(counts.folded(added, folds, before=batch), batch)
 
     run.each_batch("counts", judged, tally)
     return counts

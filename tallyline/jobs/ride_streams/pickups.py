@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.times import plus_seconds, seconds_between
 from tallyline.jobs import job
 from tallyline.operators.taxi import FEED_DELAY_S, LONGEST_TRIP_S, with_time_and_point
+from tallyline.plans.lineage import cached
 from tallyline.sinks.tables import AppendTable, KeyedTable
 from tallyline.sources.tables import RIDE_EVENTS, RIDE_FARES
 from tallyline.streaming.pairing import on_paired_or_due
@@ -28,14 +29,17 @@ def attach_fares(
 
     A fare matches if its start time is within ``tolerance_s`` of the pickup's. A pickup is written
     without one when the fare feed is ``delay_s`` past that, so it keeps waiting while that feed stalls.
+    If the fare comes after all, the row as it should have been goes to the table ``late_fares``.
     """
-    table = run.append_table("pickups", _ENRICHED_PICKUP)
+    table, late = run.append_table("pickups", _ENRICHED_PICKUP), run.append_table("late_fares", _ENRICHED_PICKUP)
 
     def write(pairs: DataFrame, batch: int) -> None:
         agrees = F.abs(seconds_between("opener.start_time", "closer.start_time")) <= tolerance_s
-        enriched = pairs.where("NOT is_correction").withColumn("fare", F.when(agrees, F.col("closer")))
+        enriched = pairs.withColumn("fare", F.when(agrees, F.col("closer")))
         fare = ("fare IS NOT NULL AS matched", "fare.payment_type", "fare.tip", "fare.total_fare")
-        table.append(enriched.selectExpr("ride_id", "opener.*", *fare), batch)
+        with cached(enriched.selectExpr("is_correction", "ride_id", "opener.*", *fare)) as rows:
+            table.append(rows.where("NOT is_correction"), batch)
+            late.append(rows.where("is_correction"), batch)
 
     on_paired_or_due(
         run,

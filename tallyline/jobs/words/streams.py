@@ -21,23 +21,18 @@ def running_word_counts(
 ) -> AppendTable:
     """Append a word's running count to the table ``counts`` at each occurrence that takes it above a limit.
 
-    Occurrences are never shuffled. A micro-batch is counted per word, and the counts between the
-    word's old and new total are then generated.
+    Occurrences are never shuffled. Spark's state gives each word's new total, and the words also flow past it
+    to be counted per micro-batch. The counts between the old and the new total are then generated.
     """
-    totals = run.keyed_table("state/totals", "word string, frequency bigint", ["word"])
     emitted = run.append_table("counts", "word string, running_count bigint")
+    words = long_words(lines.select("line"), min_length).select("word")
 
-    def count_on(words: DataFrame, batch: int) -> None:
-        with cached(count_words(words)) as added, cached(totals.lookup(added, before=batch)) as earlier:
-            progress = added.join(earlier.toDF("word", "earlier"), "word", "left").selectExpr(
-                "word",
-                f"greatest(earlier, {above}, 0) + 1 AS first_new",
-                "frequency + nvl(earlier, 0) AS frequency",
-            )
-            emitted.append(expand_ranges(progress, "first_new", "frequency", "running_count"), batch)
-            totals.upsert(progress, batch)
+    def count_on(rows: DataFrame, batch: int) -> None:
+        first_new = f"greatest(max(frequency) - count_if(frequency IS NULL), {above}) + 1 AS first_new"
+        progress = rows.groupBy("word").agg(F.expr(first_new), F.max("frequency").alias("total"))
+        emitted.append(expand_ranges(progress, "first_new", "total", "running_count"), batch)
 
-    run.each_batch("counts", long_words(lines.select("line"), min_length), count_on)
+    run.each_batch("counts", count_words(words).unionByName(words, allowMissingColumns=True), count_on, "update")
     return emitted
 
 

@@ -61,10 +61,13 @@ class Slices:
         if self.length_ms <= 0 or self.cutoff_ms < self.start_ms:
             raise ValueError(f"slices need a positive length and a cutoff at or after their start: {self}")
 
+    def number(self) -> Column:
+        """The slice of a version that lies in one."""
+        return F.expr(f"if(ts_ms < {self.cutoff_ms}, 0, (ts_ms - {self.cutoff_ms}) div {self.length_ms} + 1)")
+
     def assign(self, cells: DataFrame) -> DataFrame:
         """Keep the versions that lie in a slice and add its ``slice_no``."""
-        number = f"if(ts_ms < {self.cutoff_ms}, 0, (ts_ms - {self.cutoff_ms}) div {self.length_ms} + 1)"
-        return cells.where(f"ts_ms >= {self.start_ms}").selectExpr("*", f"{number} AS slice_no")
+        return cells.where(f"ts_ms >= {self.start_ms}").withColumn("slice_no", self.number())
 
 
 def to_cells(records: DataFrame, row_key: str, written_at: str, fields: Mapping[str, str]) -> DataFrame:

@@ -20,6 +20,13 @@ FEED_DELAY_S = 100
 # A ride that lasts longer than this is not an ordinary trip.
 LONGEST_TRIP_S = 7200
 
+_SHORTEST_TICK_S = 10
+
+
+def arrival_tick_s(delay_s: int) -> int:
+    """How often the arrival clock of a feed moves its watermark, given the delay that it allows."""
+    return max(delay_s, _SHORTEST_TICK_S)
+
 
 def with_time_and_point(events: DataFrame) -> DataFrame:
     """Add ``event_time``, ``lon`` and ``lat``: the pickup's for a START and the drop-off's for an END.

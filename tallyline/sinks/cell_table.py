@@ -14,7 +14,10 @@ from tallyline.storage import Location
 
 
 class CellTable:
-    """Versions carry their own time, so any number of jobs may write to the table in any order."""
+    """Versions carry their own time, so any number of jobs may write to the table in any order.
+
+    Each family has folders of its own, so reading some columns skips the files of the other families.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, families: Sequence[str], columns: Iterable[str] = ()
@@ -28,7 +31,7 @@ class CellTable:
                 raise ValueError(f"column {column!r} is in none of the table's families {self.families}")
         if not exists:
             declaration.create_text(json.dumps(self.families))
-        self.versions = AppendTable(spark, path, ORDER_CELLS.schema)
+        self.versions = AppendTable(spark, path, ORDER_CELLS.schema, partition_by=["family"])
 
     def upsert(self, cells: DataFrame, batch: str) -> None:
         """Write cell versions, unless the table already holds a batch of this name."""

@@ -22,14 +22,23 @@ from tallyline.storage import Location, NewLocation
 _MERGE_FACTOR = 8
 _READABLE_BATCHES = 100
 
+# Keyed files are sorted by one of this many buckets, in pages small enough for a lookup to skip nearly all.
+_BUCKETS = 16_384
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 
-def _write_once(rows: DataFrame, target: Location) -> None:
-    if target.exists():
+
+def stream_id(spark: SparkSession) -> str | None:
+    """The lasting id of the stream whose micro-batch is being handled, if any is."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _write_once(rows: DataFrame, target: Location, partition_by: Sequence[str] = (), **options: str) -> None:
+    if not target.exists():
+        with target.draft() as draft:
+            rows.write.options(**options).parquet(draft.path, partitionBy=list(partition_by))
+    elif stream_id(rows.sparkSession):
         # A stateful stream saves its state only when the batch is computed.
         rows.write.format("noop").mode("append").save()
-        return
-    with target.draft() as draft:
-        rows.write.parquet(draft.path)
 
 
 class SinkTable:
@@ -46,26 +55,39 @@ class SinkTable:
 
 
 class AppendTable:
-    """A table that grows by named batches."""
+    """A table that grows by named batches, each with a subfolder for every value of ``partition_by``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.schema = as_struct(schema).toNullable()
         self.folder = Location(spark, path)
+        self._partition_by = partition_by
+        self._options = {"basePath": path} if partition_by else {"recursiveFileLookup": True}
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Add the rows, unless the table already holds a batch of this name."""
-        _write_once(rows.select(*self.schema.names).to(self.schema), self.folder / f"batch={batch}")
+        _write_once(rows.select(*self.schema.names).to(self.schema), self.folder / f"batch={batch}", self._partition_by)
+
+    def batches(self) -> list[str]:
+        return [name.removeprefix("batch=") for name in self.folder.names()]
 
     def read(self) -> DataFrame:
-        if not self.folder.exists():
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder.path, recursiveFileLookup=True)
+        return self._scan([self.folder.path] if self.folder.exists() else [])
+
+    def read_batches(self, names: Sequence[str]) -> DataFrame:
+        return self._scan([f"{self.folder.path}/batch={name}" for name in names])
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         self.folder.make_folder()
-        reader = file_stream(self.spark, batch_limit).schema(self.schema)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        reader = file_stream(self.spark, batch_limit).schema(self.schema).options(**self._options)
+        return reader.parquet(self.folder.path).select(*self.schema.names)
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).options(**self._options).parquet(*paths).select(*self.schema.names)
 
 
 class _Changes(NamedTuple):
@@ -118,25 +140,23 @@ class KeyedTable:
         folders = self._folders(before)
         return self._newest(self._scan(folders), folders).where(self._keep)
 
-    def lookup(self, wanted: DataFrame, before: int, rising: str | None = None) -> DataFrame:
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that stood before a batch for the keys that occur in ``wanted``.
 
-        ``rising`` names a key column that rises with time. Its wanted range is pushed into the scan,
-        which then skips most of an old table.
+        Only the Parquet pages that hold the buckets of those keys are read.
         """
         folders = self._folders(before)
         rows = self._scan(folders)
         if not folders:
             return rows
-        if rising:
-            lowest, highest = (wanted.agg(bound(rising)).scalar() for bound in (F.min, F.max))
-            rows = rows.where(F.col(rising).between(lowest, highest))
+        buckets = ", ".join(str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().collect())
+        rows = rows.where(f"_bucket IN ({buckets or 'NULL'})")
         rows = rows.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
         return self._newest(rows, folders).where(self._keep)
 
-    def folded(self, rows: DataFrame, folds: Mapping[str, Fold], before: int, rising: str | None = None) -> DataFrame:
+    def folded(self, rows: DataFrame, folds: Mapping[str, Fold], before: int) -> DataFrame:
         """Fold new rows, any number per key, into those that stood before a batch, ready to be upserted."""
-        stored = self.lookup(rows, before, rising).select(*self.keys, *folds)
+        stored = self.lookup(rows, before).select(*self.keys, *folds)
         return fold_per_key(rows.select(*stored.columns).union(stored), self.keys, folds)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
@@ -149,7 +169,7 @@ class KeyedTable:
         if absorbed:
             changes = _Changes(min(changes.first, absorbed[-1].first), batch)
             fresh = rows.select(*self.schema.names, F.lit(changes.label).alias("batches"))
-            rows = self._newest(self._scan(absorbed).unionByName(fresh), [*absorbed, changes])
+            rows = self._newest(self._scan(absorbed).drop("_bucket").unionByName(fresh), [*absorbed, changes])
         self._write(rows, changes)
 
     def replace(self, rows: DataFrame, batch: int) -> None:
@@ -169,7 +189,12 @@ class KeyedTable:
         if not folders:
             return literal_table(self.spark, [], self.schema)
         paths = [f"{self.folder.path}/{folder.name}" for folder in folders]
-        return self.spark.read.schema(self.schema).option("basePath", self.folder.path).parquet(*paths)
+        stored = StructType([*self.schema]).add("_bucket", "integer")
+        return self.spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
+
+    def _bucket(self) -> Column:
+        keys = (F.col(key).cast(self.schema[key].dataType) for key in self.keys)
+        return F.pmod(F.xxhash64(F.struct(*keys)), _BUCKETS).cast("int")
 
     def _newest(self, rows: DataFrame, folders: Sequence[_Changes]) -> DataFrame:
         if len(folders) > 1:
@@ -180,7 +205,8 @@ class KeyedTable:
         rows = rows.select(*self.schema.names).to(self.schema)
         target = self.folder / changes.name
         claimed = None if target.exists() else NewLocation(self.spark, target.path)
-        _write_once(rows.where(self._keep) if changes.first == 0 else rows, target)
+        rows = rows.where(self._keep) if changes.first == 0 else rows
+        _write_once(rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket"), target, **_SMALL_PAGES)
         if claimed:
             self._written[changes] = claimed
         self._discard_superseded(changes.last - _READABLE_BATCHES)

@@ -1,4 +1,4 @@
-"""The Parquet tables that the jobs read. Schemas are declared, never inferred.
+"""The Parquet tables that the jobs read. The standard tables have declared schemas.
 
 ``seq`` is a record's unique position in the order in which its table received it.
 """
@@ -56,6 +56,14 @@ class Table:
         return rows.selectExpr(*StructType.fromDDL(self.schema).names)
 
 
+class AnyTable:
+    """A table of the caller's own, whose columns are those of the files that it already has."""
+
+    def stream(self, spark: SparkSession, path: str, batch_limit: int | None = None) -> DataFrame:
+        return Table(path, spark.read.parquet(path).schema.toDDL()).stream(spark, path, batch_limit)
+
+
+ANY_TABLE = AnyTable()
 RIDE_EVENTS = Table(
     "ride_events",
     "seq bigint, ride_id bigint, is_start boolean, start_time timestamp, end_time timestamp, "

@@ -1,73 +1,99 @@
-"""Moving a stream's event time on when its records do not.
+"""Moving a stream's event time on when its records do not, and holding it back when they run ahead.
 
-Spark's watermark stops when the data does, so the last windows of a finite input would never close.
-A stage therefore reads a second, tiny source beside its records. A file in it marks the end of the
-input and becomes two *ticks*: rows with a time far in the future and no other values. The later tick
-closes the earlier one, which shows the stage that all is over.
+Spark's watermark stops when the data does, so the last windows before a pause or the end of the input would
+never close. A stage therefore reads a second, tiny source beside its records. Each file in it is a *tick*: a
+row with a time and no other values.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections import deque
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tallyline.sources.tables import file_stream
-from tallyline.storage import Location
+from tallyline.storage import Location, NewLocation
 
 # Seconds from the epoch to the year 10000: later than any event, and longer than any delay.
 ALL_TIME_S = 253_402_300_800
 
-_MARK_FOLDER = "end_of_input"
+_TICKS_KEPT = 10
 
 
 class Clock:
-    """The event time of the stage that keeps its checkpoint in a folder."""
-
-    def __init__(self, spark: SparkSession, checkpoint: str) -> None:
-        self._spark = spark
-        self._marks = Location(spark, checkpoint) / _MARK_FOLDER
-
-    def attach(self, records: DataFrame, time: Column | str, *, wall_clock: bool = False) -> DataFrame:
-        """Add ``clock``, the column to set the watermark on, and mix in the rows that have ``tick`` set.
-
-        With ``wall_clock`` each micro-batch also gets a tick of its own time. The watermark starts at
-        the epoch, so the clock of an older record is raised to it.
+    """The event time of the stage that keeps its checkpoint in a folder.
+
+    While a ``live`` feed is quiet, the clock runs on at the pace of real time. A ``wall_clock`` is set to the
+    real time instead, whenever the stage has read all that there is.
+    """
+
+    def __init__(self, spark: SparkSession, checkpoint: str, *, live: bool, wall_clock: bool) -> None:
+        self.wall_clock = wall_clock
+        self._spark, self._live = spark, live
+        self._checkpoint = Location(spark, checkpoint)
+        self._tick_folder = self._checkpoint / "ticks"
+        self._own_ticks: deque[NewLocation] = deque()
+        self._last_began_ms: int | None = None
+
+    def attach(
+        self, records: DataFrame, time: Column | str, progress: Column | None = None, origin_s: int = 0
+    ) -> DataFrame:
+        """Add ``clock``, the record's time, and ``progress``, how far it moves the clock; and mix in each ``tick``.
+
+        No record moves the clock past its own ``received_at``, and one without a time, or dated in the future,
+        does not move it at all. A watermark is never negative, so both count from ``origin_s``, to which older
+        times are raised.
         """
-        self._marks.make_folder()
-        ends = f"array(timestamp_seconds({3 * ALL_TIME_S}), timestamp_seconds({5 * ALL_TIME_S}))"
-        ticks = file_stream(self._spark).text(self._marks.path).selectExpr(f"explode({ends}) AS clock")
-        if wall_clock:
-            beats = self._spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-            ticks = ticks.union(beats.load().select(F.current_timestamp()))
-        micros = F.least(F.greatest(F.unix_micros(time), F.lit(0)), F.lit(ALL_TIME_S * 1_000_000))
-        clocked = records.withColumns({"clock": F.timestamp_micros(micros), "tick": F.lit(False)})
-        return clocked.unionByName(ticks.selectExpr("clock", "true AS tick"), allowMissingColumns=True)
-
-    def mark_end(self) -> None:
-        """Declare the input complete. Each mark is a new file, so it also forces a micro-batch."""
-        (self._marks / uuid.uuid4().hex).create_text("end\n")
-
-    def has_ended(self) -> bool:
-        return bool(self._marks.names())
 
+        def on_clock(moment: Column | str) -> Column:
+            micros = F.least(F.greatest(F.unix_micros(moment), F.lit(origin_s * 10**6)), F.lit(ALL_TIME_S * 10**6))
+            return F.timestamp_micros(micros - origin_s * 10**6)
+
+        self._tick_folder.make_folder()
+        if progress is None:
+            arrival = "received_at" if "received_at" in records.columns else time
+            progress = F.when(F.isnotnull(time), F.least(time, arrival))
+        progress = F.when(progress <= F.current_timestamp(), progress)
+        clocked = {"clock": on_clock(time), "progress": on_clock(progress), "tick": F.lit(False)}
+        ticks = self._spark.readStream.text(self._tick_folder.path)
+        ticks = ticks.selectExpr("timestamp_millis(bigint(value)) AS clock", "clock AS progress", "true AS tick")
+        return records.withColumns(clocked).unionByName(ticks, allowMissingColumns=True)
+
+    def tick(self, time_ms: int) -> None:
+        """Move the clock to a time, unless it is past that. Each tick is a new file, so it forces a micro-batch."""
+        self._own_ticks.append(NewLocation(self._spark, f"{self._tick_folder.path}/{uuid.uuid4().hex}"))
+        self._own_ticks[-1].create_text(f"{time_ms}\n")
+        if len(self._own_ticks) > _TICKS_KEPT:
+            self._own_ticks.popleft().discard()
 
-def follows_end(progress: StreamingQueryProgress) -> bool:
-    """Whether an earlier micro-batch had already read an end mark."""
-    return any(_is_mark_source(source.description) and "logOffset" in source.startOffset for source in progress.sources)
-
-
-def records_read(progress: StreamingQueryProgress) -> int:
-    """A micro-batch's input without its ticks, whose sources are listed last."""
-    records = 0
-    for source in progress.sources:
-        if _is_mark_source(source.description):
-            break
-        records += source.numInputRows
-    return records
-
-
-def _is_mark_source(description: str) -> bool:
-    return description.endswith(f"/{_MARK_FOLDER}]")
+    def mark_end(self) -> None:
+        self.tick(3 * ALL_TIME_S * 1000)
+
+    def keep_moving(self, batch: int, now_ms: int, is_quiet: bool) -> None:
+        """Follow a live micro-batch, in which the clock stood at ``now_ms``, with the tick that starts the next."""
+        if not self._live:
+            return
+        began_ms = self.began_ms(batch)
+        if is_quiet and self.wall_clock:
+            now_ms = began_ms
+        elif is_quiet and now_ms:
+            now_ms += began_ms - (self._last_began_ms or began_ms)
+        self._last_began_ms = began_ms
+        self.tick(now_ms)
+
+    def has_ended(self, batch: int) -> bool:
+        """Whether all windows close in this micro-batch, or have closed before it."""
+        return self.watermark_ms(batch) > ALL_TIME_S * 1000
+
+    def watermark_ms(self, batch: int) -> int:
+        """A micro-batch closes the windows that end at or before its watermark, and the next drops rows for them."""
+        return self._planned(batch)["batchWatermarkMs"] if batch >= 0 else 0
+
+    def began_ms(self, batch: int) -> int:
+        return self._planned(batch)["batchTimestampMs"]
+
+    def _planned(self, batch: int) -> dict:
+        """What Spark wrote down before it ran a micro-batch, so that a replay gets the same."""
+        return json.loads((self._checkpoint / f"offsets/{batch}").read_text().splitlines()[1])

@@ -27,19 +27,20 @@ def on_paired_or_due(
 
     Both are structs that are null in rows of the other kind. ``handle`` gets rows of the key,
     ``opener``, ``closer`` and ``is_correction``. Each opener is handed on once: when it is paired, or
-    with a null closer when some row's ``time`` is more than ``delay_s`` past its ``deadline``. If the
+    with a null closer when the ``Clock`` of ``time`` is more than ``delay_s`` past its ``deadline``. If the
     closer comes after all, the pair follows as a correction.
     """
     delay_s = run.allowed_delay_s(delay_s)
-    clocked = run.with_clock(stage, records, time)
+    clock = run.clock(stage)
+    clocked = clock.attach(records, time)
     kinds = {"opener": F.when(~F.col("tick"), opener), "closer": F.when(~F.col("tick"), closer)}
-    touched = first_of_each_kind(clocked, [key], kinds, F.max("clock").alias("clock"))
+    touched = first_of_each_kind(clocked, [key], kinds, F.max("progress").alias("progress"))
     waiting = run.keyed_table(f"state/{stage}_waiting", touched.select(key, "opener", "closer").schema, [key])
 
     def settle(rows: DataFrame, batch: int) -> None:
-        with cached(rows.withColumn("clock", F.unix_seconds("clock"))) as changes:
-            now = changes.agg(F.max("clock")).first()[0]
-            is_due = F.lit(False) if now is None else F.unix_seconds(deadline) < now - delay_s
+        with cached(rows.withColumn("progress", F.unix_millis("progress"))) as changes:
+            now_ms, touched_keys = changes.selectExpr("nvl(max(progress), 0)", f"count({key})").first()
+            is_due = F.unix_seconds(deadline) < now_ms // 1000 - delay_s if now_ms else F.lit(False)
             news = changes.where("opener IS NOT NULL AND (opener_is_new OR closer_is_new)")
             pairs = (
                 waiting.read(before=batch)
@@ -55,5 +56,6 @@ def on_paired_or_due(
             is_settled = F.col("closer").isNotNull() | is_due
             handle(pairs.where(is_settled), batch)
             waiting.replace(pairs.where(~is_settled), batch)
+        clock.keep_moving(batch, now_ms, is_quiet=not touched_keys)
 
     run.each_batch(stage, touched, settle, output_mode="update")

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-import logging
+import time
 from collections.abc import Callable, Sequence
 from enum import Enum
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyline.plans.lineage import new_folder
 from tallyline.session import stream_defaults
-from tallyline.sinks.tables import AppendTable, KeyedTable, SinkTable
-from tallyline.streaming.clock import ALL_TIME_S, Clock, follows_end, records_read
-
-log = logging.getLogger(__name__)
+from tallyline.sinks.tables import AppendTable, KeyedTable, SinkTable, stream_id
+from tallyline.storage import Location
+from tallyline.streaming.clock import ALL_TIME_S, Clock
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -34,7 +34,7 @@ class Mode(Enum):
 
 
 class InputEndedError(RuntimeError):
-    """A job that has closed all of its windows was given more input, which it can only drop."""
+    """A job that has closed all of its windows was given more input. It commits none of it, so a retry fails too."""
 
     def __init__(self, folder: str) -> None:
         super().__init__(f"the job in {folder} has finished its backlog; give further input a new folder")
@@ -63,7 +63,7 @@ class StreamRun:
         self.mode = mode
         self.queries: dict[str, StreamingQuery] = {}
         self._clocks: dict[str, Clock] = {}
-        self._checked: dict[str, int] = {}
+        self._refusal: InputEndedError | None = None
         self._one_batch = one_batch
         self._trigger_s = trigger_s
 
@@ -88,17 +88,45 @@ class StreamRun:
         check_delay(delay_s)
         return ALL_TIME_S if self.mode is Mode.BACKLOG else delay_s
 
-    def with_clock(self, stage: str, rows: DataFrame, time: Column | str, *, wall_clock: bool = False) -> DataFrame:
-        """Give a stage a ``Clock``, which the run moves to the end of time when a backlog is used up."""
-        self._clocks[stage] = Clock(self.spark, self._checkpoint(stage))
-        return self._clocks[stage].attach(rows, time, wall_clock=wall_clock)
+    def clock(self, stage: str, *, wall_clock: bool = False) -> Clock:
+        """Give a stage a ``Clock``, which the run moves on when the input is used up."""
+        live = self.mode is Mode.LIVE
+        self._clocks[stage] = Clock(self.spark, self._checkpoint(stage), live=live, wall_clock=wall_clock)
+        return self._clocks[stage]
+
+    def latest_batch(self, stage: str) -> int:
+        """The number of the last micro-batch that a stage has begun in any run, or -1."""
+        return max(map(int, Location(self.spark, f"{self._checkpoint(stage)}/offsets").names()), default=-1)
+
+    def has_started(self, stage: str) -> bool:
+        return self.latest_batch(stage) >= 0
 
-    def each_batch(self, stage: str, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def each_batch(
+        self,
+        stage: str,
+        rows: DataFrame,
+        handle: BatchHandler,
+        output_mode: str = "append",
+        *,
+        whole_first_batch: bool = False,
+    ) -> None:
         """Run a stage that hands each micro-batch and its number to ``handle``.
 
-        Of an aggregate, a batch holds the final rows, the changed ones ("update") or all ("complete").
+        Of an aggregate, a batch holds the final rows, the changed ones ("update") or all ("complete"). With
+        ``whole_first_batch``, batch 0 holds all that the source has by then, whatever its rate limit.
         """
-        self._run(stage, rows.writeStream.outputMode(output_mode).foreachBatch(handle))
+
+        def handle_or_refuse(batch: DataFrame, number: int) -> None:
+            try:
+                handle(batch, number)
+            except InputEndedError as refusal:
+                self._refusal = refusal
+                raise
+
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(handle_or_refuse)
+        if whole_first_batch and not (self._one_batch or self.has_started(stage)):
+            self._drain(stage, writer, once=True)
+        self._run(stage, writer)
 
     def to_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> SinkTable:
         """Run a stage that appends each row exactly once. Partition columns must come last."""
@@ -110,8 +138,7 @@ class StreamRun:
         """Block until a live stage stops or fails, then stop the others."""
         try:
             while self.queries and not any(query.awaitTermination(self._trigger_s) for query in self.queries.values()):
-                for stage, query in self.queries.items():
-                    self._check_progress(stage, query)
+                continue
         finally:
             self.stop()
 
@@ -123,16 +150,18 @@ class StreamRun:
         return self.path(f"checkpoints/{stage}")
 
     def _run(self, stage: str, writer: DataStreamWriter) -> None:
-        writer = writer.option("checkpointLocation", self._checkpoint(stage))
-        clock = self._clocks.get(stage)
-        if clock and self.mode is Mode.BACKLOG:
+        clock, began_ms = self._clocks.get(stage), time.time_ns() // 1_000_000
+        if self.mode is Mode.LIVE:
+            if clock:
+                clock.tick(0)
+            self.queries[stage] = self._start(stage, writer.trigger(processingTime=f"{self._trigger_s} seconds"))
+        elif clock and self.mode is Mode.BACKLOG:
             self._run_to_end(stage, writer, clock)
-        elif clock and clock.has_ended():
-            raise InputEndedError(self.folder)
-        elif self.mode is Mode.LIVE:
-            self.queries[stage] = self._start(writer.trigger(processingTime=f"{self._trigger_s} seconds"))
         else:
             self._drain(stage, writer)
+            if clock and clock.wall_clock:
+                clock.tick(began_ms)
+                self._drain(stage, writer)
 
     def _run_to_end(self, stage: str, writer: DataStreamWriter, clock: Clock) -> None:
         """Windows close in the batch after the end mark, which Spark may skip unless another mark forces it."""
@@ -140,33 +169,25 @@ class StreamRun:
             self._drain(stage, writer)
         clock.mark_end()
         last = self._drain(stage, writer).lastProgress
-        if "watermark" in last.eventTime and not follows_end(last):
+        if "watermark" in last.eventTime and not clock.has_ended(self.latest_batch(stage)):
             clock.mark_end()
             self._drain(stage, writer)
 
-    def _drain(self, stage: str, writer: DataStreamWriter) -> StreamingQuery:
-        query = self._start(writer.trigger(availableNow=True))
+    def _drain(self, stage: str, writer: DataStreamWriter, once: bool = False) -> StreamingQuery:
+        query = self._start(stage, writer.trigger(once=True) if once else writer.trigger(availableNow=True))
         try:
             query.awaitTermination()
+        except StreamingQueryException:
+            if self._refusal:
+                raise self._refusal from None
+            raise
         finally:
             query.stop()
-        self._check_progress(stage, query)
         return query
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, stage: str, writer: DataStreamWriter) -> StreamingQuery:
         with stream_defaults(self.spark):
-            return writer.start()
-
-    def _check_progress(self, stage: str, query: StreamingQuery) -> None:
-        """Make sure that no micro-batch has dropped rows unnoticed."""
-        for progress in query.recentProgress:
-            if not records_read(progress) or progress.batchId <= self._checked.get(stage, -1):
-                continue
-            self._checked[stage] = progress.batchId
-            if follows_end(progress):
-                raise InputEndedError(self.folder)
-            if any(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                log.warning("stage %s dropped late rows in batch %d", stage, progress.batchId)
+            return writer.option("checkpointLocation", self._checkpoint(stage)).start()
 
 
 def check_delay(delay_s: int) -> None:
@@ -176,4 +197,4 @@ def check_delay(delay_s: int) -> None:
 
 def batch_name(batch: DataFrame, number: int) -> str:
     """A name for the micro-batch being handled that a replay keeps and no other stream shares."""
-    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}"
+    return f"{stream_id(batch.sparkSession)}-{number}"

@@ -1,6 +1,7 @@
 """Event-time windows that are handed on once, when the watermark closes them.
 
-Events are aggregated before the shuffle, so neither a hot key nor a hot window burdens one task.
+Events are aggregated before the shuffle, so neither a hot key nor a hot window burdens one task. Rows
+that come after their window has closed are kept in the table ``late_rows``.
 """
 
 from __future__ import annotations
@@ -15,8 +16,11 @@ from tallyline.functions.times import floor_time, plus_seconds
 from tallyline.operators.user_functions import WindowLogic, apply_per_window
 from tallyline.operators.windows import SlidingWindows
 from tallyline.sinks.tables import AppendTable
+from tallyline.streaming.closing import Closing, Windowing, WindowStage
 from tallyline.streaming.run import BatchHandler, StreamRun
 
+_BEFORE_ALL_WINDOWS = -(2**62)
+
 
 def on_tumbling_windows(
     run: StreamRun,
@@ -31,16 +35,13 @@ def on_tumbling_windows(
     stage: str = "windows",
 ) -> None:
     """Aggregate per window and key, and hand the final rows on with ``window_start`` and ``window_end``."""
-    if length_s <= 0:
-        raise ValueError(f"a window must have a positive length: {length_s}")
-    delay_s = run.allowed_delay_s(delay_s)
 
-    def hand_on(panes: DataFrame, batch: int) -> None:
-        closed = panes.where("NOT tick").drop("tick").withColumnRenamed("pane_start", "window_start")
-        handle(closed.withColumn("window_end", plus_seconds("window_start", length_s)), batch)
+    def hand_on(closing: Closing) -> None:
+        if closing.has_results:
+            handle(closing.results.withColumn("window_end", plus_seconds("window_start", length_s)), closing.batch)
 
-    clocked = run.with_clock(stage, events, time)
-    run.each_batch(stage, _closed_panes(clocked, time, length_s, delay_s, keys, aggregates), hand_on)
+    keys = [floor_time(time, length_s).alias("window_start"), *keys]
+    WindowStage(run, stage, events, time, delay_s).start(_tumbling(length_s), keys, aggregates, hand_on)
 
 
 def on_sliding_windows(
@@ -62,24 +63,26 @@ def on_sliding_windows(
     ready for ``sum_over_spans`` or ``aggregate_over_spans``. Between batches one window's length of
     panes is kept, instead of a copy of each pane for every window that it lies in.
     """
-    delay_s = run.allowed_delay_s(delay_s)
-    clocked = run.with_clock(stage, events, time, wall_clock=wall_clock)
-    closed = _closed_panes(clocked, time, windows.pane_s, delay_s, keys, aggregates)
-    closed = windows.spans(closed)
-    recent = run.keyed_table(f"state/{stage}_panes", closed.schema, ["pane_start", "tick", *keys])
+    keys = [floor_time(time, windows.pane_s).alias("pane_start"), *keys]
+    schema = windows.spans(events.groupBy(*keys).agg(*aggregates)).schema
+    needed = run.keyed_table(f"state/{stage}_panes", schema, schema.names[: len(keys)])
 
-    def hand_on(new_panes: DataFrame, batch: int) -> None:
-        earlier = recent.read(before=batch)
-        if (done := _last_final_window(earlier, windows)) is not None:
-            unfinished = earlier.withColumn("span_first", F.greatest("span_first", F.lit(done + 1)))
-            new_panes = new_panes.unionByName(unfinished.where("span_first <= span_last"))
-        recent.replace(new_panes, batch)
+    def last_final_window(watermark_ms: int) -> int:
+        open_pane_s = watermark_ms // 1000 // windows.pane_s * windows.pane_s
+        return windows.last_complete(open_pane_s - windows.pane_s) if open_pane_s else _BEFORE_ALL_WINDOWS
 
-        panes = recent.read(before=batch + 1)
-        if (final := _last_final_window(panes, windows)) is not None:
-            handle(panes.where("NOT tick").withColumn("span_last", F.least("span_last", F.lit(final))), batch)
+    def hand_on(closing: Closing) -> None:
+        if closing.from_ms == closing.to_ms:
+            return
+        panes = windows.spans(closing.results).unionByName(needed.read(before=closing.batch))
+        if closing.has_results or not panes.isEmpty():
+            done, final = last_final_window(closing.from_ms), last_final_window(closing.to_ms)
+            first, last = F.greatest("span_first", F.lit(done + 1)), F.least("span_last", F.lit(final))
+            handle(panes.withColumns({"span_first": first, "span_last": last}), closing.batch)
+            needed.replace(panes.where(F.col("span_last") > final), closing.batch)
 
-    run.each_batch(stage, closed, hand_on)
+    window_stage = WindowStage(run, stage, events, time, delay_s, wall_clock=wall_clock)
+    window_stage.start(_tumbling(windows.pane_s), keys, aggregates, hand_on)
 
 
 def apply_to_windows(
@@ -94,34 +97,31 @@ def apply_to_windows(
 ) -> AppendTable:
     """Give each closed tumbling window to a caller's logic, and append its records to the table ``results``.
 
-    Rows wait in Spark's state spread by all of their values, and meet only when their window closes.
-    Logic that can be written as aggregates scales further with ``on_tumbling_windows``.
+    Rows wait in the table ``state/rows``. Spark's state holds only the first micro-batch that had a row for each
+    open window, so closing one reads just the batches since then. Logic that can be written as aggregates
+    scales further with ``on_tumbling_windows``.
     """
-    results = run.append_table("results", schema)
-
-    def hand_over(closed: DataFrame, batch: int) -> None:
-        results.append(apply_per_window(closed, time, logic, results.schema, copies="_copies"), batch)
-
-    copies = [F.count("*").alias("_copies")]
-    on_tumbling_windows(
-        run, events, hand_over, time=time, length_s=length_s, delay_s=delay_s, keys=events.columns, aggregates=copies
-    )
+    results, waiting = run.append_table("results", schema), run.append_table("state/rows", events.schema)
+    stage = WindowStage(run, "windows", events.withColumn("_batch_time", F.current_timestamp()), time, delay_s)
+    start = floor_time(time, length_s)
+
+    def hand_over(closing: Closing) -> None:
+        if closing.admitted is not None:
+            waiting.append(closing.admitted, stage.clock.began_ms(closing.batch))
+        if closing.has_results:
+            bounds = ("min(since_ms)", "min(start_s)", f"max(start_s) + {length_s}")
+            since_ms, first_s, end_s = closing.results.selectExpr(*bounds).first()
+            rows = waiting.read_batches([name for name in waiting.batches() if int(name) >= since_ms])
+            rows = rows.where(f"{time} >= timestamp_seconds({first_s}) AND {time} < timestamp_seconds({end_s})")
+            rows = rows.withColumns({"window_start": start, "window_end": plus_seconds(start, length_s)})
+            results.append(apply_per_window(rows, time, logic, results.schema), closing.batch)
+
+    keys, since = [F.unix_seconds(start).alias("start_s")], [F.min(F.unix_millis("_batch_time")).alias("since_ms")]
+    stage.start(_tumbling(length_s), keys, since, hand_over, with_admitted=True)
     return results
 
 
-def _closed_panes(
-    clocked: DataFrame, time: str, pane_s: int, delay_s: int, keys: Sequence[str], aggregates: Sequence[Column]
-) -> DataFrame:
-    pane_start = floor_time(F.when(F.col("tick"), F.col("clock")).otherwise(F.col(time)), pane_s)
-    return (
-        clocked.withWatermark("clock", f"{delay_s} seconds")
-        .groupBy(F.window("clock", f"{pane_s} seconds"), pane_start.alias("pane_start"), "tick", *keys)
-        .agg(*aggregates)
-        .drop("window")
-    )
-
-
-def _last_final_window(panes: DataFrame, windows: SlidingWindows) -> int | None:
-    """Panes close in order of time, so all windows that end with or before the latest one are final."""
-    latest = panes.agg(F.max(F.unix_seconds("pane_start"))).first()[0] if panes.inputFiles() else None
-    return None if latest is None else windows.last_complete(latest)
+def _tumbling(length_s: int) -> Windowing:
+    if length_s <= 0:
+        raise ValueError(f"a window must have a positive length: {length_s}")
+    return Windowing.tumbling(length_s * 1000)
