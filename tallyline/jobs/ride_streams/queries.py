@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.jobs.ride_streams.arrivals import alert_silent_taxis, count_in_fixed_batches
 from tallyline.jobs.ride_streams.events import count_timely_events, keep_taxi_positions, popular_cells
 from tallyline.jobs.ride_streams.fares import first_fares, running_takings, top_tip_earners
 from tallyline.jobs.ride_streams.pickups import attach_fares, keep_overdue_alerts
@@ -16,6 +17,16 @@ def drop_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_timely_events(RIDE_EVENTS.stream_in(spark, data_dir), StreamRun.once(spark, "timely")).read()
 
 
+def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride events that a windowed count drops if it takes the feed six hours at a time."""
+    return count_in_fixed_batches(RIDE_EVENTS.stream_in(spark, data_dir), StreamRun.once(spark, "late-rows")).read()
+
+
+def stream_silent_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each time that a taxi fell silent for an hour."""
+    return alert_silent_taxis(RIDE_EVENTS.stream_in(spark, data_dir), StreamRun.once(spark, "silent-taxis")).read()
+
+
 def stream_popular_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 5 minutes, the three busiest pickup and drop-off cells of the last 15 minutes."""
     return popular_cells(RIDE_EVENTS.stream_in(spark, data_dir), StreamRun.once(spark, "popular-cells")).read()
