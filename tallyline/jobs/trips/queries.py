@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.trips.estimates import estimate_active_taxis, estimate_trip_times, summarize_taxi_hours
+from tallyline.jobs.trips.sharing import find_shareable_trips
 from tallyline.jobs.trips.traffic import best_pickup_cells, flows_between_cells, rides_under_way, traffic_speeds
 from tallyline.jobs.trips.work import daily_earnings, empty_driving, gaps_between_trips, working_shifts
 from tallyline.plans.lineage import new_folder
@@ -60,3 +61,8 @@ def approx_distinct_taxis(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_trip_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of trip durations at each hour of the day."""
     return estimate_trip_times(RIDE_EVENTS.read_in(spark, data_dir))
+
+
+def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trip, another taxi's trip along nearly the same way within ten minutes."""
+    return find_shareable_trips(RIDE_EVENTS.read_in(spark, data_dir))
