@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.jobs.orders.files import keep_customer_spend, load_orders
 from tallyline.jobs.orders.report import order_report
-from tallyline.jobs.orders.sales import best_customers, sql_report
+from tallyline.jobs.orders.sales import best_customers, related_books, sql_report
 from tallyline.plans.lineage import new_folder
 from tallyline.sinks.text import write_lines
 from tallyline.sources.tables import BOOK_ORDERS, ORDER_LINES
@@ -48,3 +48,8 @@ def sql_book_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three customers who spent most on each book."""
     return best_customers(BOOK_ORDERS.read_in(spark, data_dir))
+
+
+def books_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each book, the three others whose buyers overlap most with its own."""
+    return related_books(BOOK_ORDERS.read_in(spark, data_dir))

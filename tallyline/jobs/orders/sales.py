@@ -11,6 +11,7 @@ from tallyline.functions.numbers import is_finite, money_sum
 from tallyline.jobs import job
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.sql import conform, register
+from tallyline.plans.lineage import lasting, workspace
 from tallyline.sources.tables import BOOK_ORDERS
 
 
@@ -37,3 +38,37 @@ def best_customers(orders: DataFrame, *, size: int = 3) -> DataFrame:
     totals = usable.groupBy("book", "customer_name").agg(money_sum("price").alias("total"))
     leaders = top_per_group(totals, ["book"], [F.round("total", 2).desc(), "customer_name"], size)
     return leaders.select("book", "place", "customer_name", "total")
+
+
+@job(orders=BOOK_ORDERS)
+def related_books(orders: DataFrame, *, size: int = 3) -> DataFrame:
+    """Rank for each book the others that two or more of its buyers also bought, by the overlap of their buyers.
+
+    ``similarity`` is the buyers of both over the buyers of either, and ties go by book. Refunds and unpriced orders
+    do not count. Of two shared buyers the lesser is the biggest buyer of neither book, so each book's biggest
+    buyer is left out of the pairing and looked up afterwards. A customer who buys everything thus makes no pairs.
+    """
+    paid = orders.where((F.col("price") > 0) & is_finite("price")).select("book", "customer_name").dropna()
+    with workspace(orders.sparkSession) as scratch:
+        bought = scratch.materialize(paid.distinct())
+        baskets = scratch.materialize(bought.groupBy("customer_name").count())
+        biggest = F.max_by("customer_name", F.struct("count", "customer_name")).alias("biggest")
+        books = bought.join(baskets, "customer_name").groupBy("book").agg(F.count("*").alias("buyers"), biggest)
+        books = scratch.materialize(books)
+
+        lesser = scratch.materialize(bought.join(books, "book").where("customer_name != biggest"))
+        others = lesser.selectExpr("customer_name", *(f"{name} AS other_{name}" for name in books.columns))
+        paired = lesser.join(others, "customer_name").where("book < other_book").drop("customer_name")
+        pairs = paired.groupBy(*paired.columns).agg(F.count("*").alias("shared_buyers"))
+        for keys in (["other_book", "biggest"], ["book", "other_biggest"]):
+            pairs = pairs.join(bought.toDF(*keys).withColumn("also", F.lit(1)), keys, "left")
+            pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers + nvl(also, 0)")).drop("also")
+        pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers - int(biggest = other_biggest)"))
+
+        both_ways = pairs.where("shared_buyers >= 2").selectExpr(
+            "stack(2, book, other_book, other_book, book) AS (book, other_book)",
+            "shared_buyers",
+            "shared_buyers / (buyers + other_buyers - shared_buyers) AS similarity",
+        )
+        best = top_per_group(both_ways, ["book"], [F.desc("similarity"), "other_book"], size)
+        return lasting(best.select("book", "place", "other_book", "shared_buyers", "similarity"))
