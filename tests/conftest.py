@@ -33,13 +33,20 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(data_root: str) -> str:
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root: str) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -74,9 +74,11 @@ class Feed:
         for content in files:
             number = len(list(self.folder.iterdir()))
             path = self.folder / f"{number}.parquet"
-            pq.write_table(content if isinstance(content, pa.Table) else arrow_table(self.table, content), path)
+            draft = path.with_name(f".{path.name}")
+            pq.write_table(content if isinstance(content, pa.Table) else arrow_table(self.table, content), draft)
             arrival = at(number).timestamp()
-            os.utime(path, (arrival, arrival))
+            os.utime(draft, (arrival, arrival))
+            draft.rename(path)
         return self
 
     def stream(self) -> DataFrame:

@@ -9,16 +9,26 @@ from pyspark.sql import functions as F
 
 from tallyline.jobs.cells.orders import copy_group_totals, load_order_history
 from tallyline.jobs.cells.reads import change_feed, scan_time_range
-from tallyline.jobs.cells.writes import compact_cells, load_fare_cells, upsert_ride_cells
+from tallyline.jobs.cells.writes import compact_cells, load_fare_cells, upsert_cells, upsert_ride_cells
 from tallyline.jobs.lookups.side_inputs import attach_numbers
 from tallyline.jobs.orders.files import keep_customer_spend
 from tallyline.jobs.orders.report import order_report
 from tallyline.jobs.ride_files.export import write_fare_files, write_ride_files
 from tallyline.jobs.ride_files.ingest import archive_lines, load_fares
-from tallyline.sources.tables import FARE_LINES, LOOKUP_PROBES, ORDER_CELLS, ORDER_LINES, RIDE_EVENTS, RIDE_FARES
+from tallyline.jobs.ride_files.totals import total_fare_revenue
+from tallyline.sources.literals import literal_table
+from tallyline.sources.tables import (
+    ANY_TABLE,
+    FARE_LINES,
+    LOOKUP_PROBES,
+    ORDER_CELLS,
+    ORDER_LINES,
+    RIDE_EVENTS,
+    RIDE_FARES,
+)
 from tallyline.sources.text import TEXT_FILES
-from tallyline.streaming.run import StreamRun
-from tests.support import Feed, fare, frame, lose_last_commits, ride_event, rows
+from tallyline.streaming.run import Mode, StreamRun
+from tests.support import Feed, at, fare, frame, lose_last_commits, ride_event, rows
 
 ORDERS = "1 Ada Atlas 20.0\n2 Bo Bestiary 21.2\n3 Cy Cookbook 23.2\n4 Ada Bestiary 21.2\nid name book price"
 FARE_LINE = "1,10,20,2024-01-01 00:00:00,CRD,2.5,0,14.5"
@@ -92,6 +102,36 @@ def test_an_order_file_offered_again_does_not_count(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "job/quarantine")), "line", "reason") == [("broken", "field_count")]
 
 
+@pytest.mark.parametrize("pattern", ["", "/*"])
+def test_order_files_of_one_name_in_two_folders_both_count_in_any_division_into_runs(spark, tmp_path, pattern):
+    def spend(folder):
+        return rows(keep_customer_spend(TEXT_FILES.stream(spark, path), StreamRun(spark, tmp_path / folder)).read())
+
+    path = f"{tmp_path}/in box{pattern}"
+    for shop, text in [("a", "1 ann Atlas 10"), ("b é+%20", "2 ann Atlas 5\n3 bob Atlas 7")]:
+        (tmp_path / "in box" / shop).mkdir(parents=True)
+        (tmp_path / "in box" / shop / "monday.txt").write_text(text)
+        in_two_runs = spend("two")
+    assert in_two_runs == spend("one") == [("ann", 2, 15.0, 2), ("bob", 1, 7.0, 1)]
+    assert set(rows(TEXT_FILES.read(spark, path), "file_name")) == {("a/monday.txt",), ("b é+%20/monday.txt",)}
+
+
+def test_fare_revenue_quarantines_or_fails_and_waits_for_its_delay(spark, tmp_path):
+    def revenue(folder, mode, **settings):
+        files, run = TEXT_FILES.stream(spark, str(tmp_path / "inbox")), StreamRun(spark, tmp_path / folder, mode)
+        return rows(total_fare_revenue(files, run, delay_s=30, **settings).read(), "fares", "revenue")
+
+    (tmp_path / "inbox").mkdir()
+    for name, times, expected in [("a", ["00:00", "01:29", "xx"], []), ("b", ["00:59", "01:30"], [(2, 29.0)])]:
+        lines = "\n".join(FARE_LINE.replace("00:00:00", f"00:{time}") for time in times)
+        (tmp_path / f"inbox/{name}.gz").write_bytes(gzip.compress(lines.encode()))
+        assert revenue("job", Mode.CATCH_UP) == expected
+    loaded = spark.read.parquet(str(tmp_path / "job/fares"))
+    assert rows(loaded.where("status = 'quarantined'"), "file_name", "reason") == [("a.gz", "time")]
+    with pytest.raises(StreamingQueryException, match="invalid record"):
+        revenue("strict", Mode.BACKLOG, strict=True)
+
+
 def test_exported_rides_replace_the_earlier_export(spark, tmp_path):
     events = [
         ride_event(1, 7, "END", pickup=(None, math.nan), dropoff=(-73.96, 1e-5)),
@@ -156,6 +196,43 @@ def test_a_late_version_corrects_the_copied_totals(spark, tmp_path):
         copy("strict", strict=True)
 
 
+@pytest.mark.parametrize("batch_limit", [None, 1])
+def test_each_invalid_version_is_judged_once_however_the_batches_are_cut(spark, tmp_path, batch_limit):
+    def copy(folder, **settings):
+        run = StreamRun(spark, tmp_path / folder)
+        cells = ORDER_CELLS.stream(spark, str(feed.folder), batch_limit)
+        return rows(copy_group_totals(cells, run, run.path("target"), 2000, **settings).read(), "cell_value")
+
+    writes = [(1, "r1", 10, "superseded"), (2, "r1", 20, "A,x,5,1"), (3, "r2", 20, "newest"), (4, "r2", 10, "B,x,7,1")]
+    versions = [[(seq, row_key, "cf1", "name", ts_ms, value)] for seq, row_key, ts_ms, value in writes]
+    feed = Feed(spark, ORDER_CELLS, tmp_path).deliver(*versions[:2])
+    with pytest.raises(StreamingQueryException, match="superseded"):
+        copy("strict", strict=True)
+    feed.deliver(*versions[2:])
+    assert copy("job") == [("5.0",)]
+    assert rows(spark.read.parquet(str(tmp_path / "job/quarantine")), "seq") == [(1,), (3,)]
+
+
+def test_any_stream_is_upserted_under_the_callers_row_key(spark, tmp_path):
+    def upsert(folder, fields, columns, **settings):
+        records = ANY_TABLE.stream(spark, str(tmp_path / "sales"))
+        run, target = StreamRun(spark, tmp_path / folder), str(tmp_path / "cells")
+        return upsert_cells(records, run, target, "shop || '/' || till", fields, columns, written_at="at", **settings)
+
+    sales = [("a", 1, at(0), 5, "x"), ("a", 1, at(1), None, ""), (None, 2, at(0), 7, "y"), ("b", 3, None, 8, "z")]
+    schema = "shop string, till int, at timestamp, items int, note string"
+    literal_table(spark, sales, schema).write.parquet(str(tmp_path / "sales"))
+    for columns in (["f:a", "f:b"], ["f"], ["h:a"], []):
+        with pytest.raises(ValueError):
+            upsert("refused", ["items"], columns, families=["f", "g"])
+    assert not (tmp_path / "cells").exists() and not (tmp_path / "refused").exists()
+
+    upsert("first", ["items", "note", "till"], ["f:items", "f:note"], families=["f", "g"])
+    cells = rows(upsert("second", ["at"], ["g:at"]).read(), "row_key", "qualifier", "cell_value")
+    assert cells == [("a/1", "at", "2024-03-04 00:00:01"), ("a/1", "items", "5"), ("a/1", "note", "")]
+    assert rows(spark.read.parquet(str(tmp_path / "first/quarantine")), "till", "reason") == [(2, "row_key"), (3, "at")]
+
+
 def test_invalid_cell_values_are_quarantined_with_their_cell(spark, tmp_path):
     invalid = (1, "r1", "cf2", "amount", 5, "Ada,web,tbd,1")
     feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([invalid, (2, "r1", "cf1", "note", 5, "not an order")])

@@ -4,14 +4,17 @@ import gzip
 import shutil
 import time
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallyline.jobs import equivalent_sql
+from tallyline.jobs.cells.mirror import mirror_cells
 from tallyline.jobs.cells.reads import change_feed
 from tallyline.jobs.ride_files.totals import count_ride_events
-from tallyline.jobs.ride_streams.events import count_timely_events
+from tallyline.jobs.ride_streams.arrivals import alert_silent_taxis, count_in_fixed_batches
+from tallyline.jobs.ride_streams.events import count_timely_events, popular_cells
 from tallyline.jobs.ride_streams.fares import top_tip_earners
 from tallyline.jobs.ride_streams.pickups import attach_fares, keep_overdue_alerts
 from tallyline.jobs.titles.leaderboard import count_titles, hot_titles
@@ -23,11 +26,21 @@ from tallyline.streaming.run import InputEndedError, Mode, StreamRun
 from tests.comparison import assert_same_table, duckdb_over
 from tests.support import Feed, at, fare, frame, lose_last_commits, ride_event, rows
 
+COUNTING_JOBS = [count_ride_events, count_timely_events, top_tip_earners, count_in_fixed_batches, alert_silent_taxis]
+
 
 def message(seq, title, seconds=0):
     return seq, 0, seq, at(seconds), title
 
 
+def version(seq, ts_ms, row_key="r", value=None):
+    return seq, row_key, "cf1", "name", ts_ms, value
+
+
+def late_rows(spark, tmp_path, *columns):
+    return rows(spark.read.parquet(str(tmp_path / "job/late_rows")), *columns)
+
+
 def write_ride_file(path, *seconds, extra=""):
     lines = "".join(f"1,START,{at(second):%Y-%m-%d %H:%M:%S},1970-01-01 00:00:00,,,,,1,1,1\n" for second in seconds)
     path.parent.mkdir(exist_ok=True)
@@ -56,13 +69,68 @@ def test_windows_close_with_the_watermark_and_at_the_end_of_input(spark, tmp_pat
     write_ride_file(inbox / "b.gz", 5, 15, 300)
     assert count(Mode.CATCH_UP) == [(at(0), 2), (at(10), 2), (at(110), 1)]
     assert caplog.text.count("dropped late rows") == 1
+    assert late_rows(spark, tmp_path, "file_name", "event_time") == [("b.gz", at(5))]
     assert count(Mode.BACKLOG) == count(Mode.BACKLOG) == [(at(0), 2), (at(10), 2), (at(110), 1), (at(300), 1)]
     loaded = spark.read.parquet(str(tmp_path / "job/rides"))
     assert rows(loaded.where("status = 'quarantined'"), "file_name", "line") == [("a.gz", "broken")]
 
     write_ride_file(inbox / "c.gz", 1000)
-    with pytest.raises(InputEndedError):
-        count(Mode.BACKLOG)
+    for mode in (Mode.BACKLOG, Mode.BACKLOG, Mode.CATCH_UP):
+        with pytest.raises(InputEndedError):
+            count(mode)
+
+
+@pytest.mark.parametrize(
+    "table, windowed_job, first, added",
+    [
+        (TITLE_FEED, count_titles, message(1, "a"), message(2, "b", 1000)),
+        (ORDER_CELLS, partial(change_feed, cutoff_ms=10), version(1, 5), version(2, 50_000)),
+        (ORDER_CELLS, partial(change_feed, cutoff_ms=10), version(1, 50), version(2, 5)),
+    ],
+)
+def test_a_finished_backlog_refuses_more_input_every_time(spark, tmp_path, table, windowed_job, first, added):
+    feed = Feed(spark, table, tmp_path).deliver([first])
+    result = windowed_job(feed.stream(), StreamRun(spark, tmp_path / "job", one_batch=True))
+    before = rows(result.read())
+    feed.deliver([added])
+    for _ in range(2):
+        with pytest.raises(InputEndedError):
+            windowed_job(feed.stream(), StreamRun(spark, tmp_path / "job"))
+    assert rows(result.read()) == before != []
+
+
+def test_a_mistyped_year_closes_no_other_window(spark, tmp_path):
+    def count(mode):
+        run = StreamRun(spark, tmp_path / "job", mode)
+        return rows(count_ride_events(TEXT_FILES.stream(spark, str(inbox)), run).read(), "window_start", "events")
+
+    inbox, centuries = tmp_path / "inbox", 10**10
+    write_ride_file(inbox / "a.gz", 0, centuries)
+    assert count(Mode.CATCH_UP) == []
+    write_ride_file(inbox / "b.gz", 1, 2, 200)
+    assert count(Mode.CATCH_UP) == [(at(0), 3)]
+    assert count(Mode.BACKLOG) == [(at(0), 3), (at(200), 1), (at(centuries), 1)]
+
+
+def test_no_event_moves_the_clock_past_its_arrival(spark, tmp_path):
+    feed = Feed(spark, RIDE_EVENTS, tmp_path).deliver([ride_event(1, 1, "START", 86_400, received=0)])
+    feed.deliver(*([ride_event(seq, seq, "START", start)] for seq, start in enumerate([1, 2, 500], 2)))
+    leaders = popular_cells(feed.stream(), StreamRun(spark, tmp_path / "job", Mode.CATCH_UP), window_s=300)
+    assert rows(leaders.read(), "window_start", "events") == [(at(0), 2)]
+
+
+@pytest.mark.parametrize("store", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_every_row_is_either_counted_or_kept_aside(spark, tmp_path, set_conf, store):
+    set_conf("spark.sql.streaming.stateStore.providerClass", f"org.apache.spark.sql.execution.streaming.state.{store}")
+    feed, times = Feed(spark, TITLE_FEED, tmp_path), [[0, 30], [1, 29], [2, 24.999, 25, 60], [3, 54, 55], [4, 26, 90]]
+    files = [[message(0, str(time), time) for time in file] for file in times]
+    for mode, arriving in [(Mode.CATCH_UP, files[:3]), (Mode.CATCH_UP, files[3:4]), (Mode.BACKLOG, files[4:])]:
+        counts = count_titles(feed.deliver(*arriving).stream(), StreamRun(spark, tmp_path / "job", mode), window_s=5)
+        lose_last_commits(tmp_path / "job")
+    counted, late = rows(counts.read(), "title"), late_rows(spark, tmp_path, "title")
+    assert sorted(counted + late) == sorted((title,) for file in files for *_, title in file)
+    assert late == [("2",), ("24.999",), ("26",), ("3",), ("4",), ("54",)]
+    assert any((tmp_path / "job").glob("checkpoints/windows/state/**/*.zip")) == store.startswith("RocksDB")
 
 
 def test_a_backlog_stopped_just_before_closing_its_windows_still_closes_them(spark, tmp_path):
@@ -105,15 +173,38 @@ def test_sliding_windows_written_batch_by_batch_are_each_written_once(spark, sma
 
 def test_slices_are_written_once_they_are_closed(spark, tmp_path):
     def changes(mode):
-        table = change_feed(feed.stream(), StreamRun(spark, tmp_path / "job", mode), 10_500, delay_s=1)
+        table = change_feed(feed.stream(), StreamRun(spark, tmp_path / "job", mode), 10_500, **by_writes)
         return rows(table.read(), "slice_no", "ts_ms")
 
+    by_writes = {"delay_s": 1, "wall_clock": False}
     times = [100, 10_499, 10_500, 12_499, 12_500, 13_600]
     feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([(ts, "r", "cf1", "name", ts, None) for ts in times])
     assert changes(Mode.CATCH_UP) == [(0, 10_499), (1, 12_499)]
     assert changes(Mode.BACKLOG) == [(0, 10_499), (1, 12_499), (2, 13_600)]
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_a_quiet_table_delivers_its_whole_backfill_and_its_slices(spark, tmp_path, mode):
+    feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([version(4, 10**9)])
+    feed.deliver(*([version(seq, seq, f"r{seq}")] for seq in (3, 2, 1)))
+    run = StreamRun(spark, tmp_path / "job", mode, trigger_s=1)
+    try:
+        changes = change_feed(feed.stream(), run, 1000)
+        if mode is Mode.LIVE:
+            wait_for_rows(run, changes, 4)
+    finally:
+        run.stop()
+    assert rows(changes.read(), "slice_no", "ts_ms") == [(0, 1), (0, 2), (0, 3), (500_000, 10**9)]
+    assert not (tmp_path / "job/checkpoints/backfill/state").exists()
+
+
+def test_versions_that_miss_the_backfill_or_their_slice_are_kept_aside(spark, tmp_path):
+    feed = Feed(spark, ORDER_CELLS, tmp_path)
+    for versions in ([version(1, 5), version(2, 5_000)], [version(3, 6), version(4, 5_001)]):
+        changes = change_feed(feed.deliver(versions).stream(), StreamRun(spark, tmp_path / "job", Mode.CATCH_UP), 10)
+    assert (rows(changes.read(), "ts_ms"), late_rows(spark, tmp_path, "seq")) == ([(5,), (5_000,)], [(3,), (4,)])
+
+
 def test_alerts_are_raised_at_the_deadline_and_corrected_later(spark, tmp_path):
     def alerts_after(*events):
         table = keep_overdue_alerts(feed.deliver(events).stream(), StreamRun(spark, tmp_path / "job", Mode.CATCH_UP))
@@ -141,6 +232,11 @@ def test_a_pickup_is_written_once_whichever_record_comes_first(spark, tmp_path):
 
     fares.deliver([fare(2, 1, 100, total=1.0), fare(3, 9, 1000)], [fare(4, 3), fare(5, 1, total=9.0)])
     assert pickups() == [(1, 1.0), (2, 2.0), (3, None)]
+    assert rows(spark.read.parquet(str(tmp_path / "job/late_fares")), "ride_id", "total_fare") == [(3, 10.0)]
+
+    dated_ahead = (*fare(6, 8, 86_400)[:-1], at(1000))
+    fares.deliver([dated_ahead], [fare(7, 4, 1000, total=4.0)])
+    assert pickups() == [(1, 1.0), (2, 2.0), (3, None), (4, 4.0)]
 
 
 def test_late_rows_are_kept_aside(spark, tmp_path):
@@ -151,7 +247,7 @@ def test_late_rows_are_kept_aside(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "job/late_events")), "seq") == [(3,)]
 
 
-@pytest.mark.parametrize("counting_job", [count_ride_events, count_timely_events, top_tip_earners])
+@pytest.mark.parametrize("counting_job", COUNTING_JOBS)
 def test_a_negative_delay_is_refused(spark, tmp_path, counting_job):
     with pytest.raises(ValueError, match="must not be negative"):
         counting_job(frame(spark, RIDE_EVENTS, []), StreamRun(spark, tmp_path), delay_s=-1)
@@ -169,6 +265,55 @@ def test_live_stages_run_side_by_side_from_an_empty_folder(spark, tmp_path):
     assert rows(counts.read()) == [(at(0), at(10), 2)]
 
 
+def test_the_last_window_closes_while_the_feed_is_quiet(spark, tmp_path):
+    feed = Feed(spark, TITLE_FEED, tmp_path).deliver([message(1, "a")])
+    run = StreamRun(spark, tmp_path / "job", Mode.LIVE, trigger_s=1)
+    try:
+        counts = count_titles(feed.stream(), run, window_s=2, slide_s=1, delay_s=1)
+        wait_for_rows(run, counts, 2)
+    finally:
+        run.stop()
+    assert rows(counts.read(), "window_start", "messages") == [(at(-1), 1), (at(0), 1)]
+
+
+def test_a_silent_taxi_is_reported_without_waiting_for_another_row(spark, tmp_path):
+    events = [ride_event(1, 1, "START", 10), ride_event(2, 2, "END", 0, 8, taxi=2, received=10)]
+    run = StreamRun(spark, tmp_path / "job", Mode.LIVE, trigger_s=1)
+    try:
+        feed = Feed(spark, RIDE_EVENTS, tmp_path).deliver(events)
+        alerts = alert_silent_taxis(feed.stream(), run, silence_s=2, delay_s=1)
+        wait_for_rows(run, alerts, 1)
+    finally:
+        run.stop()
+    assert (rows(alerts.read()), late_rows(spark, tmp_path, "seq")) == ([(1, at(10), at(20), True)], [(2,)])
+
+
+def test_a_live_mirror_closes_slices_by_the_wall_clock(spark, tmp_path):
+    feed = Feed(spark, ORDER_CELLS, tmp_path).deliver([version(1, 5, "old"), version(2, 1_500, "new", "a")])
+    run = StreamRun(spark, tmp_path / "job", Mode.LIVE, trigger_s=1)
+    try:
+        mirror = mirror_cells(feed.stream(), run, str(tmp_path / "mirror"), 1_000)
+        wait_for_rows(run, mirror.cells, 2)
+        feed.deliver([version(3, 1_501, "new", "b")])
+        wait_for_rows(run, mirror.missed, 1)
+    finally:
+        run.stop()
+    columns = ("row_key", "cell_value", "read_at_ms", "missed_writes", "stale")
+    assert rows(mirror.read(), *columns) == [("new", "a", 3_000, 1, True), ("old", None, 3_000, 0, False)]
+
+
+def test_rows_dropped_from_fixed_batches_and_the_counts_add_up(spark, tmp_path):
+    times = [(50, 59), (999, 30), (39, 60), (40, 61), (39, 62), (130, 130)]
+    events = [ride_event(seq, seq, "START", start, received=received) for seq, (start, received) in enumerate(times)]
+    feed = Feed(spark, RIDE_EVENTS, tmp_path)
+    for mode, arriving in [(Mode.CATCH_UP, events[:3]), (Mode.BACKLOG, events[3:])]:
+        run = StreamRun(spark, tmp_path / "job", mode)
+        dropped = count_in_fixed_batches(feed.deliver(arriving).stream(), run, batch_s=60, delay_s=10)
+    assert rows(dropped.read(), "seq", "batch_start", "watermark") == [(2, at(60), at(40)), (4, at(60), at(40))]
+    counts = rows(spark.read.parquet(run.path("counts")), "window_start", "events")
+    assert counts == [(at(40), 1), (at(50), 1), (at(130), 1), (at(990), 1)]
+
+
 def test_wall_clock_windows_close_while_the_topic_is_silent(spark, tmp_path):
     feed = Feed(spark, TITLE_FEED, tmp_path).deliver([message(seq, title) for seq, title in enumerate("abb")])
     run, began = StreamRun(spark, tmp_path / "job", Mode.LIVE, trigger_s=1), datetime.now(UTC)

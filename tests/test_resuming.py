@@ -2,11 +2,14 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyline.jobs import equivalent_sql, standard_queries
+from tallyline.jobs.ride_files.totals import count_ride_events, total_fare_revenue
+from tallyline.sinks.text import write_lines
 from tallyline.sources import tables
-from tallyline.streaming.clock import ALL_TIME_S
-from tallyline.streaming.run import Mode, StreamRun
+from tallyline.sources.text import TEXT_FILES
+from tallyline.streaming.run import StreamRun
 from tests.comparison import assert_same_table, duckdb_over
 from tests.support import Feed, lose_last_commits
 
@@ -22,9 +25,13 @@ INPUTS = {
     "running_group_totals": [tables.ORDER_CELLS],
     "stream_current_group_totals": [tables.ORDER_CELLS],
     "cells_incremental_read": [tables.ORDER_CELLS],
+    "job_cell_mirror": [tables.ORDER_CELLS],
+    "job_cell_sink": [tables.RIDE_EVENTS, tables.RIDE_FARES],
     "cells_upsert": [tables.RIDE_EVENTS],
     "trips_from_files": [tables.RIDE_LINES, tables.FARE_LINES],
     "drop_late_events": [tables.RIDE_EVENTS],
+    "stream_late_rows": [tables.RIDE_EVENTS],
+    "stream_silent_taxis": [tables.RIDE_EVENTS],
     "stream_popular_cells": [tables.RIDE_EVENTS],
     "stream_taxi_positions": [tables.RIDE_EVENTS],
     "stream_overdue_rides": [tables.RIDE_EVENTS],
@@ -35,29 +42,79 @@ INPUTS = {
 }
 
 
-class UnfinishedBacklog(StreamRun):
-    """A run that, like one over a backlog, finds no row late, but stops short of the end."""
+@pytest.fixture
+def with_stops(spark, tmp_path, monkeypatch):
+    """Run a job over a backlog, one file per batch, with a stop in every stage.
 
-    def allowed_delay_s(self, delay_s):
-        return ALL_TIME_S
+    A stage is stopped when it has written its second batch, before Spark has noted that.
+    """
+    each_batch, stopped = StreamRun.each_batch, set()
+
+    def stopping_once(run, stage, records, handle, *arguments, **options):
+        def handle_and_stop(batch, number):
+            handle(batch, number)
+            if number == 1 and run.path(stage) not in stopped:
+                stopped.add(run.path(stage))
+                raise RuntimeError("stopped by the test")
+
+        each_batch(run, stage, records, handle_and_stop, *arguments, **options)
+
+    def resume_until_done(start):
+        monkeypatch.setattr(StreamRun, "each_batch", stopping_once)
+        monkeypatch.setattr(StreamRun, "once", lambda _, label: StreamRun(spark, tmp_path / "jobs" / label))
+        monkeypatch.setattr(tables.Table, "stream_in", lambda own, _, folder: own.stream(spark, own.path_in(folder), 1))
+        while True:
+            stops = len(stopped)
+            try:
+                result = start()
+            except StreamingQueryException:
+                if len(stopped) == stops:
+                    raise
+                continue
+            if not stopped:
+                # Spark's own file sink has no handler to stop it in.
+                lose_last_commits(*(tmp_path / "jobs").iterdir())
+                result = start()
+            return result.toArrow()
+
+    return resume_until_done
+
+
+def in_two_files(spark, inputs, source_dir, data_dir, order="seq"):
+    for table in inputs:
+        records = pq.read_table(table.path_in(source_dir)).sort_by(order)
+        Feed(spark, table, data_dir).deliver(records[: len(records) // 2], records[len(records) // 2 :])
+    return str(data_dir)
+
+
+def by_sql(name, data_dir):
+    return duckdb_over(data_dir).sql(equivalent_sql()[name]).to_arrow_table()
 
 
 @pytest.mark.parametrize("name", INPUTS)
-def test_stopping_and_resuming_changes_nothing(spark, awkward_data, tmp_path, monkeypatch, name):
-    query, data_dir, job_folder = standard_queries()[name], tmp_path / "data", tmp_path / "job"
-    feeds = {
-        Feed(spark, table, data_dir): pq.read_table(table.path_in(awkward_data)).sort_by("seq")
-        for table in INPUTS[name]
-    }
-    runs = [UnfinishedBacklog(spark, job_folder, Mode.CATCH_UP), StreamRun(spark, job_folder, one_batch=True)]
-    monkeypatch.setattr(StreamRun, "once", lambda *_: runs.pop(0))
-
-    for feed, records in feeds.items():
-        feed.deliver(records.slice(0, len(records) // 2))
-    query(spark, str(data_dir))
-    lose_last_commits(job_folder)
-    for feed, records in feeds.items():
-        feed.deliver(records.slice(len(records) // 2))
-
-    expected = duckdb_over(awkward_data).sql(equivalent_sql()[name]).to_arrow_table()
-    assert_same_table(query(spark, str(data_dir)).toArrow(), expected)
+def test_stopping_and_resuming_changes_nothing(spark, awkward_data, tmp_path, with_stops, name):
+    order = "received_at" if name == "stream_late_rows" else "seq"
+    data_dir = in_two_files(spark, INPUTS[name], awkward_data, tmp_path, order)
+    assert_same_table(with_stops(lambda: standard_queries()[name](spark, data_dir)), by_sql(name, awkward_data))
+
+
+@pytest.mark.parametrize("name", ["approx_hot_titles", "approx_sliding_distinct_titles"])
+def test_sketches_survive_a_stop(spark, awkward_data, tmp_path, with_stops, name):
+    query, data_dir = standard_queries()[name], in_two_files(spark, [tables.TITLE_FEED], awkward_data, tmp_path)
+    in_one_batch = query(spark, awkward_data).toArrow()
+    assert_same_table(with_stops(lambda: query(spark, data_dir)), in_one_batch)
+
+
+@pytest.mark.parametrize(
+    "name, table, totalling_job",
+    [
+        ("job_ride_counts", tables.RIDE_LINES, count_ride_events),
+        ("stream_fare_revenue", tables.FARE_LINES, total_fare_revenue),
+    ],
+)
+def test_totals_of_gzipped_files_survive_a_stop(spark, awkward_data, tmp_path, with_stops, name, table, totalling_job):
+    def totals():
+        return totalling_job(TEXT_FILES.stream(spark, str(tmp_path / "inbox"), 1), StreamRun.once(spark, name)).read()
+
+    write_lines(table.read_in(spark, awkward_data).repartition(2), str(tmp_path / "inbox"), gzip=True)
+    assert_same_table(with_stops(totals), by_sql(name, awkward_data))

@@ -1,11 +1,13 @@
 """The shared folder, and the tables that micro-batches write to."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyline.operators.cells import in_columns
 from tallyline.plans import lineage
 from tallyline.sinks import tables
 from tallyline.sinks.cell_table import CellTable
@@ -90,6 +92,15 @@ def test_a_cell_table_keeps_its_families_and_cells(spark, tmp_path):
         CellTable(spark, str(tmp_path), ["a", "b"], ["b:y"])
 
 
+def test_reading_a_column_skips_the_files_of_other_families(spark, tmp_path, capsys):
+    table = CellTable(spark, str(tmp_path), ["a", "007"])
+    table.upsert(frame(spark, ORDER_CELLS, [(1, "row", family, "x", 5, None) for family in table.families]), "first")
+    chosen = table.read().where(in_columns(["007:x"]))
+    chosen.explain("formatted")
+    assert re.search(r"PartitionFilters: .*family#\d+ = 007", capsys.readouterr().out)
+    assert rows(chosen, "family") == [("007",)]
+
+
 @pytest.mark.parametrize("gzip", [False, True])
 def test_lines_read_back_unchanged(spark, tmp_path, gzip):
     lines = [("\ufefffirst",), ("\ufeffsecond",), ("",), (' "padded"\t',), ("",)]
