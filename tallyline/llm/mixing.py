@@ -3,7 +3,7 @@
 A source that is to be taken 1.4 times gives each document once for sure, and again with probability 0.4. Those
 probabilities then walk at random to 0 or 1, in directions that change neither the expected words nor the
 expected documents of the source. This *flight* leaves at most two documents of a block undecided. They fly
-again with those of other blocks, until two per source are left for the *landing*, which rounds them.
+again with those of other blocks, until a dozen per source are left. The *landing* tries all their roundings.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ Source = str | None
 
 # Words and documents: as many documents as there are constraints can stay undecided in a flight.
 _CONSTRAINTS = 2
+_LANDING_DOCUMENTS = 12
 _DECIDED_WITHIN = 1e-9
 
 
@@ -93,10 +94,10 @@ def mix_sources(
     return repeat_rows(with_document(taken, docs, _version()), "copies").select("document.*")
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Move all but two chances to 0 or 1, keeping their sum, their sum weighted by size and each one's expectation."""
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = _CONSTRAINTS) -> np.ndarray:
+    """Move all but ``leave`` chances to 0 or 1, keeping their sum, their sum by size and each one's expectation."""
     chances = chances.copy()
-    while len(undecided := np.flatnonzero(chances % 1)) > _CONSTRAINTS:
+    while len(undecided := np.flatnonzero(chances % 1)) > leave:
         triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
         # The cross product of the two constraints spans their null space, unless the three sizes are equal.
         direction = np.cross(sizes[triples], np.ones(3))
@@ -110,12 +111,13 @@ def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
 
 
 def land(chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Round the few undecided chances in the way that changes the words least, and then the documents."""
+    """Round the few undecided chances so that the words change least, and the documents by less than two."""
     undecided = np.flatnonzero(chances % 1)
     roundings = np.array(list(itertools.product((0.0, 1.0), repeat=len(undecided))))
     changes = roundings - chances[undecided]
+    documents, words = np.abs(changes.sum(axis=1)), np.abs(changes @ sizes[undecided])
     landed = chances.copy()
-    landed[undecided] = roundings[np.lexsort((np.abs(changes.sum(axis=1)), np.abs(changes @ sizes[undecided])))[0]]
+    landed[undecided] = roundings[np.lexsort((documents, words, documents > _CONSTRAINTS - _DECIDED_WITHIN))[0]]
     return landed
 
 
@@ -135,8 +137,11 @@ def _decide(rows: DataFrame, most_flying: int, block_size: int, seed: int, scrat
         block = block.sort_by([("size", "descending"), ("doc_id", "ascending")])
         sizes, flying = block["size"].to_numpy(), block["flying"][0].as_py()
         random = np.random.default_rng([number % 2**64 for number in (seed, flying, block["doc_id"][0].as_py())])
-        chances = fly(block["chance"].to_numpy(), sizes, random)
-        chances = land(chances, sizes) if flying <= block_size else chances
+        chances = block["chance"].to_numpy()
+        if flying > block_size:
+            chances = fly(chances, sizes, random)
+        else:
+            chances = land(fly(chances, sizes, random, _LANDING_DOCUMENTS), sizes)
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
     blocks, decided = F.ceil(F.col("flying") / block_size), []
