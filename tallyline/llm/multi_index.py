@@ -67,7 +67,9 @@ def nearest_neighbours(
         if commonest is None:
             return literal_table(spark, [], _RESULT_SCHEMA)
         of_that_length = F.col("length") == commonest["length"]
-        index = MultiIndex.build(vectors.where(of_that_length), commonest["count"], settings, scratch)
+        # Ties go by id, so the first k + 1 of identical vectors answer every query just as all of them would.
+        entries = top_per_group(vectors.where(of_that_length), ["embedding"], ["vec_id"], k + 1)
+        index = MultiIndex.build(scratch.materialize(entries), settings, scratch)
         queries = scratch.materialize(_usable(queries).where(of_that_length).select("vec_id", "embedding"))
         found = index.search(queries, k, index.entries_needed(queries, k))
         return lasting(found.selectExpr("query_id", "place AS rank", "vec_id", "score"))
@@ -151,9 +153,9 @@ class MultiIndex:
     settings: SearchSettings
 
     @classmethod
-    def build(cls, vectors: DataFrame, rows: int, settings: SearchSettings, scratch: Scratch) -> MultiIndex:
+    def build(cls, vectors: DataFrame, settings: SearchSettings, scratch: Scratch) -> MultiIndex:
         sample = _matrix(_drawn(vectors, settings.sample_rows)["embedding"])
-        centroids = min(math.isqrt(rows // _ENTRIES_PER_CELL), len(sample) // _SAMPLE_ROWS_PER_CENTROID)
+        centroids = min(math.isqrt(vectors.count() // _ENTRIES_PER_CELL), len(sample) // _SAMPLE_ROWS_PER_CENTROID)
         quantiser = Quantiser.fit(sample, max(centroids, 1))
 
         @F.arrow_udf("bigint")

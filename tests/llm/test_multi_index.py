@@ -29,9 +29,10 @@ def test_cells_are_walked_in_order_of_their_summed_distance():
     assert quantiser.cells(query[None]) == next(quantiser.walk(query))
 
 
-def test_recall_with_a_vector_that_fills_a_third_of_the_table(spark, many_partitions):
+@pytest.mark.parametrize("blur", [0, 1e-3])
+def test_recall_when_copies_of_a_vector_fill_a_third_of_the_table(spark, many_partitions, blur):
     points = clustered(3_000)
-    points[1_000:2_000] = points[0]
+    points[1_000:2_000] = points[0] + blur * points[1_000:2_000]
     vectors = vector_table(spark, enumerate(points.tolist()))
     settings = SearchSettings(calibration_queries=30, segment_rows=200, block_queries=40)
     found = rows(nearest_neighbours(vectors, vectors.where("vec_id % 29 = 0"), 10, settings))
@@ -50,7 +51,7 @@ def test_recall_with_a_vector_that_fills_a_third_of_the_table(spark, many_partit
 def test_clustered_vectors_need_only_a_small_share_of_the_entries(spark):
     vectors = vector_table(spark, enumerate(clustered(6_000).tolist()))
     with Scratch(spark) as scratch:
-        index = MultiIndex.build(vectors, 6_000, SearchSettings(), scratch)
+        index = MultiIndex.build(vectors, SearchSettings(), scratch)
         assert index.entries.count() == 6_000 and index.entries_needed(vectors, 10) < 600
 
 
