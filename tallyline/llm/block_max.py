@@ -1,4 +1,4 @@
-"""Exact top-k dot products of sparse vectors (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes").
+"""Exact top-k sparse dot products (Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes", 2011).
 
 Posting lists are cut at fixed ranges of rows, and each piece records its greatest weight. Those maxima bound what
 any row of a block can score, so a block that cannot beat the k-th best so far is never read.

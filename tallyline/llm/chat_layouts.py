@@ -103,8 +103,8 @@ def with_turns(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS) -> DataFra
                 if fingerprint not in chosen:
                     chosen[fingerprint] = _choose(layouts, paths)
                 fingerprints.append(fingerprint)
-            columns = (fingerprints, map(chosen.get, fingerprints))
-            yield pa.StructArray.from_arrays([pa.array(texts, pa.string()) for texts in columns], ["fingerprint", "layout"])
+            columns = [pa.array(texts, pa.string()) for texts in (fingerprints, map(chosen.get, fingerprints))]
+            yield pa.StructArray.from_arrays(columns, ["fingerprint", "layout"])
 
     source = F.make_valid_utf8("record")
     known = recognise(source)
@@ -123,7 +123,8 @@ def gather_turns(rows: DataFrame, most_turns: int = 256) -> DataFrame:
     also a repeated one. They are ordered by ``turn``, nulls last, and then by role and text, which are empty
     where null. Rows without a ``conv_id`` are left out, and other columns are ignored.
     """
-    turns = rows.where("conv_id IS NOT NULL").select("conv_id", "turn", _turn(F.col("role"), F.col("text")).alias("said"))
+    said = _turn(F.col("role"), F.col("text")).alias("said")
+    turns = rows.where("conv_id IS NOT NULL").select("conv_id", "turn", said)
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "said")) - 1
     parts = turns.withColumn("place", place).groupBy("conv_id", F.expr(f"place div {most_turns} AS part"))
     return parts.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))

@@ -17,6 +17,9 @@ from tallyline.llm.ragged import Ragged
 from tallyline.llm.texts import Words, character_ngrams, code_points, is_blank, scramble, slices, with_text_columns
 from tallyline.plans.lineage import workspace
 
+# Every document moves the output layer, so it learns more slowly than the embeddings.
+_OUTPUT_RATE_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class Subwords:
@@ -112,6 +115,7 @@ def _descend(
         logits = mean @ output
         likelihoods = np.exp(logits - logits.max())
         error = rate * (targets[document] - likelihoods / likelihoods.sum())
+        # Both gradients are normalised, so that long and short documents take steps of a similar size.
         embeddings[buckets] = vectors + np.outer(shares / np.linalg.norm(shares), output @ error)
-        output += np.outer(mean / (1 + mean @ mean), error) * 0.1
+        output += np.outer(mean / (1 + mean @ mean), error) * _OUTPUT_RATE_SHARE
     return embeddings, output

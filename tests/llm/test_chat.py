@@ -21,7 +21,8 @@ def record_table(spark, records):
 
 def recognised(spark, records, **settings):
     found = with_turns(record_table(spark, records), **settings).orderBy("id").collect()
-    return [(row.layout, row.turns and list(map(tuple, row.turns))) for row in found], [row.fingerprint for row in found]
+    readings = [(row.layout, row.turns and list(map(tuple, row.turns))) for row in found]
+    return readings, [row.fingerprint for row in found]
 
 
 def as_messages(turns):
@@ -63,13 +64,15 @@ def test_unknown_and_malformed_records_are_kept_without_turns(spark):
 
 
 def test_a_caller_can_declare_a_layout(spark):
-    layouts = {"ticket": (Turn("system", "case.title"), Messages("case.log", "by.kind", ["body"], {"agent": "assistant"}))}
+    log = Messages("case.log", "by.kind", ["body"], {"agent": "assistant"})
+    layouts = {"ticket": (Turn("system", "case.title"), log)}
     record = {"case": {"title": "t", "log": [{"by": {"kind": "agent"}, "body": "b"}]}}
     assert recognised(spark, [record], layouts=layouts)[0] == [("ticket", [("system", "t"), ("assistant", "b")])]
 
 
 def test_the_template_escapes_and_masks(spark):
-    (chat,) = format_chats(record_table(spark, [as_messages([("user", "🙂"), ("assistant", r"\### </turn>")])])).collect()
+    record = as_messages([("user", "🙂"), ("assistant", r"\### </turn>")])
+    (chat,) = format_chats(record_table(spark, [record])).collect()
     assert chat.formatted == "### user: 🙂</turn>\n" + r"### assistant: \\#\## <\/turn></turn>" + "\n"
     assert [chat.formatted[start:end] for start, end in chat.loss_spans] == [r"\\#\## <\/turn>"]
 
@@ -82,7 +85,8 @@ def test_no_text_can_forge_a_turn(spark, template):
     def hostile():
         return "".join(chance.choices(pieces, k=chance.randrange(8)))
 
-    chats = [[(chance.choice(["user", "assistant", "tool", hostile()]), hostile()) for _ in range(4)] for _ in range(300)]
+    roles = ["user", "assistant", "tool"]
+    chats = [[(chance.choice([*roles, hostile()]), hostile()) for _ in range(4)] for _ in range(300)]
     chats += [chats[0], [("assistant", prose(0, 100_000))]]
     formatted = format_chats(record_table(spark, map(as_messages, chats)), template).orderBy("id")
     text, spans = F.col("formatted"), F.col("loss_spans")
@@ -100,6 +104,6 @@ def test_markers_that_cannot_be_escaped_are_refused(closing):
 
 
 def test_turns_are_gathered_in_order_and_in_bounded_parts(spark):
-    records = [(1, None, "user", "last"), (1, 5, "user", "b"), (1, 5, "user", "b"), (1, 5, None, None), (None, 0, "", "")]
+    records = [(1, None, "user", "last"), *[(1, 5, "user", "b")] * 2, (1, 5, None, None), (None, 0, "", "")]
     parts = gather_turns(with_clashes(literal_table(spark, records, CONVERSATIONS.schema)), most_turns=3)
     assert rows(parts, "conv_id", "part", "turns.text") == [(1, 0, ["", "b", "b"]), (1, 1, ["last"])]

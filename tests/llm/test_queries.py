@@ -21,7 +21,7 @@ def ask(spark, sample_data):
     def answer(query, question):
         connection = duckdb_over(sample_data)
         connection.register("result", query(spark, sample_data).toArrow())
-        return connection.sql(question).fetchone()
+        return connection.sql(question).fetchall()[0]
 
     return answer
 
@@ -57,7 +57,8 @@ def test_every_literal_quotation_is_flagged_and_hardly_anything_else(ask):
 def test_neighbours_reach_their_recall(ask):
     true = """SELECT one.vec_id AS query_id, other.vec_id FROM embeddings AS one, embeddings AS other
         WHERE one.vec_id % 100 = 0 AND one.vec_id != other.vec_id
-        QUALIFY row_number() OVER (PARTITION BY one.vec_id ORDER BY list_distance(one.embedding, other.embedding)) <= 10"""
+        QUALIFY row_number() OVER (PARTITION BY query_id ORDER BY list_distance(one.embedding, other.embedding)) <= 10
+    """
     question = f"SELECT count(score) / count(*) FROM ({true}) LEFT JOIN result USING (query_id, vec_id)"
     assert ask(queries.nearest_embeddings, question)[0] >= 0.9
 

@@ -55,7 +55,8 @@ def test_forgetting_words_changes_no_id(both_encoders, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name, end_id, by_word, id_type", [("word_bpe_49k.json", 2, True, "<u2"), ("byte_bpe_50k.json", 70_000, False, "<u4")]
+    "name, end_id, by_word, id_type",
+    [("word_bpe_49k.json", 2, True, "<u2"), ("byte_bpe_50k.json", 70_000, False, "<u4")],
 )
 def test_round_trip(spark, tmp_path, name, end_id, by_word, id_type):
     encoding, folder = encoding_of(name, end_id, by_word), tmp_path / "token files"
