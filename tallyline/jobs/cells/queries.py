@@ -89,7 +89,7 @@ def cells_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_cell_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current cells of a table with a row per driver and day, which the event and the fare feed both write to."""
-    target, row_key = new_folder(spark, "driver-days"), "concat(driver_id, '#', day)"
+    target, row_key = StreamRun.once(spark, "driver-days").path("cells"), "concat(driver_id, '#', day)"
     for feed, fields, columns in (
         (RIDE_EVENTS, ("taxi_id", "ride_id", "passenger_cnt"), ("cf1:taxi", "cf1:ride")),
         (RIDE_FARES, ("payment_type", "start_time"), ("cf2:payment", "cf3:start")),

@@ -12,6 +12,7 @@ from tests.support import Feed, rows
 
 STORED_KEYS = 1_000_000
 CELLS = ("id", "string(id)", "'cf1'", "'name'", "0L", "'A,x,1,7'")
+ORDERS = ("id", "'old'", "'1 ' || id || ' B 1'")
 
 
 def rows_read_by(spark, action):
@@ -37,7 +38,7 @@ def count_repeats(lines, run):
     [
         (keep_current_totals, ORDER_CELLS, CELLS, (-1, "5", "cf1", "name", 1, "A,x,3,7"), "total = 1000002"),
         (copy_totals, ORDER_CELLS, CELLS, (-1, "5", "cf1", "name", 1, "A,x,3,7"), "cell_value = '1000002.0'"),
-        (keep_customer_spend, ORDER_LINES, ("id", "'old'", "'1 ' || id || ' B 1'"), (-1, "new", "1 5 B 2"), "total = 3"),
+        (keep_customer_spend, ORDER_LINES, ORDERS, (-1, "new", "1 5 B 2"), "total = 3"),
         (count_repeats, TEXT_LINES, ("id", "'word' || id"), (-1, "word5"), "running_count = 2"),
     ],
 )
@@ -58,6 +59,6 @@ def test_a_one_row_batch_reads_a_small_share_of_the_stored_keys(
 
 def test_the_order_report_reads_its_input_once(spark, tmp_path):
     (tmp_path / "orders.txt").write_text("1 Ada Atlas 1\n" * 10_000 + "broken\n" * 2)
-    read, _ = rows_read_by(spark, lambda: order_report(spark, f"{tmp_path}/orders.txt", str(tmp_path), table="read_once"))
+    read, _ = rows_read_by(spark, lambda: order_report(spark, f"{tmp_path}/orders.txt", str(tmp_path), table="once"))
     assert 10_002 <= read < 10_100
     assert rows(spark.read.parquet(str(tmp_path / "quarantine")), "line") == [("broken",)] * 2

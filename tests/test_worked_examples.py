@@ -75,7 +75,7 @@ def test_empty_driving_counts_no_leg_across_a_break(spark):
 
 
 def test_an_absurd_fare_stops_no_job(spark, tmp_path):
-    fares = [fare(ride, ride, total=amount, tip=amount, driver=ride // 2) for ride, amount in enumerate([1e20, 3e38, 2])]
+    fares = [fare(ride, ride, total=paid, tip=paid, driver=ride // 2) for ride, paid in enumerate([1e20, 3e38, 2])]
     pickups = frame(spark, RIDE_EVENTS, [ride_event(ride, ride, "START", 1800 * ride) for ride in range(3)])
     assert rows(best_pickup_cells(pickups, frame(spark, RIDE_FARES, fares)), "revenue_cents") == [(200,), (2**63 - 1,)]
     feed, run = Feed(spark, RIDE_FARES, tmp_path).deliver(fares), StreamRun(spark, tmp_path / "job", one_batch=True)
