@@ -101,7 +101,7 @@ def copy_group_totals(
         }
         table.upsert(totals.withColumns(written), batch_name(totals, batch))
 
-    _keep_totals_of_newest(run, sliced, ("slice_no", *CELL_KEY), publish)
+    _keep_totals_of_newest(run, sliced, ("slice_no", *CELL_KEY), publish, rising="slice_no")
     return table
 
 
@@ -110,13 +110,14 @@ def _keep_totals_of_newest(
     versions: DataFrame,
     key: Sequence[str],
     publish: Callable[[DataFrame, DataFrame, int], None] | None = None,
+    rising: str | None = None,
 ) -> KeyedTable:
     """Keep totals per group over the newest version of each key.
 
     For the keys that a micro-batch touches, the earlier orders are withdrawn and the newest ones added.
     ``publish`` gets the versions that arrived and the changed totals.
     """
-    stored = run.keyed_table("state/newest", versions.schema, key)
+    stored = run.keyed_table("state/newest", versions.schema, key, rising=rising)
     totals = run.keyed_table("totals", _GROUP_TOTALS, ["group_id"], keep=F.col("order_count") > 0)
     folds = {"order_count": F.sum, "cents": F.sum, "rest": F.sum, "updated_at": F.max}
 

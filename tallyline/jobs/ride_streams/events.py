@@ -36,7 +36,8 @@ def count_timely_events(
         .withColumn("is_late", seconds_between("window_start", last_closing) >= window_s + delay_s)
     )
     late = run.append_table("late_events", judged.select(*events.columns, "window_start").schema)
-    counts = run.keyed_table("counts", "window_start timestamp, events bigint, late_events bigint", ["window_start"])
+    schema = "window_start timestamp, events bigint, late_events bigint"
+    counts = run.keyed_table("counts", schema, ["window_start"], rising="window_start")
     folds = {"events": F.sum, "late_events": F.sum}
 
     def tally(rows: DataFrame, batch: int) -> None:

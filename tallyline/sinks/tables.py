@@ -7,9 +7,10 @@ changes; a replay finds the folder and leaves it alone.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +26,7 @@ _READABLE_BATCHES = 100
 # Keyed files are sorted by one of this many buckets, in pages small enough for a lookup to skip nearly all.
 _BUCKETS = 16_384
 _SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+_MOST_BUCKET_RANGES = 64
 
 
 def stream_id(spark: SparkSession) -> str | None:
@@ -117,7 +119,7 @@ class KeyedTable:
     A batch stores only the rows that it changed, and readers take each key's newest row. Every 8th
     batch also takes in the 7 before it, every 64th the 63 before it and so on, so both the folders
     to read and the rewrites of a row grow with the logarithm of the table's age. A row that fails
-    ``keep`` deletes its key.
+    ``keep`` deletes its key. ``rising`` may name a key column of whole numbers or seconds that rises with time.
     """
 
     def __init__(
@@ -127,12 +129,14 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         keep: Column | None = None,
+        rising: str | None = None,
     ) -> None:
         self.spark = spark
         self.schema = as_struct(schema).toNullable()
         self.folder = Location(spark, path)
         self.keys = list(keys)
         self._keep = F.lit(True) if keep is None else keep
+        self._rising = rising
         self._written: dict[_Changes, NewLocation] = {}
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -143,14 +147,17 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows that stood before a batch for the keys that occur in ``wanted``.
 
-        Only the Parquet pages that hold the buckets of those keys are read.
+        Only Parquet pages are read that hold buckets near those of the keys, and rising values near theirs.
         """
         folders = self._folders(before)
         rows = self._scan(folders)
         if not folders:
             return rows
-        buckets = ", ".join(str(bucket) for (bucket,) in wanted.select(self._bucket()).distinct().collect())
-        rows = rows.where(f"_bucket IN ({buckets or 'NULL'})")
+        buckets = wanted.select(self._bucket()).distinct().toArrow()[0].to_numpy()
+        rows = rows.where(_within("_bucket", "int", _covering_ranges(np.sort(buckets))))
+        if self._rising:
+            data_type = self.schema[self._rising].dataType.simpleString()
+            rows = rows.where(_within(self._rising, data_type, _ranges_by_age(wanted, self._rising)))
         rows = rows.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
         return self._newest(rows, folders).where(self._keep)
 
@@ -206,7 +213,8 @@ class KeyedTable:
         target = self.folder / changes.name
         claimed = None if target.exists() else NewLocation(self.spark, target.path)
         rows = rows.where(self._keep) if changes.first == 0 else rows
-        _write_once(rows.withColumn("_bucket", self._bucket()).sortWithinPartitions("_bucket"), target, **_SMALL_PAGES)
+        order = [self._rising, "_bucket"] if self._rising else ["_bucket"]
+        _write_once(rows.withColumn("_bucket", self._bucket()).sortWithinPartitions(*order), target, **_SMALL_PAGES)
         if claimed:
             self._written[changes] = claimed
         self._discard_superseded(changes.last - _READABLE_BATCHES)
@@ -216,3 +224,24 @@ class KeyedTable:
         aged = {folder for folder in self._written if folder.last < before}
         for folder in aged.difference(self._folders(before)) if aged else ():
             self._written.pop(folder).discard()
+
+
+def _within(column: str, data_type: str, ranges: Iterable[tuple[int, int]]) -> str:
+    """A filter by which Parquet skips the pages between the ranges, as it would not for a long IN list."""
+    tests = (f"{column} >= {data_type}({low}) AND {column} <= {data_type}({high})" for low, high in ranges)
+    return " OR ".join(tests) or "false"
+
+
+def _covering_ranges(ascending: np.ndarray) -> list[tuple[int, int]]:
+    """A few ranges that hold all the values, cut at their widest gaps."""
+    gaps = np.diff(ascending)
+    cuts = sorted(place + 1 for place in np.argsort(-gaps)[: _MOST_BUCKET_RANGES - 1] if gaps[place] > 1)
+    return [(part[0], part[-1]) for part in np.split(ascending, cuts) if len(part)]
+
+
+def _ranges_by_age(rows: DataFrame, column: str) -> list[tuple[int, int]]:
+    """The range of a column's values for each doubling of their age, so that one old value adds only itself."""
+    values = rows.select(F.col(column).cast("bigint").alias("value"))
+    age = values.agg(F.max("value")).scalar() - F.col("value").cast("double")
+    octaves = values.withColumn("octave", F.floor(F.log2(age + 1))).groupBy("octave")
+    return octaves.agg(F.min("value"), F.max("value")).drop("octave").collect()

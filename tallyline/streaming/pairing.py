@@ -54,8 +54,9 @@ def on_paired_or_due(
                 )
             )
             is_settled = F.col("closer").isNotNull() | is_due
-            handle(pairs.where(is_settled), batch)
-            waiting.replace(pairs.where(~is_settled), batch)
+            if touched_keys or not pairs.where(is_settled).isEmpty():
+                handle(pairs.where(is_settled), batch)
+                waiting.replace(pairs.where(~is_settled), batch)
         clock.keep_moving(batch, now_ms, is_quiet=not touched_keys)
 
     run.each_batch(stage, touched, settle, output_mode="update")

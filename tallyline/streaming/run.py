@@ -79,9 +79,14 @@ class StreamRun:
         return AppendTable(self.spark, self.path(name), schema)
 
     def keyed_table(
-        self, name: str, schema: StructType | str, keys: Sequence[str], keep: Column | None = None
+        self,
+        name: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        keep: Column | None = None,
+        rising: str | None = None,
     ) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys, keep)
+        return KeyedTable(self.spark, self.path(name), schema, keys, keep, rising)
 
     def allowed_delay_s(self, delay_s: int) -> int:
         """How far a row may lag behind the clock: ``delay_s``, or without limit in a backlog."""

@@ -6,6 +6,7 @@ from tallyline.jobs.cells.orders import copy_group_totals, keep_current_totals
 from tallyline.jobs.orders.files import keep_customer_spend
 from tallyline.jobs.orders.report import order_report
 from tallyline.jobs.words.streams import running_word_counts
+from tallyline.sinks.tables import KeyedTable
 from tallyline.sources.tables import ORDER_CELLS, ORDER_LINES, TEXT_LINES
 from tallyline.streaming.run import StreamRun
 from tests.support import Feed, rows
@@ -57,6 +58,15 @@ def test_a_one_row_batch_reads_a_small_share_of_the_stored_keys(
     assert result.read().where(condition).count() == 1
 
 
+def test_many_recent_keys_and_one_old_one_skip_the_times_between(spark, tmp_path):
+    stored = spark.range(STORED_KEYS).selectExpr("timestamp_seconds(id div 1000) AS time", "id")
+    table = KeyedTable(spark, str(tmp_path), stored.schema, ["time", "id"], rising="time")
+    table.upsert(stored, 0)
+    wanted = spark.createDataFrame(stored.where(f"id = 7 OR id >= {STORED_KEYS - 5_000}").toArrow())
+    read, found = rows_read_by(spark, lambda: table.lookup(wanted, before=1).count())
+    assert found == 5_001 and read < STORED_KEYS / 50
+
+
 def test_the_order_report_reads_its_input_once(spark, tmp_path):
     (tmp_path / "orders.txt").write_text("1 Ada Atlas 1\n" * 10_000 + "broken\n" * 2)
     read, _ = rows_read_by(spark, lambda: order_report(spark, f"{tmp_path}/orders.txt", str(tmp_path), table="once"))
