@@ -3,7 +3,8 @@
 A source that is to be taken 1.4 times gives each document once for sure, and again with probability 0.4. Those
 probabilities then walk at random to 0 or 1, in directions that change neither the expected words nor the
 expected documents of the source. This *flight* leaves at most two documents of a block undecided. They fly
-again with those of other blocks, until a dozen per source are left. The *landing* tries all their roundings.
+again with those of other blocks, until one block per source is left. Its ten longest documents stay out of the
+last flight, so that the *landing*, which tries all roundings of the remaining dozen, can offset one with another.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ Source = str | None
 
 # Words and documents: as many documents as there are constraints can stay undecided in a flight.
 _CONSTRAINTS = 2
-_LANDING_DOCUMENTS = 12
+_HELD_FOR_LANDING = 10
 _DECIDED_WITHIN = 1e-9
 
 
@@ -94,10 +95,10 @@ def mix_sources(
     return repeat_rows(with_document(taken, docs, _version()), "copies").select("document.*")
 
 
-def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator, leave: int = _CONSTRAINTS) -> np.ndarray:
-    """Move all but ``leave`` chances to 0 or 1, keeping their sum, their sum by size and each one's expectation."""
+def fly(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Move all but two chances to 0 or 1, keeping their sum, their sum weighted by size and each one's expectation."""
     chances = chances.copy()
-    while len(undecided := np.flatnonzero(chances % 1)) > leave:
+    while len(undecided := np.flatnonzero(chances % 1)) > _CONSTRAINTS:
         triples = undecided[: len(undecided) // 3 * 3].reshape(-1, 3)
         # The cross product of the two constraints spans their null space, unless the three sizes are equal.
         direction = np.cross(sizes[triples], np.ones(3))
@@ -137,11 +138,10 @@ def _decide(rows: DataFrame, most_flying: int, block_size: int, seed: int, scrat
         block = block.sort_by([("size", "descending"), ("doc_id", "ascending")])
         sizes, flying = block["size"].to_numpy(), block["flying"][0].as_py()
         random = np.random.default_rng([number % 2**64 for number in (seed, flying, block["doc_id"][0].as_py())])
-        chances = block["chance"].to_numpy()
-        if flying > block_size:
-            chances = fly(chances, sizes, random)
-        else:
-            chances = land(fly(chances, sizes, random, _LANDING_DOCUMENTS), sizes)
+        chances, is_last = block["chance"].to_numpy(), flying <= block_size
+        held = _HELD_FOR_LANDING if is_last else 0
+        chances = np.append(chances[:held], fly(chances[held:], sizes[held:], random))
+        chances = land(chances, sizes) if is_last else chances
         return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances))
 
     blocks, decided = F.ceil(F.col("flying") / block_size), []
