@@ -6,13 +6,16 @@ an executor costs a few iterations at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.plans.lineage import Scratch, cached
-from tallyline.plans.partitioning import partitions_for
+from tallyline.plans.partitioning import partitions_for, shuffle_partitions
 from tallyline.plans.python_tasks import send_with_tasks
 from tallyline.sources.literals import literal_table
 
@@ -20,6 +23,7 @@ send_with_tasks(__name__)
 
 _MOST_BROADCAST_NODES = 1_000_000
 _ITERATIONS_PER_TABLE = 5
+_CONTRACTED_BATCHES = 100
 _POOL = -1
 
 
@@ -100,8 +104,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014).
     """
     scratch = Scratch(edges.sparkSession)
-    nearby = edges.selectExpr("source AS high", "target AS low").orderBy("high")
-    links = scratch.materialize(nearby.mapInArrow(lambda batches: map(_to_stars, batches), nearby.schema))
+    tasks = min(partitions_for(edges), shuffle_partitions(edges))
+    nearby = edges.selectExpr("source AS high", "target AS low").orderBy("high").coalesce(tasks)
+    links = scratch.materialize(nearby.mapInArrow(_contract, nearby.schema))
     while not _is_forest_of_stars(links):
         # Each node hands its greater neighbours to its least one, then its lesser neighbours.
         lifted = links.join(_least_neighbours(links), F.expr("low = node"), "left")
@@ -112,6 +117,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, _CONTRACTED_BATCHES)):
+        yield from map(_to_stars, pa.Table.from_batches(some).combine_chunks().to_batches())
+
+
 def _to_stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Replace a batch of links with one from each node to the least node that the batch connects it with."""
     nodes, places = np.unique(np.concatenate(links.columns), return_inverse=True)
