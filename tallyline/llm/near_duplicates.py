@@ -7,7 +7,8 @@ components. Signatures go to a tile first, and only the documents that survive t
 2. Each document that shares a bucket meets those that have the same least bucket mate, its *leader*. A crowd
    around one leader is dealt over many tiles twice, so close copies become one component at linear cost.
 3. Any bucket that may still hold an untested pair from two components is cut into blocks, and its blocks
-   meet one another. Blocks of the bucket's largest component need not meet, so no candidate is left out.
+   meet one another. Blocks of the bucket's largest component need not meet, and a crowded bucket first loses
+   the members that provably have no link in it. No candidate is left out.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.documents import text_version, with_document
 from tallyline.llm.minhash import SKETCH_SCHEMA, MinHash
+from tallyline.llm.overlap_bound import without_hopeless
 from tallyline.llm.ragged import Ragged
 from tallyline.llm.texts import slices, whole_text, with_text_columns
 from tallyline.operators.graphs import connected_components
@@ -100,6 +102,16 @@ class _Search:
 
     def _seats_by_bucket(self, placed: DataFrame) -> DataFrame:
         members = self._scratch.materialize(self._members.drop("leader").join(placed, "doc_id"))
+        buckets = self._unsettled(members)
+        seats, crowded = self._seats_in(buckets.where("main IS NULL"), members), buckets.where("main IS NOT NULL")
+        if crowded.isEmpty():
+            return seats
+        members = members.join(crowded, "bucket", "left_semi")
+        members = without_hopeless(members, self._candidates, self._minhash, self._scratch)
+        return seats.union(self._seats_in(self._unsettled(members), members))
+
+    def _unsettled(self, members: DataFrame) -> DataFrame:
+        """The buckets that may hold an untested pair. One of several blocks sets its ``main`` component apart."""
         parts = members.groupBy("bucket", "component").agg(
             self._load.alias("load"),
             F.min("leader").alias("first_leader"),
@@ -112,11 +124,13 @@ class _Search:
             F.expr("if(sum(load) > 1, ceil(max(load)), 0) AS main_blocks"),
             F.expr("greatest(ceil(sum(load) - max(load)), 1) AS other_blocks"),
         )
-        unsettled = self._scratch.materialize(buckets.where("NOT settled"))
+        return self._scratch.materialize(buckets.where("NOT settled"))
 
-        # The main component, if the bucket is large enough to set it apart, has the last blocks.
+    @staticmethod
+    def _seats_in(buckets: DataFrame, members: DataFrame) -> DataFrame:
+        """A seat for each member and each block that its own must meet. The main component has the last blocks."""
         in_main, draw = "component <=> main", "xxhash64(doc_id)"
-        seats = members.join(unsettled, "bucket").selectExpr(
+        seats = members.join(buckets, "bucket").selectExpr(
             "*",
             f"if({in_main}, other_blocks + pmod({draw}, main_blocks), pmod({draw}, other_blocks)) AS own",
             f"explode(sequence(0, other_blocks + if({in_main}, 0, main_blocks) - 1)) AS met",

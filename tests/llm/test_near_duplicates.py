@@ -9,6 +9,8 @@ import pytest
 
 from tallyline.llm.minhash import MinHash
 from tallyline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tallyline.llm.overlap_bound import without_hopeless
+from tallyline.plans.lineage import Scratch
 from tests.llm.support import ODD_TEXTS, corpus, prose, words_of
 from tests.support import rows
 
@@ -53,6 +55,18 @@ def test_crowds_chains_and_odd_texts(spark, many_partitions, block_size):
     assert rows(groups, *COLUMNS) == by_brute_force(texts, 85)
 
 
+def test_a_template_that_links_nothing_leaves_no_pairs_to_compare(spark):
+    template = prose(1, 200)
+    texts = [f"{template} {prose(seed, 22)}" for seed in range(10, 60)] + [template[:300], f"{template} one", template]
+    docs = corpus(spark, ((doc, text, len(shingles(text))) for doc, text in enumerate(texts)), "n_shingles bigint")
+    members = docs.selectExpr("doc_id", "doc_id AS component", "n_shingles", "explode(array(0, 1)) AS bucket")
+    with Scratch(spark) as scratch:
+        members = members.where("bucket = 1 OR doc_id < 50")
+        hopeful = rows(without_hopeless(members, docs, MinHash(0.85), scratch), "bucket")
+    # Any two of the filled templates agree to 82%, but each agrees with the bare one to 90%.
+    assert hopeful == [(1,)] * 53
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     first, second = prose(1, 104).split(), prose(2, 104).split()
     texts = [" ".join(words) for words in (first, first[:89], second, second[:88])]
@@ -75,7 +89,8 @@ def test_no_documents_give_no_groups(spark):
 def test_signatures_prune_distant_candidates_but_no_close_ones():
     minhash, base = MinHash(0.8), prose(1, 400)
     texts = [base, *(edited(base, edits, seed) for edits in (8, 30) for seed in range(200))]
-    similarities = np.array([len(shingles(base) & shingles(text)) / len(shingles(base) | shingles(text)) for text in texts])
+    sets = [shingles(text) for text in texts]
+    similarities = np.array([len(sets[0] & other) / len(sets[0] | other) for other in sets])
     signatures = minhash.unpack(pa.array(minhash.sketch(pa.array(texts))[2]))
     survivors = minhash.survivors(signatures, 0, np.arange(len(texts)), band=0)
     assert set(np.flatnonzero(similarities >= 0.8)) <= set(survivors)
