@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.ragged import ranges
+from tallyline.llm.ragged import Ragged, ranges
 from tallyline.operators.keyed import first_per_key
 from tallyline.operators.ranking import check_list_size, top_per_group
 from tallyline.plans.lineage import Scratch, lasting, workspace
@@ -126,8 +126,8 @@ class Directory:
             met += self.sizes[cell]
         return before
 
-    def probes(self, query: np.ndarray, entries: int) -> list[dict]:
-        """The nearest cells that together hold so many entries, by segment. A crowded cell spans several."""
+    def probes(self, query: np.ndarray, entries: int) -> tuple[np.ndarray, Ragged]:
+        """Segments, and in each the nearest cells that together hold so many entries. A crowded cell spans several."""
         visited = []
         for cell in self.quantiser.walk(query):
             if size := self.sizes[cell]:
@@ -139,8 +139,7 @@ class Directory:
         first = self.starts[cells] // self.segment_rows
         spanned = (self.starts[cells] + self.sizes[cells] - 1) // self.segment_rows - first + 1
         segments, cuts = np.unique(ranges(first, spanned), return_index=True)
-        cell_lists = np.split(np.repeat(cells, spanned), cuts[1:])
-        return [{"segment": segment, "cells": cells} for segment, cells in zip(segments, cell_lists)]
+        return segments, Ragged(np.repeat(cells, spanned), np.append(cuts, spanned.sum()))
 
 
 @dataclass(frozen=True)
@@ -192,9 +191,12 @@ class MultiIndex:
         """The ``k`` nearest among the first ``entries`` that each query meets, with their ``place``."""
         directory = self.directory
 
-        @F.arrow_udf("array<struct<segment: bigint, cells: array<bigint>>>")
-        def probes_of(embeddings: pa.Array) -> pa.Array:
-            return pa.array([directory.probes(query, entries) for query in _matrix(embeddings)])
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row, query in enumerate(_matrix(batch["embedding"])):
+                    segments, cells = directory.probes(query, entries)
+                    repeated = batch.take(np.full(len(segments), row)).append_column("segment", pa.array(segments))
+                    yield repeated.append_column("cells", cells.to_arrow())
 
         def rerank(segment: pa.Table, probes: pa.Table) -> pa.Table:
             cells, asking = segment["cell"].to_numpy(), probes["vec_id"].to_pylist()
@@ -202,7 +204,8 @@ class MultiIndex:
             return pa.table(_rerank(segment, zip(asking, _matrix(probes["embedding"]), met), k))
 
         blocks = max(math.ceil(queries.count() / self.settings.block_queries), 1)
-        probes = spread(queries, "vec_id").select("*", F.inline(probes_of("embedding")))
+        schema = f"{queries.schema.toDDL()}, segment bigint, cells array<bigint>"
+        probes = spread(queries, "vec_id").mapInArrow(probe, schema)
         probes = probes.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
         segments = self.entries.join(F.broadcast(self.cells), "cell").selectExpr(
             *self.entries.columns,
