@@ -1,4 +1,4 @@
-"""What a job reads follows its new input, not what it has stored. Spark's own task metrics do the counting."""
+"""What a job reads follows its new input, not what it has stored."""
 
 import pytest
 
@@ -16,14 +16,28 @@ CELLS = ("id", "string(id)", "'cf1'", "'name'", "0L", "'A,x,1,7'")
 ORDERS = ("id", "'old'", "'1 ' || id || ' B 1'")
 
 
-def rows_read_by(spark, action):
-    """The rows that Spark's tasks read from files while the action runs, and its result."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    result = action()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages), result
+@pytest.fixture
+def rows_read_by(spark, tmp_path_factory):
+    """Give the rows that tasks read from files during an action, by an event log of just that time, and its result."""
+
+    def measure(action):
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark.sparkContext._jsc.sc()
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        tasks = (json.loads(line).get("Task Metrics") for line in (folder / "log").read_bytes().splitlines())
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks if task), result
+
+    return measure
 
 
 def copy_totals(cells, run):
@@ -44,7 +58,7 @@ def count_repeats(lines, run):
     ],
 )
 def test_a_one_row_batch_reads_a_small_share_of_the_stored_keys(
-    spark, tmp_path, keeping_job, table, columns, added, condition
+    spark, tmp_path, rows_read_by, keeping_job, table, columns, added, condition
 ):
     def catch_up():
         return keeping_job(feed.stream(), StreamRun(spark, tmp_path / "job"))
@@ -53,22 +67,22 @@ def test_a_one_row_batch_reads_a_small_share_of_the_stored_keys(
     feed = Feed(spark, table, tmp_path).deliver(spark.range(STORED_KEYS).selectExpr(*columns).toDF(*names).toArrow())
     catch_up()
     feed.deliver([added])
-    read, result = rows_read_by(spark, catch_up)
+    read, result = rows_read_by(catch_up)
     assert 0 < read < STORED_KEYS / 50
     assert result.read().where(condition).count() == 1
 
 
-def test_many_recent_keys_and_one_old_one_skip_the_times_between(spark, tmp_path):
+def test_many_recent_keys_and_one_old_one_skip_the_times_between(spark, tmp_path, rows_read_by):
     stored = spark.range(STORED_KEYS).selectExpr("timestamp_seconds(id div 1000) AS time", "id")
     table = KeyedTable(spark, str(tmp_path), stored.schema, ["time", "id"], rising="time")
     table.upsert(stored, 0)
     wanted = spark.createDataFrame(stored.where(f"id = 7 OR id >= {STORED_KEYS - 5_000}").toArrow())
-    read, found = rows_read_by(spark, lambda: table.lookup(wanted, before=1).count())
+    read, found = rows_read_by(lambda: table.lookup(wanted, before=1).count())
     assert found == 5_001 and read < STORED_KEYS / 50
 
 
-def test_the_order_report_reads_its_input_once(spark, tmp_path):
+def test_the_order_report_reads_its_input_once(spark, tmp_path, rows_read_by):
     (tmp_path / "orders.txt").write_text("1 Ada Atlas 1\n" * 10_000 + "broken\n" * 2)
-    read, _ = rows_read_by(spark, lambda: order_report(spark, f"{tmp_path}/orders.txt", str(tmp_path), table="once"))
+    read, _ = rows_read_by(lambda: order_report(spark, f"{tmp_path}/orders.txt", str(tmp_path), table="once"))
     assert 10_002 <= read < 10_100
     assert rows(spark.read.parquet(str(tmp_path / "quarantine")), "line") == [("broken",)] * 2
