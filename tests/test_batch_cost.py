@@ -1,5 +1,7 @@
 """What a job reads follows its new input, not what it has stored."""
 
+import json
+
 import pytest
 
 from tallyline.jobs.cells.orders import copy_group_totals, keep_current_totals
