@@ -68,7 +68,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         for remaining in reversed(range(iterations)):
             scores = _along_edges(moves, scores, size).groupBy("target").agg(received).toDF("node", "score")
             if remaining % _ITERATIONS_PER_TABLE == 0:
-                scores = scratch.materialize(scores)
+                scores = scratch.advance(scores)
     return scores.where(f"node != {_POOL}")
 
 
@@ -92,7 +92,7 @@ def shortest_paths(edges: DataFrame, origin: int, max_nodes: int) -> DataFrame:
                 offers = _along_edges(moves, paths, max_nodes).where("improved OR source = target")
                 best = offers.groupBy("target").agg(F.expr(f"min({offer}) AS best"))
                 paths = best.selectExpr("target AS node", "best.*")
-            paths = scratch.materialize(paths)
+            paths = scratch.advance(paths)
     return paths.drop("improved")
 
 
@@ -106,14 +106,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession)
     tasks = min(partitions_for(edges), shuffle_partitions(edges))
     nearby = edges.selectExpr("source AS high", "target AS low").orderBy("high").coalesce(tasks)
-    links = scratch.materialize(nearby.mapInArrow(_contract, nearby.schema))
+    links = scratch.advance(nearby.mapInArrow(_contract, nearby.schema))
     while not _is_forest_of_stars(links):
         # Each node hands its greater neighbours to its least one, then its lesser neighbours.
         lifted = links.join(_least_neighbours(links), F.expr("low = node"), "left")
         lifted = lifted.selectExpr("high", "coalesce(least, low) AS low")
         gathered = lifted.join(_least_neighbours(lifted), F.expr("high = node"))
         gathered = gathered.selectExpr("if(low = least, high, low) AS high", "least AS low")
-        links = scratch.materialize(gathered.distinct())
+        links = scratch.advance(gathered.distinct())
     return links.toDF("node", "component")
 
 

@@ -43,6 +43,7 @@ class Scratch:
         self._folder.make_folder()
         self._folder.discard_at_exit()
         self._numbers = itertools.count()
+        self._latest_step: NewLocation | None = None
 
     def __enter__(self) -> Scratch:
         return self
@@ -55,9 +56,21 @@ class Scratch:
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a table without lineage."""
-        path = self.new_path()
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return _written(rows, self.new_path())
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next step of a chain, and then remove the table of the step before it."""
+        step = NewLocation(rows.sparkSession, self.new_path())
+        written = _written(rows, step.path)
+        if self._latest_step:
+            self._latest_step.discard()
+        self._latest_step = step
+        return written
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from tallyline.sinks.text import write_lines
 from tallyline.sources.literals import literal_table
 from tallyline.sources.tables import ORDER_CELLS
 from tallyline.sources.text import TEXT_FILES
-from tallyline.storage import NewLocation
+from tallyline.storage import Location, NewLocation
 from tests.support import frame, rows
 
 PAIRS = "k int, v bigint"
@@ -31,6 +31,13 @@ def test_scratch_tables_live_in_the_shared_folder_until_their_block_ends(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_a_chain_of_steps_keeps_only_its_latest_table(spark):
+    with lineage.Scratch(spark) as scratch:
+        first = scratch.advance(spark.range(1))
+        second = scratch.advance(first.selectExpr("id + 1 AS id"))
+        assert rows(second) == [(1,)] and not any(Location(spark, file).exists() for file in first.inputFiles())
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(lineage, "SHARED_FOLDER_SETTING", "tallyline.test.unset")
     monkeypatch.setattr(lineage, "is_local", lambda _: False)
