@@ -53,10 +53,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a data folder. A stage's table is removed once the next is written."""
-    docs, previous = DOCUMENTS.read_in(spark, sf_dir), Scratch(spark)
+    docs, scratch = DOCUMENTS.read_in(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
-        current = Scratch(spark)
-        with previous:
-            docs = current.materialize(stage(spark, docs, sf_dir))
-        previous = current
+        docs = scratch.advance(stage(spark, docs, sf_dir))
     return docs
