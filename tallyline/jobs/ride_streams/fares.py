@@ -12,7 +12,7 @@ from tallyline.operators.ranking import check_list_size, top_per_group
 from tallyline.operators.taxi import FEED_DELAY_S
 from tallyline.sinks.tables import AppendTable
 from tallyline.sources.tables import RIDE_FARES
-from tallyline.streaming.firsts import first_arrivals
+from tallyline.streaming.firsts import on_first_arrivals
 from tallyline.streaming.run import StreamRun, check_delay
 from tallyline.streaming.totals import on_running_totals
 from tallyline.streaming.windows import on_tumbling_windows
@@ -22,7 +22,7 @@ from tallyline.streaming.windows import on_tumbling_windows
 def first_fares(fares: DataFrame, run: StreamRun) -> AppendTable:
     """Append each ride's first fare to the table ``first_fares``, and suppress every later one."""
     table = run.append_table("first_fares", fares.schema)
-    run.each_batch("first_fares", first_arrivals(fares, ["ride_id"]), table.append, output_mode="update")
+    on_first_arrivals(run, "first_fares", fares, ["ride_id"], table.append)
     return table
 
 
@@ -58,10 +58,8 @@ def top_tip_earners(
 def running_takings(fares: DataFrame, run: StreamRun) -> AppendTable:
     """Append the taxi's running number of fares and takings after each fare to the table ``takings``."""
     table = run.append_table("takings", "seq bigint, taxi_id bigint, running_fares bigint, running_total double")
-    firsts = first_arrivals(fares.select("seq", "ride_id", "taxi_id", "total_fare"), ["ride_id"])
-    amounts = firsts.select(
-        "seq", "taxi_id", F.lit(1).alias("running_fares"), finite_or_zero("total_fare").alias("running_total")
-    )
+    added = (F.lit(1).alias("running_fares"), finite_or_zero("total_fare").alias("running_total"))
+    amounts = fares.select("seq", "ride_id", "taxi_id", *added)
     folds = {"running_fares": F.sum, "running_total": F.sum}
-    on_running_totals(run, amounts, table.append, keys=["taxi_id"], folds=folds, output_mode="update")
+    on_running_totals(run, amounts, table.append, keys=["taxi_id"], folds=folds, once_per=["ride_id"])
     return table

@@ -14,12 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.operators.keyed import first_per_key
+from tallyline.streaming.run import BatchHandler, StreamRun
 
 
-def first_arrivals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on each key's first record, in the micro-batch that brings it. All its columns are kept as state."""
-    firsts = first_per_key(_stamped(rows), keys, ["_batch_time", "seq"], F.max("_batch_time").alias("_last_time"))
-    return firsts.where("_batch_time = _last_time").select(*rows.columns)
+def on_first_arrivals(run: StreamRun, stage: str, rows: DataFrame, keys: Sequence[str], handle: BatchHandler) -> None:
+    """Run a stage that hands on each key's first record, in the micro-batch that brings it.
+
+    The state holds no records. It only marks the keys that are new, each by one more row without a ``seq``.
+    """
+    seen = _stamped(rows).groupBy(*keys).agg(_sole_batch_time("true").isNotNull().alias("_is_new"))
+    marked = seen.where("_is_new").unionByName(rows, allowMissingColumns=True)
+
+    def hand_on(arrived: DataFrame, batch: int) -> None:
+        firsts = first_per_key(arrived.select(*rows.columns), keys, ["seq"], F.expr("any(seq IS NULL) AS _is_new"))
+        handle(firsts.where("_is_new").select(*rows.columns), batch)
+
+    run.each_batch(stage, marked, hand_on, output_mode="update")
 
 
 def first_of_each_kind(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyline.operators.keyed import Fold, fold_per_key
 from tallyline.operators.ordered import running
 from tallyline.plans.lineage import Scratch, cached
+from tallyline.streaming.firsts import on_first_arrivals
 from tallyline.streaming.run import BatchHandler, StreamRun
 
 
@@ -19,13 +20,14 @@ def on_running_totals(
     *,
     keys: Sequence[str],
     folds: Mapping[str, Fold],
-    output_mode: str = "append",
+    once_per: Sequence[str] = (),
     stage: str = "totals",
 ) -> None:
     """Hand on every record with the columns in ``folds`` aggregated over its key's records up to its ``seq``.
 
     Spark's per-key state functions would give a hot key's whole micro-batch to one task. Here the
     totals so far live in a table, and enter each batch as one more record ahead of the key's others.
+    Of records that agree in all the columns of ``once_per``, only the first counts.
     """
     totals = run.keyed_table(f"state/{stage}", fold_per_key(records, keys, folds).schema, keys)
 
@@ -35,4 +37,7 @@ def on_running_totals(
             handle(running(together, keys, ["seq"], folds, scratch=scratch).where("seq IS NOT NULL"), batch)
             totals.upsert(fold_per_key(together, keys, folds), batch)
 
-    run.each_batch(stage, records, continue_totals, output_mode)
+    if once_per:
+        on_first_arrivals(run, stage, records, once_per, continue_totals)
+    else:
+        run.each_batch(stage, records, continue_totals)

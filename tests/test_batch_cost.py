@@ -1,17 +1,19 @@
 """What a job reads follows its new input, not what it has stored."""
 
 import json
+import random
 
 import pytest
 
 from tallyline.jobs.cells.orders import copy_group_totals, keep_current_totals
 from tallyline.jobs.orders.files import keep_customer_spend
 from tallyline.jobs.orders.report import order_report
+from tallyline.jobs.ride_streams.fares import first_fares
 from tallyline.jobs.words.streams import running_word_counts
 from tallyline.sinks.tables import KeyedTable
-from tallyline.sources.tables import ORDER_CELLS, ORDER_LINES, TEXT_LINES
+from tallyline.sources.tables import ORDER_CELLS, ORDER_LINES, RIDE_FARES, TEXT_LINES
 from tallyline.streaming.run import StreamRun
-from tests.support import Feed, rows
+from tests.support import Feed, fare, rows
 
 STORED_KEYS = 1_000_000
 CELLS = ("id", "string(id)", "'cf1'", "'name'", "0L", "'A,x,1,7'")
@@ -88,3 +90,15 @@ def test_the_order_report_reads_its_input_once(spark, tmp_path, rows_read_by):
     read, _ = rows_read_by(lambda: order_report(spark, f"{tmp_path}/orders.txt", str(tmp_path), table="once"))
     assert 10_002 <= read < 10_100
     assert rows(spark.read.parquet(str(tmp_path / "quarantine")), "line") == [("broken",)] * 2
+
+
+@pytest.mark.parametrize("store", ["HDFSBackedStateStoreProvider", "RocksDBStateStoreProvider"])
+def test_suppressing_resends_keeps_no_records_in_the_state(spark, tmp_path, set_conf, store):
+    set_conf("spark.sql.streaming.stateStore.providerClass", f"org.apache.spark.sql.execution.streaming.state.{store}")
+    # Made-up payment types of 10,000 random bytes each, which no store could compress away.
+    firsts = [fare(ride, ride, payment=random.Random(ride).randbytes(10_000).hex()) for ride in range(200)]
+    feed = Feed(spark, RIDE_FARES, tmp_path).deliver([fare(200, 0), *firsts], [fare(201, 1), fare(202, 202)])
+    passed_on = first_fares(feed.stream(), StreamRun(spark, tmp_path / "job")).read()
+    assert rows(passed_on, "seq") == [(seq,) for seq in (*range(200), 202)]
+    state = (tmp_path / "job/checkpoints/first_fares/state").rglob("*")
+    assert 0 < sum(path.stat().st_size for path in state if path.is_file()) < 200_000
