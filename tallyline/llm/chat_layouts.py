@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.operators.ordered import running
+from tallyline.plans.side_data import collect_side
+
 TURNS = "array<struct<role: string, text: string>>"
 
 _EACH = "[]."
@@ -116,17 +119,31 @@ def with_turns(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS) -> DataFra
     return records.withColumns(columns).withColumn("turns", F.coalesce(*readings))
 
 
-def gather_turns(rows: DataFrame, most_turns: int = 256) -> DataFrame:
+def gather_turns(rows: DataFrame, most_turns: int = 256, task_turns: int = 1_000_000) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of ``conv_id``, ``part`` and ``turns``.
 
     A conversation of more than ``most_turns`` continues in further parts, counted from 0. Every row is a turn,
     also a repeated one. They are ordered by ``turn``, nulls last, and then by role and text, which are empty
     where null. Rows without a ``conv_id`` are left out, and other columns are ignored.
+
+    A conversation of more than ``task_turns`` is put in order by many tasks. That does not affect the result.
     """
     said = _turn(F.col("role"), F.col("text")).alias("said")
-    turns = rows.where("conv_id IS NOT NULL").select("conv_id", "turn", said)
-    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "said")) - 1
-    parts = turns.withColumn("place", place).groupBy("conv_id", F.expr(f"place div {most_turns} AS part"))
+    turns = rows.where("conv_id IS NOT NULL").select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", said)
+    order = ["unnumbered", "turn", "said"]
+    huge = [row.conv_id for row in collect_side(turns.groupBy("conv_id").count().where(F.col("count") > task_turns))]
+    is_huge = F.col("conv_id").isin(huge)
+
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+    parts = _in_parts(turns.where(~is_huge).withColumn("place", place), most_turns)
+    if not huge:
+        return parts
+    placed = running(turns.where(is_huge).withColumn("place", F.lit(1)), ["conv_id"], order, {"place": F.sum})
+    return parts.union(_in_parts(placed, most_turns))
+
+
+def _in_parts(placed: DataFrame, most_turns: int) -> DataFrame:
+    parts = placed.groupBy("conv_id", F.expr(f"(place - 1) div {most_turns} AS part"))
     return parts.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
 
 

@@ -107,3 +107,13 @@ def test_turns_are_gathered_in_order_and_in_bounded_parts(spark):
     records = [(1, None, "user", "last"), *[(1, 5, "user", "b")] * 2, (1, 5, None, None), (None, 0, "", "")]
     parts = gather_turns(with_clashes(literal_table(spark, records, CONVERSATIONS.schema)), most_turns=3)
     assert rows(parts, "conv_id", "part", "turns.text") == [(1, 0, ["", "b", "b"]), (1, 1, ["last"])]
+
+
+def test_a_conversation_with_most_of_the_rows_is_gathered_by_several_tasks(spark, many_partitions):
+    records = [(number % 3 and number, number % 700 or None, "user", str(number % 11)) for number in range(3_000)]
+    table = literal_table(spark, records + records[::3], CONVERSATIONS.schema)
+    parts = gather_turns(table, most_turns=7, task_turns=100)
+    columns = ("conv_id", "part", "turns.text")
+    assert rows(parts, *columns) == rows(gather_turns(table, most_turns=7), *columns)
+    tasks = {task for conv_id, task in rows(parts.select("conv_id", F.spark_partition_id())) if conv_id == 0}
+    assert len(tasks) > 1
