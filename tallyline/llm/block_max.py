@@ -24,14 +24,19 @@ class BlockMaxIndex:
         self._maxima = np.zeros((n_terms, self._blocks))
         np.maximum.at(self._maxima, (terms.values, rows // block_rows), weights)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The at most ``k`` rows with the greatest positive products, and those. Ties go to the earlier row."""
+    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, optional: int = 0) -> tuple[np.ndarray, ...]:
+        """The at most ``k`` rows with the greatest positive products, and those. Ties go to the earlier row.
+
+        The last ``optional`` terms add to a product, but a row that shares only those is not found.
+        """
+        selecting = len(terms) - optional
         # Bounds and products are added up term by term, so that rounding never lifts a product over its bound.
-        bounds = np.cumsum(weights[:, None] * self._maxima[terms], axis=0).max(axis=0, initial=0)
+        bounds = np.cumsum(weights[:, None] * self._maxima[terms], axis=0)
+        bounds = bounds.max(axis=0, initial=0) * bounds[:selecting].any(axis=0)
         waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
         rows, products, step = np.zeros(0, np.int64), np.zeros(0), 1
         while len(waiting):
-            more_rows, more_products = self._read(terms, weights, waiting[:step])
+            more_rows, more_products = self._read(terms, weights, selecting, waiting[:step])
             rows, products = np.append(rows, more_rows), np.append(products, more_products)
             best = np.lexsort((rows, -products))[:k]
             rows, products, waiting, step = rows[best], products[best], waiting[step:], step * 4
@@ -39,12 +44,15 @@ class BlockMaxIndex:
                 waiting = waiting[bounds[waiting] >= products[-1]]
         return rows, products
 
-    def _read(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of these blocks that share a term with the query, and their products."""
+    def _read(
+        self, terms: np.ndarray, weights: np.ndarray, selecting: int, blocks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of these blocks that hold one of the first ``selecting`` terms, and their products."""
         pieces = (terms[:, None] * self._blocks + blocks).ravel()
         lengths = self._starts[pieces + 1] - self._starts[pieces]
         postings = ranges(self._starts[pieces], lengths)
         term, block = np.divmod(np.repeat(np.arange(len(pieces)), lengths), len(blocks))
-        sums = np.bincount(block * self._block_rows + self._places[postings], weights[term] * self._weights[postings])
-        found = np.flatnonzero(sums)
+        slots = block * self._block_rows + self._places[postings]
+        sums = np.bincount(slots, weights[term] * self._weights[postings])
+        found = np.flatnonzero(np.bincount(slots[term < selecting]))
         return blocks[found // self._block_rows] * self._block_rows + found % self._block_rows, sums[found]

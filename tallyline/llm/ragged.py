@@ -71,6 +71,11 @@ class Ragged:
         at = np.concatenate([np.repeat(self.offsets[:-1], before), np.repeat(self.offsets[1:], after)])
         return Ragged.of_lengths(np.insert(self.values, at, filler), self.lengths() + before + after)
 
+    def followed_by(self, other: Ragged) -> Ragged:
+        """Each row, continued with the same row of ``other``."""
+        at = np.repeat(self.offsets[1:], other.lengths())
+        return Ragged(np.insert(self.values, at, other.values), self.offsets + other.offsets)
+
     def tally(self) -> tuple[Ragged, np.ndarray]:
         """The distinct values of each row in ascending order, and how often the row holds each."""
         ordered = self.with_values(self.values.copy())

@@ -120,13 +120,21 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self._offsets)
 
-    def hashes(self, stem: int | None = None) -> Ragged:
-        """A 64-bit hash of each word, or of its first ``stem`` symbols, with one row per text."""
+    def hashes(self) -> Ragged:
+        """A 64-bit hash of each word, with one row per text."""
+        addends = self._addends(self._spellings.places())
+        return Ragged(scramble(np.add.reduceat(addends, self._spellings.offsets[:-1])), self._offsets)
+
+    def stems(self, shortest: int, longest: int) -> Ragged:
+        """The beginnings of these lengths that the words have, each hashed as if it were a word."""
         places = self._spellings.places()
-        terms = scramble(((places + 1) << 32).view(np.uint64) | self._spellings.values)
-        if stem is not None:
-            terms *= places < stem
-        return Ragged(scramble(np.add.reduceat(terms, self._spellings.offsets[:-1])), self._offsets)
+        sums = np.append(np.uint64(0), np.cumsum(self._addends(places)))
+        lasts = np.flatnonzero((places >= shortest - 1) & (places < longest))
+        stems = scramble(sums[lasts + 1] - sums[lasts - places[lasts]])
+        return Ragged(stems, np.searchsorted(lasts, self._spellings.offsets[self._offsets]))
+
+    def _addends(self, places: np.ndarray) -> np.ndarray:
+        return scramble(((places + 1) << 32).view(np.uint64) | self._spellings.values)
 
 
 def word_hashes(texts: pa.Array) -> Ragged:

@@ -1,7 +1,8 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a long text toxic, so the cosine over all words would find texts on the same subject instead.
-The vectors therefore span only the terms, whole words and their stems, that the labels tie to toxicity. The
+Only the terms, whole words and their stems, that the labels tie to toxicity therefore have a dimension of their
+own. All others share one, so that a stray term in a long text differs from the same term in a short one. The
 nearest examples vote with weights that fall with their distance, and a logistic curve turns the vote into a
 probability. That curve is fitted to the votes that the examples get from one another.
 """
@@ -21,12 +22,14 @@ from tallyline.llm.block_max import BlockMaxIndex
 from tallyline.llm.counting import count_keys
 from tallyline.llm.documents import SampleBound, labelled_sample
 from tallyline.llm.ragged import Ragged
-from tallyline.llm.texts import Words, code_points, is_letter, text_columns, with_text_columns
+from tallyline.llm.texts import Words, code_points, is_letter, with_text_columns
 from tallyline.plans.lineage import workspace
 
 _EVIDENCE = "array<struct<example_id: bigint, label: int, similarity: double>>"
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (4, 7)
+# That of a term which all documents hold.
+_OTHER_TERMS_IDF = 1.0
 _CONFIDENCE_Z = 2.0
 _LEAST_ODDS_RATIO = 4
 _TERMS_PER_TOXIC_EXAMPLE = 3
@@ -43,16 +46,22 @@ class Vocabulary:
     terms: pd.Index
     idf: np.ndarray
 
-    def vectors(self, occurrences: Ragged) -> tuple[Ragged, np.ndarray]:
-        """The distinct terms of each text and their weights, ``(1 + ln tf) * idf`` scaled to unit length."""
+    def vectors(self, occurrences: Ragged, lengths: np.ndarray) -> tuple[Ragged, np.ndarray]:
+        """The distinct terms of each text and their weights, ``(1 + ln tf) * idf`` scaled to unit length.
+
+        ``lengths`` counts all terms of each text. Those that were not chosen are one more term, the last.
+        """
         terms, counts = occurrences.tally()
-        weights = (1 + np.log(counts)) * self.idf[terms.values]
+        others = Ragged(np.maximum(lengths - occurrences.lengths(), 1), np.arange(len(lengths) + 1))
+        counts = terms.with_values(counts).followed_by(others).values
+        terms = terms.padded(len(self.terms), 0, 1)
+        weights = (1 + np.log(counts)) * np.append(self.idf, _OTHER_TERMS_IDF)[terms.values]
         return terms, weights / np.sqrt(terms.with_values(weights**2).sums())[terms.owners()]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The examples that have any term, in the order of their ids, and the curve that calibrates their votes."""
+    """The examples that have a chosen term, in the order of their ids, and the curve that calibrates their votes."""
 
     vocabulary: Vocabulary
     index: BlockMaxIndex
@@ -62,6 +71,10 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+        """The rows and the cosines of the nearest examples that share a chosen term with a vector."""
+        return self.index.search(terms, weights, most, optional=1)
+
     def vote(self, rows: np.ndarray, similarities: np.ndarray) -> float:
         """The toxic share of the neighbours' weights. Places that no example fills count as distant and clean."""
         weights = 1 / (1 - similarities + _DISTANCE_OFFSET)
@@ -69,10 +82,11 @@ class ToxicityModel:
 
     def judge(self, texts: pa.Array) -> list:
         """The score and the evidence for each text."""
-        terms, weights = self.vocabulary.vectors(_occurrences(texts, self.vocabulary.terms))
+        occurrences, lengths = _occurrences(texts, self.vocabulary.terms)
+        terms, weights = self.vocabulary.vectors(occurrences, lengths)
         votes, evidence = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        for text in np.flatnonzero(terms.lengths()):
-            rows, similarities = self.index.search(terms[text], terms.with_values(weights)[text], self.neighbours)
+        for text in np.flatnonzero(occurrences.lengths()):
+            rows, similarities = self.nearest(terms[text], terms.with_values(weights)[text], self.neighbours)
             votes[text] = self.vote(rows, similarities)
             evidence[text] = list(zip(self.example_ids[rows], self.labels[rows], similarities))
         return [_logistic(self.slope * votes + self.intercept), evidence]
@@ -93,8 +107,7 @@ def fit_toxicity(
     with workspace(docs.sparkSession) as scratch:
         sample = labelled_sample(docs, labels, bound, scratch).withColumn("label", F.expr("int(label = 1)"))
         candidates = _toxic_terms(sample, most_terms * _CANDIDATES_PER_TERM)
-        found = text_columns("terms array<bigint>", lambda texts: [_occurrences(texts, candidates).to_arrow()])
-        examples = sample.withColumns(found).drop("text").toArrow().sort_by("doc_id")
+        examples = _examples(sample, candidates)
         ids, toxic = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
         occurrences = Ragged.from_arrow(examples["terms"].combine_chunks())
 
@@ -103,13 +116,13 @@ def fit_toxicity(
 
     occurrences = _places_in(occurrences, pd.Index(chosen))
     indexed = np.flatnonzero(occurrences.lengths())
-    terms, weights = vocabulary.vectors(occurrences.take(indexed))
-    index = BlockMaxIndex(terms, weights, len(chosen))
+    terms, weights = vocabulary.vectors(occurrences.take(indexed), examples["length"].to_numpy()[indexed])
+    index = BlockMaxIndex(terms, weights, len(chosen) + 1)
     model = ToxicityModel(vocabulary, index, ids[indexed], toxic[indexed], neighbours)
 
     votes = np.zeros(len(ids))
     for row, vector in enumerate(zip(terms, terms.with_values(weights))):
-        rows, similarities = index.search(*vector, neighbours + 1)
+        rows, similarities = model.nearest(*vector, neighbours + 1)
         others = np.flatnonzero(rows != row)[:neighbours]
         votes[indexed[row]] = model.vote(rows[others], similarities[others])
     slope, intercept = _fit_curve(votes, toxic)
@@ -119,18 +132,19 @@ def fit_toxicity(
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score`` and ``evidence`` to every row, from its whole ``text``, in place of columns of those names.
 
-    The evidence lists the examples that voted, nearest first and ties by id. A text without any of the model's
+    The evidence lists the examples that voted, nearest first and ties by id. A text without any of the chosen
     terms, such as a null or empty one, has no evidence and gets the score of a unanimous vote for clean.
     """
     return with_text_columns(docs, f"score double, evidence {_EVIDENCE}", model.judge)
 
 
 def _terms(texts: pa.Array) -> Ragged:
-    """Two hashes for each run of letters, in lower case: that of the word, and the complement of its stem's."""
+    """The hashes of the runs of letters, in lower case, and the complements of those of their stems."""
     points = code_points(pc.utf8_lower(texts))
     words = Words(points, is_letter(points.values))
-    whole, stems = words.hashes(), words.hashes(_STEM_LETTERS)
-    return Ragged(np.column_stack([whole.values, ~stems.values]).ravel().view(np.int64), 2 * whole.offsets)
+    stems = words.stems(*_STEM_LETTERS)
+    terms = words.hashes().followed_by(stems.with_values(~stems.values))
+    return terms.with_values(terms.values.view(np.int64))
 
 
 def _places_in(keys: Ragged, known: pd.Index) -> Ragged:
@@ -138,8 +152,21 @@ def _places_in(keys: Ragged, known: pd.Index) -> Ragged:
     return keys.with_values(places).where(places >= 0)
 
 
-def _occurrences(texts: pa.Array, terms: pd.Index) -> Ragged:
-    return _places_in(_terms(texts), terms)
+def _occurrences(texts: pa.Array, known: pd.Index) -> tuple[Ragged, np.ndarray]:
+    """The places of each text's known terms, and the number of all its terms."""
+    terms = _terms(texts)
+    return _places_in(terms, known), terms.lengths()
+
+
+def _examples(sample: DataFrame, candidates: pd.Index) -> pa.Table:
+    """The sample in the order of its ids, with each text reduced to its candidate ``terms`` and its ``length``."""
+
+    def reduced(texts: pa.Array) -> list:
+        occurrences, lengths = _occurrences(texts, candidates)
+        return [occurrences.to_arrow(), lengths]
+
+    examples = with_text_columns(sample, "terms array<bigint>, length bigint", reduced)
+    return examples.drop("text").toArrow().sort_by("doc_id")
 
 
 def _toxic_terms(sample: DataFrame, most: int) -> pd.Index:
@@ -167,7 +194,7 @@ def _covering_terms(toxic_examples: Ragged, n_terms: int) -> np.ndarray:
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
-    partial = count_keys(docs, F.lit(0), lambda texts: _occurrences(texts, terms).tally()[0])
+    partial = count_keys(docs, F.lit(0), lambda texts: _occurrences(texts, terms)[0].tally()[0])
     counted = partial.groupBy("key").agg(F.sum("count").alias("count")).toArrow()
     frequencies = np.bincount(counted["key"].to_numpy(), counted["count"].to_numpy(), len(terms))
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))

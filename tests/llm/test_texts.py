@@ -4,7 +4,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyline.llm.texts import character_ngrams, code_points, is_letter, single_spaced, slices, word_hashes
+from tallyline.llm.texts import Words, character_ngrams, code_points, is_letter, single_spaced, slices, word_hashes
 from tests.llm.support import words_of
 
 TEXTS = st.lists(st.text("aAb é漢🙂\n\x00.", max_size=12), min_size=1, max_size=6)
@@ -26,6 +26,18 @@ def test_equal_words_and_only_those_hash_alike(texts):
     assert_one_hash_per_value(list(word_hashes(sliced(texts))), [words_of(text) for text in texts])
 
 
+@given(TEXTS)
+@settings(deadline=None)
+def test_stems_hash_like_the_words_that_they_spell(texts):
+    def terms(text):
+        words = "".join(letter if letter.isalpha() else " " for letter in text).split()
+        return words + [word[:size] for word in words for size in (2, 3) if size <= len(word)]
+
+    points = code_points(sliced(texts))
+    words = Words(points, is_letter(points.values))
+    assert_one_hash_per_value(list(words.hashes().followed_by(words.stems(2, 3))), [terms(text) for text in texts])
+
+
 @given(TEXTS)
 @settings(deadline=None)
 def test_ngrams_stay_within_their_padded_words(texts):

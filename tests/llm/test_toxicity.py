@@ -23,15 +23,17 @@ def index_of(matrix, block_rows):
     return BlockMaxIndex(terms, matrix[matrix > 0], matrix.shape[1], block_rows)
 
 
+@pytest.mark.parametrize("optional", [0, 1])
 @pytest.mark.parametrize("block_rows", [1, 7, 1_000])
-def test_the_search_equals_brute_force_even_among_ties(block_rows):
+def test_the_search_equals_brute_force_even_among_ties(block_rows, optional):
     chance = np.random.default_rng(0)
     matrix = chance.integers(1, 4, (350, 20)) * (chance.random((350, 20)) < 0.15) / 4
     index = index_of(matrix[:300], block_rows)
     for query in matrix[300:]:
-        products = matrix[:300] @ query
-        best = [row for row in np.argsort(-products, kind="stable")[:5] if products[row]]
-        found, scores = index.search(np.flatnonzero(query), query[query > 0], 5)
+        terms, products = np.flatnonzero(query), matrix[:300] @ query
+        selected = matrix[:300, terms[: len(terms) - optional]].any(axis=1)
+        best = [row for row in np.argsort(-products, kind="stable") if selected[row]][:5]
+        found, scores = index.search(terms, query[terms], 5, optional)
         assert (found.tolist(), scores.tolist()) == (best, products[best].tolist())
 
 
@@ -61,6 +63,20 @@ def test_held_out_texts_are_told_apart_with_evidence(spark):
             assert 0 < score < 0.1
 
 
+def test_a_word_that_also_occurs_by_chance_is_judged_by_the_length_of_its_text(spark):
+    def with_word(seed, words):
+        return f"{prose(seed, words, 'abcdef')} grumbik"
+
+    examples = [(with_word(seed, 4), 1) for seed in range(80)] + [(with_word(seed, 2_000), 0) for seed in range(15)]
+    examples += [(insulting(seed), 1) for seed in range(80)] + [(prose(seed, 40, "abcdef"), 0) for seed in range(900)]
+    docs = corpus(spark, enumerate(text for text, _ in examples))
+    model = fit_toxicity(docs, label_table(spark, enumerate(label for _, label in examples)))
+
+    unseen = [with_word(1_000, 5), with_word(1_001, 1_500), f"{prose(1_002, 20_000, 'abcdef')} {INSULTS[0]}"]
+    scores = rows(with_toxicity(corpus(spark, enumerate(unseen)), model), "doc_id", "score")
+    assert [score > 0.7 for _, score in scores] == [True, False, True]
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, expected):
     docs = corpus(spark, [(1, "some words"), (2, "more words")])
