@@ -2,13 +2,14 @@
 
 Each half of a vector is quantised on its own, and the pair of centroids is the vector's cell. A query walks
 through the cells by the sum of its two distances, until it has met enough entries. Those are ranked exactly.
+The cell at which the walk stopped tells which others it passed, so a query carries only that one to the entries.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.ragged import Ragged, ranges
+from tallyline.llm.ragged import ranges
 from tallyline.operators.keyed import first_per_key
 from tallyline.operators.ranking import check_list_size, top_per_group
 from tallyline.plans.lineage import Scratch, lasting, workspace
-from tallyline.plans.partitioning import spread
+from tallyline.plans.partitioning import shuffle_partitions, spread
 from tallyline.sources.literals import literal_table
 
 _RESULT_SCHEMA = "query_id bigint, rank int, vec_id bigint, score double"
@@ -31,6 +32,10 @@ _ENTRIES_PER_CELL = 16
 _SAMPLE_ROWS_PER_CENTROID = 16
 _KMEANS_ITERATIONS = 12
 _QUANTISED_AT_ONCE = 2_048
+_QUERIES_AT_ONCE = 32
+_LEAST_SEGMENT_ROWS = 4_096
+# A squared distance that comes from a matrix product errs by far less than this share of the two squared lengths.
+_ROUNDING = 1e-11
 
 
 @dataclass(frozen=True)
@@ -39,13 +44,13 @@ class SearchSettings:
 
     The centroids are fitted on at most ``sample_rows`` vectors, which also bounds the number of cells. At most
     ``calibration_queries`` queries are answered by brute force, to measure how many entries a query must meet
-    for ``recall``. One task compares about ``segment_rows`` entries with about ``block_queries`` queries.
+    for ``recall``. One task compares up to about ``segment_rows`` entries with about ``block_queries`` queries.
     """
 
     recall: float = 0.97
     sample_rows: int = 16_384
     calibration_queries: int = 100
-    segment_rows: int = 4_096
+    segment_rows: int = 65_536
     block_queries: int = 8_192
 
 
@@ -105,6 +110,17 @@ class Quantiser:
             if j == 0 and i + 1 < len(rows):
                 heapq.heappush(heap, (to_row[i + 1] + to_column[0], i + 1, 0))
 
+    def passed(self, queries: np.ndarray, last_cells: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each query, which of the cells are no further from it than the one at which its walk stopped."""
+        halves = zip(np.array_split(queries, 2, axis=1), (self.first, self.second))
+        to_row, to_column = (_squares(centroids) - 2 * half @ centroids.T for half, centroids in halves)
+        rows, columns = np.divmod(last_cells, len(self.second))
+        each = np.arange(len(queries))
+        lengths = _squares(queries) + _squares(self.first[rows]) + _squares(self.second[columns])
+        reach = to_row[each, rows] + to_column[each, columns] + _ROUNDING * lengths
+        rows, columns = np.divmod(cells, len(self.second))
+        return to_row[:, rows] + to_column[:, columns] <= reach[:, None]
+
 
 @dataclass(frozen=True)
 class Directory:
@@ -126,20 +142,18 @@ class Directory:
             met += self.sizes[cell]
         return before
 
-    def probes(self, query: np.ndarray, entries: int) -> tuple[np.ndarray, Ragged]:
-        """Segments, and in each the nearest cells that together hold so many entries. A crowded cell spans several."""
-        visited = []
+    def probe(self, query: np.ndarray, entries: int) -> tuple[int, np.ndarray]:
+        """The cell by which the query has met so many entries, and their segments. A crowded cell spans several."""
+        cells = []
         for cell in self.quantiser.walk(query):
-            if size := self.sizes[cell]:
-                visited.append(cell)
+            if size := self.sizes.item(cell):
+                cells.append(cell)
                 entries -= size
                 if entries <= 0:
                     break
-        cells = np.sort(visited)
-        first = self.starts[cells] // self.segment_rows
-        spanned = (self.starts[cells] + self.sizes[cells] - 1) // self.segment_rows - first + 1
-        segments, cuts = np.unique(ranges(first, spanned), return_index=True)
-        return segments, Ragged(np.repeat(cells, spanned), np.append(cuts, spanned.sum()))
+        starts, sizes = self.starts[cells], self.sizes[cells]
+        first = starts // self.segment_rows
+        return cells[-1], np.unique(ranges(first, (starts + sizes - 1) // self.segment_rows - first + 1))
 
 
 @dataclass(frozen=True)
@@ -167,18 +181,17 @@ class MultiIndex:
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
         starts = np.cumsum(sizes) - sizes
         cells = pa.table({"cell": np.arange(len(sizes)), "start": starts, "size": sizes})
-        directory = Directory(quantiser, starts, sizes, settings.segment_rows)
+        even_share = max(int(sizes.sum()) // shuffle_partitions(entries), _LEAST_SEGMENT_ROWS)
+        directory = Directory(quantiser, starts, sizes, min(even_share, settings.segment_rows))
         return cls(entries, vectors.sparkSession.createDataFrame(cells), directory, settings)
 
     def entries_needed(self, queries: DataFrame, k: int) -> int:
         """How many entries a query must meet, measured by where the true neighbours of some queries lie."""
-        sample = _drawn(queries, self.settings.calibration_queries)
+        sample = _drawn(queries.select("vec_id", "embedding"), self.settings.calibration_queries)
         asked = dict(zip(sample["vec_id"].to_pylist(), _matrix(sample["embedding"])))
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                everything = np.arange(len(batch))
-                yield _rerank(batch, [(query_id, query, everything) for query_id, query in asked.items()], k)
+            return (_rerank(batch, sample, k) for batch in batches)
 
         true = _nearest(self.entries.mapInArrow(brute_force, _FOUND_SCHEMA), k)
         needed = []
@@ -194,17 +207,15 @@ class MultiIndex:
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, query in enumerate(_matrix(batch["embedding"])):
-                    segments, cells = directory.probes(query, entries)
+                    last_cell, segments = directory.probe(query, entries)
                     repeated = batch.take(np.full(len(segments), row)).append_column("segment", pa.array(segments))
-                    yield repeated.append_column("cells", cells.to_arrow())
+                    yield repeated.append_column("last_cell", pa.repeat(last_cell, len(segments)))
 
         def rerank(segment: pa.Table, probes: pa.Table) -> pa.Table:
-            cells, asking = segment["cell"].to_numpy(), probes["vec_id"].to_pylist()
-            met = (np.flatnonzero(np.isin(cells, probed.values)) for probed in probes["cells"])
-            return pa.table(_rerank(segment, zip(asking, _matrix(probes["embedding"]), met), k))
+            return pa.table(_rerank(segment, probes, k, directory.quantiser))
 
         blocks = max(math.ceil(queries.count() / self.settings.block_queries), 1)
-        schema = f"{queries.schema.toDDL()}, segment bigint, cells array<bigint>"
+        schema = f"{queries.schema.toDDL()}, segment bigint, last_cell bigint"
         probes = spread(queries, "vec_id").mapInArrow(probe, schema)
         probes = probes.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
         segments = self.entries.join(F.broadcast(self.cells), "cell").selectExpr(
@@ -235,23 +246,44 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(embeddings), len(values) // max(len(embeddings), 1))
 
 
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    """The squared length of each vector."""
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
 def _rerank(
-    entries: pa.Table | pa.RecordBatch, asked: Iterable[tuple[int, np.ndarray, np.ndarray]], k: int
+    entries: pa.Table | pa.RecordBatch, queries: pa.Table, k: int, quantiser: Quantiser | None = None
 ) -> pa.RecordBatch:
-    """The ``k`` nearest entries for each query, which is given as its id, its vector and the rows that it meets."""
+    """Each query's ``k`` nearest entries. Given a quantiser, a query meets only those up to its ``last_cell``."""
     ids, cells, vectors = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), _matrix(entries["embedding"])
+    distinct_cells, cell_places = np.unique(cells, return_inverse=True)
     found = [(ids[:0], ids[:0], cells[:0], np.zeros(0))]
-    for query_id, query, rows in asked:
-        if len(rows := rows[ids[rows] != query_id]):
-            differences = vectors[rows] - query
-            scores = np.sqrt(np.einsum("ij,ij->i", differences, differences))
+    for some in queries.to_batches(_QUERIES_AT_ONCE) if len(entries) and len(queries) else ():
+        points, met = _matrix(some["embedding"]), np.ones((len(some), len(entries)), bool)
+        if quantiser:
+            met = quantiser.passed(points, some["last_cell"].to_numpy(), distinct_cells).take(cell_places, axis=1)
+        for query_id, point, rows in zip(some["vec_id"].to_pylist(), points, _shortlists(vectors, points, met, k + 1)):
+            rows = rows[ids[rows] != query_id]
+            scores = np.sqrt(_squares(vectors[rows] - point))
             best = np.lexsort((ids[rows], scores))[:k]
             found.append((np.full(len(best), query_id), ids[rows[best]], cells[rows[best]], scores[best]))
     return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "cell", "score"])
 
 
+def _shortlists(vectors: np.ndarray, queries: np.ndarray, met: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Of the rows that each query has ``met``, all that one matrix product cannot rule out of its ``size`` nearest."""
+    rows = np.flatnonzero(met.any(axis=0))
+    vectors, met = vectors.take(rows, axis=0), met.take(rows, axis=1)
+    if len(rows) > size:
+        lengths = _squares(vectors)
+        at_most = np.where(met, lengths * (1 + _ROUNDING) - 2 * queries @ vectors.T, np.inf)
+        limits = np.partition(at_most, size - 1, axis=1)[:, size - 1] + 2 * _ROUNDING * _squares(queries)
+        met &= at_most - 2 * _ROUNDING * lengths <= limits[:, None]
+    return (rows[listed] for listed in met)
+
+
 def _nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    half_norms = (centroids**2).sum(axis=1) / 2
+    half_norms = _squares(centroids) / 2
     parts = np.array_split(points, len(points) // _QUANTISED_AT_ONCE + 1)
     return np.concatenate([(half_norms - part @ centroids.T).argmin(axis=1) for part in parts])
 

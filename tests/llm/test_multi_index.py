@@ -29,6 +29,20 @@ def test_cells_are_walked_in_order_of_their_summed_distance():
     assert quantiser.cells(query[None]) == next(quantiser.walk(query))
 
 
+def test_the_last_cell_of_a_walk_tells_which_cells_it_passed():
+    queries = clustered(200).astype(float)
+    quantiser = Quantiser.fit(queries, 7)
+    walks = [list(quantiser.walk(query))[: 1 + number % 49] for number, query in enumerate(queries)]
+    passed = quantiser.passed(queries, np.array([walk[-1] for walk in walks]), np.arange(49))
+    assert [np.flatnonzero(row).tolist() for row in passed] == [sorted(walk) for walk in walks]
+
+
+def test_neighbours_are_ranked_exactly_where_a_matrix_product_cannot_tell_them_apart(spark):
+    vectors = vector_table(spark, ((vec_id, [1e9, (40 - vec_id) / 1_024]) for vec_id in range(40)))
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 20"), 3)
+    assert rows(found, "rank", "vec_id", "score") == [(1, 19, 1 / 1_024), (2, 21, 1 / 1_024), (3, 18, 2 / 1_024)]
+
+
 @pytest.mark.parametrize("blur", [0, 1e-3])
 def test_recall_when_copies_of_a_vector_fill_a_third_of_the_table(spark, many_partitions, blur):
     points = clustered(3_000)
