@@ -22,6 +22,7 @@ from tallyline.plans.side_data import collect_side
 TURNS = "array<struct<role: string, text: string>>"
 
 _EACH = "[]."
+_TASK_TURNS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def with_turns(records: DataFrame, layouts: Layouts = COMMON_LAYOUTS) -> DataFra
     return records.withColumns(columns).withColumn("turns", F.coalesce(*readings))
 
 
-def gather_turns(rows: DataFrame, most_turns: int = 256, task_turns: int = 1_000_000) -> DataFrame:
+def gather_turns(rows: DataFrame, most_turns: int = 256, task_turns: int = _TASK_TURNS) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into rows of ``conv_id``, ``part`` and ``turns``.
 
     A conversation of more than ``most_turns`` continues in further parts, counted from 0. Every row is a turn,
@@ -131,7 +132,7 @@ def gather_turns(rows: DataFrame, most_turns: int = 256, task_turns: int = 1_000
     said = _turn(F.col("role"), F.col("text")).alias("said")
     turns = rows.where("conv_id IS NOT NULL").select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", said)
     order = ["unnumbered", "turn", "said"]
-    huge = [row.conv_id for row in collect_side(turns.groupBy("conv_id").count().where(F.col("count") > task_turns))]
+    huge = huge_conversations(rows, task_turns)
     is_huge = F.col("conv_id").isin(huge)
 
     place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
@@ -142,6 +143,12 @@ def gather_turns(rows: DataFrame, most_turns: int = 256, task_turns: int = 1_000
     return parts.union(_in_parts(placed, most_turns))
 
 
+def huge_conversations(rows: DataFrame, task_turns: int = _TASK_TURNS) -> list[int]:
+    """The ids with more than ``task_turns`` rows. Only their parts does ``gather_turns`` spread over partitions."""
+    sizes = rows.where("conv_id IS NOT NULL").groupBy("conv_id").count()
+    return [row.conv_id for row in collect_side(sizes.where(F.col("count") > task_turns))]
+
+
 def _in_parts(placed: DataFrame, most_turns: int) -> DataFrame:
     parts = placed.groupBy("conv_id", F.expr(f"(place - 1) div {most_turns} AS part"))
     return parts.agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
