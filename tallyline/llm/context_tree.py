@@ -31,14 +31,16 @@ _SPLIT_DEPTH = 2
 # A subtree has at most 256 ** (depth - 1) grams, which one task must be able to hold.
 DEPTHS = range(_SPLIT_DEPTH, 5)
 _GRAMS_PER_GROUP = 200_000
+_GRAMS_PER_INSTALMENT = 256 * 1024
 
 
-def byte_grams(texts: Ragged, depth: int) -> Ragged:
-    """One gram for each byte of each text, and one for its end."""
-    padded = texts.padded(END, 7, 1)
-    eights = np.ndarray(len(padded.values) - 7, ">u8", padded.values, strides=(1,)).astype(np.uint64)
-    counts = texts.lengths() + 1
-    return Ragged.of_lengths(eights[ranges(padded.offsets[:-1], counts)] & np.uint64(_key_mask(depth)), counts)
+def byte_grams(texts: Ragged, depth: int) -> Iterator[Ragged]:
+    """One gram for each byte of each text, and one for its end. Those of a long text come in instalments."""
+    padded, mask = texts.padded(END, 7, 1), np.uint64(_key_mask(depth))
+    eights = np.ndarray(len(padded.values) - 7, ">u8", padded.values, strides=(1,))
+    for done in range(0, texts.lengths().max() + 1, _GRAMS_PER_INSTALMENT):
+        counts = np.clip(texts.lengths() + 1 - done, 0, _GRAMS_PER_INSTALMENT)
+        yield Ragged.of_lengths(eights[ranges(padded.offsets[:-1] + done, counts)] & mask, counts)
 
 
 def gram_costs(grams: DataFrame, depth: int) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,8 @@ from tallyline.llm.ragged import Ragged
 from tallyline.llm.texts import slices, text_columns, whole_text
 from tallyline.plans.lineage import Scratch
 
-# Gives the keys of each text of a slice, as integers of up to 64 bits.
-KeysOf = Callable[[pa.Array], Ragged]
+# Gives the keys of each text of a slice, as integers of up to 64 bits, in one or more instalments.
+KeysOf = Callable[[pa.Array], Iterable[Ragged]]
 
 _MOST_PENDING_COUNTS = 1_000_000
 
@@ -25,7 +26,7 @@ _MOST_PENDING_COUNTS = 1_000_000
 def count_keys(docs: DataFrame, group: Column, keys_of: KeysOf) -> DataFrame:
     """Rows of ``group``, ``key`` and ``count`` that add up to the occurrences of each key in each group's texts.
 
-    Every task adds up what it has read before it emits anything. Rows with a null group are skipped.
+    A task adds up each batch of texts before it emits anything. Rows with a null group are skipped.
     """
     rows = docs.select(group.alias("group"), whole_text()).where("group IS NOT NULL")
 
@@ -40,11 +41,11 @@ def count_keys(docs: DataFrame, group: Column, keys_of: KeysOf) -> DataFrame:
 
 def _tallies(texts: pa.Array, keys_of: KeysOf) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     pending: list[pa.StructArray] = []
-    for part in slices(texts):
+    for keys in chain.from_iterable(map(keys_of, slices(texts))):
         if sum(map(len, pending)) > _MOST_PENDING_COUNTS:
             yield _merged(pending)
             pending = []
-        pending.append(pc.value_counts(keys_of(part).values.astype(np.int64)))
+        pending.append(pc.value_counts(keys.values.astype(np.int64)))
     yield _merged(pending)
 
 
@@ -101,9 +102,12 @@ def _common_sums(table: KeyValues, most: int, rest: str) -> dict[str, Column]:
     columns = [np.append(common[name].to_numpy(), 0.0) for name in table.values]
 
     def add_up(texts: pa.Array) -> list:
-        keys = keys_of(texts)
-        keys = keys.with_values(keys.values.astype(np.int64))
-        places = index.get_indexer(keys.values)
-        return [*(keys.with_values(column[places]).sums() for column in columns), keys.where(places < 0).to_arrow()]
+        sums, rare = np.zeros((len(columns), len(texts))), []
+        for keys in keys_of(texts):
+            keys = keys.with_values(keys.values.astype(np.int64))
+            places = index.get_indexer(keys.values)
+            sums += [keys.with_values(column[places]).sums() for column in columns]
+            rare.append(keys.where(places < 0))
+        return [*sums, Ragged.joined(rare).to_arrow()]
 
     return text_columns(", ".join([*(f"{name} double" for name in table.values), f"{rest} array<bigint>"]), add_up)

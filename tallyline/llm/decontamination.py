@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.documents import text_version
-from tallyline.llm.qgram_filter import PassageIndex
-from tallyline.llm.texts import code_points, single_spaced, slices, whole_text, with_text_columns
+from tallyline.llm.qgram_filter import PassageIndex, best_occurrences
+from tallyline.llm.texts import code_points, pieces, single_spaced, slices, whole_text, with_text_columns
 from tallyline.plans.lineage import lasting, workspace
 from tallyline.sources.literals import literal_table
 
@@ -80,24 +80,30 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return docs.join(leaks, docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (text_version() == leaks["version"]), "anti")
 
 
+def locate_passages(index: PassageIndex, texts: pa.Array) -> np.ndarray:
+    """What ``PassageIndex.find`` gives for the normalised texts, with the positions of the original ones."""
+    found, before = [], np.zeros(len(texts), np.int64)
+    for piece, overlapping in zip(pieces(texts), pieces(texts, more_words=index.longest_occurrence)):
+        points = code_points(pc.utf8_lower(overlapping))
+        normal, origins = single_spaced(points)
+        rows, passages, edits, starts, ends = index.find(normal).T
+        shift = (before - points.offsets[:-1])[rows]
+        first, last = (origins[normal.offsets[rows] + place] + shift for place in (starts, ends - 1))
+        found.append(np.column_stack([rows, passages, edits, first, last + 1]))
+        before += pc.utf8_length(piece).to_numpy()
+    return best_occurrences(found)
+
+
 def _search_for(passages: pa.Table, texts: DataFrame, search: LeakSearch) -> DataFrame:
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = PassageIndex(code_points(passages["text"].combine_chunks()), search.q, search.error_rate)
         for batch in batches:
             first = 0
             for part in slices(batch["text"]):
-                rows, numbers, *occurrence = _find(index, part)
+                rows, numbers, *occurrence = locate_passages(index, part).T
                 documents = batch.select(["doc_id", "version"]).take(rows + first)
                 quoted = passages.select(["item_id", "passage"]).take(numbers)
                 yield from pa.table([*documents.columns, *quoted.columns, *occurrence], _LEAK_COLUMNS).to_batches()
                 first += len(part)
 
     return texts.mapInArrow(search_partition, _LEAK_SCHEMA)
-
-
-def _find(index: PassageIndex, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    points = code_points(pc.utf8_lower(texts))
-    normal, origins = single_spaced(points)
-    rows, passages, edits, starts, ends = index.find(normal).T
-    first, last = (origins[normal.offsets[rows] + place] - points.offsets[rows] for place in (starts, ends - 1))
-    return rows, passages, edits, first, last + 1

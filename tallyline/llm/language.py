@@ -6,7 +6,9 @@ belongs to the language in whose profile the n-grams of its own profile are leas
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,13 +19,16 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.counting import count_keys
 from tallyline.llm.ragged import Ragged
-from tallyline.llm.texts import character_ngrams, code_points, is_letter, text_columns
+from tallyline.llm.texts import character_ngrams, code_points, is_letter, pieces, text_columns
 from tallyline.operators.ranking import top_per_group
 from tallyline.plans.lineage import workspace
 from tallyline.plans.side_data import collect_side
 
 UNDETERMINED = "und"
 
+# Distinct n-grams in ascending order, and how often each occurs.
+_Tally = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -39,7 +44,7 @@ class LanguageProfiles:
         """The nearest language of each text, and its score."""
         if not self.languages:
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        own = Ragged.of_rows([_ranked(row)[: self.size] for row in letter_ngrams(texts, self.longest)])
+        own = _commonest(letter_ngrams(texts, self.longest), self.size)
         ranks = self.ranks[self.ngrams.get_indexer(own.values)]
         distances = own.with_values(np.where(ranks < 0, self.size, np.abs(ranks - own.places()[:, None]))).sums()
         worst = own.lengths() * self.size
@@ -48,9 +53,11 @@ class LanguageProfiles:
         return [pa.array([*self.languages, UNDETERMINED]).take(nearest), scores]
 
 
-def letter_ngrams(texts: pa.Array, longest: int) -> Ragged:
-    points = code_points(pc.utf8_lower(texts))
-    return character_ngrams(points, is_letter(points.values), range(1, longest + 1))
+def letter_ngrams(texts: pa.Array, longest: int) -> Iterator[Ragged]:
+    """The n-grams of each text, piece by piece."""
+    for piece in pieces(texts):
+        points = code_points(pc.utf8_lower(piece))
+        yield character_ngrams(points, is_letter(points.values), range(1, longest + 1))
 
 
 def fit_profiles(docs: DataFrame, size: int = 300, longest: int = 3) -> LanguageProfiles:
@@ -92,6 +99,14 @@ def _language_columns(profiles: LanguageProfiles) -> dict[str, Column]:
     return text_columns("lang_pred string, score double", profiles.identify)
 
 
-def _ranked(ngrams: np.ndarray) -> np.ndarray:
-    distinct, counts = np.unique(ngrams, return_counts=True)
-    return distinct[np.argsort(-counts, kind="stable")]
+def _commonest(ngrams: Iterable[Ragged], most: int) -> Ragged:
+    """The profile of each text, from the n-grams of all its pieces."""
+    by_piece = ([np.unique(row, return_counts=True) for row in piece] for piece in ngrams)
+    tallies = reduce(lambda so_far, more: list(map(_added, so_far, more)), by_piece)
+    return Ragged.of_rows([distinct[np.argsort(-counts, kind="stable")[:most]] for distinct, counts in tallies])
+
+
+def _added(one: _Tally, other: _Tally) -> _Tally:
+    ngrams, counts = map(np.concatenate, zip(one, other))
+    distinct, places = np.unique(ngrams, return_inverse=True)
+    return distinct, np.bincount(places, counts)

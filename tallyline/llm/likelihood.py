@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyline.llm.context_tree import DEPTHS, byte_grams, gram_costs
 from tallyline.llm.counting import KeysOf, KeyValues, count_keys, sum_values
 from tallyline.llm.ragged import Ragged
-from tallyline.llm.texts import single_spaced, utf8_bytes, word_hashes
+from tallyline.llm.texts import pieces, single_spaced, utf8_bytes, word_hashes
 from tallyline.plans.lineage import lasting, workspace
 
 
@@ -36,9 +37,9 @@ def score_likelihood(
     if depth not in DEPTHS:
         raise ValueError(f"the depth must be from {DEPTHS[0]} to {DEPTHS[-1]} bytes, not {depth}")
 
-    def grams_of(texts: pa.Array) -> Ragged:
-        words, _ = single_spaced(utf8_bytes(pc.ascii_trim_whitespace(pc.ascii_lower(texts))))
-        return byte_grams(words, depth)
+    def grams_of(texts: pa.Array) -> Iterator[Ragged]:
+        trimmed = pieces(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+        return byte_grams(Ragged.joined(single_spaced(utf8_bytes(piece))[0] for piece in trimmed), depth)
 
     with workspace(docs.sparkSession) as scratch:
         grams = scratch.materialize(_occurrences(docs, is_training, grams_of))
@@ -75,6 +76,6 @@ def _occurrences(docs: DataFrame, is_training: Column, keys_of: KeysOf) -> DataF
     return partial.groupBy("key").agg(*map(F.expr, sums))
 
 
-def _tokens(texts: pa.Array) -> Ragged:
+def _tokens(texts: pa.Array) -> list[Ragged]:
     """The words' hashes, and 0 for the end."""
-    return word_hashes(texts).padded(0, 0, 1)
+    return [word_hashes(texts).padded(0, 0, 1)]

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.documents import with_document
-from tallyline.llm.texts import Words, whole_text, with_text_columns
+from tallyline.llm.texts import whole_text, with_text_columns, word_counts
 from tallyline.operators.keyed import first_per_key
 from tallyline.operators.ordered import repeat_rows
 from tallyline.plans.lineage import Scratch, lasting, workspace
@@ -72,7 +72,7 @@ def plan_mix(
         raise ValueError(f"a block needs more than {2 * _CONSTRAINTS} documents")
     spark = docs.sparkSession
     with workspace(spark) as scratch:
-        sized = with_text_columns(docs, "size bigint", lambda texts: [Words.between_blanks(texts).counts()])
+        sized = with_text_columns(docs, "size bigint", lambda texts: [word_counts(texts)])
         sized = sized.where("doc_id IS NOT NULL").select("doc_id", "source", "size", _version().alias("version"))
         sized = scratch.materialize(first_per_key(sized, ["doc_id"], ["version"]))
 

@@ -8,7 +8,7 @@ only the bands that reach the bound are aligned. No occurrence within the budget
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +23,12 @@ _HITS_AT_ONCE = 1_000_000
 _BANDS_AT_ONCE = 1_024
 
 
+def best_occurrences(found: Sequence[np.ndarray]) -> np.ndarray:
+    """Of rows of text, passage, edits, start and end, the least for each text and passage, in order."""
+    ordered = np.unique(np.concatenate(found), axis=0)
+    return ordered[np.diff(ordered[:, :2], axis=0, prepend=-1).any(axis=1)]
+
+
 class PassageIndex:
     """The q-grams of passages of at least ``q`` code points, with the edits that each passage allows.
 
@@ -34,6 +40,7 @@ class PassageIndex:
         self.budgets = np.minimum((self._lengths * error_rate).astype(np.int64), self._lengths // q - 1)
         self._least_shared = self._lengths + 1 - q * (self.budgets + 1)
         self._longest, self._most_edits = int(self._lengths.max()), int(self.budgets.max())
+        self.longest_occurrence = self._longest + self._most_edits
         # A band is two strips, each of more diagonals than any budget has edits.
         self._strip_bits, self._place_bits = self._most_edits.bit_length(), self._longest.bit_length()
 
@@ -62,8 +69,7 @@ class PassageIndex:
             for start in range(0, len(rows), _BANDS_AT_ONCE):
                 part = slice(start, start + _BANDS_AT_ONCE)
                 found.append(self._align(texts, rows[part], passages[part], diagonals[part]))
-        found = np.unique(np.concatenate(found), axis=0)
-        return found[np.diff(found[:, :2], axis=0, prepend=-1).any(axis=1)]
+        return best_occurrences(found)
 
     def _band_width(self) -> int:
         """Two strips, and on either side the diagonals that an alignment can reach from them."""
@@ -87,8 +93,7 @@ class PassageIndex:
         counts = self._slot_starts.take(slots + 1) - starts
         cuts = np.flatnonzero(np.diff(np.cumsum(counts) // _HITS_AT_ONCE, prepend=-1))
         for first, end in pairwise([*cuts, len(positions)]):
-            # Stretches overlap by the longest occurrence.
-            part = slice(first, np.searchsorted(positions, positions[end - 1] + self._longest + self._most_edits))
+            part = slice(first, np.searchsorted(positions, positions[end - 1] + self.longest_occurrence))
             yield self._count(np.repeat(positions[part], counts[part]), ranges(starts[part], counts[part]))
 
     def _count(self, positions: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ softmax layer turns that into probabilities. Both are trained by stochastic grad
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,16 @@ from pyspark.sql import DataFrame
 
 from tallyline.llm.documents import SampleBound, labelled_sample
 from tallyline.llm.ragged import Ragged
-from tallyline.llm.texts import Words, character_ngrams, code_points, is_blank, scramble, slices, with_text_columns
+from tallyline.llm.texts import (
+    Words,
+    character_ngrams,
+    code_points,
+    is_blank,
+    pieces,
+    scramble,
+    slices,
+    with_text_columns,
+)
 from tallyline.plans.lineage import workspace
 
 # Every document moves the output layer, so it learns more slowly than the embeddings.
@@ -28,15 +38,21 @@ class Subwords:
     bucket_bits: int = 18
     orders: range = range(2, 5)
 
-    def buckets(self, texts: pa.Array) -> list[Ragged]:
-        """The buckets of each text's words and end mark, of its word pairs, and of its character n-grams."""
-        points = code_points(texts)
-        in_word = ~is_blank(points.values)
-        words = Words(points, in_word).hashes()
+    def buckets(self, texts: pa.Array) -> Iterator[Ragged]:
+        """In instalments, the buckets of each text's character n-grams, words, end mark and word pairs."""
+        for hashes in self._features(texts):
+            yield hashes.with_values((hashes.values & (2**self.bucket_bits - 1)).astype(np.int32))
+
+    def _features(self, texts: pa.Array) -> Iterator[Ragged]:
+        words_by_piece = []
+        for points in map(code_points, pieces(texts)):
+            in_word = ~is_blank(points.values)
+            words_by_piece.append(Words(points, in_word).hashes())
+            yield character_ngrams(points, in_word, self.orders)
+        words = Ragged.joined(words_by_piece)
+        yield words.padded(0, 0, 1)
         # A pair is hashed by the difference of its words, so that all immediate repeats share one vector.
-        pairs = words.with_values(scramble(words.values - np.roll(words.values, 1) + 1)).where(words.places() > 0)
-        kinds = (words.padded(0, 0, 1), pairs, character_ngrams(points, in_word, self.orders))
-        return [kind.with_values((kind.values & (2**self.bucket_bits - 1)).astype(np.int32)) for kind in kinds]
+        yield words.with_values(scramble(words.values - np.roll(words.values, 1) + 1)).where(words.places() > 0)
 
 
 @dataclass(frozen=True)
@@ -87,9 +103,11 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     subwords, log_odds = model.subwords, model.embeddings @ (model.output[:, 1] - model.output[:, 0])
 
     def score(texts: pa.Array) -> list:
-        kinds = subwords.buckets(texts)
-        total = sum(kind.with_values(log_odds.take(kind.values)).sums() for kind in kinds)
-        return [(1 + np.tanh(total / sum(kind.lengths() for kind in kinds) / 2)) / 2]
+        total, features = np.zeros((2, len(texts)))
+        for buckets in subwords.buckets(texts):
+            total += buckets.with_values(log_odds.take(buckets.values)).sums()
+            features += buckets.lengths()
+        return [(1 + np.tanh(total / features / 2)) / 2]
 
     return with_text_columns(docs, "score double", score)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -30,6 +30,12 @@ class Ragged:
     def of_rows(cls, rows: Sequence[np.ndarray]) -> Ragged:
         return cls.of_lengths(np.concatenate(rows), [len(row) for row in rows])
 
+    @classmethod
+    def joined(cls, parts: Iterable[Ragged]) -> Ragged:
+        """Each row of the first part, continued with the same row of all later ones."""
+        first, *later = parts
+        return cls.of_rows([np.concatenate(rows) for rows in zip(first, *later)]) if later else first
+
     @classmethod
     def from_arrow(cls, lists: pa.ListArray) -> Ragged:
         return cls.of_lengths(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())

@@ -1,12 +1,14 @@
 """Whole texts as numpy arrays of bytes, code points, word hashes and character n-gram hashes.
 
-A task works on a slice of its texts at a time, so its memory follows the longest text and not the partition.
+These arrays take dozens of times the size of their text. A task therefore works on one *slice* of its texts at
+a time, and goes through a long text in *pieces* that end between words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import pairwise
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from tallyline.llm.ragged import Ragged
 SPACE = ord(" ")
 
 _SLICE_BYTES = 256 * 1024
+_PIECE_BYTES = 256 * 1024
 _ROW_OVERHEAD_BYTES = 64
 
 # The multipliers of the SplitMix64 finalizer, and 2**32 divided by the golden ratio.
@@ -62,6 +65,20 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
 
 
+def pieces(texts: pa.Array, more_words: int = 0) -> Iterable[pa.Array]:
+    """The first piece of every text, then the second and so on. A text that has ended has empty pieces.
+
+    A piece ends where a word begins, so a run without white space is never cut. It goes on for ``more_words``
+    into the pieces after it.
+    """
+    symbols = utf8_bytes(texts)
+    if symbols.lengths().max(initial=0) <= _PIECE_BYTES:
+        return [texts]
+    piece = re.compile(rb"(.{1,%d}\S*\s*)(?=((?:\S+\s*){0,%d}))" % (_PIECE_BYTES, more_words), re.DOTALL)
+    cut = [(match[1] + match[2] for match in piece.finditer(text)) for text in symbols]
+    return (pa.array(layer, pa.string()) for layer in zip_longest(*cut, fillvalue=b""))
+
+
 def utf8_bytes(texts: pa.Array) -> Ragged:
     texts = texts.cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -139,7 +156,11 @@ class Words:
 
 def word_hashes(texts: pa.Array) -> Ragged:
     """The hashes of the words between ASCII white space, with A to Z in lower case."""
-    return Words.between_blanks(pc.ascii_lower(texts)).hashes()
+    return Ragged.joined(Words.between_blanks(pc.ascii_lower(piece)).hashes() for piece in pieces(texts))
+
+
+def word_counts(texts: pa.Array) -> np.ndarray:
+    return sum(Words.between_blanks(piece).counts() for piece in pieces(texts))
 
 
 def character_ngrams(points: Ragged, in_word: np.ndarray, orders: range) -> Ragged:

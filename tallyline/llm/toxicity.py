@@ -22,7 +22,7 @@ from tallyline.llm.block_max import BlockMaxIndex
 from tallyline.llm.counting import count_keys
 from tallyline.llm.documents import SampleBound, labelled_sample
 from tallyline.llm.ragged import Ragged
-from tallyline.llm.texts import Words, code_points, is_letter, with_text_columns
+from tallyline.llm.texts import Words, code_points, is_letter, pieces, with_text_columns
 from tallyline.plans.lineage import workspace
 
 _EVIDENCE = "array<struct<example_id: bigint, label: int, similarity: double>>"
@@ -154,8 +154,12 @@ def _places_in(keys: Ragged, known: pd.Index) -> Ragged:
 
 def _occurrences(texts: pa.Array, known: pd.Index) -> tuple[Ragged, np.ndarray]:
     """The places of each text's known terms, and the number of all its terms."""
-    terms = _terms(texts)
-    return _places_in(terms, known), terms.lengths()
+    places, lengths = zip(*((_places_in(terms, known), terms.lengths()) for terms in map(_terms, pieces(texts))))
+    return Ragged.joined(places), sum(lengths)
+
+
+def _distinct_terms(texts: pa.Array) -> Ragged:
+    return Ragged.joined(_terms(piece).tally()[0] for piece in pieces(texts)).tally()[0]
 
 
 def _examples(sample: DataFrame, candidates: pd.Index) -> pa.Table:
@@ -172,7 +176,7 @@ def _examples(sample: DataFrame, candidates: pd.Index) -> pa.Table:
 def _toxic_terms(sample: DataFrame, most: int) -> pd.Index:
     """The terms whose examples are toxic far more often than usual, by the lower Wilson bound, surest first."""
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
-    partial = count_keys(sample, F.col("label"), lambda texts: _terms(texts).tally()[0])
+    partial = count_keys(sample, F.col("label"), lambda texts: [_distinct_terms(texts)])
     toxic, total, z = F.sum(F.col("count") * F.col("group")), F.sum("count"), _CONFIDENCE_Z
     least_share = (toxic + z**2 / 2 - z * F.sqrt(toxic * (total - toxic) / total + z**2 / 4)) / (total + z**2)
     needed = _LEAST_ODDS_RATIO * usual / (_LEAST_ODDS_RATIO * usual + 1 - usual)
@@ -194,7 +198,7 @@ def _covering_terms(toxic_examples: Ragged, n_terms: int) -> np.ndarray:
 
 
 def _inverse_frequencies(docs: DataFrame, terms: pd.Index) -> np.ndarray:
-    partial = count_keys(docs, F.lit(0), lambda texts: _occurrences(texts, terms)[0].tally()[0])
+    partial = count_keys(docs, F.lit(0), lambda texts: [_occurrences(texts, terms)[0].tally()[0]])
     counted = partial.groupBy("key").agg(F.sum("count").alias("count")).toArrow()
     frequencies = np.bincount(counted["key"].to_numpy(), counted["count"].to_numpy(), len(terms))
     return 1 + np.log((1 + docs.count()) / (1 + frequencies))
