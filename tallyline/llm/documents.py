@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.llm.sampling import draw_order, drawn
 from tallyline.llm.texts import whole_text
 from tallyline.plans.lineage import Scratch
 
@@ -36,12 +37,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, scra
 
     Null ids and labels are skipped. A repeated id counts once, with its greatest label and text.
     """
-    draw = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.select("doc_id", F.col("label").cast("int")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(*draw).limit(bound.rows)
-    found = docs.select("doc_id", whole_text()).join(F.broadcast(drawn), "doc_id")
+    chosen = drawn(known.groupBy("doc_id").agg(F.max("label").alias("label")), "doc_id", bound.rows)
+    found = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
     sample = scratch.materialize(found.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
 
     sizes = sample.select("doc_id", F.octet_length("text").alias("size")).where(F.col("size") <= bound.text_bytes)
-    fitting = sizes.withColumn("fits", F.sum("size").over(Window.orderBy(*draw)) <= bound.text_bytes).where("fits")
+    so_far = F.sum("size").over(Window.orderBy(*draw_order("doc_id")))
+    fitting = sizes.withColumn("fits", so_far <= bound.text_bytes).where("fits")
     return sample.join(F.broadcast(fitting), "doc_id", "left_semi")

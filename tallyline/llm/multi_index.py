@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.ragged import ranges
+from tallyline.llm.sampling import drawn
 from tallyline.operators.keyed import first_per_key
 from tallyline.operators.ranking import check_list_size, top_per_group
 from tallyline.plans.lineage import Scratch, lasting, workspace
@@ -167,7 +168,7 @@ class MultiIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, settings: SearchSettings, scratch: Scratch) -> MultiIndex:
-        sample = _matrix(_drawn(vectors, settings.sample_rows)["embedding"])
+        sample = _matrix(drawn(vectors, "vec_id", settings.sample_rows).toArrow()["embedding"])
         centroids = min(math.isqrt(vectors.count() // _ENTRIES_PER_CELL), len(sample) // _SAMPLE_ROWS_PER_CENTROID)
         quantiser = Quantiser.fit(sample, max(centroids, 1))
 
@@ -187,7 +188,7 @@ class MultiIndex:
 
     def entries_needed(self, queries: DataFrame, k: int) -> int:
         """How many entries a query must meet, measured by where the true neighbours of some queries lie."""
-        sample = _drawn(queries.select("vec_id", "embedding"), self.settings.calibration_queries)
+        sample = drawn(queries.select("vec_id", "embedding"), "vec_id", self.settings.calibration_queries).toArrow()
         asked = dict(zip(sample["vec_id"].to_pylist(), _matrix(sample["embedding"])))
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,10 +234,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return first_per_key(rows, ["vec_id"], ["embedding"]).withColumn("length", F.size("embedding"))
 
 
-def _drawn(rows: DataFrame, most: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(most).toArrow()
-
-
 def _nearest(found: DataFrame, k: int) -> DataFrame:
     return top_per_group(found, ["query_id"], ["score", "vec_id"], k)
 
