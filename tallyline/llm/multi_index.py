@@ -77,7 +77,7 @@ def nearest_neighbours(
         entries = top_per_group(vectors.where(of_that_length), ["embedding"], ["vec_id"], k + 1)
         index = MultiIndex.build(scratch.materialize(entries), settings, scratch)
         queries = scratch.materialize(_usable(queries).where(of_that_length).select("vec_id", "embedding"))
-        found = index.search(queries, k, index.entries_needed(queries, k))
+        found = index.search(scratch.materialize(index.probe(queries, index.entries_needed(queries, k))), k)
         return lasting(found.selectExpr("query_id", "place AS rank", "vec_id", "score"))
 
 
@@ -201,31 +201,42 @@ class MultiIndex:
             needed += [before[cell] + 1 for cell in cells]
         return max(int(np.quantile(needed or [0], self.settings.recall, method="higher")), k + 1)
 
-    def search(self, queries: DataFrame, k: int, entries: int) -> DataFrame:
-        """The ``k`` nearest among the first ``entries`` that each query meets, with their ``place``."""
+    def probe(self, queries: DataFrame, entries: int) -> DataFrame:
+        """Add to each query the ``last_cell`` by which it has met so many entries, and their ``segments``."""
         directory = self.directory
 
-        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row, query in enumerate(_matrix(batch["embedding"])):
-                    last_cell, segments = directory.probe(query, entries)
-                    repeated = batch.take(np.full(len(segments), row)).append_column("segment", pa.array(segments))
-                    yield repeated.append_column("last_cell", pa.repeat(last_cell, len(segments)))
-
-        def rerank(segment: pa.Table, probes: pa.Table) -> pa.Table:
-            return pa.table(_rerank(segment, probes, k, directory.quantiser))
-
-        blocks = max(math.ceil(queries.count() / self.settings.block_queries), 1)
-        schema = f"{queries.schema.toDDL()}, segment bigint, last_cell bigint"
-        probes = spread(queries, "vec_id").mapInArrow(probe, schema)
-        probes = probes.withColumn("block", F.pmod(F.hash("vec_id"), blocks))
-        segments = self.entries.join(F.broadcast(self.cells), "cell").selectExpr(
-            *self.entries.columns,
-            f"(start + pmod(xxhash64(vec_id), size)) div {directory.segment_rows} AS segment",
-            f"explode(sequence(0, {blocks - 1})) AS block",
-        )
-        paired = segments.groupBy("segment", "block").cogroup(probes.groupBy("segment", "block"))
-        return _nearest(paired.applyInArrow(rerank, _FOUND_SCHEMA), k)
+                for some in pa.table(batch).to_batches(_QUERIES_AT_ONCE):
+                    cells, segments = zip(*(directory.probe(query, entries) for query in _matrix(some["embedding"])))
+                    yield some.append_column("last_cell", pa.array(cells)).append_column("segments", pa.array(segments))
+
+        schema = f"{queries.schema.toDDL()}, last_cell bigint, segments array<bigint>"
+        return spread(queries, "vec_id").mapInArrow(walk, schema)
+
+    def meetings(self, probes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The entries and the stored probes, each with every ``segment`` and ``block`` in which it is compared.
+
+        A segment is copied once for each block of its own visitors, and stays out if it has none.
+        """
+        visits = probes.withColumn("segment", F.explode("segments")).drop("segments")
+        loads = visits.groupBy("segment").agg(F.ceil(F.count("*") / self.settings.block_queries).alias("blocks"))
+        segment = f"(start + pmod(xxhash64(vec_id), size)) div {self.directory.segment_rows} AS segment"
+        entries = self.entries.join(F.broadcast(self.cells), "cell").selectExpr(*self.entries.columns, segment)
+        entries = entries.join(loads, "segment").withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))
+        visits = visits.join(loads, "segment").withColumn("block", F.expr("pmod(hash(vec_id), blocks)"))
+        # Both sides descend from the probes, so one gets columns of its own.
+        return entries.drop("blocks"), visits.toDF(*visits.columns).drop("blocks")
+
+    def search(self, probes: DataFrame, k: int) -> DataFrame:
+        """The ``k`` nearest among the entries that each stored probe has met, with their ``place``."""
+        quantiser = self.directory.quantiser
+
+        def rerank(entries: pa.Table, visitors: pa.Table) -> pa.Table:
+            return pa.table(_rerank(entries, visitors, k, quantiser))
+
+        entries, visitors = (side.groupBy("segment", "block") for side in self.meetings(probes))
+        return _nearest(entries.cogroup(visitors).applyInArrow(rerank, _FOUND_SCHEMA), k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:

@@ -69,6 +69,21 @@ def test_clustered_vectors_need_only_a_small_share_of_the_entries(spark):
         assert index.entries.count() == 6_000 and index.entries_needed(vectors, 10) < 600
 
 
+def test_a_segment_is_copied_only_for_its_own_visitors(spark):
+    vectors = vector_table(spark, enumerate(clustered(3_000).tolist())).select("vec_id", "embedding")
+    with Scratch(spark) as scratch:
+        index = MultiIndex.build(vectors, SearchSettings(segment_rows=50, block_queries=100), scratch)
+
+        def copies_per_entry(queries):
+            entries, visitors = index.meetings(scratch.materialize(index.probe(queries, 11)))
+            assert visitors.groupBy("segment", "block").count().where("count > 150").isEmpty()
+            return entries.count() / 3_000
+
+        # All queries would fill 30 blocks.
+        assert 1 <= copies_per_entry(vectors) < 4
+        assert copies_per_entry(vectors.where("vec_id % 30 = 0")) < 0.2
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_by_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 1.0, 1.0]]
     usable = [(0, [1.0, 1.0]), (0, [1.0, 1.0]), (2, [2.0, 1.0]), (1, [0.0, 1.0]), (1, [9.0, 9.0]), (-3, [4.0, 5.0])]
