@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.counting import count_keys
 from tallyline.llm.ragged import Ragged
-from tallyline.llm.texts import character_ngrams, code_points, is_letter, pieces, text_columns
+from tallyline.llm.texts import character_ngrams, code_points, is_letter, pieces, text_columns, whole_text
 from tallyline.operators.ranking import top_per_group
 from tallyline.plans.lineage import workspace
 from tallyline.plans.side_data import collect_side
@@ -90,7 +90,12 @@ def with_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, profiles: LanguageProfiles, least_score: float = 0.1) -> DataFrame:
-    """The rows, unchanged, to which ``with_language`` gives a language and at least ``least_score``."""
+    """The rows, unchanged, to which ``with_language`` gives a language and at least ``least_score``.
+
+    If no language was learned, nothing speaks against a text that has a letter, and all of those are kept.
+    """
+    if not profiles.languages:
+        return docs.where(whole_text().rlike(r"\p{L}"))
     found = _language_columns(profiles)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= least_score))
 

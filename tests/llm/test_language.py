@@ -42,3 +42,8 @@ def test_without_profiles_no_language_is_determined(spark):
     profiles = fit_profiles(empty)
     assert rows(with_language(corpus(spark, [(1, "text")]), profiles), "lang_pred", "score") == [("und", 0.0)]
     assert rows(with_language(empty, profiles)) == []
+
+
+def test_without_profiles_only_texts_without_letters_are_rejected(spark):
+    docs = corpus(spark, [(1, "text", None), (2, "漢字", None), (3, "12 🙂", None), (4, None, None)], "lang string")
+    assert rows(keep_identified(docs, fit_profiles(docs)), "doc_id") == [(1,), (2,)]

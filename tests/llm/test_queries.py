@@ -86,6 +86,34 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [start for start, _ in places] == [0, places[0][1], 2 * places[0][1]]
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", [None, 3, 3, 4, 5, 6]),
+        ("near_dedup", [1, 2, 3, 5, 6]),
+        ("decontamination", [None, None, 1, 2, 3, 3, 4, 5]),
+        ("source_mix", [1, 1, 2, 2, 3, 3, 4, 4, 5, 5, 6]),
+        ("token_files", [1, 2, 3, 3, 4, 5, 6]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows_and_on_none(spark, tmp_path, name, expected):
+    item, copied = prose(1, 30), prose(2, 200)
+    records = [
+        (None, None, None, None, None),
+        (None, prose(3, 50), "xx", "small", 1),
+        (1, None, "xx", "small", 1),
+        (2, "", "xx", "small", 0),
+        *((doc_id, copied, "xx", "small", 1) for doc_id in (4, 3, 3)),
+        (5, prose(4, 200), None, "small", None),
+        (6, f"{prose(5, 100_000)} {item}", "xx", None, 1),
+    ]
+    docs = corpus(spark, records, "lang string, source string, n_chars bigint")
+    literal_table(spark, [(1, item)], BENCHMARK.schema).write.parquet(BENCHMARK.path_in(str(tmp_path)))
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert [doc_id for (doc_id,) in rows(stage(spark, docs, str(tmp_path)), "doc_id")] == expected
+    assert rows(stage(spark, docs.limit(0), str(tmp_path))) == []
+
+
 def test_the_pipeline_runs_on_no_documents(spark, tmp_path):
     for table in (DOCUMENTS, BENCHMARK):
         literal_table(spark, [], table.schema).write.parquet(table.path_in(str(tmp_path)))
