@@ -1,7 +1,8 @@
 """From raw documents to token files: keep known languages, drop copies and benchmark leaks, mix, and encode.
 
 Each stage gets all that the stage before it kept, as a written table. All but the last return rows of
-``documents``; the mix repeats a row for each time that it takes the document.
+``documents``; the mix repeats a row for each time that it takes the document. Every stage reads whole texts
+of any length, and gives no rows for none. Further columns, whatever their names, are passed on up to the last stage.
 """
 
 from __future__ import annotations
@@ -18,27 +19,44 @@ from tallyline.plans.lineage import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters, or resemble none of the languages that the corpus is marked with."""
+    """Drop the documents that have no letters, or resemble none of the languages that the corpus is marked with.
+
+    Null and empty texts go. A null ``lang`` teaches nothing, and if all are null, every text with a letter stays.
+    Each row is judged by its text alone, so repeated rows and rows with other nulls stay as they are.
+    """
     return keep_identified(docs, fit_profiles(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles agree to 80%, keep the one with the least id."""
+    """Of documents whose five-word shingles agree to 80%, keep the one with the least id.
+
+    Null and empty texts resemble nothing and stay. Rows without an id go, and of rows that share an id, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a passage of the data folder's benchmark."""
+    """Drop the documents that quote a passage of the data folder's benchmark.
+
+    Null and empty texts stay. Each row is judged by its text alone, also a repeated one or one without an id.
+    """
     return drop_contaminated(docs, BENCHMARK.read_in(spark, sf_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out and repeat documents until the sources have their standard weights."""
+    """Leave out and repeat documents until the sources have their standard weights.
+
+    Null is a source like any other. Null and empty texts have no words, and are taken at their source's rate.
+    Rows without an id go, rows that share an id count as one document, and a rerun takes the same documents.
+    """
     return mix_sources(docs, standard_weights(docs), MIX_SHARE, MIX_MAX_REPEATS)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and return each document's place and checksum in them."""
+    """Write token files to the shared folder, and return each document's place and checksum in them.
+
+    A null or empty text is just the end id. Rows without an id go, and a repeated row is written each time.
+    """
     return export_tokens(docs)
 
 
