@@ -21,6 +21,7 @@ _GAP = 0x110000
 _SLOTS_PER_GRAM = 8
 _HITS_AT_ONCE = 1_000_000
 _BANDS_AT_ONCE = 1_024
+_STEPS_AT_ONCE = 8
 
 
 def best_occurrences(found: Sequence[np.ndarray]) -> np.ndarray:
@@ -115,17 +116,30 @@ class PassageIndex:
         regions = np.full(positions.shape, _GAP, np.uint32)
         regions[inside] = texts.values[(texts.offsets[rows, None] + positions)[inside]]
 
-        # A cell holds its edits in units of the width, plus the diagonal on which its alignment began.
-        cells = np.tile(np.arange(width, dtype=np.int32), (len(rows), 1))
-        insertions, final = cells * width, cells.copy()
-        for place in range(lengths.max()):
-            wanted = self._passages.values.take(self._passages.offsets[passages] + place, mode="clip")
-            stepped = cells + (regions[:, place : place + width] != wanted[:, None]) * np.int32(width)
-            np.minimum(stepped[:, :-1], cells[:, 1:] + width, out=stepped[:, :-1])
-            cells = np.minimum.accumulate(stepped - insertions, axis=1) + insertions
-            final[lengths == place + 1] = cells[lengths == place + 1]
-
+        final = self._last_cells(regions, passages)
         edits, first_diagonal = np.divmod(final.min(axis=1), width)
         ends = (diagonals + first_diagonal, diagonals + final.argmin(axis=1) + lengths)
         span = (np.clip(end, 0, texts.lengths()[rows]) for end in ends)
         return np.column_stack([rows, passages, edits, *span])[edits <= self.budgets[passages]]
+
+    def _last_cells(self, regions: np.ndarray, passages: np.ndarray) -> np.ndarray:
+        """Each band's cells at the end of its passage, or where the band was given up as beyond its budget.
+
+        A cell holds its edits in units of the width, plus the diagonal on which its alignment began. Edits never
+        fall again, and most bands share only a phrase with their passage, so few are followed to the end.
+        """
+        width, active = self._band_width(), np.arange(len(passages))
+        final = np.tile(np.arange(width, dtype=np.int32), (len(passages), 1))
+        insertions, place = final[0] * width, 0
+        starts, lengths, budgets = self._passages.offsets[passages], self._lengths[passages], self.budgets[passages]
+        while len(active):
+            steps = min(_STEPS_AT_ONCE, lengths[active].min() - place)
+            wanted = self._passages.values[starts[active, None] + np.arange(place, place + steps)]
+            cells, ahead = final[active], regions[active, place : place + steps + width]
+            for step in range(steps):
+                stepped = cells + (ahead[:, step : step + width] != wanted[:, step, None]) * np.int32(width)
+                np.minimum(stepped[:, :-1], cells[:, 1:] + width, out=stepped[:, :-1])
+                cells = np.minimum.accumulate(stepped - insertions, axis=1) + insertions
+            final[active], place = cells, place + steps
+            active = active[(lengths[active] > place) & (cells.min(axis=1) // width <= budgets[active])]
+        return final
