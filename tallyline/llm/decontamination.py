@@ -1,7 +1,8 @@
 """Finding the documents that quote a benchmark, even with typing errors or in another case or layout.
 
-Texts are compared in lower case, with each run of white space as one space. An item is cut into equal passages.
-If the item occurs within the error rate then so does one of them, and a long excerpt is found as well.
+Texts are compared in lower case, with each run of white space as one space. An excerpt of the stated least length
+is found wherever in its item it begins. Each item is indexed as one passage, or if it is long as several, which
+overlap so far that every quotation has a part that counts on its own within one of them.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ _LEAK_COLUMNS = [column.split()[0] for column in _LEAK_SCHEMA.split(", ")]
 class LeakSearch:
     """What counts as a quotation, and how it is searched for.
 
-    A passage has from ``passage_chars`` to under twice as many characters, unless its whole item is shorter. It
+    A quotation is any excerpt of an item with at least ``passage_chars`` characters, or all of a shorter item. It
     may differ from the document by ``error_rate`` edits per character. Items of fewer than ``q`` characters, the
     length of the counted q-grams, would occur by chance and are ignored. One index holds about ``index_chars``
     characters; a larger benchmark gets several, which are searched in turn.
@@ -47,20 +48,24 @@ class LeakSearch:
             raise ValueError("need 0 < q <= passage_chars and 0 <= error_rate < 1 / q")
 
     def cut(self, items: pa.Array) -> list:
-        """The passages of each item."""
+        """The passages of each item. Every excerpt of up to twice ``passage_chars`` lies whole in one of them."""
         normal, _ = single_spaced(code_points(pc.utf8_lower(pc.ascii_trim_whitespace(items))))
-        counts = np.maximum(normal.lengths() // self.passage_chars, 1)
-        pieces = (np.array_split(item, count) if len(item) >= self.q else [] for item, count in zip(normal, counts))
-        return [[[piece.tobytes().decode("utf-32-le") for piece in item] for item in pieces]]
+        overlap, stride = 2 * self.passage_chars, 4 * self.passage_chars
+
+        def passages(item: str) -> list[str]:
+            return [item[start : start + stride + overlap] for start in range(0, max(len(item) - overlap, 1), stride)]
+
+        return [[passages(item.tobytes().decode("utf-32-le")) if len(item) >= self.q else [] for item in normal]]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """One row for each row of ``docs`` and each passage that its whole ``text`` quotes: the best occurrence.
+    """One row for each row of ``docs`` and each passage that its whole ``text`` quotes from: the best excerpt.
 
     The columns are ``doc_id``, ``version`` (a hash of the text), ``item_id``, the ``passage`` counted from 0, its
-    ``edits``, and ``start`` and ``end``, a half-open range of the text's code points. Of equally good occurrences
-    the first is given. A null or empty text quotes nothing, and nothing quotes an empty benchmark. A repeated item
-    counts once, null ids are passed on, and other columns are ignored.
+    ``edits``, and ``start`` and ``end``, a half-open range of the text's code points. The best excerpt is the
+    one whose edits lie furthest below the error rate times its length, and of equally good ones the first is given.
+    A null or empty text quotes nothing, and nothing quotes an empty benchmark. A repeated item counts once, null ids
+    are passed on, and other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), text_version().alias("version"), whole_text())
@@ -86,17 +91,18 @@ def locate_passages(index: PassageIndex, texts: pa.Array) -> np.ndarray:
     for piece, overlapping in zip(pieces(texts), pieces(texts, more_words=index.longest_occurrence)):
         points = code_points(pc.utf8_lower(overlapping))
         normal, origins = single_spaced(points)
-        rows, passages, edits, starts, ends = index.find(normal).T
+        rows, passages, costs, starts, *left_out, ends, edits = index.occurrences(normal).T
         shift = (before - points.offsets[:-1])[rows]
         first, last = (origins[normal.offsets[rows] + place] + shift for place in (starts, ends - 1))
-        found.append(np.column_stack([rows, passages, edits, first, last + 1]))
+        found.append(np.column_stack([rows, passages, costs, first, *left_out, last + 1, edits]))
         before += pc.utf8_length(piece).to_numpy()
     return best_occurrences(found)
 
 
 def _search_for(passages: pa.Table, texts: DataFrame, search: LeakSearch) -> DataFrame:
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = PassageIndex(code_points(passages["text"].combine_chunks()), search.q, search.error_rate)
+        points = code_points(passages["text"].combine_chunks())
+        index = PassageIndex(points, search.q, search.error_rate, search.passage_chars)
         for batch in batches:
             first = 0
             for part in slices(batch["text"]):

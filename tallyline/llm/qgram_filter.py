@@ -1,49 +1,63 @@
-"""Finding passages in texts within an edit budget (Rasmussen et al., "Efficient q-Gram Filters", 2006).
+"""Finding excerpts of passages within an edit budget (Rasmussen et al., "Efficient q-Gram Filters", 2006).
 
-By the q-gram lemma, a passage of m characters that occurs with at most k edits keeps at least
+By the q-gram lemma, an excerpt of m characters that occurs with at most k edits keeps at least
 m + 1 - q * (k + 1) of its q-grams. They lie on k + 1 neighbouring diagonals, a diagonal being a position in the
 text less that in the passage. Shared q-grams are therefore counted in overlapping bands of diagonals, and
-only the bands that reach the bound are aligned. No occurrence within the budget is lost.
+only the bands that reach the bound are aligned, locally, so that an excerpt may begin and end anywhere.
+
+If an excerpt is within the error rate then so is one of its halves. The bounds thus need to hold only for the
+excerpts of under twice the shortest length, and no occurrence within the budget is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyline.llm.ragged import Ragged, ranges
 from tallyline.llm.texts import GOLDEN_32
 
-# Not a code point, so it matches nothing.
-_GAP = 0x110000
+# Not code points, so they match nothing.
+_GAP, _PASSAGE_END = 0x110000, 0x110001
+_NEVER = 2**62
 _SLOTS_PER_GRAM = 8
 _HITS_AT_ONCE = 1_000_000
-_BANDS_AT_ONCE = 1_024
-_STEPS_AT_ONCE = 8
+_CELLS_AT_ONCE = 1_000_000
 
 
 def best_occurrences(found: Sequence[np.ndarray]) -> np.ndarray:
-    """Of rows of text, passage, edits, start and end, the least for each text and passage, in order."""
+    """Text, passage, edits, start and end of the least of the ``occurrences`` for each text and passage, in order."""
     ordered = np.unique(np.concatenate(found), axis=0)
-    return ordered[np.diff(ordered[:, :2], axis=0, prepend=-1).any(axis=1)]
+    best = ordered[np.diff(ordered[:, :2], axis=0, prepend=-1).any(axis=1)]
+    rows, passages, _, starts, _, _, ends, edits = best.T
+    return np.column_stack([rows, passages, edits, starts, ends])
 
 
 class PassageIndex:
-    """The q-grams of passages of at least ``q`` code points, with the edits that each passage allows.
+    """The q-grams of passages of at least ``q`` code points, with the edits that each whole passage allows.
 
-    A passage allows ``error_rate`` edits per character, but never so many that no q-gram need survive.
+    An excerpt is a whole passage or, if ``shortest`` is given, any stretch of one that has at least that length. It
+    allows ``error_rate`` edits per character, but never so many that no q-gram need survive.
     """
 
-    def __init__(self, passages: Ragged, q: int, error_rate: float) -> None:
+    def __init__(self, passages: Ragged, q: int, error_rate: float, shortest: int | None = None) -> None:
         self._passages, self._q, self._lengths = passages, q, passages.lengths()
-        self.budgets = np.minimum((self._lengths * error_rate).astype(np.int64), self._lengths // q - 1)
-        self._least_shared = self._lengths + 1 - q * (self.budgets + 1)
+        self._rate = Fraction(error_rate).limit_denominator(10_000)
+        self.budgets = self._budget(self._lengths)
         self._longest, self._most_edits = int(self._lengths.max()), int(self.budgets.max())
         self.longest_occurrence = self._longest + self._most_edits
-        # A band is two strips, each of more diagonals than any budget has edits.
-        self._strip_bits, self._place_bits = self._most_edits.bit_length(), self._longest.bit_length()
+        self._shortest = np.minimum(self._lengths, shortest or self._longest)
+
+        sizes = np.arange(self._shortest.max(), min(2 * self._shortest.max(), self._longest + 1))
+        self._least_shared = self._least_left(sizes, per_edit=q) + 1 - q
+        self._least_score = self._least_left(sizes, per_edit=2)
+        self._short_edits = int(self._budget(sizes).max())
+        # A band is two strips, each of more diagonals than an excerpt of these sizes has edits.
+        self._strip_bits, self._place_bits = self._short_edits.bit_length(), self._longest.bit_length()
 
         self._slot_bits = (len(passages.values) * _SLOTS_PER_GRAM).bit_length()
         starts = ranges(passages.offsets[:-1], self._lengths - q + 1)
@@ -54,27 +68,43 @@ class PassageIndex:
         self._occupied, self._slot_starts = sizes > 0, np.append(0, np.cumsum(sizes)).astype(np.int32)
 
     def find(self, texts: Ragged) -> np.ndarray:
-        """Rows of text, passage, edits, start and end: the best occurrence of each passage in each text, in order."""
+        """Rows of text, passage, edits, start and end: the best excerpt of each passage in each text, in order."""
+        return best_occurrences([self.occurrences(texts)])
+
+    def occurrences(self, texts: Ragged) -> np.ndarray:
+        """Some occurrences of excerpts, among them the best for each text and passage, which sorts first.
+
+        A row holds text, passage, cost, start, the characters of the passage before and after the excerpt, end and
+        edits. The cost is proportional to the edits less ``error_rate`` times the excerpt's length.
+        """
         margin = self._most_edits + 1
         joined = texts.padded(_GAP, margin, self._q)
-        found = [np.zeros((0, 5), np.int64)]
+        found = [np.zeros((0, 8), np.int64)]
         for passages, diagonals in self._bands(joined.values):
             # A band may touch several texts, and is aligned with each of them alone.
             first, last = (
                 np.clip(np.searchsorted(joined.offsets, edge, "right") - 1, 0, len(texts) - 1)
-                for edge in (diagonals, diagonals + self._band_width() + self._lengths[passages])
+                for edge in (diagonals, diagonals + self._band_width(0) + self._lengths[passages])
             )
             rows = ranges(first, last - first + 1)
             passages, diagonals = np.repeat(passages, last - first + 1), np.repeat(diagonals, last - first + 1)
-            diagonals = diagonals - joined.offsets[rows] - margin
-            for start in range(0, len(rows), _BANDS_AT_ONCE):
-                part = slice(start, start + _BANDS_AT_ONCE)
-                found.append(self._align(texts, rows[part], passages[part], diagonals[part]))
-        return best_occurrences(found)
+            bands = np.column_stack([rows, passages, diagonals - joined.offsets[rows] - margin])
+            if len(bands):
+                found.extend(self._verify(texts, bands[np.argsort(self._lengths[passages])]))
+        return np.concatenate(found)
 
-    def _band_width(self) -> int:
-        """Two strips, and on either side the diagonals that an alignment can reach from them."""
-        return (2 << self._strip_bits) + 2 * self._most_edits
+    def _budget(self, lengths: np.ndarray) -> np.ndarray:
+        return np.minimum(lengths * self._rate.numerator // self._rate.denominator, lengths // self._q - 1)
+
+    def _least_left(self, sizes: np.ndarray, per_edit: int) -> np.ndarray:
+        """For each passage, the least that the allowed edits leave of the length of its excerpts of these sizes."""
+        left = np.minimum.accumulate(sizes - per_edit * self._budget(sizes))
+        whole = self._lengths - per_edit * self.budgets
+        return np.where(self._lengths < sizes[0], whole, left.take(self._lengths - sizes[0], mode="clip"))
+
+    def _band_width(self, edits: int) -> int:
+        """Two strips, and on either side the diagonals that so many edits can reach from them."""
+        return (2 << self._strip_bits) + 2 * edits
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         """A hash of the q-gram at each position. Collisions only add hits, which the alignment sorts out."""
@@ -106,40 +136,94 @@ class PassageIndex:
         last_needed = np.arange(len(strips)) + self._least_shared.take(strips >> 32) - 1
         enough = (last_needed < len(strips)) & (strips.take(last_needed, mode="clip") <= strips + 1)
         passages, first_strips = np.divmod(np.unique(strips[enough]), 2**32)
-        return passages, (first_strips << self._strip_bits) - self._longest - self._most_edits
-
-    def _align(self, texts: Ragged, rows: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align whole passages with any part of their bands, all in step, and keep those within their budgets."""
-        width, lengths = self._band_width(), self._lengths[passages]
-        positions = diagonals[:, None] + np.arange(width + lengths.max())
-        inside = (positions >= 0) & (positions < texts.lengths()[rows, None])
-        regions = np.full(positions.shape, _GAP, np.uint32)
-        regions[inside] = texts.values[(texts.offsets[rows, None] + positions)[inside]]
-
-        final = self._last_cells(regions, passages)
-        edits, first_diagonal = np.divmod(final.min(axis=1), width)
-        ends = (diagonals + first_diagonal, diagonals + final.argmin(axis=1) + lengths)
-        span = (np.clip(end, 0, texts.lengths()[rows]) for end in ends)
-        return np.column_stack([rows, passages, edits, *span])[edits <= self.budgets[passages]]
-
-    def _last_cells(self, regions: np.ndarray, passages: np.ndarray) -> np.ndarray:
-        """Each band's cells at the end of its passage, or where the band was given up as beyond its budget.
-
-        A cell holds its edits in units of the width, plus the diagonal on which its alignment began. Edits never
-        fall again, and most bands share only a phrase with their passage, so few are followed to the end.
+        return passages, (first_strips << self._strip_bits) - self._longest
+
+    def _verify(self, texts: Ragged, bands: np.ndarray) -> Iterator[np.ndarray]:
+        """The occurrences in bands, which are rows of text, passage and first diagonal.
+
+        A good alignment that is too short can hide a worse one that is long enough. Where that may have happened,
+        the places at which the excerpt can begin are halved, and each half is aligned again.
+        """
+        bands = np.concatenate([self._promising(texts, part) for part in self._parts(bands, self._short_edits)])
+        beginnings = (self._lengths - self._shortest + 1)[bands[:, 1]]
+        waiting = np.column_stack([bands, np.zeros_like(beginnings), beginnings])
+        while len(waiting):
+            found, undecided = zip(*(self._align(texts, part) for part in self._parts(waiting, self._most_edits)))
+            yield from found
+            *band, low, high = np.concatenate(undecided).T
+            halves = pairwise([low, (low + high) // 2, high])
+            waiting = np.concatenate([np.column_stack([*band, *half]) for half in halves])
+
+    def _parts(self, bands: np.ndarray, edits: int) -> Iterator[np.ndarray]:
+        size = max(_CELLS_AT_ONCE // (self._longest * self._band_width(edits)), 1)
+        return (bands[start : start + size] for start in range(0, len(bands), size))
+
+    def _mismatches(self, texts: Ragged, bands: np.ndarray, edits: int) -> np.ndarray:
+        """Where text and passage differ, by place in the passage, band and diagonal."""
+        rows, passages, diagonals = bands.T
+        width, length = self._band_width(edits), self._lengths[passages].max()
+        regions = _stretches(texts, rows, diagonals - edits, length + width - 1, _GAP)
+        wanted = _stretches(self._passages, passages, np.zeros_like(passages), length, _PASSAGE_END)
+        return np.not_equal(sliding_window_view(regions, width, axis=1).swapaxes(0, 1), wanted.T[..., None], order="C")
+
+    def _promising(self, texts: Ragged, bands: np.ndarray) -> np.ndarray:
+        """Most bands share only a phrase. Keep those in which length less twice the edits gets to an excerpt's."""
+        mismatches = self._mismatches(texts, bands, self._short_edits)
+        places = np.arange(len(mismatches) + 1, dtype=np.int32)[:, None]
+        cells = np.broadcast_to(places[..., None], (len(places), *mismatches.shape[1:])).copy()
+        _extend_alignments(cells, mismatches, np.int32(2))
+        return bands[(places - cells.min(axis=2)).max(axis=0) >= self._least_score[bands[:, 1]]]
+
+    def _align(self, texts: Ragged, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Align the excerpts that begin in a half-open range of places, the last two columns of each band.
+
+        Gives the best occurrence seen in each band, and the bands in which a better one may be hidden.
         """
-        width, active = self._band_width(), np.arange(len(passages))
-        final = np.tile(np.arange(width, dtype=np.int32), (len(passages), 1))
-        insertions, place = final[0] * width, 0
-        starts, lengths, budgets = self._passages.offsets[passages], self._lengths[passages], self.budgets[passages]
-        while len(active):
-            steps = min(_STEPS_AT_ONCE, lengths[active].min() - place)
-            wanted = self._passages.values[starts[active, None] + np.arange(place, place + steps)]
-            cells, ahead = final[active], regions[active, place : place + steps + width]
-            for step in range(steps):
-                stepped = cells + (ahead[:, step : step + width] != wanted[:, step, None]) * np.int32(width)
-                np.minimum(stepped[:, :-1], cells[:, 1:] + width, out=stepped[:, :-1])
-                cells = np.minimum.accumulate(stepped - insertions, axis=1) + insertions
-            final[active], place = cells, place + steps
-            active = active[(lengths[active] > place) & (cells.min(axis=1) // width <= budgets[active])]
-        return final
+        rows, passages, diagonals, low, high = bands.T
+        mismatches = self._mismatches(texts, bands[:, :3], self._most_edits)
+        width, lengths, shortest = mismatches.shape[2], self._lengths[passages], self._shortest[passages]
+        places, diagonals = np.arange(len(mismatches) + 1)[:, None], diagonals - self._most_edits
+        gain, penalty = self._rate.as_integer_ratio()
+
+        # A cell has three digits: its alignment's cost, start in the text, and start in the passage. Until the cost
+        # is read, the characters before that start are charged in place of crediting those after it.
+        base, origins = len(places) + width, np.maximum(diagonals, 0)
+        positions = np.maximum(diagonals[:, None] + np.arange(base - 1), 0) - origins[:, None]
+        skipped = np.where((low <= places) & (places < high), places * (gain * base**2 + 1), _NEVER)
+        in_text = sliding_window_view(positions * base, width, axis=1).swapaxes(0, 1)
+        cells = np.add(in_text, skipped[..., None], order="C")
+        _extend_alignments(cells, mismatches, np.int64(penalty * base**2))
+
+        least, ends = cells.min(axis=2), np.minimum(diagonals + places + cells.argmin(axis=2), texts.lengths()[rows])
+        costs, starts, before = least // base**2 - gain * places, origins + least // base % base, least % base
+        sizes = places - before
+        edits = (costs + gain * sizes) // penalty
+        possible = (costs <= 0) & (low + shortest <= places) & (places <= lengths)
+        valid = possible & (sizes >= shortest) & (edits <= self._budget(sizes))
+        ranks = least - gain * base**2 * places
+        best = ranks.min(axis=0, initial=_NEVER, where=valid)
+        found = np.stack(np.broadcast_arrays(rows, passages, costs, starts, before, lengths - places, ends, edits), 2)
+        undecided = (possible & ~valid & (ranks <= best)).any(axis=0) & (high - low > 1)
+        return found[valid & (ranks == best)], bands[undecided]
+
+
+def _stretches(texts: Ragged, rows: np.ndarray, starts: np.ndarray, length: int, filler: int) -> np.ndarray:
+    """So many code points of each row from its start on, with ``filler`` outside the row."""
+    positions = starts[:, None] + np.arange(length)
+    inside = (positions >= 0) & (positions < texts.lengths()[rows, None])
+    stretches = np.full(positions.shape, filler, np.uint32)
+    stretches[inside] = texts.values[(texts.offsets[rows, None] + positions)[inside]]
+    return stretches
+
+
+def _extend_alignments(cells: np.ndarray, mismatches: np.ndarray, edit: np.integer) -> None:
+    """Turn the cost of beginning in each cell into the least cost of getting there, at ``edit`` per edit."""
+    # Taking this off makes insertions a running minimum, and a deletion cost double.
+    insertions = np.arange(cells.shape[2], dtype=cells.dtype) * edit
+    cells -= insertions
+    for above, row, substitutions in zip(cells, cells[1:], mismatches * edit):
+        substitutions += above
+        np.minimum(row, substitutions, out=row)
+        np.minimum(row[:, :-1], above[:, 1:] + 2 * edit, out=row[:, :-1])
+        np.minimum.accumulate(row, axis=1, out=row)
+    cells += insertions

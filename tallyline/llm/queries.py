@@ -73,8 +73,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each document whether it quotes the benchmark, and how much of it."""
     docs = DOCUMENTS.read_in(spark, data_dir)
-    totals = ("size(collect_set(item_id)) AS n_items", "count(*) AS n_passages", "sum(end - start) AS matched_chars")
-    leaks = find_leaks(docs, BENCHMARK.read_in(spark, data_dir)).groupBy("doc_id").agg(*map(F.expr, totals))
+    # The passages of a long item overlap, and a character that two of them match counts once.
+    earlier = "PARTITION BY doc_id, version, item_id ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    added = F.expr(f"greatest(end - greatest(start, max(end) OVER ({earlier})), 0)")
+    totals = ("size(collect_set(item_id)) AS n_items", "count(*) AS n_passages", "sum(added) AS matched_chars")
+    leaks = find_leaks(docs, BENCHMARK.read_in(spark, data_dir)).withColumn("added", added)
+    leaks = leaks.groupBy("doc_id").agg(*map(F.expr, totals))
     report = docs.select("doc_id").join(leaks, "doc_id", "left").fillna(0, leaks.columns[1:])
     return report.selectExpr("doc_id", "n_items > 0 AS contaminated", *leaks.columns[1:])
 

@@ -9,6 +9,7 @@ import pytest
 from tallyline.llm import qgram_filter
 from tallyline.llm.decontamination import LeakSearch, drop_contaminated, find_leaks
 from tallyline.llm.qgram_filter import PassageIndex
+from tallyline.llm.queries import benchmark_leaks
 from tallyline.llm.texts import code_points
 from tallyline.sources.literals import literal_table
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashes
@@ -69,6 +70,72 @@ def test_quotations_are_found_where_they_stand(spark, index_chars):
     assert {excerpt[:2] for excerpt in excerpts} == {(2, None)}
 
 
+def excerpt_edits(passage, text, shortest):
+    """The length and the least edits of every excerpt, each aligned with the whole text."""
+    steps, letters = np.arange(len(text) + 1), np.array(list(text), str)
+    for first in range(len(passage)):
+        row = np.zeros_like(steps)
+        for size, wanted in enumerate(passage[first:], 1):
+            row = np.append(size, np.minimum(row[:-1] + (letters != wanted), row[1:] + 1))
+            row = np.minimum.accumulate(row - steps) + steps
+            if size >= min(shortest, len(passage)):
+                yield size, row.min()
+
+
+@pytest.mark.parametrize("q, chars_per_edit, shortest", [(3, 5, 15), (4, 10, 20), (3, 6, 12)])
+def test_the_best_excerpt_is_that_of_trying_them_all(q, chars_per_edit, shortest):
+    chance = random.Random(shortest)
+    passages = ["ab" * 15, *(prose(seed, 20, "abcd")[:size] for seed, size in enumerate([10, 25, 40, 70]))]
+    texts = ["", "ab" * 40]
+    for seed in range(50):
+        passage = chance.choice(passages)
+        excerpt = passage[chance.randrange(len(passage) - 9) :][: chance.randrange(10, 60)]
+        before, after = (prose(seed + 10, chance.choice([0, 4]), "abcd") for _ in range(2))
+        texts.append(before + mistyped(excerpt, chance.randrange(6), chance) + after)
+
+    expected = {}
+    for row, number in np.ndindex(len(texts), len(passages)):
+        for size, edits in excerpt_edits(passages[number], texts[row], shortest):
+            if edits <= min(size // chars_per_edit, size // q - 1):
+                expected[row, number] = min(expected.get((row, number), 0), edits * chars_per_edit - size)
+
+    index = PassageIndex(code_points(pa.array(passages)), q, 1 / chars_per_edit, shortest)
+    found = sorted(index.occurrences(code_points(pa.array(texts))).tolist(), reverse=True)
+    assert len(expected) > 10 and {(row, number): cost for row, number, cost, *_ in found} == expected
+    for row, number, _, start, before, after, end, edits in found:
+        assert least_edits(passages[number][before : -after or None], texts[row][start:end]) == edits
+
+
+def test_an_excerpt_is_found_at_every_offset(spark):
+    items = [prose(seed, 300)[:size].replace(" ", "-") for seed, size in enumerate([150, 199, 330, 1_100])]
+    excerpts = [(number, item[at : at + 100]) for number, item in enumerate(items) for at in range(len(item) - 99)]
+    docs = corpus(spark, enumerate(f"012345 {excerpt} 6789" for _, excerpt in excerpts))
+    leaks = find_leaks(docs, benchmark_table(spark, enumerate(items)))
+    found = set(rows(leaks.where("edits = 0"), "doc_id", "item_id", "start", "end"))
+    assert found == {(doc_id, number, 7, 107) for doc_id, (number, _) in enumerate(excerpts)}
+
+
+def test_a_longer_excerpt_allows_more_edits_at_every_offset(spark):
+    item = prose(4, 200).replace(" ", "-")
+
+    def blotted(start, edits):
+        return f"{item[start : start + 68]}{'#' * edits}{item[start + 68 + edits : start + 150]}"
+
+    records = [(edits, blotted(start, edits)) for start in range(0, len(item) - 150, 13) for edits in (15, 16)]
+    kept = drop_contaminated(corpus(spark, records), benchmark_table(spark, [(1, item)]))
+    assert rows(kept, "doc_id") == [(16,)] * (len(records) // 2)
+
+
+def test_each_quoted_character_is_counted_once(spark, tmp_path):
+    item = prose(5, 300).replace(" ", "-")
+    docs = literal_table(spark, enumerate([item, item[350:700], "clean"]), "doc_id bigint, text string")
+    docs.selectExpr("*", "'en' AS lang", "'web' AS source", "bigint(length(text)) AS n_chars").write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    benchmark_table(spark, [(1, item)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert rows(benchmark_leaks(spark, str(tmp_path)), "doc_id", "matched_chars") == [(0, len(item)), (1, 350), (2, 0)]
+
+
 def test_only_the_rows_that_quote_are_dropped(spark):
     docs = corpus(spark, [(1, SHORT_ITEM), (1, "clean"), (1, "clean"), (None, SHORT_ITEM), (None, None)])
     kept = drop_contaminated(docs, benchmark_table(spark, [(1, SHORT_ITEM)]))
