@@ -33,7 +33,6 @@ _OTHER_TERMS_IDF = 1.0
 _CONFIDENCE_Z = 2.0
 _LEAST_ODDS_RATIO = 4
 _TERMS_PER_TOXIC_EXAMPLE = 3
-_CANDIDATES_PER_TERM = 4
 # A neighbour weighs 1 / (distance + this), so that an identical one does not silence all others.
 _DISTANCE_OFFSET = 0.25
 _NEWTON_STEPS = 30
@@ -96,22 +95,22 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     neighbours: int = 7,
-    most_terms: int = 4_096,
     bound: SampleBound = SampleBound(rows=20_000, text_bytes=128 * 1024 * 1024),
 ) -> ToxicityModel:
     """Index a sample, within ``bound``, of the documents whose ``doc_id`` has a ``label``: 1 for toxic, else 0.
 
     Document frequencies are counted over all rows of ``docs``, labelled or not. Null labels and ids are
-    skipped, and an id with both labels is toxic. Without any label, every text will score 0.5.
+    skipped, and an id with both labels is toxic. Without any label, every text will score 0.5. Only the sample
+    bounds the vocabulary, in which each toxic example accounts for at most three terms.
     """
     with workspace(docs.sparkSession) as scratch:
         sample = labelled_sample(docs, labels, bound, scratch).withColumn("label", F.expr("int(label = 1)"))
-        candidates = _toxic_terms(sample, most_terms * _CANDIDATES_PER_TERM)
+        candidates = _toxic_terms(sample)
         examples = _examples(sample, candidates)
         ids, toxic = examples["doc_id"].to_numpy(), examples["label"].to_numpy()
         occurrences = Ragged.from_arrow(examples["terms"].combine_chunks())
 
-        chosen = _covering_terms(occurrences.take(np.flatnonzero(toxic)), len(candidates))[:most_terms]
+        chosen = _covering_terms(occurrences.take(np.flatnonzero(toxic)), len(candidates))
         vocabulary = Vocabulary(candidates[chosen], _inverse_frequencies(docs, candidates[chosen]))
 
     occurrences = _places_in(occurrences, pd.Index(chosen))
@@ -173,7 +172,7 @@ def _examples(sample: DataFrame, candidates: pd.Index) -> pa.Table:
     return examples.drop("text").toArrow().sort_by("doc_id")
 
 
-def _toxic_terms(sample: DataFrame, most: int) -> pd.Index:
+def _toxic_terms(sample: DataFrame) -> pd.Index:
     """The terms whose examples are toxic far more often than usual, by the lower Wilson bound, surest first."""
     usual = sample.agg(F.avg("label")).first()[0] or 0.0
     partial = count_keys(sample, F.col("label"), lambda texts: [_distinct_terms(texts)])
@@ -181,7 +180,7 @@ def _toxic_terms(sample: DataFrame, most: int) -> pd.Index:
     least_share = (toxic + z**2 / 2 - z * F.sqrt(toxic * (total - toxic) / total + z**2 / 4)) / (total + z**2)
     needed = _LEAST_ODDS_RATIO * usual / (_LEAST_ODDS_RATIO * usual + 1 - usual)
     terms = partial.groupBy("key").agg(least_share.alias("share")).where(F.col("share") >= needed)
-    return pd.Index(terms.orderBy(F.desc("share"), "key").limit(most).toArrow()["key"].to_numpy())
+    return pd.Index(terms.orderBy(F.desc("share"), "key").toArrow()["key"].to_numpy())
 
 
 def _covering_terms(toxic_examples: Ragged, n_terms: int) -> np.ndarray:

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyline.llm.block_max import BlockMaxIndex
+from tallyline.llm.documents import SampleBound
 from tallyline.llm.ragged import Ragged
 from tallyline.llm.toxicity import fit_toxicity, with_toxicity
 from tests.llm.support import ODD_TEXTS, corpus, label_table, prose
@@ -77,6 +79,20 @@ def test_a_word_that_also_occurs_by_chance_is_judged_by_the_length_of_its_text(s
     assert [score > 0.7 for _, score in scores] == [True, False, True]
 
 
+def test_every_insult_is_learned_however_many_there_are(spark):
+    # Made-up insults of four random words each, which with their stems give over 20,000 terms.
+    chance = random.Random(0)
+    insults = [" ".join("".join(chance.choices("ghijklmnopqrstuvwxyz", k=8)) for _ in range(4)) for _ in range(2_000)]
+    examples = [(insult, 1) for insult in insults] * 6 + [("a bad cafe", 0)] * 48_000
+    docs = corpus(spark, enumerate(text for text, _ in examples))
+    labels = label_table(spark, enumerate(label for _, label in examples))
+    model = fit_toxicity(docs, labels, bound=SampleBound(rows=100_000, text_bytes=2**27))
+
+    scores, evidence = model.judge(pa.array(insults))
+    assert all(evidence) and scores.min() > 0.9
+    assert len(model.vocabulary.terms) > 5_000
+
+
 @pytest.mark.parametrize("labels, expected", [([], 0.5), ([(1, 0), (2, 0)], 0.25), ([(1, 1), (2, 1)], 0.75)])
 def test_without_both_labels_every_text_gets_the_prior(spark, labels, expected):
     docs = corpus(spark, [(1, "some words"), (2, "more words")])
