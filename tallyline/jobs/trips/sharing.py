@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,12 +13,30 @@ from tallyline.jobs import job
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.taxi import stays_inside, trips
 from tallyline.plans.lineage import lasting, workspace
+from tallyline.plans.python_tasks import send_with_tasks
 from tallyline.sources.tables import RIDE_EVENTS
 
+send_with_tasks(__name__)
+
 _ROUTE = ("from_column", "from_row", "to_column", "to_row")
+_DEPARTURE = (*_ROUTE, "start_s")
+
+# Two partners serve all trips of a departure: the first nearby ride of that second, and the best of any other taxi.
+_CHOICES = (
+    "from_column int, from_row int, to_column int, to_row int, start_s bigint, "
+    "first_taxi_id bigint, first_ride_id bigint, other_ride_id bigint, other_gap_s bigint"
+)
+_CHOSEN = """CASE
+    WHEN ride_id IS NULL OR taxi_id IS NULL THEN NULL
+    WHEN taxi_id != first_taxi_id THEN struct(first_ride_id AS partner_ride_id, 0L AS gap_seconds)
+    ELSE struct(other_ride_id AS partner_ride_id, other_gap_s AS gap_seconds)
+END"""
 
-# Each pass looks this many times further in time than the one before it.
-_WIDENING = 25
+# A tile is this many times as wide as its margin, which puts the average offer into fewer than two tiles.
+_TILE_MARGINS = 16
+
+# Most tiles are nearly empty, so they are searched in bundles of about this many trips.
+_BUNDLE_TRIPS = 25_000
 
 
 @job(events=RIDE_EVENTS)
@@ -28,46 +46,110 @@ def find_shareable_trips(
     """Give each trip in the box the trip of another taxi, nearest in start time, that it could have shared.
 
     Their pickups, and their drop-offs, are at most ``near_cells`` grid columns and rows apart. Ties go by ride.
-    The search widens in time, and a trip leaves it with its first match. Where trips are dense, they are thus
-    compared only with those of the same few seconds.
+    Trips meet in overlapping tiles of routes and start times, so no pairs are shuffled. There the search goes
+    outwards in time and ends at the first match. Where trips are dense, they are thus compared only with those
+    of the same few seconds.
     """
     if min(near_cells, longest_gap_s) < 0:
         raise ValueError("the distance and the gap must not be negative")
     ends = (grid.column_of("start_lon"), grid.row_of("start_lat"), grid.column_of("end_lon"), grid.row_of("end_lat"))
     placed = trips(events).where(stays_inside(grid)).select("ride_id", "taxi_id", F.unix_seconds("start_time"), *ends)
-    gaps_s = [longest_gap_s]
-    while gaps_s[-1]:
-        gaps_s.append(gaps_s[-1] // _WIDENING)
 
     with workspace(events.sparkSession) as scratch:
-        seeking = scratch.materialize(placed.toDF("ride_id", "taxi_id", "start_s", *_ROUTE))
-        offers, settled = scratch.materialize(_possible_partners(seeking)), []
-        for gap_s in reversed(gaps_s):
-            seeking = seeking.drop("best")
-            seeking = scratch.materialize(seeking.join(_best(seeking, offers, near_cells, gap_s), "ride_id", "left"))
-            settled.append(seeking.where("best IS NOT NULL"))
-            seeking = seeking.where("best IS NULL")
-        judged = reduce(DataFrame.union, settled, seeking)
+        placed = scratch.materialize(placed.toDF("ride_id", "taxi_id", "start_s", *_ROUTE))
+        tiled = _in_tiles(_possible_partners(placed), near_cells, longest_gap_s, placed.count() // _BUNDLE_TRIPS + 1)
+        choices = tiled.groupBy("bundle").applyInArrow(lambda rows: _choices(rows, near_cells, longest_gap_s), _CHOICES)
+        # There are about as many choices as trips, which is too many to broadcast.
+        judged = placed.join(choices.hint("merge"), list(_DEPARTURE), "left").withColumn("best", F.expr(_CHOSEN))
         return lasting(judged.select("ride_id", "best.partner_ride_id", "best.gap_seconds"))
 
 
 def _possible_partners(placed: DataFrame) -> DataFrame:
     """Of the trips with one route and second, only the first rides of two taxis can ever be chosen."""
-    per_taxi = placed.groupBy(*_ROUTE, "start_s", "taxi_id").agg(F.min("ride_id").alias("ride_id"))
-    return top_per_group(per_taxi, [*_ROUTE, "start_s"], ["ride_id"], 2)
+    known = placed.dropna(subset=["taxi_id", "start_s"])
+    per_taxi = known.groupBy(*_DEPARTURE, "taxi_id").agg(F.min("ride_id").alias("ride_id"))
+    return top_per_group(per_taxi, _DEPARTURE, ["ride_id"], 2)
 
 
-def _best(seeking: DataFrame, offers: DataFrame, near_cells: int, gap_s: int) -> DataFrame:
-    """Each seeking trip's ``best`` match within the gap, from the at most two blocks per axis that it can reach."""
-    reach = dict.fromkeys(_ROUTE, near_cells) | {"start_s": gap_s}
-    blocks, is_match = [], F.col("taxi_id") != F.col("offer.taxi_id")
-    offers = offers.select(F.struct("*").alias("offer"))
-    for axis, distance in reach.items():
-        own, theirs, width, block = F.col(axis), F.col(f"offer.{axis}"), 4 * distance + 1, f"{axis}_block"
+def _in_tiles(offers: DataFrame, near_cells: int, gap_s: int, bundles: int) -> DataFrame:
+    """Copy each offer to the ``bundle`` of every tile in reach. A departure's first offer ``seeks`` in its own tile."""
+    tiles, seeks = [], F.col("place") == 1
+    for axis, distance in (dict.fromkeys(_ROUTE, near_cells) | {"start_s": gap_s}).items():
+        own, width, tile = F.col(axis), _TILE_MARGINS * distance + 1, f"{axis}_tile"
         reached = F.sequence(floor_div(own - distance, width), floor_div(own + distance, width))
-        seeking = seeking.withColumn(block, F.explode(reached))
-        offers = offers.withColumn(block, floor_div(theirs, width))
-        blocks.append(block)
-        is_match &= F.abs(own - theirs) <= distance
-    best = "min(struct(abs(start_s - offer.start_s) AS gap_seconds, offer.ride_id AS partner_ride_id)) AS best"
-    return seeking.join(offers, blocks).where(is_match).groupBy("ride_id").agg(F.expr(best))
+        offers = offers.withColumn(tile, F.explode(reached))
+        tiles.append(tile)
+        seeks &= F.col(tile) == floor_div(own, width)
+    ids = (F.col(name).cast("bigint") for name in ("ride_id", "taxi_id"))
+    bundle = F.pmod(F.xxhash64(*tiles), F.lit(bundles))
+    return offers.select(*ids, *_DEPARTURE, seeks.alias("seeks"), bundle.alias("bundle"))
+
+
+def _choices(offers: pa.Table, near_cells: int, gap_s: int) -> pa.Table:
+    """The two partners of each departure that seeks in a bundle."""
+    offers = offers.sort_by("ride_id", null_placement="at_start")
+    seekers = np.flatnonzero(offers["seeks"].to_numpy())
+    taxis = np.unique(offers["taxi_id"].to_numpy(), return_inverse=True)[1]
+    search = _Search(offers, taxis, seekers, near_cells)
+    _, first = search.nearest(0, barred_taxis=np.full(len(seekers), -1))
+    gaps_s, other = search.nearest(gap_s, barred_taxis=taxis[first])
+    alone = gaps_s < 0
+    partners = {
+        "first_taxi_id": offers["taxi_id"].take(first),
+        "first_ride_id": offers["ride_id"].take(first),
+        "other_ride_id": offers["ride_id"].take(pa.array(other, mask=alone)),
+        "other_gap_s": pa.array(gaps_s, mask=alone),
+    }
+    return pa.table({axis: offers[axis].take(seekers) for axis in _DEPARTURE} | partners)
+
+
+class _Search:
+    """Lines up offers, given in order of ride, by time within blocks of routes, once forwards and once backwards."""
+
+    def __init__(self, offers: pa.Table, taxis: np.ndarray, seekers: np.ndarray, near_cells: int) -> None:
+        self.taxis, self.seekers, self.near_cells = taxis, seekers, near_cells
+        self.routes = [offers[axis].to_numpy().astype(np.int64) for axis in _ROUTE]
+        self.seconds = offers["start_s"].to_numpy()
+        blocks, self.walkers, visited = self._blocks()
+        self.block_ends = np.cumsum(np.bincount(blocks))[visited]
+        self.lines = []
+        for times in (self.seconds, -self.seconds):
+            ticks = np.unique(times, return_inverse=True)[1]
+            keys = blocks * len(offers) + ticks
+            line = np.argsort(keys, kind="stable")
+            self.lines.append((line, np.searchsorted(keys[line], visited * len(offers) + ticks[seekers[self.walkers]])))
+
+    def nearest(self, gap_s: int, barred_taxis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gap and the row of each seeker's best match that is not of its barred taxi. Without one the gap is -1."""
+        size, beyond = len(self.seconds), min(gap_s, int(np.ptp(self.seconds))) + 1
+        best = np.full(len(self.seekers), beyond * size)
+        for line, starts in self.lines:
+            walker, at, end, going = self.walkers, starts, self.block_ends, starts < self.block_ends
+            while going.any():
+                walker, at, end = walker[going], at[going], end[going]
+                own, other = self.seekers[walker], line[at]
+                # A rank orders by gap and then by ride, and only rises along a walk.
+                rank = np.minimum(abs(self.seconds[own] - self.seconds[other]), beyond) * size + other
+                is_match = self.taxis[other] != barred_taxis[walker]
+                for cells in self.routes:
+                    is_match &= abs(cells[own] - cells[other]) <= self.near_cells
+                np.minimum.at(best, walker[is_match], rank[is_match])
+                at = at + 1
+                going = (at < end) & (rank < best[walker])
+        return np.where(best < beyond * size, best // size, -1), best % size
+
+    def _blocks(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each offer's block, and the seekers paired with the occupied blocks in their reach: at most two per axis."""
+        # Blocks are known by a hash. If two share one, their walks are longer but end alike.
+        width, mix = 4 * self.near_cells + 1, 65_599
+        walkers = np.arange(len(self.seekers))
+        homes, reached = np.zeros_like(self.seconds), np.zeros(len(walkers), np.int64)
+        for cells in self.routes:
+            own = cells[self.seekers[walkers]]
+            low, high = (reached * mix + (own + step) // width for step in (-self.near_cells, self.near_cells))
+            walkers, reached = np.append(walkers, walkers[low != high]), np.append(low, high[low != high])
+            homes = homes * mix + cells // width
+        occupied, blocks = np.unique(homes, return_inverse=True)
+        visited = np.searchsorted(occupied[:-1], reached)
+        exists = occupied[visited] == reached
+        return blocks, walkers[exists], visited[exists]

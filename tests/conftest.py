@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator
 
@@ -69,3 +70,27 @@ def set_conf(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[s
 def many_partitions(set_conf: Callable[[str, str], None]) -> None:
     """Keep small data in separate partitions, as large data would be."""
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
+@pytest.fixture
+def task_metrics_of(spark, tmp_path_factory):
+    """Give the metrics of the tasks that ran during an action, by an event log of just that time, and its result."""
+
+    def measure(action):
+        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark.sparkContext._jsc.sc()
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            result = action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        tasks = (json.loads(line).get("Task Metrics") for line in (folder / "log").read_bytes().splitlines())
+        return [task for task in tasks if task], result
+
+    return measure

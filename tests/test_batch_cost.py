@@ -1,6 +1,5 @@
 """What a job reads follows its new input, not what it has stored."""
 
-import json
 import random
 
 import pytest
@@ -21,25 +20,12 @@ ORDERS = ("id", "'old'", "'1 ' || id || ' B 1'")
 
 
 @pytest.fixture
-def rows_read_by(spark, tmp_path_factory):
-    """Give the rows that tasks read from files during an action, by an event log of just that time, and its result."""
+def rows_read_by(task_metrics_of):
+    """Give the rows that tasks read from files during an action, and its result."""
 
     def measure(action):
-        folder, jvm, context = tmp_path_factory.mktemp("events"), spark._jvm, spark.sparkContext._jsc.sc()
-        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-        place = jvm.java.net.URI(folder.as_uri())
-        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
-        log.start()
-        context.listenerBus().waitUntilEmpty()
-        context.addSparkListener(log)
-        try:
-            result = action()
-            context.listenerBus().waitUntilEmpty()
-        finally:
-            context.removeSparkListener(log)
-            log.stop()
-        tasks = (json.loads(line).get("Task Metrics") for line in (folder / "log").read_bytes().splitlines())
-        return sum(task["Input Metrics"]["Records Read"] for task in tasks if task), result
+        tasks, result = task_metrics_of(action)
+        return sum(task["Input Metrics"]["Records Read"] for task in tasks), result
 
     return measure
 
