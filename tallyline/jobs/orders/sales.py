Pair books by number instead of by title (books_bought_together)

Symptom: Recommending books shuffled 341 MB for 5 MB of orders (10 x sf0.1).
Evidence: The three shuffles of book pairs wrote 132, 80 and 53 MB. Every pair held two titles and two customer names, and the two sides of the self-join were shuffled apart.
Fix: Number books in title order and customers by basket size, pair the numbers from one shared shuffle over all partitions, and attach titles to the final lists only.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 386 s, shuffle 2.03 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.23 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 419 -> 169 MB; at 6 GB of input CPU 1422 -> 903 s, shuffle 9.14 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.26 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 940 -> 445 MB; with hot keys, at 1 GB of input CPU 444 -> 344 s, shuffle 1.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.19 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 1158 -> 672 MB.

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.numbers import is_finite, money_sum
 from tallyline.jobs import job
+from tallyline.operators.ordered import write_sorted
 from tallyline.operators.ranking import top_per_group
 from tallyline.operators.sql import conform, register
-from tallyline.plans.lineage import lasting, workspace
+from tallyline.plans.lineage import Scratch, lasting, workspace
+from tallyline.plans.partitioning import spread
 from tallyline.sources.tables import BOOK_ORDERS
 
 
@@ -47,28 +49,50 @@ def related_books(orders: DataFrame, *, size: int = 3) -> DataFrame:
     ``similarity`` is the buyers of both over the buyers of either, and ties go by book. Refunds and unpriced orders
     do not count. Of two shared buyers the lesser is the biggest buyer of neither book, so each book's biggest
     buyer is left out of the pairing and looked up afterwards. A customer who buys everything thus makes no pairs.
+
+    Pairs far outnumber orders, so they hold numbers in place of titles and names. Books are numbered in the order
+    of their titles, and customers in the order of how many books they bought.
     """
     paid = orders.where((F.col("price") > 0) & is_finite("price")).select("book", "customer_name").dropna()
     with workspace(orders.sparkSession) as scratch:
-        bought = scratch.materialize(paid.distinct())
-        baskets = scratch.materialize(bought.groupBy("customer_name").count())
-        biggest = F.max_by("customer_name", F.struct("count", "customer_name")).alias("biggest")
-        books = bought.join(baskets, "customer_name").groupBy("book").agg(F.count("*").alias("buyers"), biggest)
+        titles = scratch.materialize(_numbered(paid.select("book").distinct(), ["book"], "book_no", scratch))
+        named = scratch.materialize(paid.join(titles, "book").select("book_no", "customer_name").distinct())
+        baskets = named.groupBy("customer_name").count()
+        customers = _numbered(baskets, ["count", "customer_name"], "customer_no", scratch)
+        bought = scratch.materialize(named.join(customers, "customer_name").select("book_no", "customer_no"))
+        books = bought.groupBy("book_no").agg(F.count("*").alias("buyers"), F.max("customer_no").alias("biggest"))
         books = scratch.materialize(books)
 
-        lesser = scratch.materialize(bought.join(books, "book").where("customer_name != biggest"))
-        others = lesser.selectExpr("customer_name", *(f"{name} AS other_{name}" for name in books.columns))
-        paired = lesser.join(others, "customer_name").where("book < other_book").drop("customer_name")
-        pairs = paired.groupBy(*paired.columns).agg(F.count("*").alias("shared_buyers"))
-        for keys in (["other_book", "biggest"], ["book", "other_biggest"]):
-            pairs = pairs.join(bought.toDF(*keys).withColumn("also", F.lit(1)), keys, "left")
-            pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers + nvl(also, 0)")).drop("also")
-        pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers - int(biggest = other_biggest)"))
-
-        both_ways = pairs.where("shared_buyers >= 2").selectExpr(
-            "stack(2, book, other_book, other_book, book) AS (book, other_book)",
+        pairs = _shared_buyers(bought, books)
+        both_ways = pairs.selectExpr(
+            "stack(2, book_no, other_book_no, other_book_no, book_no) AS (book_no, other_book_no)",
             "shared_buyers",
             "shared_buyers / (buyers + other_buyers - shared_buyers) AS similarity",
         )
-        best = top_per_group(both_ways, ["book"], [F.desc("similarity"), "other_book"], size)
+        best = top_per_group(both_ways, ["book_no"], [F.desc("similarity"), "other_book_no"], size)
+        best = best.join(titles, "book_no").join(_as_other(titles), "other_book_no")
         return lasting(best.select("book", "place", "other_book", "shared_buyers", "similarity"))
+
+
+def _shared_buyers(bought: DataFrame, books: DataFrame) -> DataFrame:
+    """Each pair of books with two or more ``shared_buyers``, in one direction.
+
+    Purchases are joined by merging, since their numbers compress so well that far too many would be broadcast.
+    """
+    lesser = spread(bought.join(books, "book_no").where("customer_no != biggest"), "customer_no")
+    paired = lesser.join(_as_other(lesser).hint("merge"), F.expr("customer_no = other_customer_no"))
+    paired = paired.where("book_no < other_book_no").drop("customer_no", "other_customer_no")
+    pairs = paired.groupBy(*paired.columns).agg(F.count("*").alias("shared_buyers"))
+    for keys in (["other_book_no", "biggest"], ["book_no", "other_biggest"]):
+        pairs = pairs.join(bought.toDF(*keys).withColumn("also", F.lit(1)).hint("merge"), keys, "left")
+        pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers + nvl(also, 0)")).drop("also")
+    pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers - int(biggest = other_biggest)"))
+    return pairs.where("shared_buyers >= 2")
+
+
+def _numbered(rows: DataFrame, order: Sequence[str], name: str, scratch: Scratch) -> DataFrame:
+    return write_sorted(rows, order, scratch.new_path()).withColumnRenamed("place", name)
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
