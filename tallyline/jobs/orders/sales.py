Look up one biggest buyer per pair, not two (books_bought_together)

Symptom: Recommending books still shuffled 133 MB for 5 MB of orders (10 x sf0.1).
Evidence: All 1.76 million counted pairs were shuffled twice more, 29 and 22 MB, to look up each book's biggest buyer, and carried both buyers and both buyer counts throughout.
Fix: Put the book with the bigger biggest buyer first. That customer cannot have bought the other book, so one lookup is enough, and only pairs that qualify get their buyer counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 386 s, shuffle 2.03 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.23 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 419 -> 169 MB; at 6 GB of input CPU 1422 -> 903 s, shuffle 9.14 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 1.26 GB, longest task 31 -> 6 s, peak JVM execution memory of a task 940 -> 445 MB; with hot keys, at 1 GB of input CPU 444 -> 344 s, shuffle 1.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.19 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 1158 -> 672 MB.

@@ -63,7 +63,7 @@ def related_books(orders: DataFrame, *, size: int = 3) -> DataFrame:
         books = bought.groupBy("book_no").agg(F.count("*").alias("buyers"), F.max("customer_no").alias("biggest"))
         books = scratch.materialize(books)
 
-        pairs = _shared_buyers(bought, books)
+        pairs = _shared_buyers(bought, books).join(books, "book_no").join(_as_other(books), "other_book_no")
         both_ways = pairs.selectExpr(
             "stack(2, book_no, other_book_no, other_book_no, book_no) AS (book_no, other_book_no)",
             "shared_buyers",
@@ -77,16 +77,19 @@ def related_books(orders: DataFrame, *, size: int = 3) -> DataFrame:
 def _shared_buyers(bought: DataFrame, books: DataFrame) -> DataFrame:
     """Each pair of books with two or more ``shared_buyers``, in one direction.
 
+    The book with the bigger ``biggest`` buyer comes first. That customer cannot have bought the other book without
+    being its biggest buyer too, so only the other book's biggest buyer needs to be looked up.
+
     Purchases are joined by merging, since their numbers compress so well that far too many would be broadcast.
     """
     lesser = spread(bought.join(books, "book_no").where("customer_no != biggest"), "customer_no")
     paired = lesser.join(_as_other(lesser).hint("merge"), F.expr("customer_no = other_customer_no"))
-    paired = paired.where("book_no < other_book_no").drop("customer_no", "other_customer_no")
-    pairs = paired.groupBy(*paired.columns).agg(F.count("*").alias("shared_buyers"))
-    for keys in (["other_book_no", "biggest"], ["book_no", "other_biggest"]):
-        pairs = pairs.join(bought.toDF(*keys).withColumn("also", F.lit(1)).hint("merge"), keys, "left")
-        pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers + nvl(also, 0)")).drop("also")
-    pairs = pairs.withColumn("shared_buyers", F.expr("shared_buyers - int(biggest = other_biggest)"))
+    paired = paired.where("biggest > other_biggest OR (biggest = other_biggest AND book_no < other_book_no)")
+    pairs = paired.groupBy("book_no", "other_book_no", "other_biggest").count()
+
+    also = bought.selectExpr("book_no", "customer_no AS other_biggest", "1 AS also")
+    pairs = pairs.join(also.hint("merge"), ["book_no", "other_biggest"], "left")
+    pairs = pairs.selectExpr("book_no", "other_book_no", "count + nvl(also, 0) AS shared_buyers")
     return pairs.where("shared_buyers >= 2")
 
 

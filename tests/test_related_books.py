@@ -4,6 +4,7 @@ import math
 import random
 import string
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -59,3 +60,14 @@ def test_pairs_are_shuffled_without_their_titles(spark, set_conf, task_metrics_o
     orders = frame(spark, BOOK_ORDERS, whole_shelf(books, title_length))
     tasks, _ = task_metrics_of(lambda: related_books(orders))
     assert shuffled(tasks, "Bytes") < 20 * books * title_length
+
+
+def test_pairs_with_one_shared_buyer_are_shuffled_only_twice(spark, set_conf, task_metrics_of):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # The books form a square, of which each row and each column has a buyer of its own.
+    side = 60
+    books = product(range(side), repeat=2)
+    orders = [(0, name, f"{row} {column}", 1.0) for row, column in books for name in (f"row {row}", f"column {column}")]
+    tasks, related = task_metrics_of(lambda: related_books(frame(spark, BOOK_ORDERS, orders)))
+    assert rows(related) == []
+    assert shuffled(tasks, "Records") < 3 * side * math.comb(side, 2)
