@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,29 +38,38 @@ class ChatTemplate:
         def written(turn: Column) -> Column:
             return F.concat(self._header(turn), self._escape(turn["text"]), F.lit(self._footer()))
 
-        return F.array_join(F.transform(turns, written), "")
+        return F.make_valid_utf8(F.array_join(F.transform(turns, written), ""))
 
     def loss_spans(self, turns: Column) -> Column:
         """The half-open ranges of code points, from 0, that the trained texts have in the rendered turns."""
 
+        # Within a lambda, Spark evaluates an expression anew wherever it is used, so turns are measured beforehand.
+        def measured(turn: Column) -> Column:
+            header = F.length(F.make_valid_utf8(self._header(turn)))
+            text = F.length(F.make_valid_utf8(self._escape(turn["text"])))
+            return F.struct(turn["role"].alias("role"), header.alias("header_length"), text.alias("text_length"))
+
         def advance(so_far: Column, turn: Column) -> Column:
-            start = so_far["length"] + F.length(self._header(turn))
-            end = start + F.length(self._escape(turn["text"]))
+            start = so_far["length"] + turn["header_length"]
+            end = start + turn["text_length"]
             extended = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
             spans = F.when(turn["role"].isin(*self.trained_roles), extended).otherwise(so_far["spans"])
             return F.struct((end + len(self._footer())).alias("length"), spans.alias("spans"))
 
         nothing = F.struct(F.lit(0).alias("length"), F.array().cast(_SPANS).alias("spans"))
-        return F.aggregate(turns, nothing, advance)["spans"]
+        return F.aggregate(F.transform(turns, measured), nothing, advance)["spans"]
 
     def parse(self, formatted: Column) -> Column:
         """The turns from which a text was rendered."""
 
-        def as_turn(written: Column) -> Column:
-            halves = F.split(F.substr(written, F.lit(len(self.opening) + 1)), _literal(self.separator), 2)
+        def halved(written: Column) -> Column:
+            return _split_once(F.substr(written, F.lit(len(self.opening) + 1)), self.separator)
+
+        def as_turn(halves: Column) -> Column:
             return F.struct(unescape(halves[0]).alias("role"), unescape(halves[1]).alias("text"))
 
-        return F.transform(F.array_remove(F.split(formatted, _literal(self._footer())), ""), as_turn)
+        written_turns = F.array_remove(F.split(formatted, _literal(self._footer())), "")
+        return F.transform(F.transform(written_turns, halved), as_turn)
 
     def _header(self, turn: Column) -> Column:
         return F.concat(F.lit(self.opening), self._escape(turn["role"], self.separator), F.lit(self.separator))
@@ -69,8 +79,13 @@ class ChatTemplate:
 
     def _escape(self, text: Column, *more_markers: str) -> Column:
         markers = ("\\", self.opening, self.closing, *more_markers)
-        first_characters = "|".join(f"{_literal(marker[0])}(?={_literal(marker[1:])})" for marker in markers)
-        return F.regexp_replace(text, first_characters, r"$0\\")
+        if any(earlier[:2] in later[1:] for earlier, later in combinations(markers, 2)):
+            # Breaking up one marker would hide another that it starts within, so all must be sought at once.
+            first_characters = "|".join(f"{_literal(marker[0])}(?={_literal(marker[1:])})" for marker in markers)
+            return F.regexp_replace(text, first_characters, r"$0\\")
+        for marker in markers:
+            text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]}\\{marker[1:]}"))
+        return text
 
 
 def format_chats(
@@ -92,7 +107,14 @@ def masked_text(formatted: Column, spans: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.when(text.contains("\\"), F.regexp_replace(text, r"(?s)\\(.)", "$1")).otherwise(text)
+
+
+def _split_once(text: Column, separator: str) -> Column:
+    """What stands before and after the first separator, or just the text. Unlike ``split``, it decodes no further."""
+    position = F.instr(text, separator)
+    halves = F.array(F.left(text, position - 1), F.substr(text, position + len(separator)))
+    return F.when(position > 0, halves).otherwise(F.array(text))
 
 
 def _literal(text: str) -> str:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,52 @@ def test_no_text_can_forge_a_turn(spark, template):
         assert masked == "".join(text for role, text in turns if role in template.trained_roles)
 
 
+@pytest.mark.parametrize(
+    "markers", [("### ", ": ", "</turn>"), ("<a>", "<a", "<a>b"), ("ab", "=>", "xab"), ("abc", "=ab", "yz")]
+)
+def test_every_marker_is_broken_up_also_where_it_overlaps_another(spark, markers):
+    opening, separator, closing = markers
+    pieces, chance = [*markers, *"".join(markers), "\\", "🙂"], random.Random(0)
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(8))) for _ in range(300)]
+
+    def escaped(text, *sought):
+        return "".join(letter + "\\" * text.startswith(("\\", *sought), at) for at, letter in enumerate(text))
+
+    chats = format_chats(record_table(spark, [as_messages([(text, text)]) for text in texts]), ChatTemplate(*markers))
+    for text, (_, written) in zip(texts, rows(chats, "id", "formatted"), strict=True):
+        assert written == f"{opening}{escaped(text, *markers)}{separator}{escaped(text, opening, closing)}{closing}\n"
+
+
+def test_null_empty_and_corrupt_turns_pass_through_the_template(spark):
+    # The byte 0xff is made up for this test, as text that is not valid UTF-8.
+    table = spark.sql("""
+        SELECT id, CAST(turns AS array<struct<role: string, text: string>>) AS turns FROM VALUES
+            (0, NULL), (1, array()), (2, array(('assistant', ''))), (3, array(('assistant', NULL), (NULL, 'a'))),
+            (4, array(('assistant', string(x'61ff62')))) AS chats(id, turns)
+    """)
+    template, turns = ChatTemplate(), F.col("turns")
+    text, spans = template.render(turns), template.loss_spans(turns)
+    found = table.select("id", spans["end"], template.parse(text)["text"], masked_text(text, spans), F.hex(text))
+    mended = "a\N{REPLACEMENT CHARACTER}b"
+    assert [(*row[:4], row[4] and bytes.fromhex(row[4]).decode()) for row in rows(found)] == [
+        (0, None, None, None, None),
+        (1, [], [], "", ""),
+        (2, [15], [""], "", "### assistant: </turn>\n"),
+        (3, [None], [], "", ""),
+        (4, [18], [mended], mended, f"### assistant: {mended}</turn>\n"),
+    ]
+
+
+def test_plain_markers_are_found_without_patterns(spark, capsys):
+    template, turns = ChatTemplate(), F.col("turns")
+    table = spark.range(1).selectExpr("array(struct('user' AS role, string(id) AS text)) AS turns")
+    table.select(template.render(turns).alias("text"), template.loss_spans(turns).alias("spans")).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "regexp" not in plan and len(re.findall(r"\.text\b", plan)) == 2
+    table.select(template.parse(template.render(turns)).alias("turns")).explain("formatted")
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 @pytest.mark.parametrize("closing", ["", "#", "##", "a\\b"])
 def test_markers_that_cannot_be_escaped_are_refused(closing):
     with pytest.raises(ValueError):
