@@ -101,9 +101,24 @@ def format_chats(
 
 
 def masked_text(formatted: Column, spans: Column) -> Column:
-    """All that lies under the loss mask, as it was before it was escaped."""
-    pieces = F.transform(spans, lambda span: F.substr(formatted, span["start"] + 1, span["end"] - span["start"]))
-    return unescape(F.array_join(pieces, ""))
+    """All that lies under the loss mask, as it was before it was escaped.
+
+    Spark finds a position by counting code points from the start of a text. So that a long chat is not counted anew
+    for each span, a span is sought in the ``rest`` of the text, which starts with the span before it.
+    """
+
+    def pieces(so_far: Column) -> Column:
+        return F.array_append(so_far["earlier"], F.left(so_far["rest"], so_far["end"] - so_far["start"]))
+
+    def advance(so_far: Column, span: Column) -> Column:
+        start, end = span["start"].cast("int"), span["end"].cast("int")
+        further_on = F.substr(so_far["rest"], start - so_far["start"] + 1)
+        rest = F.when(start >= so_far["start"], further_on).otherwise(F.substr(formatted, start + 1))
+        return F.struct(pieces(so_far).alias("earlier"), rest.alias("rest"), start.alias("start"), end.alias("end"))
+
+    no_pieces = F.array().cast("array<string>").alias("earlier")
+    nothing = F.struct(no_pieces, formatted.alias("rest"), F.lit(0).alias("start"), F.lit(0).alias("end"))
+    return unescape(F.array_join(F.aggregate(spans, nothing, advance, pieces), ""))
 
 
 def unescape(text: Column) -> Column:

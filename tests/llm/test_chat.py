@@ -144,6 +144,24 @@ def test_plain_markers_are_found_without_patterns(spark, capsys):
     assert capsys.readouterr().out.count("split(") == 1
 
 
+def test_spans_may_be_empty_null_overlapping_or_out_of_order(spark):
+    text, chance = "aé🙂 漢字\nbcdefg", random.Random(0)
+    places = [None, *range(len(text) + 3)]
+    masks = [[tuple(chance.choices(places, k=2)) for _ in range(chance.randrange(6))] for _ in range(200)]
+    expected = ["".join(text[start:end] for start, end in mask if None not in (start, end)) for mask in masks]
+    chats = [*((text, mask) for mask in masks), (text, [(0, 1), None, (2, 3)]), (text, None), (None, [(0, 1)])]
+    schema = "id int, text string, spans array<struct<start: bigint, end: bigint>>"
+    table = literal_table(spark, [(number, *chat) for number, chat in enumerate(chats)], schema)
+    found = table.select("id", masked_text(F.col("text"), F.col("spans")))
+    assert rows(found) == list(enumerate([*expected, "a🙂", None, ""]))
+
+
+def test_a_span_is_sought_from_the_one_before_it(spark, capsys):
+    table = spark.range(1).selectExpr("string(id) AS text", "array(struct(0 AS start, int(id) AS end)) AS spans")
+    table.select(masked_text(F.col("text"), F.col("spans")).alias("masked")).explain("formatted")
+    assert re.search(r"substr\w*\(lambda \S+\.rest,", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("closing", ["", "#", "##", "a\\b"])
 def test_markers_that_cannot_be_escaped_are_refused(closing):
     with pytest.raises(ValueError):
